@@ -100,7 +100,8 @@ def jitter(picture: np.ndarray, factors: Mapping[str, float], step_order: str) -
 
 
 def normalize(picture: np.ndarray) -> np.ndarray:
-    """The channel-first float32 tensor ``(value / 255 - mean) / std``."""
-    tensor = np.subtract(picture, np.float32(255 * CHANNEL_MEANS), order="C")
-    tensor *= np.float32(1 / (255 * CHANNEL_STDS))
-    return tensor
+    """The channel-first float32 tensor ``(value / 255 - mean) / std``; correctly rounded for untouched bytes."""
+    precision = np.float64 if picture.dtype == np.uint8 else np.float32
+    tensor = np.subtract(picture, precision(255 * CHANNEL_MEANS), order="C")
+    tensor *= precision(1 / (255 * CHANNEL_STDS))
+    return tensor.astype(np.float32, copy=False)
