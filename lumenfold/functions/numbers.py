@@ -13,7 +13,7 @@ def whole_number(text: str) -> Column:
 
     The point is moved in the text itself, because a cast through double or decimal would change long ids.
     """
-    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{DECIMAL_PATTERN}', {group})" for group in range(1, 5))
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{DECIMAL_PATTERN}', {n})" for n in (1, 2, 3, 4))
     digits = f"ltrim('0', concat({whole}, {fraction}))"
     n_whole_digits = f"length({digits}) - length({fraction}) + coalesce(try_cast({exponent} AS DOUBLE), 0)"
     shifted = f"concat({sign}, '0', rpad({digits}, int(greatest(0, least(20, {n_whole_digits}))), '0'))"

@@ -13,7 +13,7 @@ from lumenfold.sources.versions import publish_and_reload, publish_json
 
 
 def embed_images(spark: SparkSession, images: FileSource, backbone: Backbone, output: str) -> DataFrame:
-    """Store one feature vector per file, with the ``photo_id`` by which head training finds it, and return the table."""
+    """Store one feature vector per file, with the ``photo_id`` that head training joins on; return the table."""
     vectors = inference.embed_images(image_table(spark, images), backbone)
     return publish_and_reload(vectors.withColumn("photo_id", photo_id_of()), output)
 
@@ -43,8 +43,8 @@ def evaluate_saved_model(
     model = best_model(spark, models)
     tallies = tally_labels(labels, files).where("verified").withColumnRenamed("image_file", "file_name")
     verdicts = inference.classify_images(keep_listed(files, tallies, "file_name"), model, backbone)
-    predictions = tallies.join(verdicts.select("file_name", encode_label("class_name").alias("prediction")), "file_name")
+    predictions = tallies.join(verdicts, "file_name").withColumn("prediction", encode_label("class_name"))
     matrix = publish_json(evaluation.confusion_matrix(predictions, weight="copies"), f"{output}/confusion_matrix")
-    by_model = matrix.where("n > 0").selectExpr("*", f"{model.model_id}L AS model_id")
-    publish_json(evaluation.accuracy_and_f1(by_model, ["model_id"], weight="n"), f"{output}/metrics")
+    metrics = evaluation.accuracy_and_f1(matrix, keys=[], weight="n")
+    publish_json(metrics.selectExpr(f"{model.model_id}L AS model_id", "*"), f"{output}/metrics")
     return evaluation.class_scores(matrix, weight="n")

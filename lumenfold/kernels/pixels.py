@@ -14,7 +14,11 @@ CHANNEL_MEANS = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
 CHANNEL_STDS = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
 GREY_WEIGHTS = np.array([0.299, 0.587, 0.114], np.float32)
 
-BAND_SOURCES = 256
+BAND_SOURCES = 32
+
+# The C allocator hands freed blocks of a tensor's size back to the system until it has seen a larger one freed.
+# Showing it one saves some 500 page faults per picture, which is a third of the time spent here.
+np.empty(30 << 20, np.uint8)
 
 
 def from_bytes(pixels: bytes, width: int, height: int) -> np.ndarray:
@@ -28,33 +32,37 @@ def to_bytes(picture: np.ndarray) -> bytes:
 def resize(
     picture: np.ndarray, width: int, height: int, columns: range | None = None, rows: range | None = None
 ) -> np.ndarray:
-    """Antialiased bilinear resampling. With ``columns`` and ``rows`` only that part of the result is computed."""
-    across = _bands(picture.shape[2], width, columns or range(width))
-    down = _bands(picture.shape[1], height, rows or range(height))
-    narrowed = _join([picture[:, :, span].astype(np.float32, order="C") @ weights.T for span, weights in across], 2)
-    resized = _join([weights @ narrowed[:, span] for span, weights in down], 1)
-    return np.rint(resized, out=resized)
-
-
-@functools.lru_cache(maxsize=512)
-def _bands(source_side: int, output_side: int, outputs: range) -> list[tuple[slice, np.ndarray]]:
-    """Triangle weights along one axis, cut into bands that each touch only a short span of source pixels."""
+    """Antialiased bilinear resampling. With ``columns`` and ``rows``, only those are computed, in their order."""
+    columns, rows = columns or range(width), rows or range(height)
+    _, source_height, source_width = picture.shape
+    # Rows are blended in the stored byte order, so a large picture is shrunk before it is split into channels.
+    stored = picture.transpose(1, 2, 0)
+    blended = np.empty((len(rows), 3 * source_width), np.float32)
+    for targets, sources, weights in _bands(source_height, height, rows):
+        np.matmul(weights.T, stored[sources].astype(np.float32).reshape(len(weights), -1), out=blended[targets])
+    channel_rows = blended.reshape(len(rows), source_width, 3).transpose(2, 0, 1).reshape(-1, source_width)
+    resized = np.empty((3 * len(rows), len(columns)), np.float32)
+    for targets, sources, weights in _bands(source_width, width, columns):
+        np.matmul(channel_rows[:, sources], weights, out=resized[:, targets])
+    return np.rint(resized, out=resized).reshape(3, len(rows), len(columns))
+
+
+@functools.lru_cache(maxsize=1024)
+def _bands(source_side: int, output_side: int, outputs: range) -> list[tuple[slice, slice, np.ndarray]]:
+    """Triangle weights along one axis, cut into bands of outputs that each draw on a short span of sources."""
     scale = source_side / output_side
     radius = max(1.0, scale)
-    per_band = max(1, int(BAND_SOURCES / radius))
+    per_band = max(1, int(BAND_SOURCES / scale))
     bands = []
-    for start in outputs[::per_band]:
-        centres = (np.arange(start, min(start + per_band, outputs.stop)) + 0.5) * scale
-        first, stop = max(0, int(centres[0] - radius)), min(source_side, math.ceil(centres[-1] + radius))
-        weights = np.maximum(0, 1 - np.abs(np.arange(first, stop) + 0.5 - centres[:, None]) / radius)
-        bands.append((slice(first, stop), (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)))
+    for start in range(0, len(outputs), per_band):
+        targets = slice(start, start + per_band)
+        centres = (np.array(outputs[targets]) + 0.5) * scale
+        first, stop = max(0, int(centres.min() - radius)), min(source_side, math.ceil(centres.max() + radius))
+        weights = np.maximum(0, 1 - np.abs(np.arange(first, stop)[:, None] + 0.5 - centres) / radius)
+        bands.append((targets, slice(first, stop), (weights / weights.sum(axis=0)).astype(np.float32)))
     return bands
 
 
-def _join(parts: list[np.ndarray], axis: int) -> np.ndarray:
-    return parts[0] if len(parts) == 1 else np.concatenate(parts, axis)
-
-
 def crop(picture: np.ndarray, left: int, top: int, width: int, height: int) -> np.ndarray:
     """A box of the picture; whatever lies outside the picture is black."""
     inside = picture[:, max(top, 0) : top + height, max(left, 0) : left + width]
@@ -71,32 +79,34 @@ def flip(picture: np.ndarray, flipped: bool) -> np.ndarray:
 
 def rotate(picture: np.ndarray, angle: float) -> np.ndarray:
     """Turn counter-clockwise about the centre by ``angle`` degrees: nearest pixel, same size, black corners."""
-    sources, inside = rotation_sources(picture.shape[2], picture.shape[1], angle)
-    turned = picture.reshape(len(picture), -1).take(sources, axis=1, mode="clip")
-    turned *= inside.astype(turned.dtype)
-    return turned
-
-
-def rotation_sources(width: int, height: int, angle: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each output pixel, the flat index of the source pixel under its centre, and whether there is one."""
+    n_channels, height, width = picture.shape
     cos, sin = math.cos(math.radians(angle)), math.sin(math.radians(angle))
     right = np.arange(width) + 0.5 - width / 2
     down = (np.arange(height) + 0.5 - height / 2)[:, None]
-    x = np.floor(np.float32(cos * right + width / 2) - np.float32(sin * down)).astype(np.int32)
-    y = np.floor(np.float32(sin * right + height / 2) + np.float32(cos * down)).astype(np.int32)
-    return y * width + x, (x >= 0) & (x < width) & (y >= 0) & (y < height)
+    x = np.float32(cos * right + width / 2) - np.float32(sin * down)
+    y = np.float32(sin * right + height / 2) + np.float32(cos * down)
+    inside = (x >= 0) & (x < width) & (y >= 0) & (y < height)
+    turned = picture.reshape(n_channels, -1).take(y.astype(np.int32) * width + x.astype(np.int32), axis=1, mode="clip")
+    turned *= inside.astype(turned.dtype)
+    return turned
 
 
 def jitter(picture: np.ndarray, factors: Mapping[str, float], step_order: str) -> np.ndarray:
-    """Blend with black (``b``), with the mean grey (``c``) and with each pixel's grey (``s``), in the given order."""
+    """Blend with black (``b``), the mean grey (``c``) and each pixel's grey (``s``) in the given order, unrounded."""
     values = picture.astype(np.float32, order="C").reshape(3, -1)
     for step in step_order:
-        grey = None if step == "b" else GREY_WEIGHTS @ values
-        values *= factors[step]
-        if grey is not None:
-            values += (1 - factors[step]) * (grey.mean() if step == "c" else grey)
-        np.clip(values, 0, 255, out=values)
-    return np.rint(values, out=values).reshape(picture.shape)
+        factor = factors[step]
+        if step == "s":
+            values = (factor * np.eye(3, dtype=np.float32) + (1 - factor) * GREY_WEIGHTS) @ values
+        elif step == "c":
+            shift = (1 - factor) * (GREY_WEIGHTS @ values).mean()
+            values *= factor
+            values += shift
+        else:
+            values *= factor
+        if factor > 1:
+            np.clip(values, 0, 255, out=values)
+    return values.reshape(picture.shape)
 
 
 def normalize(picture: np.ndarray) -> np.ndarray:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.dates import capture_time
+from lumenfold.operators.filters import with_required
 from lumenfold.operators.ranking import EARLIER_ROWS, top_k_per_group
-from lumenfold.session import set_default
+from lumenfold.session import use_jvm_case_mapping
 
 UNKNOWN = "UNKNOWN"
 
 
 def with_camera_names(catalog: DataFrame, unknown: str | None = UNKNOWN) -> DataFrame:
     """Add ``maker`` and ``model``: the EXIF names trimmed and in upper case, or ``unknown`` if null or blank."""
-    # The JVM's Unicode case mapping gives the same names as ICU's, which takes each executor many seconds to load.
-    set_default(catalog.sparkSession, "spark.sql.icu.caseMappings.enabled", "false")
+    use_jvm_case_mapping(catalog.sparkSession)
     return catalog.withColumns(
         {
             name: F.coalesce(F.expr(f"upper(nullif(trim({column}), ''))"), F.lit(unknown))
@@ -54,10 +54,9 @@ def maker_share_by_year(catalog: DataFrame) -> DataFrame:
     That share is 0 if the year before has photos but none by this maker, and null if it has none at all.
     """
     counts = (
-        with_camera_names(catalog)
-        .groupBy(F.year(capture_time()).cast("bigint").alias("capture_year"), "maker")
+        with_required(with_camera_names(catalog), "capture_year", F.year(capture_time()).cast("bigint"))
+        .groupBy("capture_year", "maker")
         .agg(F.expr("count(*) AS n"))
-        .where("capture_year IS NOT NULL")
     )
     year_before = "ORDER BY capture_year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
     # Years have four digits, which bounds both this table and each maker's window.

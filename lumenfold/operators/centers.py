@@ -23,7 +23,8 @@ def hotspot_centers(catalog: DataFrame, k: int = 20, max_iterations: int = 20) -
     Centres are numbered from 1 like the hotspots they start from. Ties go to the lower number, and a centre
     without photos stays where it is. Iteration ends when no photo changes its centre.
     """
-    points = catalog.where(has_valid_position()).select("latitude", "longitude").persist()
+    # There is nothing to fill, but columns that cannot be null keep the generated distance code short.
+    points = catalog.where(has_valid_position()).select("latitude", "longitude").fillna(0.0).persist()
     # The sum of hashes identifies a centre's set of photos exactly, while means vary with the order of addition.
     figures = exprs(
         "count(*) AS n",
@@ -49,5 +50,6 @@ def hotspot_centers(catalog: DataFrame, k: int = 20, max_iterations: int = 20) -
 
 
 def _nearest(centers: list[Position]) -> str:
-    distances = ", ".join(f"pow(latitude - {lat!r}D, 2) + pow(longitude - {lon!r}D, 2)" for lat, lon in centers)
+    offsets = ((f"(latitude - {latitude!r}D)", f"(longitude - {longitude!r}D)") for latitude, longitude in centers)
+    distances = ", ".join(f"{north} * {north} + {east} * {east}" for north, east in offsets)
     return f"array_position(array({distances}), array_min(array({distances}))) - 1"

@@ -1,6 +1,7 @@
 """From label rows to verified, stratified training, validation and test sets."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ LABEL_KEY = ("label_id",)
 COPY_KEY = ("photo_id", "copy_no")
 COPIES_PER_CHUNK = 10_000
 
+# The training set's share of all rows, and the validation set's share of the rest. Both are rounded down.
+TRAIN_SHARE, VAL_SHARE = Fraction(4, 5), Fraction(1, 2)
+
 
 def filter_classes(labels: DataFrame) -> DataFrame:
     """The rows whose ``semantic_bucket`` is exactly a target class, each with its ``label``."""
@@ -69,8 +73,8 @@ def row_counts(tallies: DataFrame) -> DataFrame:
         "coalesce(sum(copies) FILTER (WHERE verified), 0) AS n_verified",
     ).selectExpr(
         "*",
-        "4 * n_verified div 5 AS n_train",
-        "(n_verified - n_train) div 2 AS n_val",
+        f"{_share_of('n_verified', TRAIN_SHARE)} AS n_train",
+        f"{_share_of('n_verified - n_train', VAL_SHARE)} AS n_val",
         "n_verified - n_train - n_val AS n_test",
     )
 
@@ -81,24 +85,28 @@ def split_sizes(labelled: DataFrame, weight: str = "1") -> DataFrame:
     The weight is inverse to the class's share of the training set; an absent class counts as one row.
     """
     every_class = labelled.sparkSession.sql(f"SELECT explode(sequence(0L, {len(CLASSES) - 1})), 0")
-    counts = labelled.selectExpr("label", f"{weight} AS n").union(every_class).groupBy("label").agg(F.expr("sum(n) AS n"))
-    sizes = _apportion(_apportion(counts, "n", (4, 5), "n_train"), "n - n_train", (1, 2), "n_val")
+    rows = labelled.selectExpr("label", f"{weight} AS n").union(every_class)
+    counts = rows.groupBy("label").agg(F.expr("sum(n) AS n"))
+    sizes = _apportion(_apportion(counts, "n", TRAIN_SHARE, "n_train"), "n - n_train", VAL_SHARE, "n_val")
     return sizes.selectExpr(
         "label", "n_train", "n_val", f"sum(n_train) OVER () / ({len(CLASSES)} * greatest(n_train, 1)) AS class_weight"
     )
 
 
-def _apportion(classes: DataFrame, available: str, fraction: tuple[int, int], name: str) -> DataFrame:
+def _share_of(count: str, fraction: Fraction) -> str:
+    return f"({count}) * {fraction.numerator} div {fraction.denominator}"
+
+
+def _apportion(classes: DataFrame, available: str, fraction: Fraction, name: str) -> DataFrame:
     """Share a fraction of all available rows among the classes by largest remainder, ties to the lower label."""
-    return classes.selectExpr("*", f"greatest(sum({available}) OVER (), 1) AS pool").selectExpr(
+    pooled = classes.selectExpr("*", f"greatest(sum({available}) OVER (), 1) AS pool")
+    claims = pooled.selectExpr(
         "*",
-        f"pool * {fraction[0]} div {fraction[1]} AS places",
+        f"{_share_of('pool', fraction)} AS places",
         f"cast({available} AS DECIMAL(18, 0)) * places AS claim",
-    ).selectExpr(
-        "* EXCEPT (pool, places, claim)",
-        f"""claim div pool + int(row_number() OVER (ORDER BY claim % pool DESC, label)
-                                 <= places - sum(claim div pool) OVER ()) AS {name}""",
     )
+    turn, leftover = "row_number() OVER (ORDER BY claim % pool DESC, label)", "places - sum(claim div pool) OVER ()"
+    return claims.selectExpr("* EXCEPT (pool, places, claim)", f"claim div pool + int({turn} <= {leftover}) AS {name}")
 
 
 def stratified_split(labelled: DataFrame, seed: int = 42, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:

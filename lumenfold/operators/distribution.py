@@ -11,21 +11,16 @@ from lumenfold.sources.storage import checkpoint
 
 ROWS_PER_SALT = 512
 MAX_SALTED_KEYS = 10_000
-BYTES_PER_BROADCAST_KEY = 32
+BYTES_PER_LISTED_ROW = 48
 SPREAD_BYTES_PER_CORE = 128 << 20
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the size that Spark derives from a frame's files is within the session's broadcast limit."""
-    return _estimated_bytes(frame) <= _broadcast_limit(frame)
-
-
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, where one key may dominate, with a ``table`` that has few rows per key.
 
-    A table within the session's broadcast limit is broadcast; beyond it the join is salted.
+    A table whose files are within the session's broadcast limit is broadcast; beyond it the join is salted.
     """
-    if fits_broadcast(table):
+    if _estimated_bytes(table) <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, row_key, how)
 
@@ -53,26 +48,30 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[s
     return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def keep_listed(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``files`` whose text column ``key`` occurs in ``wanted``.
+def join_listed(files: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``files`` with a computed list of short rows, one for each value of the text column ``key``.
 
-    The wanted keys are measured first. If they fit the broadcast limit, no file content is shuffled; adaptive
-    execution would find that out only after it had written the content to the shuffle.
+    The list is measured first. If it fits the broadcast limit, no file content is shuffled; adaptive execution
+    would find that out only after it had written the content to the shuffle.
     """
-    keys = checkpoint(wanted.select(key).distinct())
-    n_bytes = keys.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {BYTES_PER_BROADCAST_KEY})").first()[0] or 0
-    listed = F.broadcast(keys) if n_bytes <= _broadcast_limit(keys) else keys.hint("merge")
-    return files.join(listed, key, "left_semi")
+    listed = checkpoint(listed)
+    n_bytes = listed.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {BYTES_PER_LISTED_ROW})").first()[0] or 0
+    return files.join(F.broadcast(listed) if n_bytes <= _broadcast_limit(listed) else listed.hint("merge"), key, how)
+
+
+def keep_listed(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``files`` whose ``key`` occurs in ``wanted``, however often."""
+    return join_listed(files, wanted.select(key).distinct(), key, "left_semi")
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, key: str, bytes_per_core: int = SPREAD_BYTES_PER_CORE) -> DataFrame:
     """Deal a small input, or a stream's batches, over all cores ahead of heavy per-row work.
 
-    An input large enough to give each core a split of its own is left where it is.
+    An input with ``bytes_per_core`` in its files gives each core a split of its own, and is left where it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or _estimated_bytes(frame) < cores * SPREAD_BYTES_PER_CORE:
-        return frame.repartition(cores, *keys)
+    if frame.isStreaming or _estimated_bytes(frame) < cores * bytes_per_core:
+        return frame.repartition(cores, key)
     return frame
 
 

@@ -4,7 +4,7 @@
 run that holds most of the rows costs no more in the shuffle than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ TALLIES = {"support": "label = {c}", "predicted": "prediction = {c}", "correct":
 MEASURES = {
     "precision_score": "correct_{c} / greatest(predicted_{c}, 1)",
     "recall_score": "correct_{c} / greatest(support_{c}, 1)",
-    "f1_score": "2 * correct_{c} / greatest(support_{c} + predicted_{c}, 1)",
+    "f1_score": "(2 * correct_{c} / greatest(support_{c} + predicted_{c}, 1))",
 }
 
 
@@ -37,22 +37,11 @@ def _class_sum(template: str) -> str:
 
 
 N_ROWS = _class_sum("support_{c}")
-N_CORRECT = _class_sum("correct_{c}")
-
-
-def _support_weighted(measure: str) -> str:
-    return f"{_class_sum(f'support_{{c}} * ({measure})')} / {N_ROWS}"
-
-
-def _macro_average(measure: str) -> str:
-    return f"{_class_sum(measure)} / {_class_sum('int(support_{c} + predicted_{c} > 0)')}"
-
-
 ACCURACY_AND_F1 = (
     f"{N_ROWS} AS n",
-    f"{N_CORRECT} AS n_correct",
-    f"{N_CORRECT} / {N_ROWS} AS accuracy",
-    f"{_support_weighted(MEASURES['f1_score'])} AS weighted_f1",
+    f"{_class_sum('correct_{c}')} AS n_correct",
+    "try_divide(n_correct, n) AS accuracy",
+    f"try_divide({_class_sum('support_{c} * ' + MEASURES['f1_score'])}, n) AS weighted_f1",
 )
 
 
@@ -92,9 +81,10 @@ def evaluate(predictions: DataFrame, runs: DataFrame, keys: Sequence[str] = PASS
 
 def class_scores(predictions: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """For every class, absent ones too: its true, predicted and correct rows, precision, recall and F1."""
-    fields = [f"{tally}_{{c}} AS {tally}" for tally in TALLIES] + [f"{text} AS {name}" for name, text in MEASURES.items()]
+    figures = {tally: f"{tally}_{{c}}" for tally in TALLIES} | MEASURES
+    fields = ", ".join(f"{figure} AS {name}" for name, figure in figures.items())
     classes = (
-        f"struct({label}L AS label, {string_literal(name)} AS class_name, {', '.join(fields).format(c=label)})"
+        f"struct({label}L AS label, {string_literal(name)} AS class_name, {fields.format(c=label)})"
         for label, name in enumerate(CLASSES)
     )
     return _tally(predictions, keys, weight).selectExpr(*keys, f"inline(array({', '.join(classes)}))")
@@ -105,19 +95,19 @@ def classification_report(predictions: DataFrame, keys: Sequence[str] = (), weig
 
     The macro average is taken over the classes that occur as a label or as a prediction.
     """
-    lines = [
-        [string_literal(name), *(measure.format(c=label) for measure in MEASURES.values()), f"support_{label}"]
-        for label, name in enumerate(CLASSES)
-    ]
-    lines.append(["'accuracy'", "NULL", "NULL", f"{N_CORRECT} / {N_ROWS}", N_ROWS])
-    lines.append(["'macro avg'", *map(_macro_average, MEASURES.values()), N_ROWS])
-    lines.append(["'weighted avg'", *map(_support_weighted, MEASURES.values()), N_ROWS])
-    cells = ", ".join(cell for line in lines for cell in line)
-    return (
-        _tally(predictions, keys, weight)
-        .where(f"{N_ROWS} > 0")
-        .selectExpr(*keys, f"stack({len(lines)}, {cells}) AS (item, {', '.join(MEASURES)}, support)")
-    )
+
+    def line(item: str, measures: Iterable[str], support: str) -> str:
+        named = ", ".join(f"double({measure}) AS {name}" for measure, name in zip(measures, MEASURES))
+        return f"struct({item} AS item, {named}, {support} AS support)"
+
+    averages = {
+        "accuracy": ["NULL", "NULL", "try_divide(sum(correct), sum(support))"],
+        "macro avg": [f"avg({name}) FILTER (WHERE support + predicted > 0)" for name in MEASURES],
+        "weighted avg": [f"try_divide(sum(support * {name}), sum(support))" for name in MEASURES],
+    }
+    summary = ", ".join(line(f"'{item}'", measures, "sum(support)") for item, measures in averages.items())
+    lines = F.expr(f"concat(collect_list({line('class_name', MEASURES, 'support')}), array({summary})) AS lines")
+    return class_scores(predictions, keys, weight).groupBy(*keys).agg(lines).selectExpr(*keys, "inline(lines)")
 
 
 def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:

@@ -1,6 +1,7 @@
 """From image files to catalog rows: size, camera, time and position, all in one pass over each file."""
 
 import io
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from lumenfold import schemas
 from lumenfold.functions.paths import file_name, is_image
 from lumenfold.functions.positions import dms_to_decimal
 from lumenfold.kernels.headers import HEADER_SCHEMA, read_header
-from lumenfold.operators.distribution import keep_listed
+from lumenfold.operators.distribution import join_listed
 from lumenfold.operators.ranking import latest_per_key
 from lumenfold.operators.rows import Record, map_rows
 from lumenfold.sources.folders import ROOT_COLUMN, UNREADABLE_FILE, open_file
@@ -33,8 +34,8 @@ def read_headers(files: DataFrame) -> DataFrame:
     return map_rows(files, _header_of_content, inputs=["content"], outputs=HEADER_SCHEMA, keep=keep)
 
 
-def extract_metadata(files: DataFrame, signed: bool = True) -> DataFrame:
-    """One catalog row per image file, in batch or streaming mode.
+def extract_metadata(files: DataFrame, signed: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+    """One catalog row per image file, followed by the file's ``carry`` columns. Works on streams too.
 
     With ``signed`` off, the hemisphere tags are ignored and all coordinates come out positive.
     """
@@ -43,7 +44,8 @@ def extract_metadata(files: DataFrame, signed: bool = True) -> DataFrame:
         "latitude": dms_to_decimal("latitude_dms", "latitude_hemisphere" if signed else None),
         "longitude": dms_to_decimal("longitude_dms", "longitude_hemisphere" if signed else None),
     }
-    return read_headers(filter_extensions(files)).withColumns(derived).selectExpr(*schemas.column_names(schemas.CATALOG))
+    headers = read_headers(filter_extensions(files))
+    return headers.withColumns(derived).selectExpr(*schemas.column_names(schemas.CATALOG), *carry)
 
 
 def current_versions(catalog: DataFrame) -> DataFrame:
@@ -62,16 +64,10 @@ def merge_new_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
         images.select("path", "modified_at")
         .join(stored_times, "path", "left")
         .where("stored_at IS NULL OR modified_at > stored_at")
+        .selectExpr("path", "if(stored_at IS NULL, 'inserted', 'updated') AS change_kind")
     )
-    fresh = extract_metadata(keep_listed(images, changed, "path")).selectExpr("path", "struct(*) AS fresh")
-    stored = current_versions(catalog).selectExpr(
-        "path", f"struct({', '.join(schemas.column_names(schemas.CATALOG))}) AS stored"
-    )
-    merged = stored.join(fresh, "path", "full").selectExpr(
-        "coalesce(fresh, stored) AS winner",
-        "CASE WHEN fresh IS NULL THEN 'kept' WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END AS change_kind",
-    )
-    return merged.select("winner.*", "change_kind")
+    fresh = extract_metadata(join_listed(images, changed, "path"), carry=["change_kind"])
+    return current_versions(catalog.selectExpr("*", "'kept' AS change_kind").unionByName(fresh))
 
 
 def _header_of_content(file: Record) -> Record:

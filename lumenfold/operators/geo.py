@@ -31,7 +31,7 @@ def gps_coverage(catalog: DataFrame) -> DataFrame:
 
 def geo_center(catalog: DataFrame) -> DataFrame:
     """One row: the arithmetic (not spherical) mean position of the located photos."""
-    return filter_geotagged(catalog).selectExpr("avg(latitude) AS center_latitude", "avg(longitude) AS center_longitude")
+    return gps_coverage(filter_geotagged(catalog)).select("center_latitude", "center_longitude")
 
 
 def map_points(catalog: DataFrame) -> DataFrame:
@@ -80,7 +80,9 @@ def hotspot_profile(catalog: DataFrame, k: int = 20) -> DataFrame:
         .select(*CELL, "maker", capture_time().alias("captured_at"), F.expr("bigint(hour(captured_at)) AS hour"))
     )
     tallies = photos.groupingSets([[*CELL, "maker"], [*CELL, "hour"]], *CELL, "maker", "hour").agg(
-        *exprs("grouping(maker) = 1 AS by_hour", "count(*) AS n", "min(captured_at) AS first", "max(captured_at) AS last")
+        *exprs(
+            "grouping(maker) = 1 AS by_hour", "count(*) AS n", "min(captured_at) AS first", "max(captured_at) AS last"
+        )
     )
     return tallies.groupBy(*CELL).agg(
         *exprs(
@@ -101,7 +103,9 @@ def map_tile_counts(catalog: DataFrame, max_zoom: int = 10) -> DataFrame:
         .agg(*exprs("count(*) AS n", "sum(latitude) AS latitudes", "sum(longitude) AS longitudes"))
     )
     tiles = exprs("zoom", *(f"shiftright({axis}, int({max_zoom} - zoom)) AS tile_{axis}" for axis in "xy"))
-    figures = exprs("sum(n) AS n", "sum(latitudes) / sum(n) AS mean_latitude", "sum(longitudes) / sum(n) AS mean_longitude")
+    figures = exprs(
+        "sum(n) AS n", "sum(latitudes) / sum(n) AS mean_latitude", "sum(longitudes) / sum(n) AS mean_longitude"
+    )
     return finest.selectExpr("*", f"explode(sequence(0L, {max_zoom})) AS zoom").groupBy(*tiles).agg(*figures)
 
 

@@ -38,7 +38,7 @@ AUGMENT_COLUMNS = (*BOX_COLUMNS, "flipped", "angle", *JITTER_COLUMNS)
 
 
 class Output(NamedTuple):
-    """What becomes of a result: ``compute`` turns the (3, height, width) array and its row into ``schema``'s columns."""
+    """What becomes of a result: ``compute`` turns the (3, height, width) array and its row into new columns."""
 
     schema: str
     compute: Callable[[np.ndarray, Record], Record]
@@ -81,7 +81,7 @@ def with_center_offsets(pictures: DataFrame, width: str, height: str, side: int
 
 
 def with_crop_box(pictures: DataFrame, draws: Draws) -> DataFrame:
-    """Add a random box. If no try fits, ``is_central`` is set and the box is the largest central one of allowed shape."""
+    """Add a random box. If no try fits, it is the largest central one of allowed shape, and ``is_central``."""
     area = f"width * height * {draws.uniform('crop area', *CROP_AREA, attempt='attempt')}"
     log_ratio = math.log(CROP_MAX_RATIO)
     ratio = f"exp({draws.uniform('crop ratio', -log_ratio, log_ratio, attempt='attempt')})"
@@ -139,8 +139,9 @@ def eval_tensor(row: Record) -> np.ndarray:
 
 
 def augmented_tensor(row: Record) -> np.ndarray:
-    """Crop, flip, rotate, jitter and normalise. Mirroring commutes with resizing, and costs nothing before it."""
-    square = pixels.resize(pixels.flip(_box_of(row), row["flipped"]), CROP_SIDE, CROP_SIDE)
+    """Crop, flip, rotate, jitter and normalise. The flip is free: resizing just fills the columns in reverse."""
+    columns = range(CROP_SIDE)[:: -1 if row["flipped"] else 1]
+    square = pixels.resize(_box_of(row), CROP_SIDE, CROP_SIDE, columns)
     return pixels.normalize(_jittered(pixels.rotate(square, row["angle"]), row))
 
 
@@ -195,7 +196,9 @@ def normalize_images(pictures: DataFrame, output: Output = TENSOR) -> DataFrame:
     return map_pictures(pictures, output, lambda row: pixels.normalize(picture_of(row)))
 
 
-def random_crop(pictures: DataFrame, draws: Draws = Draws(), side: int = CROP_SIDE, output: Output = PICTURE) -> DataFrame:
+def random_crop(
+    pictures: DataFrame, draws: Draws = Draws(), side: int = CROP_SIDE, output: Output = PICTURE
+) -> DataFrame:
     """Cut a random box of 75 to 100 percent of each picture and resize it to a square."""
     boxed = with_crop_box(pictures, draws)
     return map_pictures(boxed, output, lambda row: pixels.resize(_box_of(row), side, side), BOX_COLUMNS)
@@ -216,7 +219,7 @@ def random_rotation(pictures: DataFrame, draws: Draws = Draws(), output: Output
 def color_jitter(pictures: DataFrame, draws: Draws = Draws(), output: Output = PICTURE) -> DataFrame:
     """Change brightness, contrast and saturation by up to a fifth each, in random order."""
     drawn = pictures.selectExpr("*", *_jitter_draws(draws))
-    return map_pictures(drawn, output, lambda row: _jittered(picture_of(row), row), JITTER_COLUMNS)
+    return map_pictures(drawn, output, lambda row: np.rint(_jittered(picture_of(row), row)), JITTER_COLUMNS)
 
 
 def eval_tensors(pictures: DataFrame, output: Output = TENSOR) -> DataFrame:

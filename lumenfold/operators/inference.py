@@ -16,19 +16,20 @@ from lumenfold.kernels.network import head_logits
 from lumenfold.models import Backbone, Model
 from lumenfold.operators.dataset import LABEL_KEY
 from lumenfold.operators.decoding import decode_or_black
-from lumenfold.operators.distribution import fits_broadcast, keep_listed, lookup_join, spread
+from lumenfold.operators.distribution import keep_listed, lookup_join, salted_join, spread
 from lumenfold.operators.images import EVAL_COLUMNS, Output, eval_tensors
 from lumenfold.operators.rows import Record
 from lumenfold.session import ship_package
 
+# So many rows of the hidden layer still fit in a core's cache.
+ROWS_PER_CHUNK = 128
+
 
 def attach_content(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
     """The rows whose image file exists, each with its ``file_name`` and still compressed ``content``."""
     named = rows.withColumn("file_name", image_path())
-    files = images.select("file_name", "content")
-    if not fits_broadcast(files):
-        files = keep_listed(files, named, "file_name")
-    return lookup_join(named, files, "file_name", row_key)
+    files = keep_listed(images.select("file_name", "content"), named, "file_name")
+    return salted_join(named, files, "file_name", row_key)
 
 
 def attach_images(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
@@ -36,8 +37,6 @@ def attach_images(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = L
 
     Decoding comes after the join, so pixels are never shuffled.
     """
-    if fits_broadcast(images):
-        rows = spread(rows, *row_key)
     return decode_or_black(attach_content(rows, images, row_key))
 
 
@@ -86,7 +85,9 @@ def predict_classes(rows: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def logits(features: pa.Array) -> pa.Array:
-        values = head_logits(shared.value, features.flatten().to_numpy().reshape(-1, n_features))
+        vectors = features.flatten().to_numpy().reshape(-1, n_features)
+        chunks = np.array_split(vectors, 1 + len(vectors) // ROWS_PER_CHUNK)
+        values = np.concatenate([head_logits(shared.value, chunk) for chunk in chunks])
         return pa.FixedSizeListArray.from_arrays(values.ravel(), n_classes).cast(pa.list_(pa.float64()))
 
     return _with_verdict(rows.withColumn("logits", logits("features")).drop("features"), model)

@@ -1,15 +1,14 @@
 """First labels for an unlabelled collection, by rule. They are meant to be corrected, not taken as truth."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lumenfold.functions.labels import photo_id_of
 from lumenfold.functions.sql import string_list, string_literal
+from lumenfold.session import use_jvm_case_mapping
 
-# Words that point to a class where they stand in a photo's tags, album names or file name.
+# Lower-case words that point to a class where they, or their plurals, stand in a photo's tags or path.
 KEYWORDS = {
     "landscape_nature": "landscape nature mountain forest lake river beach sea sunset sky flower tree snow".split(),
     "portrait_people": "portrait people selfie face family friend baby child children woman women man men".split(),
@@ -38,11 +37,16 @@ def derive_semantic_buckets(
     first capture hint that fits decides. A photo that fits nothing is ``other``, or ``unknown`` if it has neither
     tags nor a readable header to go by.
     """
-    hits = ", ".join(f"regexp_count(concat_ws(' ', path, tags), {_any_word(words)})" for words in keywords.values())
+    use_jvm_case_mapping(catalog.sparkSession)
+    forms = ([word + ending for word in words for ending in ("", "s", "es")] for words in keywords.values())
+    hits = ", ".join(f"size(array_intersect(array({string_list(class_forms)}), words))" for class_forms in forms)
     hints = "".join(f"if({condition}, {string_literal(name)}, NULL), " for name, condition in capture_hints.items())
-    most_hits = "int(array_position(hits, nullif(array_max(hits), 0))) - 1"
-    judged = catalog.select("*", photo_id_of().alias("photo_id"), F.expr(f"array({hits}) AS hits")).selectExpr(
-        "*", f"get(array({string_list(keywords)}), {most_hits}) AS by_words", f"coalesce({hints}string(NULL)) AS by_hint"
+    judged = catalog.withColumn("photo_id", photo_id_of()).selectExpr(
+        "*",
+        r"split(lower(concat_ws(' ', path, tags)), r'\P{L}+') AS words",
+        f"array({hits}) AS hits",
+        f"get(array({string_list(keywords)}), int(array_position(hits, nullif(array_max(hits), 0))) - 1) AS by_words",
+        f"coalesce({hints}string(NULL)) AS by_hint",
     )
     return judged.selectExpr(
         "path",
@@ -51,8 +55,3 @@ def derive_semantic_buckets(
         "coalesce(by_words, by_hint, if(format IS NULL AND tags IS NULL, 'unknown', 'other')) AS semantic_bucket",
         "CASE WHEN by_words IS NOT NULL THEN 'keywords' WHEN by_hint IS NOT NULL THEN 'capture' END AS evidence",
     )
-
-
-def _any_word(words: Sequence[str]) -> str:
-    """A pattern for any of the words or its plural, in any case, with no letter on either side."""
-    return string_literal(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})(?:e?s)?(?!\p{{L}})")

@@ -66,5 +66,7 @@ MD5 = Output("pixels_md5 string", _md5)
 FILLED_PIXELS = Output("n_filled bigint", _filled_pixels)
 """How many pixels a rotation has filled with black."""
 
-TENSOR_PROFILE = Output("n_values bigint, rms_r double, rms_g double, rms_b double, diagonal array<float>", _tensor_profile)
+TENSOR_PROFILE = Output(
+    "n_values bigint, rms_r double, rms_g double, rms_b double, diagonal array<float>", _tensor_profile
+)
 """A tensor's length, each channel's root mean square, and the channels' diagonals one after the other."""

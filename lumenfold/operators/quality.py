@@ -11,6 +11,7 @@ from lumenfold.functions.sizes import HIGH_PIXELS, has_size, pixel_area
 from lumenfold.functions.sql import exprs
 from lumenfold.operators.cameras import UNKNOWN, with_camera_names
 from lumenfold.operators.distribution import drop_repeats
+from lumenfold.operators.filters import with_required
 from lumenfold.operators.ranking import magnitude_block, with_running
 from lumenfold.operators.sizes import filter_dimensions
 from lumenfold.operators.statistics import mark_middle_values
@@ -89,13 +90,8 @@ def iso_distribution(catalog: DataFrame) -> DataFrame:
 def iso_by_hour(catalog: DataFrame) -> DataFrame:
     """The mean and the exact median ISO per maker and hour of the day."""
     keys = ["maker", "capture_hour"]
-    counts = (
-        with_camera_names(catalog)
-        .select("maker", F.hour(capture_time()).cast("bigint").alias("capture_hour"), F.expr("double(iso) AS value"))
-        .where("capture_hour IS NOT NULL AND value IS NOT NULL")
-        .groupBy(*keys, "value")
-        .count()
-    )
+    timed = with_required(catalog.where("iso IS NOT NULL"), "capture_hour", F.hour(capture_time()).cast("bigint"))
+    counts = with_camera_names(timed).groupBy(*keys, F.expr("double(iso) AS value")).count()
     figures = exprs(
         "sum(count) AS n",
         "sum(value * count) / sum(count) AS mean_iso",

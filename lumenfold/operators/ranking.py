@@ -9,7 +9,7 @@ HASH_BLOCK_BITS = 10
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # How the aggregate of the earlier blocks combines with that of the earlier rows in a row's own block.
-COMBINERS = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
+COMBINERS = {"sum": "coalesce(_carried, 0) + coalesce(_inside, 0)", "max": "greatest(_carried, _inside)"}
 
 
 def top_k(frame: DataFrame, k: int, *, largest: Sequence[str] = (), smallest: Sequence[str] = ()) -> DataFrame:
@@ -40,9 +40,11 @@ def with_running(
 
     A plain window sorts each group in one task. Here ``block``, an expression that never falls as ``order``
     rises, cuts the group into stretches that are sorted in parallel; only one row per stretch meets the others.
+    Neither the groups nor the order may be null.
     """
     keys = [*groups, "_block"]
-    blocked = frame.withColumn("_block", F.expr(block))
+    # A block that cannot be null spares the join a filter on one side, so both sides reuse the input's shuffle.
+    blocked = frame.withColumn("_block", F.expr(f"coalesce({block}, 0)"))
     carried = (
         blocked.groupBy(*keys)
         .agg(F.expr(f"{aggregate}({value}) AS _subtotal"))
@@ -52,9 +54,10 @@ def with_running(
             f"{aggregate}(_subtotal) OVER ({_partition(groups)}) AS overall",
         )
     )
-    inside = f"{aggregate}({value}) OVER ({_partition(keys)} ORDER BY {order} {EARLIER_ROWS})"
-    before = COMBINERS[aggregate].format("_carried", inside)
-    return blocked.join(carried, keys).withColumn("before", F.expr(before)).drop("_block", "_carried")
+    inside = f"{aggregate}({value}) OVER ({_partition(keys)} ORDER BY {order} {EARLIER_ROWS}) AS _inside"
+    # The window leaves the rows partitioned and sorted by block, so a merge join costs them nothing more.
+    joined = blocked.selectExpr("*", inside).join(carried.hint("merge"), keys)
+    return joined.selectExpr("* EXCEPT (_block, _carried, _inside)", f"{COMBINERS[aggregate]} AS before")
 
 
 def with_shuffled_place(frame: DataFrame, draw: str, *, groups: Sequence[str], row_key: Sequence[str]) -> DataFrame:

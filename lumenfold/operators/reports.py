@@ -23,7 +23,7 @@ def preview(catalog: DataFrame, n_rows: int = 5) -> DataFrame:
 
 
 def catalog_report(catalog: DataFrame, n_hotspots: int = 20) -> DataFrame:
-    """Where (``hotspot``), with what (``maker``), when (``hour``, ``season``) and how well (``iso``, ``size_category``)."""
+    """Photos by place (``hotspot``), ``maker``, time (``hour``, ``season``), ``iso`` and ``size_category``."""
     photos = with_camera_names(catalog).select(
         "maker",
         "iso",
@@ -33,7 +33,7 @@ def catalog_report(catalog: DataFrame, n_hotspots: int = 20) -> DataFrame:
         season("month(captured_at)").alias("season"),
     )
     sections = [(section, section) for section in ("maker", "hour", "season", "iso", "size_category")]
-    hotspots = geo_hotspots(catalog, n_hotspots).selectExpr("'hotspot'", "format_string('%s,%s', cell_lat, cell_lon)", "n")
+    hotspots = geo_hotspots(catalog, n_hotspots).selectExpr("'hotspot'", "concat(cell_lat, ',', cell_lon)", "n")
     return _tally(photos, sections, weight="1").union(hotspots)
 
 
@@ -42,8 +42,8 @@ def folder_profile(catalog: DataFrame, n_bins: int = 20, n_resolutions: int = 10
 
     The catalog is read once, into counts per kind of photo; every section is worked out from those.
     """
-    traits = exprs("width", "height", "photo_year", "datetime IS NULL AS no_datetime", "camera_model IS NULL AS no_model")
-    kinds = checkpoint(with_name_date(catalog).groupBy(*traits).count()).withColumns(
+    gaps = exprs("datetime IS NULL AS no_datetime", "camera_model IS NULL AS no_model")
+    kinds = checkpoint(with_name_date(catalog).groupBy("width", "height", "photo_year", *gaps).count()).withColumns(
         {"sized": has_size(), "area": pixel_area(), "aspect": aspect_ratio(), "size_category": size_category()}
     )
     binned = kinds.select(
@@ -67,7 +67,8 @@ def folder_profile(catalog: DataFrame, n_bins: int = 20, n_resolutions: int = 10
         .agg(F.expr("sum(count) AS n"))
     )
     commonest = top_k(resolutions, n_resolutions, largest=["n"], smallest=["resolution"])
-    return _tally(binned, sections, weight="count").union(commonest.selectExpr("'top_resolution'", "string(resolution)", "n"))
+    top_section = commonest.selectExpr("'top_resolution'", "string(resolution)", "n")
+    return _tally(binned, sections, weight="count").union(top_section)
 
 
 def _tally(frame: DataFrame, sections: Sequence[tuple[str, str]], weight: str) -> DataFrame:

@@ -14,6 +14,7 @@ from lumenfold.session import ship_package
 Record = Mapping[str, Any]
 
 OUTPUT_BATCH_BYTES = 32 << 20
+ROWS_PER_CONVERSION = 32
 
 
 def map_rows(
@@ -32,7 +33,7 @@ def map_rows(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for results in _bounded_lists(map(compute, batch.select(inputs).to_pylist())):
+            for results in _bounded_lists(map(compute, records_of(batch.select(inputs)))):
                 kept = batch.slice(done, len(results)).select(keep)
                 new = pa.RecordBatch.from_pylist(results, schema=added_arrow)
                 yield pa.RecordBatch.from_arrays(kept.columns + new.columns, keep + added_arrow.names)
@@ -42,6 +43,12 @@ def map_rows(
     return source.mapInArrow(run, StructType([source.schema[column] for column in keep] + added.fields))
 
 
+def records_of(batch: pa.RecordBatch) -> Iterator[Record]:
+    """A batch's rows as dictionaries, converted a few at a time so that its content is never held twice."""
+    for start in range(0, len(batch), ROWS_PER_CONVERSION):
+        yield from batch.slice(start, ROWS_PER_CONVERSION).to_pylist()
+
+
 def _bounded_lists(records: Iterable[Record]) -> Iterator[list[Record]]:
     pending, n_bytes = [], 0
     for record in records:

@@ -7,6 +7,7 @@ from lumenfold.functions import dates
 from lumenfold.functions.positions import has_valid_position
 from lumenfold.functions.sql import exprs
 from lumenfold.operators.cameras import with_camera_names
+from lumenfold.operators.filters import with_required
 from lumenfold.operators.sizes import filter_dimensions
 
 
@@ -22,7 +23,8 @@ def with_name_date(catalog: DataFrame) -> DataFrame:
 
 def filter_dated(catalog: DataFrame) -> DataFrame:
     """The photos whose file name holds a date, with the columns of ``with_name_date``."""
-    return with_name_date(catalog).where("date_from_name IS NOT NULL")
+    tokens = catalog.withColumn("date_token", dates.date_token())
+    return with_required(tokens, "date_from_name", dates.parse_name_date()).withColumn("photo_year", dates.photo_year())
 
 
 def photos_per_year(catalog: DataFrame) -> DataFrame:
@@ -45,8 +47,8 @@ def with_capture_time(catalog: DataFrame) -> DataFrame:
 
 def capture_hours(catalog: DataFrame) -> DataFrame:
     """Photos per hour of the day, with their share and a ranking that ties share."""
-    hours = catalog.groupBy(F.hour(dates.capture_time()).alias("hour")).agg(F.expr("count(*) AS n"))
-    return hours.where("hour IS NOT NULL").selectExpr(
+    hours = with_required(catalog, "hour", F.hour(dates.capture_time())).groupBy("hour").agg(F.expr("count(*) AS n"))
+    return hours.selectExpr(
         "bigint(hour) AS capture_hour",
         "n",
         "n / sum(n) OVER () AS photo_share",
@@ -56,9 +58,10 @@ def capture_hours(catalog: DataFrame) -> DataFrame:
 
 def capture_seasons(catalog: DataFrame) -> DataFrame:
     """Photos per month over all years, beside the total of the month's season."""
-    months = catalog.groupBy(F.month(dates.capture_time()).alias("month")).agg(F.expr("count(*) AS n"))
     return (
-        months.where("month IS NOT NULL")
+        with_required(catalog, "month", F.month(dates.capture_time()))
+        .groupBy("month")
+        .agg(F.expr("count(*) AS n"))
         .withColumn("season", dates.season("month"))
         .selectExpr("bigint(month) AS capture_month", "season", "n", "sum(n) OVER (PARTITION BY season) AS season_n")
     )
@@ -67,9 +70,8 @@ def capture_seasons(catalog: DataFrame) -> DataFrame:
 def seasons_by_hemisphere(catalog: DataFrame) -> DataFrame:
     """Photos per local season north and south of the equator, with their share of the hemisphere."""
     return (
-        catalog.where(has_valid_position())
-        .select(F.expr("latitude < 0 AS southern"), F.month(dates.capture_time()).alias("month"))
-        .where("month IS NOT NULL")
+        with_required(catalog.where(has_valid_position()), "month", F.month(dates.capture_time()))
+        .selectExpr("month", "latitude < 0 AS southern")
         .groupBy(
             F.expr("if(southern, 'south', 'north') AS hemisphere"),
             dates.local_season("month", "southern").alias("local_season"),

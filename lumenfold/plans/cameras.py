@@ -37,7 +37,8 @@ def maker_share_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MAKER_SHARE_BY_YEAR_SQL = f"""
 WITH shares AS (
-    SELECT year(captured_at) AS capture_year, maker, count(*) AS n, n / sum(n) OVER (PARTITION BY capture_year) AS year_share
+    SELECT year(captured_at) AS capture_year, maker, count(*) AS n,
+           n / sum(n) OVER (PARTITION BY capture_year) AS year_share
     FROM {PHOTOS_SQL} WHERE captured_at IS NOT NULL GROUP BY capture_year, maker)
 SELECT this.*,
        CASE WHEN this.capture_year - 1 IN (SELECT capture_year FROM shares)

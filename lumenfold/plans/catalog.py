@@ -34,7 +34,9 @@ def preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.preview(read_table(spark, sf_dir, "photo_catalog"))
 
 
-PREVIEW_SQL = "SELECT row_number() OVER (ORDER BY path, modified_at) AS row_no, * FROM photo_catalog QUALIFY row_no <= 5"
+PREVIEW_SQL = """
+SELECT row_number() OVER (ORDER BY path, modified_at) AS row_no, * FROM photo_catalog QUALIFY row_no <= 5
+"""
 
 
 def catalog_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def folder_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 FOLDER_INVENTORY_SQL = f"""
-SELECT regexp_replace(path, '/?[^/]*$', '') AS folder, count(*) AS n_files, count_if({IS_IMAGE_SQL})::BIGINT AS n_images,
-       list_sort(list(split_part(path, '/', -1)))[1:5] AS first_names
+SELECT regexp_replace(path, '/?[^/]*$', '') AS folder, count(*) AS n_files,
+       count_if({IS_IMAGE_SQL})::BIGINT AS n_images, list_sort(list(split_part(path, '/', -1)))[1:5] AS first_names
 FROM photo_files GROUP BY folder
 """

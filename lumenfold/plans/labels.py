@@ -7,7 +7,7 @@ from lumenfold.operators import dataset
 from lumenfold.plans.shared_sql import CLASSES_SQL, LABELLED_SQL
 from lumenfold.sources import label_csv
 from lumenfold.sources.storage import work_folder
-from lumenfold.sources.tables import read_table
+from lumenfold.sources.tables import read_table, read_tables
 
 
 def derive_semantic_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prepare_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """From the label CSV and the image folder to verified, stratified sets with class weights."""
-    labels, images = read_table(spark, sf_dir, "label_files"), read_table(spark, sf_dir, "class_images")
+    labels, images = read_tables(spark, sf_dir, "label_files", "class_images")
     return jobs.prepare_dataset(spark, labels, images, work_folder(spark, "dataset")).drop("place")
 
 
@@ -53,7 +53,8 @@ def row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ROW_COUNTS_SQL = f"""
-SELECT (SELECT count(*) FROM photo_labels) AS n_loaded, count(*) AS n_labelled, count(*) FILTER (verified) AS n_verified,
+SELECT (SELECT count(*) FROM photo_labels) AS n_loaded, count(*) AS n_labelled,
+       count(*) FILTER (verified) AS n_verified,
        4 * n_verified // 5 AS n_train, (n_verified - n_train) // 2 AS n_val, n_verified - n_train - n_val AS n_test
 FROM {LABELLED_SQL}
 """
@@ -93,4 +94,4 @@ def _labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _tallies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return dataset.tally_labels(read_table(spark, sf_dir, "photo_labels"), read_table(spark, sf_dir, "class_images"))
+    return dataset.tally_labels(*read_tables(spark, sf_dir, "photo_labels", "class_images"))

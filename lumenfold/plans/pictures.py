@@ -22,6 +22,9 @@ from lumenfold.sources.tables import read_table
 MEANS = ("mean_r", "mean_g", "mean_b", "corner_mean")
 CROP_OFFSETS = {"center_left": "crop_left", "center_top": "crop_top"}
 
+# Raw pixels are many times the size of their files, so only a very small table of them is worth shuffling.
+PIXEL_BYTES_PER_CORE = 2 << 20
+
 
 def decode_rgb(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Decode every image file, and give its size and mean colours; these are null for an undecodable file."""
@@ -90,7 +93,7 @@ def augmented_tensors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _pictures(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(images.valid_pictures(read_table(spark, sf_dir, "rgb_images")), "photo_id")
+    return spread(images.valid_pictures(read_table(spark, sf_dir, "rgb_images")), "photo_id", PIXEL_BYTES_PER_CORE)
 
 
 def _decoded_files(spark: SparkSession, sf_dir: str) -> DataFrame:

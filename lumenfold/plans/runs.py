@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenfold.operators import runs
 from lumenfold.plans.shared_sql import CLASS_LIST_SQL, EVALUATION_SQL
 from lumenfold.sources.storage import work_folder
-from lumenfold.sources.tables import read_table
+from lumenfold.sources.tables import read_table, read_tables
 from lumenfold.sources.versions import publish_json
 
 
 def training_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run's training and validation figures per epoch, from its batch log and raw scores."""
-    tables = (read_table(spark, sf_dir, name) for name in ("train_batches", "eval_scores", "training_runs"))
-    return runs.training_history(*tables)
+    return runs.training_history(*read_tables(spark, sf_dir, "train_batches", "eval_scores", "training_runs"))
 
 
 TRAINING_PROGRESS_SQL = """
@@ -70,14 +69,14 @@ FROM (SELECT DISTINCT * FROM epoch_metrics) GROUP BY run_id
 
 def run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the final results of each finished run as one JSON object, and read them back."""
-    tables = (read_table(spark, sf_dir, name) for name in ("training_runs", "epoch_metrics", "eval_scores"))
+    tables = read_tables(spark, sf_dir, "training_runs", "epoch_metrics", "eval_scores")
     return publish_json(runs.run_summary(*tables), work_folder(spark, "results"))
 
 
 RUN_SUMMARY_SQL = f"""
 SELECT run_id, accuracy AS test_accuracy, weighted_f1 AS test_f1_weighted, batch_loss AS test_loss,
-       coalesce(best_epoch, 0) AS best_epoch, coalesce(best_val_f1, 0) AS best_val_f1, epochs AS total_epochs, model_name,
-       6::BIGINT AS num_classes, {CLASS_LIST_SQL} AS classes,
+       coalesce(best_epoch, 0) AS best_epoch, coalesce(best_val_f1, 0) AS best_val_f1, epochs AS total_epochs,
+       model_name, 6::BIGINT AS num_classes, {CLASS_LIST_SQL} AS classes,
        round((epoch_us(finished_at) - epoch_us(started_at)) / 6000000) / 10 AS training_time_minutes, finished_at
 FROM training_runs
 LEFT JOIN ({BEST_EPOCH_SQL}) USING (run_id)
@@ -88,11 +87,11 @@ WHERE finished_at IS NOT NULL
 
 def compare_run_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare training settings by the best validation F1 that their runs reached."""
-    return runs.compare_run_settings(read_table(spark, sf_dir, "training_runs"), read_table(spark, sf_dir, "epoch_metrics"))
+    return runs.compare_run_settings(*read_tables(spark, sf_dir, "training_runs", "epoch_metrics"))
 
 
 COMPARE_RUN_SETTINGS_SQL = f"""
-SELECT lr, batch_size, freeze_backbone, count(*) AS n_runs, avg(best_val_f1) AS mean_best_f1, max(best_val_f1) AS top_f1,
-       first(run_id ORDER BY best_val_f1 DESC, run_id) AS top_run_id
+SELECT lr, batch_size, freeze_backbone, count(*) AS n_runs, avg(best_val_f1) AS mean_best_f1,
+       max(best_val_f1) AS top_f1, first(run_id ORDER BY best_val_f1 DESC, run_id) AS top_run_id
 FROM training_runs JOIN ({BEST_EPOCH_SQL}) USING (run_id) GROUP BY ALL
 """

@@ -6,7 +6,7 @@ from lumenfold.jobs import scoring as jobs
 from lumenfold.operators import inference
 from lumenfold.sources.checkpoints import best_model, describe_models, read_models, write_models
 from lumenfold.sources.storage import work_folder
-from lumenfold.sources.tables import read_table
+from lumenfold.sources.tables import read_table, read_tables
 
 
 def embed_images(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,13 +18,13 @@ def embed_images(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classify_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label the whole image folder with the best saved model and store the predictions."""
-    images, models = read_table(spark, sf_dir, "class_images"), read_table(spark, sf_dir, "saved_models")
+    images, models = read_tables(spark, sf_dir, "class_images", "saved_models")
     return jobs.classify_folder(spark, images, models, work_folder(spark, "predictions"))
 
 
 def evaluate_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all labelled images with the best saved model and report its quality per class."""
-    labels, images, models = (read_table(spark, sf_dir, name) for name in ("photo_labels", "class_images", "saved_models"))
+    labels, images, models = read_tables(spark, sf_dir, "photo_labels", "class_images", "saved_models")
     return jobs.evaluate_saved_model(spark, labels, images, models, work_folder(spark, "evaluation"))
 
 
@@ -47,7 +47,8 @@ vectors AS (
     SELECT DISTINCT photo_id, features::DOUBLE[] AS features FROM photo_features
     WHERE len(features) = 64 AND len([value FOR value IN features IF isfinite(value)]) = 64),
 activated AS (
-    SELECT photo_id, (SELECT list(greatest(0, list_dot_product(weights, features) + bias) ORDER BY unit) FROM units) AS hidden
+    SELECT photo_id,
+           (SELECT list(greatest(0, list_dot_product(weights, features) + bias) ORDER BY unit) FROM units) AS hidden
     FROM vectors),
 scored AS (
     SELECT photo_id, (SELECT list(list_dot_product(weights, hidden) + bias ORDER BY label) FROM outputs) AS logits

@@ -59,10 +59,12 @@ batches AS (
 losses AS (
     SELECT {{keys}}, sum(n * losses / weights) / sum(n) AS batch_loss, sum(losses) / sum(weights) AS global_loss
     FROM batches GROUP BY ALL),
-truths AS (SELECT {{keys}}, label, count(*) AS support, count_if(label = prediction) AS correct FROM scored GROUP BY ALL),
+truths AS (
+    SELECT {{keys}}, label, count(*) AS support, count_if(label = prediction) AS correct FROM scored GROUP BY ALL),
 guesses AS (SELECT {{keys}}, prediction AS label, count(*) AS predicted FROM scored GROUP BY ALL),
 quality AS (
-    SELECT {{keys}}, sum(support)::BIGINT AS n, sum(correct)::BIGINT AS n_correct, sum(correct) / sum(support) AS accuracy,
+    SELECT {{keys}}, sum(support)::BIGINT AS n, sum(correct)::BIGINT AS n_correct,
+           sum(correct) / sum(support) AS accuracy,
            sum(support * 2 * correct / (support + coalesce(predicted, 0))) / sum(support) AS weighted_f1
     FROM truths LEFT JOIN guesses USING ({{keys}}, label) GROUP BY ALL)
 SELECT * FROM quality JOIN losses USING ({{keys}}))"""

@@ -156,7 +156,8 @@ def encode_label(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ENCODED_LABELS_SQL = f"""
-SELECT label_id, semantic_bucket, label, class_name FROM photo_labels LEFT JOIN {CLASSES_SQL} ON class_name = semantic_bucket
+SELECT label_id, semantic_bucket, label, class_name
+FROM photo_labels LEFT JOIN {CLASSES_SQL} ON class_name = semantic_bucket
 """
 
 

@@ -95,7 +95,8 @@ DATE_SOURCE_AGREEMENT_SQL = f"""
 SELECT maker,
        CASE WHEN date_from_name IS NULL THEN if(captured_at IS NULL, 'neither', 'exif_only')
             WHEN captured_at IS NULL THEN 'name_only'
-            ELSE ['name_earlier', 'same_day', 'name_later'][sign(date_from_name - captured_at::DATE) + 2] END AS agreement,
+            ELSE ['name_earlier', 'same_day', 'name_later'][sign(date_from_name - captured_at::DATE) + 2]
+       END AS agreement,
        count(*) AS n
 FROM {PHOTOS_SQL} GROUP BY ALL
 """

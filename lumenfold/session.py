@@ -1,9 +1,11 @@
-"""Session defaults, and delivery of this package to the executors."""
+"""Session defaults, delivery of this package to the executors, and concurrent actions."""
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from lumenfold.sources import storage
@@ -15,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +35,11 @@ def set_default(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+def use_jvm_case_mapping(spark: SparkSession) -> None:
+    """Let ``upper`` and ``lower`` use the JVM's Unicode tables, since ICU's take each executor many seconds to load."""
+    set_default(spark, "spark.sql.icu.caseMappings.enabled", "false")
+
+
 @functools.cache
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers, so that it needs no installation on the cluster.
@@ -44,3 +52,10 @@ def ship_package(spark: SparkSession) -> None:
             for module in PACKAGE_FOLDER.rglob("*.py")
         }
         spark.sparkContext.addPyFile(storage.share_archive(spark, modules, ".zip"))
+
+
+def run_together(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions side by side, under the caller's job group, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

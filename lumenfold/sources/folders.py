@@ -90,7 +90,8 @@ def _content(root: str, path: str) -> bytes | None:
 
 def _list_tree(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """List in waves: each task walks down a limited number of folders and hands the rest to the next wave."""
-    pending, n_pending = spark.range(1).selectExpr("'' AS path"), 1
+    # Spark assumes no size for this frame or any that stems from it, so it never takes a listing for a small one.
+    pending, n_pending = spark.createDataFrame([("",)], "path string"), 1
     waves, n_files = [], 0
     while n_pending:
         tasks = pending.repartition(min(n_pending, 4 * spark.sparkContext.defaultParallelism), "path")

@@ -16,7 +16,8 @@ class Folder:
     """A folder on any file system that Spark can reach, opened with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,11 +28,12 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside; none if the folder does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names directly inside that match a glob pattern; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path, matching))
 
     def size_of(self, name: str) -> int:
         """The bytes held by a file or subfolder."""

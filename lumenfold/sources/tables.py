@@ -34,6 +34,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in names]
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
@@ -42,7 +46,9 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
     """Parquet files as they land in a folder. A backlog is worked off in batches, each committed on its own."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(location)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -7,9 +7,11 @@ the table that it replaces, and a mistyped output folder costs no data.
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumenfold.session import run_together
 from lumenfold.sources.storage import Folder
 
 VERSION_NAME = re.compile(r"v([0-9]{8})(-changes)?")
@@ -38,6 +40,12 @@ def publish_json(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).options(mode="FAILFAST", **EXACT_TIMESTAMPS).json(path)
 
 
+def publish_reports(output: str, **reports: DataFrame) -> list[DataFrame]:
+    """Publish several small reports as JSON at the same time, each in the subfolder of its name."""
+    spark = next(iter(reports.values())).sparkSession
+    return run_together(spark, *(partial(publish_json, frame, f"{output}/{name}") for name, frame in reports.items()))
+
+
 def complete_versions(folder: Folder) -> Iterator[str]:
     """The names of the completely written versions, newest first."""
     return (name for name in reversed(_version_names(folder)) if folder.exists(f"{name}/_SUCCESS"))
@@ -61,4 +69,4 @@ def current_path(spark: SparkSession, location: str) -> str:
 
 
 def _version_names(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if VERSION_NAME.fullmatch(name)]
+    return [name for name in folder.names("v[0-9]*") if VERSION_NAME.fullmatch(name)]

@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -59,5 +60,5 @@ def upserting(rows: DataFrame, output: str, keys: Sequence[str], version_column:
     def store(batch: DataFrame, batch_id: int) -> None:
         table.upsert(latest_per_key(batch, keys, version_column) if version_column else batch)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{output}/progress")
-    return StreamJob(writer, lambda: table.read(rows.sparkSession))
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/progress")
+    return StreamJob(writer.foreachBatch(store), lambda: table.read(rows.sparkSession))

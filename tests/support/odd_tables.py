@@ -37,7 +37,7 @@ def _catalog_rows():
     traits += [{"datetime_original": "bad", "datetime": value, "file_name": "20200101.jpg"} for value in TIMES]
     traits += [{"file_name": name, "width": 4, "height": 3} for name in NAMES]
     traits += [{"width": width, "height": height, "format": "ALL", "iso": -5} for width, height in SIZES]
-    traits += [{"camera_model": "odd lens", "focal_length": value} for value in (nan, inf, -inf, 0.0, 1e-300, 0.1 + 0.2)]
+    traits += [{"camera_model": "lens", "focal_length": value} for value in (nan, inf, -inf, 0.0, 1e-300, 0.1 + 0.2)]
     traits += [{"latitude": latitude, "longitude": longitude} for latitude, longitude in POSITIONS]
     rows = [{"path": f"odd/{n}", "file_name": "a.jpg", "modified_at": WHEN, **trait} for n, trait in enumerate(traits)]
     older = [{**row, "modified_at": datetime(2025, 1, 1), "iso": 7} for row in rows[::3]]
@@ -46,8 +46,8 @@ def _catalog_rows():
 
 def _score_rows():
     return [
-        {"run_id": run_id, "split": split, "epoch": 1, "batch_no": n % 3, "photo_id": 1, "label": label, "logits": logits}
-        for run_id in (901, 902, 999)
+        {"run_id": run, "split": split, "epoch": 1, "batch_no": n % 3, "photo_id": 1, "label": label, "logits": logits}
+        for run in (901, 902, 999)
         for split in ("val", "test")
         for n, logits in enumerate(LOGITS * 2)
         for label in (0, 1, 5, 6, -1, None)
@@ -68,16 +68,17 @@ def _run_rows():
 def _epoch_rows():
     courses = {901: [0.0, 0.5, 0.5, nan, None, 0.7, 0.7], 902: [0.0, nan, None, -1.0], 904: [0.7], 998: [0.1 + 0.2]}
     return 2 * [
-        {"run_id": run_id, "epoch": 1 + 3000 * n, "val_f1": score, "val_acc": n / 10, "train_loss": inf, "val_loss": nan}
-        for run_id, scores in courses.items()
+        {"run_id": run, "epoch": 1 + 3000 * n, "val_f1": score, "val_acc": n / 10, "train_loss": inf, "val_loss": nan}
+        for run, scores in courses.items()
         for n, score in enumerate(scores)
     ]
 
 
 def _batch_rows():
     epochs = {1: [(4, 0.5), (2, None)], 2: [(4, nan), (4, 1.0)], 3: [(0, 1.0)], 4: [(3, None)]}
+    shared = {"run_id": 901, "logged_at": WHEN}
     return 2 * [
-        {"run_id": 901, "epoch": epoch, "batch_no": n, "n_rows": size, "n_correct": size // 2, "loss": loss, "logged_at": WHEN}
+        {**shared, "epoch": epoch, "batch_no": n, "n_rows": size, "n_correct": size // 2, "loss": loss}
         for epoch, batches in epochs.items()
         for n, (size, loss) in enumerate(batches)
     ]
@@ -86,14 +87,19 @@ def _batch_rows():
 def _label_rows():
     pairs = [(None, "food"), (9001, "Food"), (9001, "food "), (9001, None), (9002, "food"), (9003, "animals")]
     pairs += [(9001, "food")] * 20 + [(9001, "animals"), (-1, "food")]
-    return [{"label_id": 2**62 - n, "photo_id": photo, "semantic_bucket": name} for n, (photo, name) in enumerate(pairs)]
+    return [
+        {"label_id": 2**62 - n, "photo_id": photo, "semantic_bucket": name} for n, (photo, name) in enumerate(pairs)
+    ]
 
 
 def write_odd(source, folder):
-    paths = ["top.JPG", ".png", "a.jpg.bak", "b.jpg\n", "x.jpg/y", "odd/ /z.Jpeg", "odd/\uff21.png", "odd/\U0001f4f7.png"]
-    vectors = [None, [], [0.0] * 64, [1.0] * 63, [1.0] * 65, [1.0] * 63 + [None], [1.0] * 63 + [nan], [1.0] * 63 + [inf]]
+    paths = ["top.JPG", ".png", "a.jpg.bak", "b.jpg\n", "x.jpg/y", "odd/ /z.Jpeg"]
+    paths += ["odd/\uff21.png", "odd/\U0001f4f7.png"]
+    vectors = [None, [], [0.0] * 64, [1.0] * 63, [1.0] * 65, *([1.0] * 63 + [last] for last in (None, nan, inf))]
     added = {
-        "photo_files": [{"path": path, "modified_at": WHEN, "content": b"" if n % 2 else None} for n, path in enumerate(paths)],
+        "photo_files": [
+            {"path": path, "modified_at": WHEN, "content": b"" if n % 2 else None} for n, path in enumerate(paths)
+        ],
         "photo_catalog": _catalog_rows(),
         "class_images": [{"file_name": name} for name in ("im9001.jpg", "IM9002.JPG", "im09003.jpg", "im-1.jpg")],
         "photo_labels": _label_rows(),

@@ -43,7 +43,8 @@ def rotate(picture, angle):
 def jitter(picture, draws):
     for step in draws["step_order"]:
         grey = picture @ [0.299, 0.587, 0.114]
-        name, base = {"b": ("brightness", 0), "c": ("contrast", grey.mean()), "s": ("saturation", grey[..., None])}[step]
+        blends = {"b": ("brightness", 0), "c": ("contrast", grey.mean()), "s": ("saturation", grey[..., None])}
+        name, base = blends[step]
         picture = np.clip(draws[name] * picture + (1 - draws[name]) * base, 0, 255)
     return picture
 

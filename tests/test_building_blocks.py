@@ -53,11 +53,13 @@ def test_listed_files_are_kept_without_a_shuffle_only_within_the_limit(spark, re
 
 @pytest.mark.parametrize(("aggregate", "at_start"), [("sum", "0"), ("max", "NULL")])
 def test_running_aggregate_equals_a_window(spark, aggregate, at_start):
-    frame = spark.range(-500, 500).selectExpr("id", "pmod(id * id, 3) AS part", "nullif(pmod(hash(id), 90), 5) AS value")
+    frame = spark.range(-500, 500).selectExpr("id", "id * id % 3 AS part", "nullif(pmod(hash(id), 90), 5) AS value")
     running = with_running(frame, aggregate, "value", groups=["part"], order="id", block="shiftright(id, 5)")
     earlier = "PARTITION BY part ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     expected = frame.selectExpr(
-        "id", f"coalesce({aggregate}(value) OVER ({earlier}), {at_start})", f"{aggregate}(value) OVER (PARTITION BY part)"
+        "id",
+        f"coalesce({aggregate}(value) OVER ({earlier}), {at_start})",
+        f"{aggregate}(value) OVER (PARTITION BY part)",
     )
     assert_same_rows(running.select("id", "before", "overall").collect(), expected.collect())
 
@@ -70,7 +72,8 @@ def test_medians_are_exact(spark):
     draw = random.Random(1)
     pools = [[0.0], [1.0, 2.0], [-1e300, -3.0, 0.0, 1e-9, 4.0, 4.0001, 1e300], [1000 + n / 1000 for n in range(99)]]
     groups = {group: draw.choices(pools[group % 4], k=1 + group) for group in range(60)}
-    values = spark.createDataFrame([(group, value) for group in groups for value in groups[group]], "part int, value double")
+    pairs = [(group, value) for group in groups for value in groups[group]]
+    values = spark.createDataFrame(pairs, "part int, value double")
     marked = mark_middle_values(values.groupBy("part", "value").count(), ["part"])
     medians = marked.where("is_middle").groupBy("part").avg("value")
     assert_same_rows(medians.collect(), [(group, statistics.median(values)) for group, values in groups.items()])

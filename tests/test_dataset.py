@@ -53,7 +53,8 @@ def test_split_depends_on_seed_and_rows_only(spark, large):
 
 
 def test_absent_classes_weigh_as_one_row(spark):
-    tallies = spark.createDataFrame([(0, 7, True), (1, 4, True), (2, 4, True)], "label long, copies long, verified boolean")
+    counts = [(0, 7, True), (1, 4, True), (2, 4, True)]
+    tallies = spark.createDataFrame(counts, "label long, copies long, verified boolean")
     weights = dataset.class_weights(tallies).orderBy("label").collect()
     assert [row.class_weight for row in weights] == pytest.approx([1 / 3, 2 / 3, 2 / 3, 2, 2, 2])
 
@@ -61,7 +62,8 @@ def test_absent_classes_weigh_as_one_row(spark):
 @pytest.mark.parametrize("tables", ["medium", "odd"])
 def test_batches_cover_every_row_once_per_epoch(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    ids = sorted(row["label_id"] for row in table_rows(folder, "photo_labels") if row["semantic_bucket"] in schemas.CLASSES)
+    labels = table_rows(folder, "photo_labels")
+    ids = sorted(row["label_id"] for row in labels if row["semantic_bucket"] in schemas.CLASSES)
     rows = plans.assign_batches(spark, folder).orderBy("epoch", "label_id").collect()
     expected = [(label_id, epoch, place // 32) for epoch in range(1, 26) for place, label_id in enumerate(ids)]
     assert [row[:3] for row in rows] == expected
@@ -95,7 +97,8 @@ def test_many_copies_of_one_record_are_split_whatever_their_order(spark, tmp_pat
     (tmp_path / "images").mkdir()
     for photo_id in range(40):
         (tmp_path / "images" / f"im{photo_id}.jpg").touch()
-    records = ["7.0,food"] * 300 + [f"{photo_id},{name}" for photo_id in range(50) for name in ("food", "animals", "other")]
+    records = ["7.0,food"] * 300
+    records += [f"{photo_id},{name}" for photo_id in range(50) for name in ("food", "animals", "other")]
 
     def prepare(lines):
         files = spark.createDataFrame([("a", "\n".join(["photo_id,semantic_bucket", *lines]))], schemas.LABEL_FILES)

@@ -124,7 +124,8 @@ def test_whole_chains_from_files_run_in_one_python_stage(spark, odd, query):
 
 
 def draws_for(spark, draws, width=400, height=360, n_partitions=1):
-    sizes = spark.range(6000, numPartitions=n_partitions).selectExpr("id AS photo_id", f"{width}L AS width", f"{height}L AS height")
+    ids = spark.range(6000, numPartitions=n_partitions)
+    sizes = ids.selectExpr("id AS photo_id", f"{width}L AS width", f"{height}L AS height")
     return images.with_augmentation(sizes, draws).orderBy("photo_id").toPandas()
 
 

@@ -48,7 +48,8 @@ def test_random_files_read_as_with_the_csv_module(spark):
         writer = csv.writer(text, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n"]))
         writer.writerow(draw.sample(["photo_id", "tags", "semantic_bucket", "rating", "note"], 5))
         for _ in range(draw.randrange(8)):
-            cells = ("".join(draw.choices('12. ,"\\\n\ré', k=draw.randrange(5))) for _ in range(draw.choice([0, 2, 5, 7])))
+            n_cells = draw.choice([0, 2, 5, 7])
+            cells = ("".join(draw.choices('12. ,"\\\n\ré', k=draw.randrange(5))) for _ in range(n_cells))
             writer.writerow(cells)
         files.append((str(number), text.getvalue()))
     assert_same_rows(read(spark, files), slow_records(files))
@@ -92,4 +93,4 @@ def test_numbers_lose_no_digit(spark):
     cells += ["0." + "9" * 50, "0." + "0" * 40 + "17e42", "0" * 30 + "4", "1" + "0" * 30 + "e-29"]
     cells += ["", ".", "-", "e5", "1e", "im12", "1 2", "\t1", "1\n", "NaN", "inf", "0x10", "1d", "１２", None]
     frame = spark.createDataFrame([(cell,) for cell in cells], "cell string")
-    assert_same_rows(frame.select("cell", whole_number("cell")).collect(), [(cell, slow_number(cell)) for cell in cells])
+    assert_same_rows(frame.select("cell", whole_number("cell")).collect(), zip(cells, map(slow_number, cells)))

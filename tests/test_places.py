@@ -46,7 +46,7 @@ def slow_centers(cells, k=20, max_iterations=20):
     points = np.concatenate(list(positions.values()))
     for _ in range(max_iterations):
         nearest = np.argmin([((points - mean) ** 2).sum(axis=1) for mean in means], axis=0)
-        means = [points[nearest == index].mean(axis=0) if index in nearest else mean for index, mean in enumerate(means)]
+        means = [points[nearest == n].mean(axis=0) if n in nearest else mean for n, mean in enumerate(means)]
     return [(index + 1, *mean.tolist(), int((nearest == index).sum())) for index, mean in enumerate(means)]
 
 
@@ -55,7 +55,8 @@ def test_regions_cross_tiles_corners_and_the_date_line(spark):
     cells = {(200 + column % 2, column) for column in range(-720, 720)}
     cells |= {(step, 300 - step) for step in range(-360, 190)}
     cells |= {(119, 359), (120, 360), (-121, -360), (-120, -361), (360, 719), (359, -720), (-360, 0)}
-    for (row, column), up, right in itertools.product([(0, 0), (-240, -720), (30, -480)], range(-15, 15), range(-15, 15)):
+    around = range(-15, 15)
+    for (row, column), up, right in itertools.product([(0, 0), (-240, -720), (30, -480)], around, around):
         if draw.random() < 0.35:
             cells.add((row + up, (column + right + 720) % 1440 - 720))
     counts = {cell: draw.randint(2, 4) for cell in sorted(cells)}
@@ -92,7 +93,8 @@ def test_distinct_estimates_of_odd_rows(spark, odd):
     for row in rows:
         photos = cells[row.cell_lat, row.cell_lon]
         models = {(photo["camera_model"] or "").strip(" ").upper() for photo in photos} - {""}
-        assert (row.n, row.n_files, row.n_models) == (len(photos), len({photo["path"] for photo in photos}), len(models))
+        paths = {photo["path"] for photo in photos}
+        assert (row.n, row.n_files, row.n_models) == (len(photos), len(paths), len(models))
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats_and_order(spark):
@@ -118,7 +120,8 @@ def test_markers_are_rows_of_their_cell_however_it_is_stored(spark, odd):
     for cell, photos in cells.items():
         drawn, k = [marker for marker in markers if marker[:2] == cell], min(10, len(photos))
         assert sorted(marker[2:5] for marker in drawn) == [(n + 1, len(photos), len(photos) / k) for n in range(k)]
-        assert Counter(marker[5:] for marker in drawn) <= Counter((p["path"], p["latitude"], p["longitude"]) for p in photos)
+        available = Counter((photo["path"], photo["latitude"], photo["longitude"]) for photo in photos)
+        assert Counter(marker[5:] for marker in drawn) <= available
     reordered = read_table(spark, odd, "photo_catalog").repartition(5, "iso")
     assert_same_rows(geo.sample_map_points(reordered).collect(), markers)
 

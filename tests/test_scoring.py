@@ -71,7 +71,8 @@ def test_evaluation_counts_every_label_row(spark, odd, tmp_path, join_mode):
     tables = (read_table(spark, odd, name) for name in ("photo_labels", "class_images", "saved_models"))
     assert_same_rows(jobs.evaluate_saved_model(spark, *tables, str(tmp_path)).collect(), expected)
     matrix = json_rows(tmp_path / "confusion_matrix")
-    assert len(matrix) == 36 and {(cell["label"], cell["prediction"]): cell["n"] for cell in matrix if cell["n"]} == pairs
+    assert len(matrix) == 36
+    assert {(cell["label"], cell["prediction"]): cell["n"] for cell in matrix if cell["n"]} == pairs
     (metrics,) = json_rows(tmp_path / "metrics")
     assert metrics["accuracy"] == pytest.approx(sum(row[4] for row in expected) / pairs.total())
     assert metrics["weighted_f1"] == pytest.approx(sum(row[2] * row[7] for row in expected) / pairs.total())

@@ -1,5 +1,8 @@
 """Streams end with the batch result, whatever the arrival order, the batch boundaries and the restarts."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet
 import pytest
@@ -13,9 +16,11 @@ from lumenfold.sources.tables import TABLE_SCHEMAS, read_table, stream_parquet,
 from lumenfold.streaming import catalog, classifier
 from tests.support.rows import assert_same_rows, sql_rows
 
+SECONDS_PER_YEAR = 365 * 24 * 3600
+
 
 def run_with_restarts(spark, job, source, name, folder):
-    """Deliver a shuffled table in four files, and start the job anew for each delivery.
+    """Deliver a shuffled table in four ever older files, and start the job anew for each delivery.
 
     After each start the record of the last finished batch is taken away, as if the job had died just before
     making it, so the next start processes that batch a second time.
@@ -25,7 +30,9 @@ def run_with_restarts(spark, job, source, name, folder):
     (folder / "landing").mkdir()
     for delivery in ([0, 1], [2], [3]):
         for part in delivery:
-            pyarrow.parquet.write_table(table.take(parts[part]), folder / "landing" / f"{part}.parquet")
+            file = folder / "landing" / f"{part}.parquet"
+            pyarrow.parquet.write_table(table.take(parts[part]), file)
+            os.utime(file, (0, time.time() - part * SECONDS_PER_YEAR))
         arriving = stream_parquet(spark, str(folder / "landing"), TABLE_SCHEMAS[name], files_per_batch=1)
         rows = job(arriving, str(folder / "output")).catch_up().collect()
         for record in (folder / "output" / "progress" / "commits").glob(f"*{delivery[-1]}*"):
@@ -87,7 +94,8 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
         table.upsert(spark.range(n_rows, numPartitions=1).selectExpr("id", f"'{value}' AS value"))
         return max(path.name for path in tmp_path.iterdir())
 
-    assert [upsert(5000, "a"), upsert(3, "b"), upsert(1, "c")] == ["v00000001", "v00000002-changes", "v00000003-changes"]
+    assert upsert(5000, "a") == "v00000001"
+    assert [upsert(3, "b"), upsert(1, "c")] == ["v00000002-changes", "v00000003-changes"]
     assert dict(table.read(spark).groupBy("value").count().collect()) == {"a": 4997, "b": 2, "c": 1}
     assert upsert(4999, "d") == "v00000005"
     assert dict(table.read(spark).groupBy("value").count().collect()) == {"a": 1, "d": 4999}

@@ -33,7 +33,8 @@ def cached(spark, folder):
 
 def lead_over_commonest_class(rows):
     tested = [row for row in rows if row.split == "test"]
-    return (sum(row.prediction == row.label for row in tested) - max(Counter(r.label for r in tested).values())) / len(tested)
+    commonest = max(Counter(row.label for row in tested).values())
+    return (sum(row.prediction == row.label for row in tested) - commonest) / len(tested)
 
 
 def test_gradients_agree_with_finite_differences():
@@ -77,9 +78,9 @@ def test_learning_rates():
 
 
 def test_every_epoch_deals_all_rows_in_a_new_order(spark):
-    rows = stratified_split(spark.range(500).selectExpr("id AS label_id", "id % 6 AS label", "array(float(id)) AS features"))
-    data = examples.cached_features(rows, SHORT)
-    first, second = (data.for_epoch(epoch).selectExpr("*", "spark_partition_id() AS task").collect() for epoch in (1, 2))
+    rows = spark.range(500).selectExpr("id AS label_id", "id % 6 AS label", "array(float(id)) AS features")
+    data = examples.cached_features(stratified_split(rows), SHORT)
+    first, second = (data.for_epoch(n).selectExpr("*", "spark_partition_id() AS task").collect() for n in (1, 2))
     assert first != second and sorted(first) == sorted(second)
     assert Counter(row.split for row in first) == {"train": 400, "val": 50}
     assert {(row.shard, row.task) for row in first} == {(0, 0), (1, 1), (2, 2)}
@@ -153,7 +154,8 @@ def test_the_head_learns(spark, large):
 def test_the_linear_baseline_learns(spark, large):
     rows = plans.fit_linear_baseline(spark, large).collect()
     assert lead_over_commonest_class(rows) > 0.45
-    assert all(row.prediction == np.argmax(row.probabilities) and math.isclose(sum(row.probabilities), 1) for row in rows)
+    assert all(row.prediction == np.argmax(row.probabilities) for row in rows)
+    assert all(math.isclose(sum(row.probabilities), 1) for row in rows)
 
 
 def test_tuning_picks_the_best_trial_and_trials_do_not_disturb_each_other(spark, medium, tmp_path):
@@ -182,13 +184,15 @@ def test_a_frozen_backbone_learns_from_files_and_its_checkpoints_classify(spark,
 def test_the_backbone_moves_only_once_it_is_unfrozen(spark, medium, model, tmp_path):
     def train(name, settings, **options):
         labels, images = read_table(spark, medium, "label_files"), read_table(spark, medium, "class_images")
-        result = jobs.train_classifier(spark, labels, images, model.backbone(), str(tmp_path / name), settings, **options)
+        output = str(tmp_path / name)
+        result = jobs.train_classifier(spark, labels, images, model.backbone(), output, settings, **options)
         return result.history.collect()
 
     staged = replace(SHORT, unfreeze_after=2)
     train("staged", staged, stop_after=2)
     history = train("staged", staged, resume=True)
-    assert [(epoch.backbone_frozen, epoch.backbone_shift > 0) for epoch in history] == [(True, False)] * 2 + [(False, True)] * 2
+    assert [epoch.backbone_frozen for epoch in history] == [True, True, False, False]
+    assert all(epoch.backbone_frozen == (epoch.backbone_shift == 0) for epoch in history)
     assert history[-1].train_loss < history[0].train_loss
     steps_per_epoch = math.ceil(history[0].n_train / 3 / 32)
     assert load_state(spark, str(tmp_path / "staged" / "checkpoints")).optimizer.steps == 2 * steps_per_epoch
