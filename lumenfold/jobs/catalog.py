@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.operators import geo, reports
+from lumenfold.operators import geo, inventory, reports
 from lumenfold.operators.extraction import extract_metadata, merge_new_files
 from lumenfold.sources.catalog import read_catalog, write_catalog
 from lumenfold.sources.folders import FileSource, file_table
@@ -10,6 +10,11 @@ from lumenfold.sources.storage import checkpoint
 from lumenfold.sources.versions import publish_and_reload
 
 
+def scan_images(spark: SparkSession, images: FileSource) -> DataFrame:
+    """List and read every image file at any depth, hidden and empty ones too."""
+    return inventory.scan_images(file_table(spark, images))
+
+
 def build_catalog(spark: SparkSession, images: FileSource, output: str) -> DataFrame:
     """Extract every image's metadata, store it in ``output/parquet`` and ``output/csv``, and return the stored rows.
 

@@ -12,6 +12,7 @@ from lumenfold.sources.storage import checkpoint
 ROWS_PER_SALT = 512
 MAX_SALTED_KEYS = 10_000
 BYTES_PER_LISTED_ROW = 48
+BYTES_PER_FILTER_WORD = 16
 SPREAD_BYTES_PER_CORE = 128 << 20
 
 
@@ -52,11 +53,24 @@ def join_listed(files: DataFrame, listed: DataFrame, key: str, how: str = "inner
     """Join ``files`` with a computed list of short rows, one for each value of the text column ``key``.
 
     The list is measured first. If it fits the broadcast limit, no file content is shuffled; adaptive execution
-    would find that out only after it had written the content to the shuffle.
+    would find that out only after it had written the content to the shuffle. Of a longer list only a Bloom filter
+    is broadcast, which keeps most unlisted files out of the shuffle join that follows.
     """
-    listed = checkpoint(listed)
+    listed, limit = checkpoint(listed), _broadcast_limit(listed)
     n_bytes = listed.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {BYTES_PER_LISTED_ROW})").first()[0] or 0
-    return files.join(F.broadcast(listed) if n_bytes <= _broadcast_limit(listed) else listed.hint("merge"), key, how)
+    if n_bytes <= limit:
+        return files.join(F.broadcast(listed), key, how)
+    if limit >= BYTES_PER_FILTER_WORD:
+        files = _possibly_listed(files, listed, key, limit // BYTES_PER_FILTER_WORD)
+    return files.join(listed.hint("merge"), key, how)
+
+
+def _possibly_listed(files: DataFrame, listed: DataFrame, key: str, n_words: int) -> DataFrame:
+    """All listed files and a few others. Each listed key sets three bits in one of ``n_words`` 64-bit words."""
+    word = f"pmod(xxhash64({key}), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
+    words = listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return files.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
 def keep_listed(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -38,7 +38,7 @@ def file_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List and read every image file, at any depth."""
-    return inventory.scan_images(read_table(spark, sf_dir, "photo_files"))
+    return jobs.scan_images(spark, read_table(spark, sf_dir, "photo_files"))
 
 
 SCAN_IMAGES_SQL = f"""

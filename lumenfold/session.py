@@ -1,15 +1,15 @@
 """Session defaults, delivery of this package to the executors, and concurrent actions."""
 
 import functools
+import uuid
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from lumenfold.sources import storage
-
 PACKAGE_FOLDER = Path(__file__).parent
 
 DEFAULT_SETTINGS = {
@@ -40,18 +40,30 @@ def use_jvm_case_mapping(spark: SparkSession) -> None:
     set_default(spark, "spark.sql.icu.caseMappings.enabled", "false")
 
 
-@functools.cache
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers, so that it needs no installation on the cluster.
+    """Make the package importable in Python workers, so that it needs no installation on the cluster."""
+    _ship_once(spark.sparkContext)
+
 
-    A package that was itself imported from an archive has come through ``--py-files`` and is there already.
-    """
+@functools.cache
+def _ship_once(context: SparkContext) -> None:
+    # A package that was itself imported from an archive has come through --py-files and is there already.
     if PACKAGE_FOLDER.is_dir():
         modules = {
             module.relative_to(PACKAGE_FOLDER.parent).as_posix(): module.read_bytes()
             for module in PACKAGE_FOLDER.rglob("*.py")
         }
-        spark.sparkContext.addPyFile(storage.share_archive(spark, modules, ".zip"))
+        context.addPyFile(str(pack_code(modules, ".zip")))
+
+
+def pack_code(members: Mapping[str, bytes], suffix: str) -> Path:
+    """Put an archive among the application's own files. Once it is added, Spark serves it to every new executor."""
+    archive = Path(SparkFiles.getRootDirectory(), "lumenfold-code", f"lumenfold-{uuid.uuid4().hex}{suffix}")
+    archive.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(archive, "x") as packed:
+        for name, code in members.items():
+            packed.writestr(name, code)
+    return archive
 
 
 def run_together(spark: SparkSession, *actions: Callable) -> list:

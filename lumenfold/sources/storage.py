@@ -1,11 +1,8 @@
 """Small-file access on the session's file systems, and working space in the cluster's shared folder."""
 
-import io
 import posixpath
 import tempfile
 import uuid
-import zipfile
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,15 +73,3 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return frame.checkpoint()
-
-
-def share_archive(spark: SparkSession, members: Mapping[str, bytes], suffix: str) -> str:
-    """Pack code into an archive in the shared folder, from which new executors fetch it too."""
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, data in members.items():
-            archive.writestr(name, data)
-    folder = work_folder(spark, "lumenfold")
-    name = posixpath.basename(folder) + suffix
-    Folder(spark, folder).add_file(name, buffer.getvalue())
-    return f"{folder}/{name}"

@@ -51,6 +51,16 @@ def test_listed_files_are_kept_without_a_shuffle_only_within_the_limit(spark, re
     assert sorted(row.name for row in kept.collect()) == ["0", "30", "60", "90"]
 
 
+def test_a_long_list_keeps_most_unlisted_files_out_of_the_shuffle(spark, no_broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    files = spark.range(50_000).selectExpr("string(id) AS name", "X'00' AS content")
+    wanted = spark.range(0, 50_000, 50).selectExpr("string(id) AS name")
+    kept = distribution.keep_listed(files, wanted, "name")
+    assert_same_rows(kept.select("name").collect(), wanted.collect())
+    assert "bit_or" in plan_of(kept) and "SortMergeJoin" in plan_of(kept)
+    assert distribution._possibly_listed(files, wanted, "name", 256).count() < 2_000
+
+
 @pytest.mark.parametrize(("aggregate", "at_start"), [("sum", "0"), ("max", "NULL")])
 def test_running_aggregate_equals_a_window(spark, aggregate, at_start):
     frame = spark.range(-500, 500).selectExpr("id", "id * id % 3 AS part", "nullif(pmod(hash(id), 90), 5) AS value")

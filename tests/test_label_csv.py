@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from lumenfold import schemas
 from lumenfold.functions.numbers import whole_number
 from lumenfold.plans import labels as plans
+from lumenfold.sources import label_csv
 from lumenfold.sources.label_csv import read_features
 from tests.support.rows import assert_same_rows, table_rows
 
@@ -80,8 +81,10 @@ def test_a_header_without_a_required_column_is_named(spark, text):
         read(spark, [("bad.csv", text)])
 
 
-def test_files_on_disk_read_like_their_table(spark, small, tmp_path):
-    files = [(f"a+b 100% {file['file_name']}", file["csv_text"]) for file in table_rows(small, "label_files")]
+@pytest.mark.parametrize("max_text_bytes", [label_csv.MAX_TEXT_BYTES, 1_000, 0])
+def test_files_on_disk_read_like_their_table(spark, medium, tmp_path, monkeypatch, max_text_bytes):
+    monkeypatch.setattr(label_csv, "MAX_TEXT_BYTES", max_text_bytes)
+    files = [(f"a+b 100% {file['file_name']}", file["csv_text"]) for file in table_rows(medium, "label_files")]
     for name, text in files:
         (tmp_path / name).write_bytes(text.encode())
     assert_same_rows(read_features(spark, str(tmp_path)).collect(), slow_records(files))
