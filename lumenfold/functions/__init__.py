@@ -1 +1,5 @@
-"""Column expressions. Each takes column names and returns a native Column; none runs Python on the executors."""
+"""Native column expressions; none runs Python on the executors.
+
+Each takes column names and returns a Column. Those in ``draws`` and ``geometry`` return SQL text instead, so that
+they can stand inside lambda expressions.
+"""

@@ -1,6 +1,8 @@
 """Pixel arithmetic on one picture, held as an array of shape (3, height, width) with values from 0 to 255.
 
 Sizes, boxes and random draws are decided beforehand by Spark expressions; nothing here is random.
+Stored pictures are bytes and are never changed. Intermediate ones are float32, and the next step may reuse their
+memory, which keeps a chain of steps within a core's cache.
 """
 
 import functools
@@ -93,7 +95,7 @@ def rotate(picture: np.ndarray, angle: float) -> np.ndarray:
 
 def jitter(picture: np.ndarray, factors: Mapping[str, float], step_order: str) -> np.ndarray:
     """Blend with black (``b``), the mean grey (``c``) and each pixel's grey (``s``) in the given order, unrounded."""
-    values = picture.astype(np.float32, order="C").reshape(3, -1)
+    values = picture.astype(np.float32, order="C", copy=False).reshape(3, -1)
     for step in step_order:
         factor = factors[step]
         if step == "s":
@@ -112,6 +114,7 @@ def jitter(picture: np.ndarray, factors: Mapping[str, float], step_order: str) -
 def normalize(picture: np.ndarray) -> np.ndarray:
     """The channel-first float32 tensor ``(value / 255 - mean) / std``; correctly rounded for untouched bytes."""
     precision = np.float64 if picture.dtype == np.uint8 else np.float32
-    tensor = np.subtract(picture, precision(255 * CHANNEL_MEANS), order="C")
+    tensor = picture.astype(precision, order="C", copy=False)
+    tensor -= precision(255 * CHANNEL_MEANS)
     tensor *= precision(1 / (255 * CHANNEL_STDS))
     return tensor.astype(np.float32, copy=False)

@@ -8,31 +8,23 @@ Every operator hands its whole result to an ``Output``. The default ones store i
 it, as a backbone does, runs in the same stage, so the 600 KB of a tensor never have to leave the task.
 """
 
-import itertools
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lumenfold.functions.draws import uniform
-from lumenfold.functions.sql import string_list
+from lumenfold.functions import geometry
+from lumenfold.functions.geometry import JITTER_FACTORS, Draws
 from lumenfold.kernels import pixels
 from lumenfold.operators.rows import Record, map_rows
 
 SHORT_SIDE = 256
 CROP_SIDE = 224
-CROP_TRIES = 10
-CROP_AREA = (0.75, 1.0)
-CROP_MAX_RATIO = 4 / 3
-MAX_ANGLE = 15.0
-MAX_JITTER = 0.2
 
 PICTURE_COLUMNS = ("width", "height", "pixels")
 EVAL_COLUMNS = ("resized_width", "resized_height", "center_left", "center_top")
 BOX_COLUMNS = ("crop_left", "crop_top", "crop_width", "crop_height")
-JITTER_FACTORS = ("brightness", "contrast", "saturation")
 JITTER_COLUMNS = (*JITTER_FACTORS, "step_order")
 AUGMENT_COLUMNS = (*BOX_COLUMNS, "flipped", "angle", *JITTER_COLUMNS)
 
@@ -48,83 +40,20 @@ PICTURE = Output("pixels binary", lambda picture, row: {"pixels": pixels.to_byte
 TENSOR = Output("tensor array<float>", lambda tensor, row: {"tensor": tensor.ravel()})
 
 
-class Draws(NamedTuple):
-    """The source of random choices. They depend only on the seed, the epoch (a number or a column) and the key."""
-
-    key: str = "photo_id"
-    seed: int = 42
-    epoch: int | str = 1
-
-    def uniform(self, purpose: str, low: float = 0.0, high: float = 1.0, attempt: str = "0") -> str:
-        # As text, the epoch stays out of the generated code, which is then compiled once and not once per epoch.
-        return uniform(self.seed, purpose, f"string({self.epoch})", self.key, attempt, low=low, high=high)
-
-
 def valid_pictures(pictures: DataFrame) -> DataFrame:
     """The rows with positive sides and exactly three bytes per pixel."""
     return pictures.where("width > 0 AND height > 0 AND length(pixels) = 3D * width * height")
 
 
-def with_resized_size(pictures: DataFrame, short_side: int = SHORT_SIDE) -> DataFrame:
-    """Add ``resized_width`` and ``resized_height``: the short side as given, the long one in proportion."""
-    return pictures.selectExpr(
-        "*", *(f"{short_side} * {side} div least(width, height) AS resized_{side}" for side in ("width", "height"))
-    )
-
-
-def with_center_offsets(pictures: DataFrame, width: str, height: str, side: int = CROP_SIDE) -> DataFrame:
-    """Add ``center_left`` and ``center_top`` of the central square; they are negative where it needs padding."""
-    offset = "if({0} >= {1}, bigint(bround(({0} - {1}) / 2)), -(({1} - {0}) div 2))"
-    return pictures.selectExpr(
-        "*", f"{offset.format(width, side)} AS center_left", f"{offset.format(height, side)} AS center_top"
-    )
-
-
-def with_crop_box(pictures: DataFrame, draws: Draws) -> DataFrame:
-    """Add a random box. If no try fits, it is the largest central one of allowed shape, and ``is_central``."""
-    area = f"width * height * {draws.uniform('crop area', *CROP_AREA, attempt='attempt')}"
-    log_ratio = math.log(CROP_MAX_RATIO)
-    ratio = f"exp({draws.uniform('crop ratio', -log_ratio, log_ratio, attempt='attempt')})"
-    shapes = f"transform(sequence(1, {CROP_TRIES}), attempt -> struct({area} AS area, {ratio} AS ratio))"
-    boxes = f"transform({shapes}, s -> struct(rint(sqrt(s.area * s.ratio)) AS w, rint(sqrt(s.area / s.ratio)) AS h))"
-    first_fit = f"get(filter({boxes}, b -> b.w >= 1 AND b.w <= width AND b.h >= 1 AND b.h <= height), 0)"
-    return pictures.selectExpr("*", f"{first_fit} AS _box").selectExpr(
-        "* EXCEPT (_box)",
-        "_box IS NULL AS is_central",
-        f"bigint(coalesce(_box.w, least(width, rint(height * {CROP_MAX_RATIO}D)))) AS crop_width",
-        f"bigint(coalesce(_box.h, least(height, rint(width * {CROP_MAX_RATIO}D)))) AS crop_height",
-        *(
-            f"""if(_box IS NULL, ({side} - crop_{side}) div 2,
-                   floor({draws.uniform(offset)} * ({side} - crop_{side} + 1))) AS {offset}"""
-            for offset, side in (("crop_left", "width"), ("crop_top", "height"))
-        ),
-    )
-
-
 def with_eval_geometry(pictures: DataFrame) -> DataFrame:
     """Add the ``EVAL_COLUMNS`` that ``eval_tensor`` needs."""
-    return with_center_offsets(with_resized_size(pictures), "resized_width", "resized_height")
+    offsets = geometry.center_offsets("resized_width", "resized_height", CROP_SIDE)
+    return pictures.selectExpr("*", *geometry.resized_size(SHORT_SIDE), *offsets)
 
 
 def with_augmentation(pictures: DataFrame, draws: Draws) -> DataFrame:
     """Add the ``AUGMENT_COLUMNS`` that ``augmented_tensor`` needs."""
-    return with_crop_box(pictures, draws).selectExpr("*", _flip_draw(draws), _angle_draw(draws), *_jitter_draws(draws))
-
-
-def _flip_draw(draws: Draws) -> str:
-    return f"{draws.uniform('flip')} < 0.5 AS flipped"
-
-
-def _angle_draw(draws: Draws) -> str:
-    return f"{draws.uniform('angle', -MAX_ANGLE, MAX_ANGLE)} AS angle"
-
-
-def _jitter_draws(draws: Draws) -> list[str]:
-    orders = ["".join(order) for order in itertools.permutations("bcs")]
-    return [
-        *(f"{draws.uniform(factor, 1 - MAX_JITTER, 1 + MAX_JITTER)} AS {factor}" for factor in JITTER_FACTORS),
-        f"elt(1 + int({draws.uniform('step order', 0, len(orders))}), {string_list(orders)}) AS step_order",
-    ]
+    return pictures.selectExpr("*", f"inline(array({geometry.augmentation(draws)}))")
 
 
 def picture_of(row: Record) -> np.ndarray:
@@ -178,7 +107,7 @@ def resize_images(pictures: DataFrame, short_side: int = SHORT_SIDE, output: Out
         return pixels.resize(picture_of(row), row["resized_width"], row["resized_height"])
 
     uses = ("resized_width", "resized_height")
-    return map_pictures(with_resized_size(pictures, short_side), output, step, uses).drop(*uses)
+    return map_pictures(pictures.selectExpr("*", *geometry.resized_size(short_side)), output, step, uses).drop(*uses)
 
 
 def center_crop(pictures: DataFrame, side: int = CROP_SIDE, output: Output = PICTURE) -> DataFrame:
@@ -187,7 +116,7 @@ def center_crop(pictures: DataFrame, side: int = CROP_SIDE, output: Output = PIC
     def step(row: Record) -> np.ndarray:
         return pixels.crop(picture_of(row), row["center_left"], row["center_top"], side, side)
 
-    centered = with_center_offsets(pictures, "width", "height", side)
+    centered = pictures.selectExpr("*", *geometry.center_offsets("width", "height", side))
     return map_pictures(centered, output, step, ["center_left", "center_top"])
 
 
@@ -200,25 +129,25 @@ def random_crop(
     pictures: DataFrame, draws: Draws = Draws(), side: int = CROP_SIDE, output: Output = PICTURE
 ) -> DataFrame:
     """Cut a random box of 75 to 100 percent of each picture and resize it to a square."""
-    boxed = with_crop_box(pictures, draws)
+    boxed = pictures.selectExpr("*", f"inline(array({geometry.crop_box(draws)}))")
     return map_pictures(boxed, output, lambda row: pixels.resize(_box_of(row), side, side), BOX_COLUMNS)
 
 
 def random_flip(pictures: DataFrame, draws: Draws = Draws(), output: Output = PICTURE) -> DataFrame:
     """Mirror about half of the pictures left to right."""
-    drawn = pictures.selectExpr("*", _flip_draw(draws))
+    drawn = pictures.selectExpr("*", geometry.flip_choice(draws))
     return map_pictures(drawn, output, lambda row: pixels.flip(picture_of(row), row["flipped"]), ["flipped"])
 
 
 def random_rotation(pictures: DataFrame, draws: Draws = Draws(), output: Output = PICTURE) -> DataFrame:
     """Turn each picture by up to 15 degrees either way, keeping its size."""
-    drawn = pictures.selectExpr("*", _angle_draw(draws))
+    drawn = pictures.selectExpr("*", geometry.rotation_angle(draws))
     return map_pictures(drawn, output, lambda row: pixels.rotate(picture_of(row), row["angle"]), ["angle"])
 
 
 def color_jitter(pictures: DataFrame, draws: Draws = Draws(), output: Output = PICTURE) -> DataFrame:
     """Change brightness, contrast and saturation by up to a fifth each, in random order."""
-    drawn = pictures.selectExpr("*", *_jitter_draws(draws))
+    drawn = pictures.selectExpr("*", *geometry.jitter_choices(draws))
     return map_pictures(drawn, output, lambda row: np.rint(_jittered(picture_of(row), row)), JITTER_COLUMNS)
 
 
@@ -230,3 +159,25 @@ def eval_tensors(pictures: DataFrame, output: Output = TENSOR) -> DataFrame:
 def augmented_tensors(pictures: DataFrame, draws: Draws = Draws(), output: Output = TENSOR) -> DataFrame:
     """The 3 x 224 x 224 tensor by which each picture is learnt in one epoch."""
     return map_pictures(with_augmentation(pictures, draws), output, augmented_tensor, AUGMENT_COLUMNS)
+
+
+def augmented_epochs(pictures: DataFrame, draws: Draws, epochs: int, output: Output) -> DataFrame:
+    """For each picture's key and each ``epoch`` from 1, what ``augmented_tensors`` gives for a reducing ``output``.
+
+    A picture goes to Python once, with the choices of all epochs, and not once per epoch.
+    """
+    choices = f"transform(sequence(1, {epochs}), epoch -> {geometry.augmentation(draws._replace(epoch='epoch'))})"
+
+    def compute(row: Record) -> Record:
+        views = ({**row, **choice} for choice in row["choices"])
+        return {"results": [output.compute(augmented_tensor(view), view) for view in views]}
+
+    reduced = map_rows(
+        pictures.selectExpr("*", f"{choices} AS choices"),
+        compute,
+        inputs=[*PICTURE_COLUMNS, "choices"],
+        outputs=f"results array<struct<{output.schema}>>",
+        keep=[draws.key],
+    )
+    per_epoch = reduced.selectExpr(draws.key, "posexplode(results) AS (position, result)")
+    return per_epoch.selectExpr(draws.key, "position + 1 AS epoch", "result.*")

@@ -1,13 +1,14 @@
 """Pairing label rows with pictures or features, and applying backbones and heads to them.
 
-Weights reach the executors as a broadcast variable; their size is that of the model and not of the data.
+Weights travel with the task's code, which Spark broadcasts once it is large. Their size is that of the model
+and does not grow with the data.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.labels import decode_label, image_path
@@ -52,15 +53,14 @@ def attach_features(
     return lookup_join(rows, usable_features(features.select("photo_id", "features"), n_features), "photo_id", row_key)
 
 
-def feature_output(spark: SparkSession, backbone: Backbone) -> Output:
+def feature_output(backbone: Backbone) -> Output:
     """An output for the tensor operators that reduces each tensor to the backbone's ``features``."""
-    shared = spark.sparkContext.broadcast(backbone)
-    return Output("features array<float>", lambda tensor, row: {"features": np.float32(shared.value.embed(tensor))})
+    return Output("features array<float>", lambda tensor, row: {"features": np.float32(backbone.embed(tensor))})
 
 
 def embed_images(images: DataFrame, backbone: Backbone) -> DataFrame:
     """Replace each file's ``content`` by ``is_fallback`` and the ``features`` of its prepared picture."""
-    return _reduce_files(images, feature_output(images.sparkSession, backbone))
+    return _reduce_files(images, feature_output(backbone))
 
 
 def classify_images(images: DataFrame, model: Model, backbone: Backbone | None = None) -> DataFrame:
@@ -68,10 +68,9 @@ def classify_images(images: DataFrame, model: Model, backbone: Backbone | None =
 
     The model's own backbone is used unless another is given.
     """
-    shared = images.sparkSession.sparkContext.broadcast((backbone or model.backbone(), model.head()))
+    network, head = backbone or model.backbone(), model.head()
 
     def score(tensor: np.ndarray, row: Record) -> Record:
-        network, head = shared.value
         return {"logits": head_logits(head, network.embed(tensor))}
 
     return _with_verdict(_reduce_files(images, Output("logits array<double>", score)), model)
@@ -80,14 +79,13 @@ def classify_images(images: DataFrame, model: Model, backbone: Backbone | None =
 def predict_classes(rows: DataFrame, model: Model) -> DataFrame:
     """Replace each row's usable ``features`` by the verdict of the model's head, computed in double precision."""
     ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(model.head())
-    n_features, n_classes = model.n_features, len(model.classes)
+    head, n_features, n_classes = model.head(), model.n_features, len(model.classes)
 
     @F.arrow_udf("array<double>")
     def logits(features: pa.Array) -> pa.Array:
         vectors = features.flatten().to_numpy().reshape(-1, n_features)
         chunks = np.array_split(vectors, 1 + len(vectors) // ROWS_PER_CHUNK)
-        values = np.concatenate([head_logits(shared.value, chunk) for chunk in chunks])
+        values = np.concatenate([head_logits(head, chunk) for chunk in chunks])
         return pa.FixedSizeListArray.from_arrays(values.ravel(), n_classes).cast(pa.list_(pa.float64()))
 
     return _with_verdict(rows.withColumn("logits", logits("features")).drop("features"), model)

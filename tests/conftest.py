@@ -15,11 +15,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "2g",
         # A zone with daylight saving shows up any step that takes a wall-clock time for an instant.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

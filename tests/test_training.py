@@ -3,9 +3,11 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from lumenfold import schemas
 from lumenfold.jobs import scoring
@@ -199,6 +201,30 @@ def test_the_backbone_moves_only_once_it_is_unfrozen(spark, medium, model, tmp_p
     assert_same_rows(history[:2], train("frozen", SHORT, stop_after=2), tolerance=1e-4)
 
 
+def test_tasks_that_die_halfway_change_nothing(spark, small, model, tmp_path, monkeypatch):
+    def train(name, backbone):
+        labels, images = read_table(spark, small, "label_files"), read_table(spark, small, "class_images")
+        result = jobs.train_classifier(spark, labels, images, backbone, str(tmp_path / name), replace(SHORT, epochs=2))
+        return result.history.collect(), sorted(result.predictions.collect())
+
+    def dying_once(work):
+        def run(*arguments):
+            result, task = work(*arguments), TaskContext.get()
+            if task and task.attemptNumber() == 0:
+                raise RuntimeError("failure made up for the test")
+            return result
+
+        return run
+
+    def dying_shards(*inputs, deal=examples.augmented_features):
+        data = deal(*inputs)
+        return replace(data, read_inputs=dying_once(data.read_inputs))
+
+    steady = train("steady", SimpleNamespace(name="own", embed=model.backbone().embed))
+    monkeypatch.setattr(examples, "augmented_features", dying_shards)
+    assert train("troubled", SimpleNamespace(name="own", embed=dying_once(model.backbone().embed))) == steady
+
+
 def test_all_layers_learn_from_folders_on_disk(spark, label_folder, image_folder, model, tmp_path):
     settings = Settings(epochs=2, freeze_backbone=False)
     result = jobs.train_classifier(spark, label_folder, image_folder, model.backbone(), str(tmp_path), settings)
