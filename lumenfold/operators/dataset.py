@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.draws import seeded_hash
 from lumenfold.functions.labels import decode_label, encode_label, image_path, is_class
 from lumenfold.operators.distribution import lookup_join
-from lumenfold.operators.ranking import with_running, with_shuffled_place
+from lumenfold.operators.ranking import with_shuffled_place
 from lumenfold.schemas import CLASSES
 
 LABEL_KEY = ("label_id",)
@@ -127,23 +126,3 @@ def class_weights(tallies: DataFrame) -> DataFrame:
     """The loss weight of each class, from the training share of the verified rows."""
     sizes = split_sizes(tallies.where("verified"), "copies").withColumn("class_name", decode_label())
     return sizes.select("label", "class_name", "n_train", "class_weight")
-
-
-def assign_batches(
-    rows: DataFrame, epochs: int = 25, batch_size: int = 32, seed: int = 42, row_id: str = "label_id"
-) -> DataFrame:
-    """One row per row and epoch, with its batch in id order for evaluation and in that epoch's shuffle for training."""
-    ids = rows.select(row_id)
-    # Quantiles cut the ids into even blocks however they are distributed; the result does not depend on the cuts.
-    n_blocks = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    cuts = ids.approxQuantile(row_id, [index / n_blocks for index in range(1, n_blocks)], 0.25 / n_blocks)
-    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
-    blocked = Bucketizer(splits=splits, inputCol=row_id, outputCol="id_block").transform(ids)
-    in_order = with_running(blocked, "sum", "1", order=row_id, block="int(id_block)")
-
-    each_epoch = f"explode(sequence(1L, {epochs})) AS epoch"
-    draw = seeded_hash(seed, "batches", "epoch", row_id)
-    per_epoch = in_order.selectExpr(row_id, f"before div {batch_size} AS eval_batch", each_epoch)
-    return with_shuffled_place(per_epoch, draw, groups=["epoch"], row_key=[row_id]).selectExpr(
-        row_id, "epoch", "eval_batch", "place AS train_place", f"place div {batch_size} AS train_batch"
-    )

@@ -21,15 +21,16 @@ from lumenfold.operators.distribution import keep_listed, lookup_join, salted_jo
 from lumenfold.operators.images import EVAL_COLUMNS, Output, eval_tensors
 from lumenfold.operators.rows import Record
 from lumenfold.session import ship_package
+from lumenfold.sources.folders import content_source
 
 # So many rows of the hidden layer still fit in a core's cache.
 ROWS_PER_CHUNK = 128
 
 
-def attach_content(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
-    """The rows whose image file exists, each with its ``file_name`` and still compressed ``content``."""
+def attach_files(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
+    """The rows whose image file exists, each with that file's name and its still undecoded content source."""
     named = rows.withColumn("file_name", image_path())
-    files = keep_listed(images.select("file_name", "content"), named, "file_name")
+    files = keep_listed(images.select("file_name", content_source(images)), named, "file_name")
     return salted_join(named, files, "file_name", row_key)
 
 
@@ -38,7 +39,7 @@ def attach_images(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = L
 
     Decoding comes after the join, so pixels are never shuffled.
     """
-    return decode_or_black(attach_content(rows, images, row_key))
+    return decode_or_black(attach_files(rows, images, row_key))
 
 
 def usable_features(features: DataFrame, n_features: int) -> DataFrame:

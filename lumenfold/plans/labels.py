@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.jobs import dataset as jobs
-from lumenfold.operators import dataset
+from lumenfold.operators import batching, dataset
 from lumenfold.plans.shared_sql import CLASSES_SQL, LABELLED_SQL
 from lumenfold.sources import label_csv
 from lumenfold.sources.storage import work_folder
@@ -86,7 +86,7 @@ def stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Batches of 32: in stored order for evaluation, reshuffled in each of 25 epochs for training."""
-    return dataset.assign_batches(_labelled(spark, sf_dir))
+    return batching.assign_batches(_labelled(spark, sf_dir))
 
 
 def _labelled(spark: SparkSession, sf_dir: str) -> DataFrame:

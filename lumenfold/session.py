@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 4096 rows would hold gigabytes per task where a row is a photo.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the Python call site of every Column operation costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -40,12 +40,9 @@ def read_catalog(spark: SparkSession, location: str, file_format: str = "parquet
     if _is_csv(file_format):
         reader = reader.options(**CSV_OPTIONS, multiLine=True, nullValue=CSV_NULL_SPELLING)
         return reader.csv(current_path(spark, location), enforceSchema=False, mode="FAILFAST")
-    return catalog_table(location).read(spark) if has_version(spark, location) else reader.parquet(location)
-
-
-def catalog_table(location: str) -> KeyedTable:
-    """The Parquet catalog as a table in which a path's latest version wins."""
-    return KeyedTable(location, schemas.CATALOG, ["path"], "modified_at")
+    if has_version(spark, location):
+        return KeyedTable(location, schemas.CATALOG, ["path"], "modified_at").read(spark)
+    return reader.parquet(current_path(spark, location))
 
 
 def _is_csv(file_format: str) -> bool:

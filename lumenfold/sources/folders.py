@@ -16,7 +16,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.session import ship_package
@@ -44,10 +44,26 @@ def file_table(spark: SparkSession, source: FileSource) -> DataFrame:
 
 
 def image_table(spark: SparkSession, source: FileSource) -> DataFrame:
-    """A classifier's image folder as ``file_name, content``. Files in subfolders keep their relative path as name."""
+    """A classifier's image folder by ``file_name``, which is the relative path; a table is passed through.
+
+    The files of a folder have their ``root_uri`` in place of ``content``, so that joins and shuffles move only
+    names. ``with_content`` fetches the bytes at the last moment.
+    """
     if isinstance(source, DataFrame):
         return source
-    return read_folder(spark, source).selectExpr("path AS file_name", "content")
+    return read_folder(spark, source).selectExpr("path AS file_name", ROOT_COLUMN)
+
+
+def content_source(images: DataFrame) -> str:
+    """The column of an image table that holds its content or leads to it."""
+    return "content" if "content" in images.columns else ROOT_COLUMN
+
+
+def with_content(images: DataFrame) -> DataFrame:
+    """An image table with its ``content``, fetched now if it is not there yet."""
+    if content_source(images) == "content":
+        return images
+    return images.withColumn("content", _fetched("file_name")).drop(ROOT_COLUMN)
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -63,14 +79,8 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     root = re.sub("^s3[an]:", "s3:", folder.uri())
     listing, n_files = _list_tree(spark, root)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
-
-    @F.arrow_udf("binary")
-    def read_content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for paths in batches:
-            for path in paths.to_pylist():
-                yield pa.array([_content(root, path)], pa.binary())
-
-    return listing.repartition(n_tasks, "path").withColumns({ROOT_COLUMN: F.lit(root), "content": read_content("path")})
+    located = listing.repartition(n_tasks, "path").withColumn(ROOT_COLUMN, F.lit(root))
+    return located.withColumn("content", _fetched("path"))
 
 
 def open_file(root: str, path: str) -> BinaryIO:
@@ -79,6 +89,17 @@ def open_file(root: str, path: str) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(prefix + path), READ_BUFFER_BYTES)
 
 
+def _fetched(path_column: str) -> Column:
+    @F.arrow_udf("binary")
+    def read_content(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # Files go back one by one, since a whole batch of them might not fit in memory.
+        for roots, paths in batches:
+            for root, path in zip(roots.to_pylist(), paths.to_pylist()):
+                yield pa.array([_content(root, path)], pa.binary())
+
+    return read_content(ROOT_COLUMN, path_column)
+
+
 def _content(root: str, path: str) -> bytes | None:
     file_system, prefix = _file_system(root)
     try:

@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._hadoop("fs.Path")
         self._path = self._new_path(location)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,7 +29,7 @@ class Folder:
         """The sorted names directly inside that match a glob pattern; none if the folder does not exist."""
         if not self.exists():
             return []
-        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        matching = self._hadoop("fs.GlobFilter")(pattern)
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path, matching))
 
     def size_of(self, name: str) -> int:
@@ -49,6 +49,9 @@ class Folder:
         if not self._file_system.rename(pending, self._new_path(self._path, name)):
             raise OSError(f"could not create {self._path}/{name}")
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may go without the setting."""

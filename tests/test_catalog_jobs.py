@@ -13,7 +13,7 @@ import pytest
 from lumenfold import schemas
 from lumenfold.jobs import catalog as jobs
 from lumenfold.operators import extraction, inventory
-from lumenfold.operators.distribution import spread
+from lumenfold.operators.distribution import keep_listed, spread
 from lumenfold.plans import files as plans
 from lumenfold.plans import steps
 from lumenfold.sources import folders
@@ -78,6 +78,14 @@ def test_a_listed_folder_is_never_taken_for_a_small_table(spark, tree):
     assert "Broadcast" not in plan_of(files.select("file_name").join(files, "file_name", "left"))
 
 
+@pytest.mark.usefixtures("join_mode")
+def test_content_is_fetched_only_for_listed_files(spark, tree):
+    wanted = spark.createDataFrame([("B.PNG",)], "file_name string")
+    kept = folders.with_content(keep_listed(folders.image_table(spark, str(tree)), wanted, "file_name"))
+    assert plan_of(kept).index("ArrowEvalPython") < plan_of(kept).index("Join")
+    assert kept.collect() == [("B.PNG", IMAGES["B.PNG"])]
+
+
 def test_a_file_that_vanishes_after_listing_keeps_its_row(spark, tree):
     listed = folders.read_folder(spark, str(tree))
     (tree / "B.PNG").unlink()
@@ -228,6 +236,12 @@ def test_catalog_csv_is_standard_csv(spark, tmp_path):
     assert {name: value for name, value in row.items() if value} == {name: str(value) for name, value in record.items()}
 
 
+def test_a_catalog_that_was_never_finished_is_not_taken_for_an_empty_one(spark, tmp_path):
+    write_file(tmp_path, "v00000001/part-0.parquet", b"left by a stopped job")
+    with pytest.raises(FileNotFoundError, match="no completely written version"):
+        read_catalog(spark, str(tmp_path))
+
+
 def test_writing_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep me")
     for path in ("first", "second"):
