@@ -12,6 +12,8 @@ BACKBONE_TENSORS = ("patch_weight", "patch_bias")
 HEAD_TENSORS = ("hidden_weight", "hidden_bias", "out_weight", "out_bias")
 
 PATCH_SIDE = 16
+
+# The head's width, and its dropout rates ahead of and behind the hidden layer.
 HIDDEN_UNITS = 512
 FEATURE_DROPOUT, HIDDEN_DROPOUT = 0.3, 0.2
 

@@ -19,6 +19,7 @@ from lumenfold.functions.geometry import JITTER_FACTORS, Draws
 from lumenfold.kernels import pixels
 from lumenfold.operators.rows import Record, map_rows
 
+# In pixels: a picture's short side before the central crop, and the side of the network's square input.
 SHORT_SIDE = 256
 CROP_SIDE = 224
 

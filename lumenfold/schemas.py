@@ -1,5 +1,6 @@
 """Declared schemas. Nothing is inferred, so empty input and all-null columns keep their types."""
 
+# The target classes, in label order.
 CLASSES = ("landscape_nature", "portrait_people", "urban_street", "animals", "travel_event", "food")
 
 METADATA = (

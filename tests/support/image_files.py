@@ -118,5 +118,18 @@ def block_jpeg(levels):
     )
 
 
+def jvm_jpeg(spark, samples, progressive=False):
+    """RGB samples as a JPEG with 4:2:0 subsampling, from the JVM's own writer."""
+    java, imageio = spark._jvm.java, spark._jvm.javax.imageio
+    image = imageio.ImageIO.read(java.io.ByteArrayInputStream(png(samples)))
+    writer, content = imageio.ImageIO.getImageWritersByFormatName("JPEG").next(), java.io.ByteArrayOutputStream()
+    options, stream = writer.getDefaultWriteParam(), imageio.stream.MemoryCacheImageOutputStream(content)
+    options.setProgressiveMode(int(progressive))
+    writer.setOutput(stream)
+    writer.write(None, imageio.IIOImage(image, None, None), options)
+    stream.close()
+    return bytes(content.toByteArray())
+
+
 def noise(width, height, channels=3, seed=0):
     return np.random.default_rng([seed, width, height]).integers(0, 256, (height, width, channels), np.uint8)

@@ -121,6 +121,7 @@ def test_a_dataset_without_images_is_refused(spark, small, empty, tmp_path):
 
 def test_first_labels_follow_words_then_capture_hints_and_read_back(spark, tmp_path):
     plain, telephoto = jpeg_header(4, 3), jpeg_header(4, 3, exif_block(camera={0x920A: fractions((400, 1))}))
+    # Albums, tags and damaged files made up for the test.
     photos = {
         "Zoo trip/DOGS/im1.jpg": (plain, 1, "animals", "keywords"),
         "city_beaches/im2.jpg": (telephoto, 2, "landscape_nature", "keywords"),

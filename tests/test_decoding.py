@@ -10,7 +10,7 @@ from lumenfold.operators.decoding import decode_or_black, decode_rgb
 from lumenfold.operators.inference import attach_images
 from lumenfold.plans import pictures as plans
 from lumenfold.sources.tables import read_table
-from tests.support.image_files import block_jpeg, chunk, exif_block, jpeg_header, noise, png, segment, shorts
+from tests.support.image_files import block_jpeg, chunk, exif_block, jpeg_header, jvm_jpeg, noise, png, segment, shorts
 from tests.support.rows import assert_same_rows, by_key, plan_of, table_rows
 from tests.support.slow_pictures import picture_of
 
@@ -51,6 +51,16 @@ def test_jpeg_colours_and_layout(spark):
     np.testing.assert_array_equal(from_turned, from_colour)
 
 
+@pytest.mark.parametrize("progressive", [False, True])
+def test_subsampled_and_progressive_jpeg(spark, progressive):
+    rows, columns = np.indices((45, 70))
+    picture = np.stack([40 + 2 * columns, 200 - 3 * rows, 90 + rows + columns], axis=-1)
+    content = jvm_jpeg(spark, picture, progressive)
+    whole, cut_off = decode(spark, content, content[:-40])
+    assert np.abs(picture_of(whole) - picture).mean() < 2
+    assert cut_off.pixels is None
+
+
 def test_undecodable_files_are_null_or_black(spark):
     whole_jpeg, whole_png = block_jpeg(noise(20, 20)), png(noise(30, 30))
     bomb = whole_png[:8] + chunk(b"IHDR", struct.pack(">IIBBBBB", 20_000, 20_000, 8, 2, 0, 0, 0)) + whole_png[33:]

@@ -19,6 +19,7 @@ from tests.support.rows import assert_same_rows, by_key, plan_of
 
 SIZES = [(1, 1), (3, 2), (2, 40), (90, 7), (50, 60), (224, 224), (341, 256), (227, 229), (221, 300), (900, 700)]
 PICTURES = [noise(*size) for size in SIZES] + [np.full((9, 5, 3), (0, 77, 255), np.uint8)]
+# Failed decodes, made up for the tests.
 BROKEN = [(None, None, None), (2, 2, None), (2, 2, bytes(11)), (0, 0, b""), (-1, -1, bytes(3)), (2**40, 2**40, b"")]
 ROUNDING = 0.501
 

@@ -78,6 +78,11 @@ def test_evaluation_counts_every_label_row(spark, odd, tmp_path, join_mode):
     assert metrics["weighted_f1"] == pytest.approx(sum(row[2] * row[7] for row in expected) / pairs.total())
 
 
+def test_the_saved_model_recognises_the_decoded_collection(spark, medium):
+    classes = plans.evaluate_saved_model(spark, medium).collect()
+    assert sum(row.correct for row in classes) / sum(row.support for row in classes) > 0.75
+
+
 def test_evaluation_without_images_still_lists_every_class(spark, empty):
     expected = [(label, name, 0, 0, 0, 0.0, 0.0, 0.0) for label, name in enumerate(schemas.CLASSES)]
     assert_same_rows(plans.evaluate_saved_model(spark, empty).collect(), expected)

@@ -95,6 +95,7 @@ def test_a_stopped_run_ends_like_an_unbroken_one_however_rows_are_stored(spark,
     output = tmp_path / "stopped"
     stopped = jobs.fit_head(labels.repartition(5), features.repartition(3), str(output), SHORT, stop_after=2)
     assert stopped.predictions is None and stopped.history.count() == 2
+    # A half-written file, made up for the test.
     (output / "checkpoints" / "_pending-0").write_bytes(b"half of a checkpoint")
     with pytest.raises(FileExistsError, match="earlier run"):
         jobs.fit_head(labels, features, str(output), SHORT)
