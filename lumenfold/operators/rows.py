@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lumenfold.session import ship_package
+from lumenfold.session import ship_package, use_small_arrow_batches
 
 Record = Mapping[str, Any]
 
-OUTPUT_BATCH_BYTES = 32 << 20
+OUTPUT_BATCH_BYTES = 4 << 20
 ROWS_PER_CONVERSION = 32
 
 
@@ -26,6 +26,7 @@ def map_rows(
     results are sent back as soon as they fill a batch, not once per input batch.
     """
     ship_package(frame.sparkSession)
+    use_small_arrow_batches(frame.sparkSession)
     added = StructType.fromDDL(outputs)
     added_arrow = to_arrow_schema(added)
     inputs, keep = list(inputs), [column for column in keep if column not in added.names]

@@ -42,6 +42,11 @@ def use_jvm_case_mapping(spark: SparkSession) -> None:
     set_default(spark, "spark.sql.icu.caseMappings.enabled", "false")
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Send pictures to Python a few at a time. Batches of the default 64 MB would each need fresh memory."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers, so that it needs no installation on the cluster."""
     _ship_once(spark.sparkContext)
