@@ -25,7 +25,8 @@ def hotspot_centers(catalog: DataFrame, k: int = 20, max_iterations: int = 20) -
     """
     # There is nothing to fill, but columns that cannot be null keep the generated distance code short.
     points = catalog.where(has_valid_position()).select("latitude", "longitude").fillna(0.0).persist()
-    # The sum of hashes identifies a centre's set of photos exactly, while means vary with the order of addition.
+    nearest = F.expr("array_position(distances, array_min(distances)) - 1 AS center")
+    # The sum of hashes is a fingerprint of a centre's photos, while means vary with the order of addition.
     figures = exprs(
         "count(*) AS n",
         "avg(latitude) AS latitude",
@@ -37,7 +38,7 @@ def hotspot_centers(catalog: DataFrame, k: int = 20, max_iterations: int = 20) -
         centers = [(cell.mean_latitude, cell.mean_longitude) for cell in hotspots]
         assignment = {}
         for _ in range(max_iterations if centers else 0):
-            groups = points.groupBy(F.expr(f"{_nearest(centers)} AS center")).agg(*figures).collect()
+            groups = points.selectExpr("*", _squared_distances(centers)).groupBy(nearest).agg(*figures).collect()
             for group in groups:
                 centers[group.center] = (group.latitude, group.longitude)
             previous, assignment = assignment, {group.center: (group.n, group.members) for group in groups}
@@ -49,7 +50,7 @@ def hotspot_centers(catalog: DataFrame, k: int = 20, max_iterations: int = 20) -
     return small_frame(catalog.sparkSession, rows, CENTERS)
 
 
-def _nearest(centers: list[Position]) -> str:
+def _squared_distances(centers: list[Position]) -> str:
     offsets = ((f"(latitude - {latitude!r}D)", f"(longitude - {longitude!r}D)") for latitude, longitude in centers)
     distances = ", ".join(f"{north} * {north} + {east} * {east}" for north, east in offsets)
-    return f"array_position(array({distances}), array_min(array({distances}))) - 1"
+    return f"array({distances}) AS distances"

@@ -54,9 +54,20 @@ def _bounded_lists(records: Iterable[Record]) -> Iterator[list[Record]]:
     pending, n_bytes = [], 0
     for record in records:
         pending.append(record)
-        n_bytes += sum(memoryview(value).nbytes for value in record.values() if isinstance(value, (bytes, np.ndarray)))
+        n_bytes += _bulk_bytes(record.values())
         if n_bytes >= OUTPUT_BATCH_BYTES:
             yield pending
             pending, n_bytes = [], 0
     if pending:
         yield pending
+
+
+def _bulk_bytes(values: Iterable) -> int:
+    """The size of the pictures, tensors and vectors among the values, at any depth."""
+    total = 0
+    for value in values:
+        if isinstance(value, (bytes, np.ndarray)):
+            total += memoryview(value).nbytes
+        elif isinstance(value, (dict, list)):
+            total += _bulk_bytes(value.values() if isinstance(value, dict) else value)
+    return total

@@ -12,23 +12,26 @@ from pyspark.sql import SparkSession
 
 PACKAGE_FOLDER = Path(__file__).parent
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The default of 4096 rows would hold gigabytes per task where a row is a photo.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the Python call site of every Column operation costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+RUNTIME_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The usual 4096 rows would hold gigabytes per task where a row is a photo.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with this library's defaults. Any other session works too."""
-    builder = SparkSession.builder.appName("lumenfold").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("lumenfold").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RUNTIME_DEFAULTS.items():
+        set_default(spark, key, value)
+    return spark
 
 
 def set_default(spark: SparkSession, key: str, value: str) -> None:

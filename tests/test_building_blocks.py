@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lumenfold.operators import distribution, rows
 from lumenfold.operators.ranking import top_k_per_group, with_running
 from lumenfold.operators.statistics import histogram, mark_middle_values
+from lumenfold.session import use_small_arrow_batches
 from lumenfold.sources import storage
 from tests.support.rows import assert_same_rows, plan_of
 
@@ -117,6 +118,15 @@ def test_working_space_follows_the_session_setting(spark, tmp_path):
     assert first != second and first.startswith(f"{tmp_path}/job-")
 
 
+def test_defaults_yield_to_the_settings_of_the_user(spark):
+    session, key = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    use_small_arrow_batches(session)
+    assert session.conf.get(key) == "4m"
+    session.conf.set(key, "9m")
+    use_small_arrow_batches(session)
+    assert session.conf.get(key) == "9m"
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
