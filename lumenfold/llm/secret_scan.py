@@ -19,21 +19,25 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import string_literal
 from lumenfold.llm.staging import Scratch
+from lumenfold.llm.verdicts import TEXT_KEY
 
 THRESHOLD = 0.5
 CONTEXT_CHARACTERS = 40
 MASK = "[SECRET]"
+FINDING = ("value", "before", "after", "path")
 
 # Quantifiers are possessive, so that matching stays linear however long a token is.
 PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-ASSIGNED_VALUE = r"""(?<=[=:]|[=:][ "']|[=:] ["'])(?![/=])(?:[^\s"'<>,;&@=:]++|@(?![\w-]++\.)){1,9}+(?<![=:"' ].{0,5})=*+(?![\w:])"""
-OPAQUE_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{16,}+){0,2}+(?:==?+(?![\w\"']))?"
-CANDIDATE = rf"(?<![\w+/\-\x{{C0}}-\x{{1FFF}}])(?:{PRIVATE_KEY}|{ASSIGNED_VALUE}|{OPAQUE_TOKEN})"
+VALUE_CHARACTER = r"""[^\s"'<>,;&@=:]"""
+# An @ belongs to a value unless a host name follows it.
+ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?)(?!/){VALUE_CHARACTER}{{6,}}+(?:@(?![\w-]++[.:/]){VALUE_CHARACTER}*+)?+"""
+OPAQUE_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{16,}+){0,2}+"
+CANDIDATE = rf"(?<![\w+/\-\x{{C0}}-\x{{1FFF}}])(?:{PRIVATE_KEY}|{ASSIGNED_VALUE}|{OPAQUE_TOKEN})={{0,2}}+"
 
 # How the tokens of well-known issuers begin.
-ISSUER_PREFIX = r"^(A[KS]IA[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_|-----BEGIN)"
+ISSUER_PREFIXES = "A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_"
 # Words that announce a credential, and words that announce something else that looks random.
-SECRET_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|credentials?|auth(?:orization)?|bearer|(?:api|access|private)[ _-]?key"
+SECRET_WORDS = "pass(word|wd|phrase)?|pwd|secret|token|credentials?|auth(orization)?|bearer|(api|access|private).?key"
 HARMLESS_WORDS = "commit|revision|sha[0-9]*|md5|checksum|digest|hash|etag|uuid|id|order|card|version|integrity|public"
 # Common words of prose, program code and placeholders.
 DICTIONARY = """
@@ -70,7 +74,7 @@ def features(value: str, before: str, after: str, path: str, dictionary: Sequenc
     def matches(text: str, pattern: str) -> str:
         return f"coalesce({text} RLIKE {string_literal(pattern)}, false)"
 
-    words = "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True)))
+    words = string_literal("(?i)" + "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True))))
     neighbours = itertools.chain(itertools.pairwise(string.ascii_lowercase), itertools.pairwise(string.digits))
     glue = r"""(?: is)?[\s"'\]=:>]*+\z"""
     expressions = {
@@ -82,10 +86,10 @@ def features(value: str, before: str, after: str, path: str, dictionary: Sequenc
         "letter_digit_changes": share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
         "rare_transitions": share("(?i)[jqxzvkw](?=[b-df-gj-np-tv-xz])|[b-df-hj-np-tv-xz](?=[jqxzv])"),
         "dull_transitions": share(r"(?i)(.)(?=\1)|" + "|".join(f"{first}(?={second})" for first, second in neighbours)),
-        "dictionary_coverage": f"1 - length(regexp_replace({value}, {string_literal(f'(?i){words}')}, '')) / length({value})",
+        "dictionary_coverage": f"1 - length(regexp_replace({value}, {words}, '')) / length({value})",
         "is_hexadecimal": matches(value, r"^[0-9a-fA-F]++\z"),
         "is_expression": matches(value, r"^[$%{<\[*]|[(\[]"),
-        "issuer_prefix": matches(value, ISSUER_PREFIX),
+        "issuer_prefix": matches(value, f"^({ISSUER_PREFIXES}|-----BEGIN)"),
         "named_secret": matches(before, f"(?i)(?:{SECRET_WORDS})(?:[ _-]?key)?{glue}|://[^\\s/:]++:\\z"),
         "named_harmless": matches(before, f"(?i)(?<![a-z])(?:{HARMLESS_WORDS})(?:[ _-]?key)?{glue}"),
         "secret_word_near": matches(f"concat_ws(' ', {before}, {after})", f"(?i){SECRET_WORDS}"),
@@ -109,10 +113,9 @@ def fit_forest(
 
     Up to ``max_findings`` distinct ones are used, chosen by hash. Those without a value or a verdict are ignored.
     """
-    columns = ("value", "before", "after", "path")
-    usable = findings.selectExpr(*columns, "double(boolean(is_secret)) AS label").where("label >= 0 AND value != ''")
-    sample = usable.distinct().orderBy(F.xxhash64(*columns), "label").limit(max_findings)
-    described = features(*columns, dictionary)
+    usable = findings.selectExpr(*FINDING, "double(boolean(is_secret)) AS label").where("label >= 0 AND value != ''")
+    sample = usable.distinct().orderBy(F.xxhash64(*FINDING), "label").limit(max_findings)
+    described = features(*FINDING, dictionary)
     names = [name for name, _ in described]
     with Scratch(findings.sparkSession, "secret-forest") as scratch:
         table = scratch.stage(sample.selectExpr("label", *(f"{sql} AS {name}" for name, sql in described)))
@@ -133,23 +136,15 @@ def find_secrets(documents: DataFrame, forest: SecretForest, path_column: str |
     ``start`` counts characters from 0. The finding is ``value, before, after, path``, as ``fit_forest`` takes it
     after review. A null text has no candidates, and a repeated row has them each time.
     """
-    source = documents.selectExpr("doc_id", "text", f"{_path(path_column)} AS path")
-    pieces = source.selectExpr("doc_id", "path", "xxhash64(text) AS text_key", f"posexplode({_pieces()}) AS (place, c)")
-    findings = pieces.where("c.value IS NOT NULL").selectExpr(
-        *("doc_id", "path", "text_key", "place", "c.value", "c.after"),
-        f"right(c.before, {CONTEXT_CHARACTERS}) AS before",
-        "length(c.before) + length(c.value) AS size",
-    )
+    source = documents.selectExpr("doc_id", "text", TEXT_KEY, f"{_path(path_column)} AS path")
+    pieces = source.selectExpr("doc_id", "path", "text_key", f"posexplode({_pieces()}) AS (place, piece)")
+    sized = pieces.selectExpr("* EXCEPT (piece)", "piece.*", "length(piece.gap) + length(piece.value) AS size")
     # Repeats of a row share their window, so its sum is divided by their number.
     row = "PARTITION BY doc_id, path, text_key"
     end = f"sum(size) OVER ({row} ORDER BY place) div count_if(place = 0) OVER ({row})"
-    scored = findings.selectExpr(
-        "doc_id",
-        f"{end} - length(value) AS start",
-        "bigint(length(value)) AS length",
-        f"{forest.score('value', 'before', 'after', 'path')} AS score",
-        *("value", "before", "after", "path"),
-    )
+    placed = sized.where("value IS NOT NULL").selectExpr("doc_id", f"{end} - length(value) AS start", *FINDING)
+    score = f"{forest.score(*FINDING)} AS score"
+    scored = placed.selectExpr("doc_id", "start", "bigint(length(value)) AS length", score, *FINDING)
     return scored.withColumn("is_secret", scored.score >= THRESHOLD)
 
 
@@ -157,20 +152,21 @@ def redact_secrets(documents: DataFrame, forest: SecretForest, path_column: str
     """The same rows with each secret in ``text`` replaced by ``[SECRET]``. Null stays null, and all else as it is."""
     is_secret = f"{forest.score('c.value', 'c.before', 'c.after', _path(path_column))} >= {THRESHOLD}"
     kept = f"CASE WHEN c.value IS NULL THEN '' WHEN {is_secret} THEN {string_literal(MASK)} ELSE c.value END"
-    redacted = f"array_join(transform({_pieces()}, c -> concat(c.before, {kept})), '')"
+    redacted = f"array_join(transform({_pieces()}, c -> concat(c.gap, {kept})), '')"
     return documents.withColumn("text", F.expr(f"coalesce({redacted}, text)"))
 
 
 def _pieces() -> str:
-    """SQL for a text as structs of a candidate ``value``, all that stands ``before`` it, and the start of the rest.
+    """SQL for a text as structs of a ``gap``, the candidate ``value`` after it, and what is ``before`` and ``after``.
 
-    The last struct holds only the end of the text. A text without candidates gives null.
+    The last struct has only a gap. A text without candidates gives null.
     """
     pattern = string_literal(CANDIDATE)
+    befores = f"zip_with(array_prepend(found, ''), gaps, (v, gap) -> right(concat(v, gap), {CONTEXT_CHARACTERS}))"
     afters = f"transform(slice(gaps, 2, size(gaps)), gap -> left(gap, {CONTEXT_CHARACTERS}))"
-    zipped = f"CAST(arrays_zip(found, gaps, {afters}) AS array<struct<value: string, before: string, after: string>>)"
-    pieces = f"if(size(found) > 0, {_let('gaps', f'split(text, {pattern})', zipped)}, NULL)"
-    return _let("found", f"regexp_extract_all(text, {pattern}, 0)", pieces)
+    kind = "array<struct<gap: string, value: string, before: string, after: string>>"
+    zipped = _let("gaps", f"split(text, {pattern})", f"CAST(arrays_zip(gaps, found, {befores}, {afters}) AS {kind})")
+    return _let("found", f"regexp_extract_all(text, {pattern}, 0)", f"if(size(found) > 0, {zipped}, NULL)")
 
 
 def _let(name: str, value: str, body: str) -> str:

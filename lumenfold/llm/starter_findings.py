@@ -22,8 +22,10 @@ SECRET_NAMES = ("password", "DB_PASSWORD", "passwd", "pwd", "secret", "client_se
 HARMLESS_NAMES = ("commit", "revision", "sha256", "md5", "checksum", "etag", "request_id", "uuid", "public_key")
 NEUTRAL_NAMES = ("name", "title", "color", "class", "Note", "path", "mode", "user", "date", "handler", "count")
 PLACEHOLDERS = ("${API_TOKEN}", "$PASSWORD", "{{secret}}", "your_password", "********", "[SECRET]", "os.environ[")
+ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " ")
+ENDINGS = (" ", '" ', "\n")
 PATHS = ("src/app.py", "config/prod.yaml", ".env", "tests/test_login.py", "docs/setup.md", "crawl", "forum", "")
-SYLLABLES = "an ber ble ch con de ea eit en er ex for gen ing ion ja keit lich ment nd ou qui re sch st th tz ver wh zu".split()
+SYLLABLES = "al an ber ble ch con de ea en er ex for gen ing ion ja lo ment nd ou qui re sch st th ver wa zu".split()
 
 
 class _Draws:
@@ -49,10 +51,12 @@ class _Draws:
 def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
     """Rows of ``value, before, after, path, is_secret``, equally many of each kind."""
     draw = _Draws()
-    prose = draw.either(draw.chain(DICTIONARY, 0, 6, "' '"), draw.chain(SYLLABLES, 0, 9, "' '"))
+
+    def prose() -> str:
+        return draw.either(draw.chain(DICTIONARY, 1, 6, "' '"), draw.chain(SYLLABLES, 1, 9, "' '"))
 
     def named(names: Sequence[str]) -> str:
-        return f"concat({draw.word(names)}, {draw.word(('=', ' = ', ': ', '="', ' = "', '": "', ' '))})"
+        return f"concat({draw.word(names)}, {draw.word(ASSIGNMENTS)})"
 
     bare, as_secret, as_harmless = draw.word(("", "a ", "(", '"')), named(SECRET_NAMES), named(HARMLESS_NAMES)
     unnamed = draw.either(bare, bare, as_harmless, named(NEUTRAL_NAMES))
@@ -81,7 +85,7 @@ def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
         (False, draw.either(as_harmless, "'data:image/png;base64,'"), opaque),
         (False, unnamed, draw.either(draw.chain(string.digits, 6, 20), draw.chain(string.digits + "-.", 6, 20))),
         (False, anywhere, draw.either(identifier, camel_case, _in_capitals(identifier))),
-        (False, unnamed, f"concat({draw.either(identifier, camel_case, long_word)}, {draw.chain(string.digits, 1, 4)})"),
+        (False, unnamed, f"concat({draw.either(identifier, camel_case, long_word)}, {draw.number(0, 2030)})"),
         (False, unnamed, draw.either(long_word, f"concat({long_word}, '-', {draw.chain(SYLLABLES, 2, 5)})")),
         (False, unnamed, _in_capitals(long_word)),
         (False, as_secret, draw.either(draw.word(PLACEHOLDERS), f"concat({identifier}, '()')")),
@@ -91,11 +95,12 @@ def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
         f"WHEN {kind} THEN named_struct('value', {value}, 'lead', {lead}, 'is_secret', {is_secret})"
         for kind, (is_secret, lead, value) in enumerate(kinds)
     )
-    drawn = spark.range(n_rows).selectExpr("id", f"inline(transform(array(id % {len(kinds)}), k -> CASE k {cases} END))")
+    finding = f"inline(transform(array(id % {len(kinds)}), kind -> CASE kind {cases} END))"
+    drawn = spark.range(n_rows).selectExpr("id", finding)
     return drawn.selectExpr(
         "value",
-        f"concat({prose}, '. ', lead) AS before",
-        f"concat({draw.word((' ', '" ', chr(10)))}, {draw.chain(DICTIONARY + SYLLABLES, 0, 6, repr(' '))}) AS after",
+        f"concat({prose()}, '. ', lead) AS before",
+        f"concat({draw.word(ENDINGS)}, {prose()}) AS after",
         f"{draw.word(PATHS)} AS path",
         "is_secret",
     )
