@@ -38,19 +38,21 @@ HINTS = {
 
 
 class Hits(NamedTuple):
-    """A sparse matrix of how often each cue occurs in each text, and the texts' numbers of words."""
+    """A sparse matrix of how often each cue occurs in each text; each text's words, and those that are terms."""
 
     texts: np.ndarray
     cues: np.ndarray
     counts: np.ndarray
     n_words: np.ndarray
+    n_marked: np.ndarray
 
 
 @dataclass(frozen=True)
 class Voters:
     """Each lexicon, pattern and hint votes for toxic where it matches, and abstains elsewhere.
 
-    A last voter, ``silence``, votes for harmless where no lexicon and no pattern matches.
+    Two more voters look at all of them: ``insistence`` votes for toxic where the lexicons know several words of a
+    text, and ``silence`` for harmless where no lexicon and no pattern matches.
     """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
@@ -63,12 +65,17 @@ class Voters:
 
     @property
     def names(self) -> list[str]:
-        return [*self.lexicons, *self.patterns, *self.hints, "silence"]
+        return [*self.lexicons, *self.patterns, *self.hints, "insistence", "silence"]
 
     @property
     def terms(self) -> list[str]:
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
 
+    @property
+    def n_cues(self) -> int:
+        """The number of terms and patterns; hints are no cues."""
+        return len(self.terms) + len(self.patterns)
+
     def votes(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, with 1 for each voter that fires."""
         terms, patterns = self.terms, [*self.patterns.values(), *self.hints.values()]
@@ -77,6 +84,7 @@ class Voters:
         votes = np.zeros((len(texts), len(self.names)), np.int64)
         for voter, cues in enumerate([*cues_of, *range(len(terms), len(terms) + len(patterns))]):
             votes[hits.texts[np.isin(hits.cues, cues)], voter] = 1
+        votes[:, -2] = hits.n_marked > 1
         votes[:, -1] = ~votes[:, : len(self.lexicons) + len(self.patterns)].any(axis=1)
         return votes
 
@@ -95,11 +103,13 @@ def count_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str]) -
     words = bare_words(texts)
     coded = words.values.dictionary_encode()
     codes, owners, cues = coded.indices.to_numpy(), [], []
+    is_marked = np.zeros(len(codes), bool)
     for ending, which, forms in forms_of(coded.dictionary):
         wanted = pa.array([term.removesuffix(ending) if term.endswith(ending) else None for term in terms], pa.string())
         cue_of = np.full(len(coded.dictionary), -1, np.int32)
         cue_of[which] = pc.index_in(forms, wanted).fill_null(-1).to_numpy()
         positions = np.flatnonzero((cue_of >= 0)[codes])
+        is_marked[positions] = True
         owners.append(np.searchsorted(words.offsets, positions, "right") - 1)
         cues.append(cue_of[codes[positions]])
     for cue, pattern in enumerate(patterns, len(terms)):
@@ -107,4 +117,4 @@ def count_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str]) -
         cues.append(np.full(len(owners[-1]), cue))
     pairs = [np.concatenate(owners), np.concatenate(cues, dtype=np.int64)]
     pairs, (counts,) = sum_by_rows(pairs, [np.ones_like(pairs[0])])
-    return Hits(*pairs, counts, words.counts)
+    return Hits(*pairs, counts, words.counts, np.diff(np.searchsorted(np.flatnonzero(is_marked), words.offsets)))

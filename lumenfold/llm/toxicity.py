@@ -1,18 +1,18 @@
 """A toxicity classifier trained by weak supervision.
 
 1. Lexicons and patterns vote on every document. Hand labels, if there are any, add lexicons of their own: the terms
-   that mark the toxic examples, in whatever language.
+   that mark the toxic examples, in whatever language. Further lexicons hold the terms that go with all of those.
 2. A generative label model learns from the votes on all documents how accurate the voters are and how they
    correlate. It turns the votes on a document into the probability that it is toxic.
-3. A logistic regression is trained on these probabilities. It also weighs terms that no voter knows but that go
-   with the documents they catch, and how often and how densely terms occur.
+3. A logistic regression is trained on these probabilities. It weighs each term and pattern on its own, by how often
+   and how densely it occurs.
 
 A score depends on the text alone.
 """
 
 import dataclasses
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import exprs
-from lumenfold.llm.arrays import as_lists, group_rows, owners_of
+from lumenfold.llm.arrays import as_lists, group_rows, owners_of, sum_by_rows
 from lumenfold.llm.cues import Hits, Voters, count_cues, forms_of
 from lumenfold.llm.label_model import LabelModel, fit_label_model
 from lumenfold.llm.staging import Scratch
@@ -30,8 +30,11 @@ from lumenfold.llm.text import bare_words, map_texts, per_text
 
 THRESHOLD = 0.5
 MAX_VOTERS = 20
-# What the regression believes before it has seen anything: harmless, unless a voter's term or pattern occurs.
-PRIOR_BIAS, PRIOR_WEIGHT = -3.0, 4.0
+NEW_LEXICONS = 3
+# What is left of an example's worth each time that a chosen term covers it.
+WORTH_KEPT = 0.75
+# What the regression believes before it has seen anything: toxic from one given cue on, or two learnt ones.
+PRIOR_BIAS, GIVEN_WEIGHT, LEARNT_WEIGHT = -3.0, 4.0, 2.0
 NEWTON_STEPS = 40
 
 
@@ -46,27 +49,25 @@ class ToxicitySettings:
     voters: Voters = Voters()
     max_examples: int = 20_000
     max_terms: int = 300
-    min_precision: float = 0.7
-    n_learnt_voters: int = 6
+    min_precision: float = 0.6
     ridge: float = 0.2
 
     def __post_init__(self):
-        if len(self.voters.names) + self.n_learnt_voters > MAX_VOTERS:
+        if len(self.voters.names) + 2 * NEW_LEXICONS > MAX_VOTERS:
             raise ValueError(f"at most {MAX_VOTERS} voters are possible, which bounds the patterns of votes")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier, and the ``voters`` and ``label_model`` that taught it."""
+    """The ``weights`` of the classifier, and the ``voters`` and ``label_model`` that taught it."""
 
-    terms: Sequence[str]
-    weights: np.ndarray
     voters: Voters
     label_model: LabelModel
+    weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        patterns = list(self.voters.patterns.values())
-        rows, columns, values = _features(count_cues(texts, self.terms, patterns), len(self.terms) + len(patterns))
+        hits = count_cues(texts, self.voters.terms, list(self.voters.patterns.values()))
+        rows, columns, values = _features(hits, self.voters.n_cues)
         return _sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
@@ -84,19 +85,15 @@ def fit(
     with Scratch(spark, "toxicity") as scratch:
         examples = scratch.stage(_examples(documents, labels, settings.max_examples))
         labelled = examples.where("toxic IS NOT NULL")
-        learnt, n_voters = _telling_terms(labelled, settings), settings.n_learnt_voters
-        lexicons = {f"learnt_{voter}": learnt[voter::n_voters] for voter in range(min(n_voters, len(learnt)))}
-        voters = dataclasses.replace(settings.voters, lexicons={**settings.voters.lexicons, **lexicons})
+        voters = _with_lexicons(settings.voters, "learnt", _telling_terms(labelled, settings))
+        suspected = _fill_targets(examples, voters, lambda votes: 1.0 - votes[:, -1])
+        voters = _with_lexicons(voters, "associated", _telling_terms(scratch.stage(suspected), settings))
         label_model = _fit_label_model(documents, labelled, voters)
-
-        posterior = per_text(examples, lambda texts: pa.array(label_model.posterior(voters.votes(texts))), "double")
-        examples = scratch.stage(examples.withColumn("toxic", F.coalesce("toxic", posterior)))
-        terms = list(dict.fromkeys([*voters.terms, *_telling_terms(examples, settings)]))
-        hits, targets = _collect_hits(examples, terms, list(voters.patterns.values()))
-    is_voted = np.concatenate([np.arange(len(terms)) < len(voters.terms), np.ones(len(voters.patterns))])
-    prior = np.concatenate([PRIOR_WEIGHT * is_voted, np.zeros(len(is_voted)), [PRIOR_BIAS]])
-    weights = _regress(*_features(hits, len(is_voted)), targets, prior, settings.ridge)
-    return ToxicityModel(terms, weights, voters, label_model)
+        weakly_labelled = scratch.stage(_fill_targets(examples, voters, label_model.posterior))
+        hits, targets = _collect_hits(weakly_labelled, voters.terms, list(voters.patterns.values()))
+    is_given = [*np.isin(voters.terms, settings.voters.terms), *[True] * len(voters.patterns)]
+    prior = np.concatenate([np.where(is_given, GIVEN_WEIGHT, LEARNT_WEIGHT), np.zeros(voters.n_cues), [PRIOR_BIAS]])
+    return ToxicityModel(voters, label_model, _regress(*_features(hits, voters.n_cues), targets, prior, settings.ridge))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,10 +121,22 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return sample.groupBy("text").agg(F.avg("toxic").alias("toxic"))
 
 
+def _with_lexicons(voters: Voters, name: str, terms: Sequence[str]) -> Voters:
+    """Deal the terms over some more voters."""
+    lexicons = {f"{name}_{number}": terms[number::NEW_LEXICONS] for number in range(min(NEW_LEXICONS, len(terms)))}
+    return dataclasses.replace(voters, lexicons={**voters.lexicons, **lexicons})
+
+
+def _fill_targets(examples: DataFrame, voters: Voters, judge: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Give the examples without a hand label the ``toxic`` that follows from their votes."""
+    judged = per_text(examples, lambda texts: pa.array(judge(voters.votes(texts))), "double")
+    return examples.withColumn("toxic", F.coalesce("toxic", judged))
+
+
 def _fit_label_model(documents: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
     bits = 1 << np.arange(len(voters.names))
     rows = documents.selectExpr("text", "double(NULL) AS toxic").unionByName(labelled)
-    voted = rows.select("toxic", per_text(rows, lambda texts: pa.array(voters.votes(texts) @ bits), "long").alias("votes"))
+    voted = rows.withColumn("votes", per_text(rows, lambda texts: pa.array(voters.votes(texts) @ bits), "long"))
     figures = exprs("count_if(toxic IS NULL)", "coalesce(sum(1 - toxic), 0)", "coalesce(sum(toxic), 0)")
     tally = voted.groupBy("votes").agg(*figures).toArrow().sort_by("votes")
     patterns, counts, *known = (column.to_numpy() for column in tally.columns)
@@ -138,13 +147,15 @@ def _fit_label_model(documents: DataFrame, labelled: DataFrame, voters: Voters)
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     """Terms that mark the toxic examples, the most useful first.
 
-    Each choice halves the worth of the examples that it covers, so that rare words which merely share a few documents
-    with a true cue are passed over. Choosing ends where a term's worth could be chance among so many terms.
+    Each choice lowers the worth of the examples that it covers, and rules out the terms that mark no others, such as
+    the rare words of a much-copied text. Choosing ends where a term's worth could be chance among so many terms.
     """
     counts = map_texts(examples, _count_terms, "term string, n_toxic double, n_texts long")
     totals = counts.groupBy("term").agg(*exprs("round(sum(n_toxic), 6) AS n_toxic", "sum(n_texts) AS n_texts"))
     precise = totals.where(f"n_toxic >= {settings.min_precision} * (n_texts + 1)")
-    terms = [row.term for row in precise.orderBy(F.desc("n_toxic"), "term").take(4 * settings.max_terms)]
+    # Of equally good terms the narrowest wins: a word before a stem, a long stem before a short one.
+    ranked = precise.orderBy(F.desc("n_toxic"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
+    terms = [row.term for row in ranked.take(4 * settings.max_terms)]
     if not terms:
         return []
     hits, targets = _collect_hits(examples, terms, [])
@@ -157,8 +168,9 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]
         if gains[best] < by_chance / 2:
             break
         chosen.append(terms[best])
-        worth[hits.texts[hits.cues == best]] /= 2
-        losses[best] = np.inf
+        covered = np.bincount(hits.texts[hits.cues == best], minlength=len(targets)) > 0
+        worth[covered] *= WORTH_KEPT
+        losses[np.bincount(hits.cues, (targets * ~covered)[hits.texts], len(terms)) <= 1] = np.inf
     return chosen
 
 
@@ -166,8 +178,7 @@ def _count_terms(rows: pa.RecordBatch) -> dict:
     """For each term of a batch: how many texts hold it, and the sum of their ``toxic``."""
     words, targets = bare_words(rows["text"]), rows["toxic"].to_numpy()
     coded = words.values.dictionary_encode()
-    pairs = [owners_of(words.counts), coded.indices.to_numpy().astype(np.int64)]
-    owners, codes = (column[group_rows(pairs)[0]] for column in pairs)
+    (owners, codes), _ = sum_by_rows([owners_of(words.counts), coded.indices.to_numpy()], [])
     terms, n_toxic, n_texts = [], [], []
     for ending, which, forms in forms_of(coded.dictionary):
         forms = forms.dictionary_encode()
@@ -189,14 +200,14 @@ def _collect_hits(examples: DataFrame, terms: Sequence[str], patterns: Sequence[
         hits = count_cues(rows["text"], terms, patterns)
         offsets = np.searchsorted(hits.texts, np.arange(len(rows) + 1))
         lists = {"cues": as_lists(hits.cues, offsets), "counts": as_lists(hits.counts, offsets)}
-        return {"key": rows["key"], "toxic": rows["toxic"], "n_words": hits.n_words, **lists}
+        return {"key": rows["key"], "toxic": rows["toxic"], "n_words": hits.n_words, "n_marked": hits.n_marked, **lists}
 
-    schema = "key long, toxic double, n_words long, cues array<long>, counts array<long>"
+    schema = "key long, toxic double, n_words long, n_marked long, cues array<long>, counts array<long>"
     sample = map_texts(examples.withColumn("key", F.xxhash64("text")), describe, schema).toArrow().sort_by("key")
     cues, counts = (sample[name].combine_chunks() for name in ("cues", "counts"))
     owners = owners_of(cues.value_lengths().to_numpy())
-    hits = Hits(owners, cues.flatten().to_numpy(), counts.flatten().to_numpy(), sample["n_words"].to_numpy())
-    return hits, sample["toxic"].to_numpy()
+    columns = cues.flatten(), counts.flatten(), sample["n_words"], sample["n_marked"]
+    return Hits(owners, *(column.to_numpy() for column in columns)), sample["toxic"].to_numpy()
 
 
 def _features(hits: Hits, n_cues: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

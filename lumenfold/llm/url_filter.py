@@ -57,7 +57,10 @@ class ReputationSettings:
 
 
 def judge_urls(
-    pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), settings: ReputationSettings = ReputationSettings()
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: Sequence[Rule] = (),
+    settings: ReputationSettings = ReputationSettings(),
 ) -> DataFrame:
     """For every row of ``page_id, url``: ``page_id, host, path, rule, verdict, domain, bad_rate, lower_bound``.
 
@@ -93,8 +96,9 @@ def host_reputation(
             if rated is None:
                 nodes = nodes.selectExpr("*", "'' AS parent", f"{web_rate}D AS prior")
             else:
-                parents = rated.selectExpr(f"{LEVELS[depth - 2]} AS parent", "bad_rate AS prior")
-                nodes = lookup_join(nodes.withColumn("parent", F.col(LEVELS[depth - 2])), parents, "parent", LEVELS[:depth])
+                parent = f"{LEVELS[depth - 2]} AS parent"
+                priors = rated.selectExpr(parent, "bad_rate AS prior")
+                nodes = lookup_join(nodes.selectExpr("*", parent), priors, "parent", LEVELS[:depth])
             rated = _shrink(scratch.stage(nodes))
         bound = beta_lower_bound("bad_rate * weight", "(1 - bad_rate) * weight", settings.confidence)
         return stage(rated.selectExpr("* EXCEPT (parent)", f"{bound} AS lower_bound"), "reputation")
