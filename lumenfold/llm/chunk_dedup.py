@@ -53,7 +53,7 @@ class ChunkSettings:
 
 
 class Runs(NamedTuple):
-    """For each chunk with enough text after it, the shortest run of chunks ``first`` to ``stop`` of the least size."""
+    """Runs of chunks ``first`` to ``stop``, just long enough: one from each chunk, and one to each text's end."""
 
     first: np.ndarray
     stop: np.ndarray
@@ -124,6 +124,9 @@ def _runs(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, min_bytes: in
     text_ends = offsets[np.searchsorted(offsets, cuts[:-1], "right")]
     first = np.flatnonzero(cuts[:-1] + min_bytes <= text_ends)
     stop = np.searchsorted(cuts, cuts[first] + min_bytes)
+    last = np.flatnonzero(np.roll(run_starts(text_ends[first]), -1) & (cuts[stop] < text_ends[first]))
+    stop = np.insert(stop, last + 1, np.searchsorted(cuts, text_ends[first[last]]))
+    first = np.insert(first, last + 1, first[last])
     powers = np.full(len(cuts) - 1, HASH_BASE, np.uint64).cumprod().view(np.int64)
     inverses = np.full(len(cuts) - 1, INVERSE_BASE, np.uint64).cumprod().view(np.int64)
 
