@@ -120,10 +120,13 @@ def audit_pages(pages: DataFrame, voters: Voters = Voters(), min_hits: int = 2)
 
 
 def beta_lower_bound(alpha: str, beta: str, confidence: float) -> str:
-    """SQL for the value that a beta variable exceeds with that probability, by Paulson's cube-root approximation."""
+    """SQL for the value that a beta variable exceeds with that probability, by Paulson's cube-root approximation.
+
+    At 95% it is off by less than 0.01 from a ``beta`` of 1 on, and by less than 0.03 from 0.2 on.
+    """
     z = NormalDist().inv_cdf(confidence)
-    # The approximation needs a beta of about 1 or more. Raising it can only lower the bound.
-    alpha, beta = f"({alpha})", f"greatest({beta}, 1D)"
+    # The approximation needs a beta above 1/9. Raising it can only lower the bound.
+    alpha, beta = f"({alpha})", f"greatest({beta}, 0.125D)"
     spread_a, spread_b = f"(1 / (9 * {alpha}))", f"(1 / (9 * {beta}))"
     a, b = f"(1 - {spread_a})", f"(1 - {spread_b})"
     clearance = f"({a} * {a} - {z * z}D * {spread_a})"
