@@ -1,6 +1,6 @@
 """NumPy helpers for hashes, ragged arrays and rows of integers. All integers are non-negative and 64 bits wide."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -68,9 +68,39 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return changes
 
 
+def row_starts(columns: Columns) -> np.ndarray:
+    """True where a row differs from the one before it."""
+    return np.logical_or.reduce([run_starts(column) for column in columns])
+
+
 def group_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct rows in ascending order. Returns each group's first row, and each row's group."""
-    return _sorted_groups(_row_keys(columns, lambda keys: _sorted_groups(keys)[1]))
+    keys = columns[0]
+    for column in columns[1:]:
+        # Columns too wide to stand side by side in one integer are replaced by their ranks.
+        if _bits(keys) + _bits(column) > 63:
+            keys = _sorted_groups(keys)[1]
+        if _bits(keys) + _bits(column) > 63:
+            column = _sorted_groups(column)[1]
+        keys = (keys << _bits(column)) | column
+    return _sorted_groups(keys)
+
+
+def count_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows in ascending order, and how often each occurs."""
+    width = max(map(_bits, columns))
+    if width * len(columns) > 63:
+        first, groups = group_rows(columns)
+        return [column[first] for column in columns], np.bincount(groups)
+    keys = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        keys <<= width
+        keys |= column
+    keys.sort()
+    starts = np.flatnonzero(run_starts(keys))
+    distinct, mask = keys[starts], (1 << width) - 1
+    rows = [(distinct >> width * place) & mask for place in reversed(range(len(columns)))]
+    return rows, np.diff(starts, append=len(keys))
 
 
 def group_sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
@@ -85,43 +115,52 @@ def sum_by_rows(keys: Columns, values: Columns) -> tuple[list[np.ndarray], list[
     return [key[first] for key in keys], [group_sums(groups, value, len(first)) for value in values]
 
 
-def look_up(keys: Columns, values: Columns, wanted: Columns) -> list[np.ndarray]:
-    """The ``values`` of each ``wanted`` row in a table with distinct ``keys``; zeros for a row that it lacks."""
-    n_rows = len(keys[0])
-    both = [np.concatenate(pair) for pair in zip(keys, wanted)]
-    found = np.minimum(_by_appearance(_row_keys(both, _by_appearance))[n_rows:], n_rows)
-    return [np.append(value, 0)[found] for value in values]
-
+def find_rows(keys: Columns, wanted: Columns) -> np.ndarray:
+    """The place of each ``wanted`` row among the distinct rows of ``keys``; -1 for a row that is not there.
 
-def _by_appearance(keys: np.ndarray) -> np.ndarray:
-    return pd.factorize(keys)[0]
+    Rows are put into slots by their hash. Those that lose their slot to another try again with new hashes.
+    """
+    found = np.full(len(wanted[0]), -1)
+    rows, asked = np.arange(len(keys[0]), dtype=np.int32), np.arange(len(found))
+    row_hashes, asked_hashes = hash_rows(keys), hash_rows(wanted)
+    while len(rows) and len(asked):
+        shift = 62 - len(rows).bit_length()
+        slots, homes = np.zeros(1 << (63 - shift), np.int32), row_hashes >> shift
+        slots[homes] = rows
+        guesses = slots[asked_hashes >> shift].astype(np.int64)
+        is_right = np.logical_and.reduce([key[guesses] == column for key, column in zip(keys, wanted)])
+        found[asked] = np.where(is_right, guesses, -1)
+        lost, missed = np.flatnonzero(slots[homes] != rows), np.flatnonzero(~is_right)
+        rows, row_hashes = rows[lost], mix(row_hashes[lost])
+        asked, asked_hashes, wanted = asked[missed], mix(asked_hashes[missed]), [column[missed] for column in wanted]
+    return found
 
 
-def _row_keys(columns: Columns, renumber: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """One integer per row, equal exactly for equal rows. Columns too wide to stand side by side are renumbered."""
-    keys = columns[0]
-    for column in columns[1:]:
-        if _bits(keys) + _bits(column) > 63:
-            keys = renumber(keys)
-        if _bits(keys) + _bits(column) > 63:
-            column = renumber(column)
-        keys = (keys << _bits(column)) | column
-    return keys
+def look_up(keys: Columns, values: Columns, wanted: Columns) -> list[np.ndarray]:
+    """The ``values`` of each ``wanted`` row in a table with distinct ``keys``; zeros for a row that it lacks."""
+    found = find_rows(keys, wanted)
+    return [np.append(value, 0)[found] for value in values]
 
 
 def _sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # Sorting keys that carry their row number is several times faster than an indirect sort. Where that takes the
+    # place of their last bits, a second sort puts the nearly ordered keys right.
     row_bits = len(keys).bit_length()
-    if _bits(keys) + row_bits <= 63:
-        # Sorting keys that carry their row number is several times faster than an indirect sort.
-        tagged = np.sort((keys << row_bits) | np.arange(len(keys)))
-        order, ascending = tagged & ((1 << row_bits) - 1), tagged >> row_bits
-    else:
-        order = np.argsort(keys)
+    n_dropped = max(_bits(keys) + row_bits - 63, 0)
+    order = keys >> n_dropped
+    order <<= row_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    ascending = order >> row_bits
+    order &= (1 << row_bits) - 1
+    if n_dropped:
         ascending = keys[order]
+        mended = np.argsort(ascending, kind="stable")
+        order, ascending = order[mended], ascending[mended]
     starts = run_starts(ascending)
-    groups = np.empty(len(keys), np.int64)
-    groups[order] = np.cumsum(starts) - 1
-    return np.minimum.reduceat(order, np.flatnonzero(starts)), groups
+    groups = np.empty(len(keys), np.int32)
+    groups[order] = np.cumsum(starts, dtype=np.int32)
+    return order[np.flatnonzero(starts)], np.subtract(groups, 1, dtype=np.int64)
 
 
 def _bits(values: np.ndarray) -> int:

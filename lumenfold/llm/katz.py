@@ -17,22 +17,25 @@ context is spread like any other. N-grams are columns of word ids, last word fir
 
 import functools
 import json
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.llm import parcels, word_ids
-from lumenfold.llm.arrays import Columns, as_lists, group_rows, group_sums, look_up, offsets_of, owners_of, sum_by_rows
+from lumenfold.llm import arrays, parcels, word_ids
+from lumenfold.llm.arrays import Columns, find_rows, group_sums, sum_by_rows
 from lumenfold.llm.parcels import Blocks, Inquiry, Records, Route, Sizing, pack, unpack
 from lumenfold.llm.staging import Scratch, stage, write_table
 from lumenfold.llm.word_ids import BOUNDARY, Stream, find_entries
 from lumenfold.sources.storage import Folder, work_folder
 
 UNIT = 1 << 16
+# Blocks are scored in this many ranges, which divides the space that questions and replies take at one time.
+SCORING_PASSES = 2
 
 SHARDS = "number long, entries binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, n_by_order array<long>"
@@ -97,25 +100,9 @@ def fit(
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. A null text is an
     empty one, and a repeated row counts each time. Words are told apart by 63-bit hashes.
     """
-    if order < 1 or max_discounted < 1:
-        raise ValueError("the order and the highest discounted count must be at least 1")
-    spark = documents.sparkSession
-    location = location or work_folder(spark, "katz-model")
-    with Scratch(spark, "katz-counts") as scratch:
-        with Scratch(spark, "katz-corpus") as encoded:
-            with Scratch(spark, "katz-words") as hashed:
-                blocks, n_shards = word_ids.split(documents.selectExpr("0L AS doc_id", "text"), hashed, sizing)
-                vocabulary = write_table(word_ids.number_words(blocks, n_shards, sizing), f"{location}/vocabulary")
-                corpus = word_ids.encode(blocks, vocabulary, n_shards, encoded, sizing)
-            counts = {}
-            for n in range(1, order + 1):
-                place = f"{location}/order={n}" if n == order else scratch.new_location()
-                counts[n] = write_table(_count(corpus, n, n_shards, sizing), place)
-        model = _summarise(counts, max_discounted, location, n_shards)
-        for n in range(1, order):
-            _write_with_backoff(counts[n], counts[n + 1], n, model, sizing)
-    Folder(spark, location).add_file("model.json", json.dumps(asdict(model)).encode())
-    return model
+    with Scratch(documents.sparkSession, "katz-corpus") as scratch:
+        texts = documents.selectExpr("0L AS doc_id", "text")
+        return _fit(texts, F.lit(True), order, max_discounted, location, scratch, sizing)[0]
 
 
 def score(documents: DataFrame, model: KatzModel, per_token: bool = False, sizing: Sizing = Sizing()) -> DataFrame:
@@ -129,33 +116,95 @@ def score(documents: DataFrame, model: KatzModel, per_token: bool = False, sizin
     ``token_scores``  the summands of ``score``, with ``per_token``
     """
     spark = documents.sparkSession
-    with Scratch(spark, "katz-scoring") as scratch:
+    with Scratch(spark, "katz-corpus") as scratch:
         with Scratch(spark, "katz-words") as hashed:
-            blocks, _ = word_ids.split(documents.selectExpr("bigint(doc_id) AS doc_id", "text"), hashed, sizing)
+            blocks, _ = _split(documents, F.lit(False), hashed, sizing)
             corpus = word_ids.encode(blocks, model.table(spark, "vocabulary"), model.n_shards, scratch, sizing)
-        inquiries, replies = {}, []
-        for n in range(model.order, 0, -1):
-            inquiries[n] = Inquiry(corpus.n_numbers, model.n_shards, n, 1 if n == model.order else 3, sizing.fan_out)
-            keys_of = functools.partial(_distinct_ngrams, n)
-            found = inquiries[n].consult(corpus, keys_of, model.table(spark, f"order={n}"), find_entries)
-            replies.append(scratch.stage(found).withColumn("order", F.lit(n)))
+        return _score(corpus, model, per_token, sizing)
+
+
+def fit_and_score(
+    documents: DataFrame,
+    is_training: Column,
+    order: int = 3,
+    max_discounted: int = 5,
+    location: str | None = None,
+    sizing: Sizing = Sizing(),
+) -> tuple[KatzModel, DataFrame]:
+    """As ``fit`` on the rows for which ``is_training`` is true and ``score`` on all, but reading the texts once."""
+    with Scratch(documents.sparkSession, "katz-corpus") as scratch:
+        model, corpus = _fit(documents, is_training, order, max_discounted, location, scratch, sizing)
+        return model, _score(corpus, model, False, sizing)
+
+
+def _split(documents: DataFrame, is_training: Column, scratch: Scratch, sizing: Sizing) -> tuple[Blocks, int]:
+    source = documents.select(F.col("doc_id").cast("long"), is_training.eqNullSafe(True).alias("chosen"), "text")
+    return word_ids.split(source, scratch, sizing)
 
-        def evaluate(block: dict, arrived: pa.Table) -> dict:
-            return {"doc_id": block["doc_ids"], **_evaluate(Stream.of(block), arrived, inquiries, model)}
 
+def _fit(
+    documents: DataFrame,
+    is_training: Column,
+    order: int,
+    max_discounted: int,
+    location: str | None,
+    scratch: Scratch,
+    sizing: Sizing,
+) -> tuple[KatzModel, Blocks]:
+    if order < 1 or max_discounted < 1:
+        raise ValueError("the order and the highest discounted count must be at least 1")
+    spark = documents.sparkSession
+    location = location or work_folder(spark, "katz-model")
+    with Scratch(spark, "katz-words") as hashed:
+        blocks, n_shards = _split(documents, is_training, hashed, sizing)
+        vocabulary = write_table(word_ids.number_words(blocks, n_shards, sizing), f"{location}/vocabulary")
+        corpus = word_ids.encode(blocks, vocabulary, n_shards, scratch, sizing)
+    with Scratch(spark, "katz-counts") as unweighted:
+        counts = {}
+        for n in range(order, 0, -1):
+            place = f"{location}/order={n}" if n == order else unweighted.new_location()
+            counts[n] = write_table(_count(corpus, n, n_shards, sizing), place)
+        model = _summarise(counts, max_discounted, location, n_shards)
+        for n in range(1, order):
+            _write_with_backoff(counts[n], counts[n + 1], n, model, sizing)
+    Folder(spark, location).add_file("model.json", json.dumps(asdict(model)).encode())
+    return model, corpus
+
+
+def _score(corpus: Blocks, model: KatzModel, per_token: bool, sizing: Sizing) -> DataFrame:
+    per_pass = math.ceil(corpus.n_numbers / SCORING_PASSES)
+    parts = []
+    for first in range(0, corpus.n_numbers, per_pass):
+        shifted = corpus.frame.withColumn("number", F.col("number") - first)
+        blocks = Blocks(shifted.where(shifted.number.between(0, per_pass - 1)), per_pass)
+        parts.append(_score_blocks(blocks, model, per_token, sizing))
+    return functools.reduce(DataFrame.union, parts)
+
+
+def _score_blocks(blocks: Blocks, model: KatzModel, per_token: bool, sizing: Sizing) -> DataFrame:
+    def evaluate(block: dict, arrived: pa.Table) -> dict:
+        return {"doc_id": block["doc_ids"], **_evaluate(Stream.of(block), arrived, inquiries, model)}
+
+    inquiries, replies = {}, []
+    with Scratch(blocks.frame.sparkSession, "katz-replies") as scratch:
+        for n in range(model.order, 0, -1):
+            inquiries[n] = Inquiry(blocks.n_numbers, model.n_shards, n, 1 if n == model.order else 3, sizing.fan_out)
+            table = model.table(blocks.frame.sparkSession, f"order={n}")
+            found = inquiries[n].consult(blocks, functools.partial(_distinct_ngrams, n), table, find_entries)
+            # Storing the replies frees the shuffles behind them. Those of the unigrams are too small to bother.
+            replies.append((scratch.stage(found) if n > 1 else found).withColumn("order", F.lit(n)))
         schema = f"{SCORES}, token_scores array<double>" if per_token else SCORES
-        return stage(parcels.meet(corpus.frame, functools.reduce(DataFrame.union, replies), evaluate, schema), "scores")
+        return stage(parcels.meet(blocks.frame, functools.reduce(DataFrame.union, replies), evaluate, schema), "scores")
 
 
 def _distinct_ngrams(order: int, block: dict) -> Columns:
-    return Stream.of(block).ngrams(order)[1]
+    return Stream.of(block).count_ngrams(order)[0]
 
 
 def _count(corpus: Blocks, order: int, n_shards: int, sizing: Sizing) -> DataFrame:
     def count_block(block: dict) -> Records:
-        stream = Stream.of(block)
-        _, ngrams, groups = stream.ngrams(order)
-        counts = np.bincount(groups)
+        stream = Stream.of(block).only(np.array(block["chosen"]))
+        ngrams, counts = stream.count_ngrams(order)
         if order == 1:
             # The boundary that leads a text is no token.
             counts[ngrams[0] == BOUNDARY] = len(stream.lengths)
@@ -185,7 +234,7 @@ def _summarise(counts: dict[int, DataFrame], max_discounted: int, location: str,
     for order, count, n_ngrams, n_seen in tallies.groupBy("order", "bin").sum("n_ngrams", "n_tokens").collect():
         n_with_count[order][count] = n_ngrams
         n_tokens += n_seen if order == 1 else 0
-    discounted = [good_turing(n_with_count[n], max_discounted) for n in counts]
+    discounted = [good_turing(n_with_count[n], max_discounted) for n in sorted(counts)]
     spare = sum(n_with_count[1][count] * (count * UNIT - worth) for count, worth in enumerate(discounted[0]))
     return KatzModel(location, n_shards, n_tokens, sum(n_with_count[1]), spare, discounted)
 
@@ -195,27 +244,29 @@ def _write_with_backoff(table: DataFrame, longer: DataFrame, order: int, model:
     inquiry = Inquiry(model.n_shards, model.n_shards, n_asked=order, n_replied=1, fan_out=sizing.fan_out)
     route = Route(model.n_shards, order + 2, sizing.fan_out)
 
-    def suffixes_of(entries: Columns) -> tuple[Columns, np.ndarray]:
-        first, groups = group_rows(entries[:order])
-        return [column[first] for column in entries[:order]], groups
+    def suffixes_of(shard: dict) -> Columns:
+        # Entries are sorted, so equal suffixes stand together.
+        suffixes = unpack(shard["entries"])[:order]
+        first = np.flatnonzero(arrays.row_starts(suffixes))
+        return [column[first] for column in suffixes]
 
     def sum_by_history(shard: dict, replies: pa.Table) -> dict:
         *ngrams, counts = unpack(shard["entries"])
-        suffixes, groups = suffixes_of(ngrams)
-        covered = model.discount(order, *inquiry.replies(replies, suffixes))[groups]
+        is_first = arrays.row_starts(ngrams[:order])
+        (suffix_counts,) = inquiry.replies(replies, [column[is_first] for column in ngrams[:order]])
+        covered = model.discount(order, suffix_counts)[np.cumsum(is_first) - 1]
         histories, sums = sum_by_rows(ngrams[1:], [counts * UNIT - model.discount(order + 1, counts), covered])
         sent = route.send(shard["number"], route.targets_of(histories), [*histories, *sums])
         return dict(zip(sent.column_names, sent.columns))
 
     def attach(shard: dict, arrived: pa.Table) -> dict:
         entries, (*histories, spare, covered) = unpack(shard["entries"]), route.receive(arrived)
-        (rows,) = look_up(entries[:order], [np.arange(len(entries[0]))], histories)
+        rows = find_rows(entries[:order], histories)
         sums = [group_sums(rows, part, len(entries[0])) for part in (spare, covered)]
         return {"number": [shard["number"]], "entries": [pack([*entries, *sums])]}
 
     with Scratch(table.sparkSession, "katz-suffixes") as scratch:
-        shards = Blocks(longer, model.n_shards)
-        replies = inquiry.consult(shards, lambda shard: suffixes_of(unpack(shard["entries"]))[0], table, find_entries)
+        replies = inquiry.consult(Blocks(longer, model.n_shards), suffixes_of, table, find_entries)
         sums = parcels.meet(longer, scratch.stage(replies), sum_by_history, parcels.PARCELS)
         write_table(parcels.meet(table, route.deliver(sums), attach, SHARDS), f"{model.location}/order={order}")
 
@@ -225,33 +276,39 @@ def _evaluate(stream: Stream, arrived: pa.Table, inquiries: dict[int, Inquiry],
     orders = arrived["order"].to_numpy()
     tokens, n_tokens = stream.predicted(), stream.lengths - 1
 
-    def entries(n: int) -> Iterator[np.ndarray]:
-        """The table's columns for the n-gram that ends at each position."""
-        ends, ngrams, groups = stream.ngrams(n)
-        for column in inquiries[n].replies(arrived.filter(orders == n), ngrams):
-            by_position = np.zeros(len(stream.tokens), np.int64)
-            by_position[ends] = column[groups]
-            yield by_position
-
-    tables = {n: list(entries(n)) for n in inquiries}
-
-    def probability(n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Of each token after its last ``n - 1`` words; also the count of that history, in units."""
+    # For each order: the replied columns, closed by a row of zeros, and the row that belongs to each position.
+    columns, rows = {}, {}
+    for n, inquiry in inquiries.items():
+        ngrams, rows[n] = stream.locate_ngrams(n)
+        columns[n] = [np.append(column, 0) for column in inquiry.replies(arrived.filter(orders == n), ngrams)]
+    counts = {n: columns[n][0][rows[n][tokens]] for n in inquiries}
+
+    def history(n: int, which: np.ndarray) -> tuple:
+        """For the last ``n`` words before some tokens: their count, ``spare`` and ``covered``, all in units."""
+        seen, spare, covered = model.n_tokens, model.unigram_spare, 0
+        if n:
+            before = rows[n][tokens[which] - 1]
+            seen, spare, covered = (column[before] for column in columns[n])
+        return (seen + (spare == 0)) * UNIT, np.where(spare == 0, UNIT, spare), covered
+
+    def probability(n: int, which: np.ndarray) -> np.ndarray:
+        """Of some tokens after their last ``n - 1`` words."""
+        total, spare, covered = history(n - 1, which)
+        chances = model.discount(n, counts[n][which]) / total
+        unseen = np.flatnonzero(chances == 0)
         if n == 1:
-            kept = model.discount(1, tables[1][0][tokens])
-            total = (model.n_tokens + (model.unigram_spare == 0)) * UNIT
-            return np.where(kept > 0, kept, model.unigram_spare or UNIT) / total, total
-        shorter, shorter_total = probability(n - 1)
-        seen, spare, covered = (column[tokens - 1] for column in tables[n - 1])
-        kept, total = model.discount(n, tables[n][0][tokens]), (seen + (spare == 0)) * UNIT
-        # An unseen history has only zeros, which make this weight 1.
-        alpha = (np.where(spare == 0, UNIT, spare) / total) * (shorter_total / (shorter_total - covered))
-        return np.where(kept > 0, kept / total, alpha * shorter), total
-
-    owners, n_bins = owners_of(n_tokens), model.order + 1
-    scores = np.log10(probability(model.order)[0])
-    base_scores = np.log10((tables[1][0][tokens] + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
-    longest = sum(counts[tokens] > 0 for counts, *_ in tables.values())
+            chances[unseen] = spare / total
+            return chances
+        # An unseen history has only zeros, which make its weight 1.
+        shorter_total = history(n - 2, which[unseen])[0]
+        alpha = (spare[unseen] / total[unseen]) * (shorter_total / (shorter_total - covered[unseen]))
+        chances[unseen] = alpha * probability(n - 1, which[unseen])
+        return chances
+
+    owners, n_bins = arrays.owners_of(n_tokens), model.order + 1
+    scores = np.log10(probability(model.order, np.arange(len(tokens))))
+    base_scores = np.log10((counts[1] + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
+    longest = sum(of_order > 0 for of_order in counts.values())
     by_order = np.bincount(owners * n_bins + longest, minlength=len(n_tokens) * n_bins).reshape(-1, n_bins)[:, 1:]
     return {
         "n_tokens": n_tokens,
@@ -259,5 +316,5 @@ def _evaluate(stream: Stream, arrived: pa.Table, inquiries: dict[int, Inquiry],
         "base_score": np.bincount(owners, base_scores),
         "score": np.bincount(owners, scores),
         "n_by_order": by_order.tolist(),
-        "token_scores": as_lists(scores, offsets_of(n_tokens)),
+        "token_scores": arrays.as_lists(scores, arrays.offsets_of(n_tokens)),
     }

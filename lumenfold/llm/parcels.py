@@ -6,6 +6,7 @@ first, which leaves at most one per block of even the hottest key, and packs tho
 *parcel*. Spark groups the parcels by shard; replies go back to the blocks in the same way.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -91,11 +92,11 @@ class Route:
 
 def pack(columns: Columns) -> bytes:
     """Compress integer columns: rising ones as steps, and all by byte plane, since their high bytes are mostly zero."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    stream = _compressor().compressobj()
     layout, parts = [len(columns)], []
     for column in columns:
         rising = bool((column[1:] >= column[:-1]).all())
-        stored = np.diff(column, prepend=0) if rising else column
+        stored = np.concatenate([column[:1], column[1:] - column[:-1]]) if rising else column
         width = (int(stored.max(initial=0)).bit_length() + 7) // 8
         layout += [len(column), width, rising]
         planes = np.ascontiguousarray(stored, "<i8").view(np.uint8)
@@ -234,6 +235,13 @@ class Inquiry:
         return Route(self.n_blocks, self.n_replied, self.fan_out)
 
 
+@functools.cache
+def _compressor() -> zstandard.ZstdCompressor:
+    """Byte planes gain from entropy coding and from long runs; looking for short matches only does harm."""
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6, window_log=17)
+    return zstandard.ZstdCompressor(compression_params=settings)
+
+
 def _scatter(blocks: Blocks, route: Route, records_of: Callable[[dict], Records]) -> DataFrame:
     """Send the records of every block to the shards of their keys."""
 

@@ -68,11 +68,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every text under a Katz trigram model of four fifths of the corpus, beside a unigram yardstick."""
-    documents, held_out = _documents(spark, folder), in_fold(LANGUAGE_MODEL_TEST_FOLD)
-    model = katz.fit(documents.where(~held_out))
-    scores = katz.score(documents, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens)})
-    return scores.selectExpr(
-        "doc_id", "held_out", "n_tokens", "n_known", "bigint(train_tokens)", "base_score", "score", "n_by_order"
+    held_out = in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    model, scores = katz.fit_and_score(_documents(spark, folder), ~held_out)
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_by_order"
     )
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lumenfold.llm import parcels
-from lumenfold.llm.arrays import Columns, group_rows, look_up, offsets_of, ranges, sum_by_rows
+from lumenfold.llm.arrays import Columns, count_rows, group_rows, look_up, offsets_of, ranges, sum_by_rows
 from lumenfold.llm.parcels import Blocks, Inquiry, Records, Route, Sizing, pack, unpack
 from lumenfold.llm.staging import Scratch
 from lumenfold.llm.text import hash_strings, spaced_words
@@ -15,7 +15,7 @@ from lumenfold.llm.text import hash_strings, spaced_words
 # BOUNDARY ends a text, and is the history of its first word.
 UNKNOWN, BOUNDARY, FIRST_WORD = 0, 1, 2
 
-CORPUS = "doc_ids array<long>, words binary, tokens binary"
+CORPUS = "doc_ids array<long>, chosen array<boolean>, words binary, tokens binary"
 
 
 class Stream(NamedTuple):
@@ -33,19 +33,31 @@ class Stream(NamedTuple):
         """All positions but those of the leading boundaries."""
         return ranges(offsets_of(self.lengths)[:-1] + 1, self.lengths - 1)
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """The positions at which an n-gram of known words ends, the distinct n-grams, and which one ends at each."""
-        ends = ranges(offsets_of(self.lengths)[:-1] + order - 1, np.maximum(self.lengths - order + 1, 0))
-        columns = [self.tokens[ends - back] for back in range(order)]
-        known = np.logical_and.reduce([column != UNKNOWN for column in columns])
-        if not known.all():
-            ends, columns = ends[known], [column[known] for column in columns]
+    def only(self, texts: np.ndarray) -> "Stream":
+        """The stream of the texts marked true."""
+        return Stream(self.ids, self.tokens[np.repeat(texts, self.lengths)], self.lengths[texts])
+
+    def count_ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct n-grams in ascending order, and how often each occurs."""
+        ngrams, counts = count_rows(self._windows(order)[1])
+        return [self.ids[column] for column in ngrams], counts
+
+    def locate_ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct n-grams in ascending order, and which one ends at each position; -1 where none does."""
+        has_ngram, columns = self._windows(order)
         first, groups = group_rows(columns)
-        return ends, [self.ids[column[first]] for column in columns], groups
+        numbers = np.full(len(self.tokens), -1)
+        numbers[has_ngram] = groups
+        return [self.ids[column[first]] for column in columns], numbers
+
+    def _windows(self, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        has_ngram = np.ones(len(self.tokens), bool)
+        has_ngram[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, order - 1))] = False
+        return has_ngram, [self.tokens[np.roll(has_ngram, -back)] for back in range(order)]
 
 
 def split(documents: DataFrame, scratch: Scratch, sizing: Sizing) -> tuple[Blocks, int]:
-    """Blocks with the hashes of their distinct ``words``, and their ``tokens`` as places in that list."""
+    """Blocks of ``doc_id, chosen, text``: the hashes of their distinct ``words``, and ``tokens`` as places there."""
 
     def block_of(rows: pa.RecordBatch) -> dict:
         words = spaced_words(rows["text"])
@@ -53,6 +65,7 @@ def split(documents: DataFrame, scratch: Scratch, sizing: Sizing) -> tuple[Block
         hashes, tokens = hash_strings(coded.dictionary), coded.indices.to_numpy()
         return {
             "doc_ids": rows["doc_id"].to_pylist(),
+            "chosen": rows["chosen"].to_pylist(),
             "words": pack([hashes, np.bincount(tokens)]),
             "tokens": pack([tokens, words.counts]),
             "n_records": len(tokens) + len(rows),
@@ -82,7 +95,7 @@ def encode(blocks: Blocks, vocabulary: DataFrame, n_shards: int, scratch: Scratc
         edges = np.repeat(offsets_of(lengths), 2)[1:-1]
         stream = np.insert(places[FIRST_WORD:][tokens], edges, BOUNDARY)
         packed = {"words": [pack([ids[first]])], "tokens": [pack([stream, lengths + 2])]}
-        return {"number": [block["number"]], "doc_ids": [block["doc_ids"]], **packed}
+        return {name: [block[name]] for name in ("number", "doc_ids", "chosen")} | packed
 
     replies = inquiry.consult(_words_only(blocks), lambda block: _word_counts(block)[0], vocabulary, find_entries)
     return blocks._replace(frame=scratch.stage(parcels.meet(blocks.frame, replies, recode, f"number long, {CORPUS}")))
