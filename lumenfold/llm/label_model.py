@@ -13,6 +13,8 @@ MAX_ITERATIONS = 200
 TOLERANCE = 1e-7
 # Imaginary documents that keep every probability off 0 and 1.
 SMOOTHING = 0.5
+# Imaginary documents per class that bear out the first guess. Without them a rare class could be explained away.
+GUESS_WEIGHT = 10
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,8 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, guess: np.ndarray, kn
     weigh as much as all others, which ties the hidden class to theirs.
     """
     anchors = known * max(counts.sum() / max(known.sum(), 1), 1)
+    guessed = counts * np.stack([1 - guess, guess])
+    anchors = anchors + GUESS_WEIGHT * guessed / np.maximum(guessed.sum(axis=1, keepdims=True), 1)
     outcomes = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * votes.shape[1])
     posterior = guess
     for _ in range(MAX_ITERATIONS):

@@ -34,7 +34,8 @@ NEW_LEXICONS = 3
 # What is left of an example's worth each time that a chosen term covers it.
 WORTH_KEPT = 0.75
 # What the regression believes before it has seen anything: toxic from one given cue on, or two learnt ones.
-PRIOR_BIAS, GIVEN_WEIGHT, LEARNT_WEIGHT = -3.0, 4.0, 2.0
+# The weights are in units of the log odds by which a text without cues is harmless.
+GIVEN_WEIGHT, LEARNT_WEIGHT = 1.3, 0.6
 NEWTON_STEPS = 40
 
 
@@ -92,7 +93,7 @@ def fit(
         weakly_labelled = scratch.stage(_fill_targets(examples, voters, label_model.posterior))
         hits, targets = _collect_hits(weakly_labelled, voters.terms, list(voters.patterns.values()))
     is_given = [*np.isin(voters.terms, settings.voters.terms), *[True] * len(voters.patterns)]
-    prior = np.concatenate([np.where(is_given, GIVEN_WEIGHT, LEARNT_WEIGHT), np.zeros(voters.n_cues), [PRIOR_BIAS]])
+    prior = _prior(hits, targets, is_given)
     return ToxicityModel(voters, label_model, _regress(*_features(hits, voters.n_cues), targets, prior, settings.ridge))
 
 
@@ -221,6 +222,12 @@ def _features(hits: Hits, n_cues: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     )
 
 
+def _prior(hits: Hits, targets: np.ndarray, is_given: Sequence[bool]) -> np.ndarray:
+    without_cues = np.delete(targets, hits.texts)
+    log_odds = math.log((len(without_cues) + 20) / (without_cues.sum() + 1))
+    return log_odds * np.concatenate([np.where(is_given, GIVEN_WEIGHT, LEARNT_WEIGHT), np.zeros(len(is_given)), [-1]])
+
+
 def _regress(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, targets: np.ndarray, prior: np.ndarray, ridge: float
 ) -> np.ndarray:
