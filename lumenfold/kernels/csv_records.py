@@ -1,0 +1,35 @@
+"""Cutting a stream of CSV lines into records, one record in memory at a time."""
+
+import re
+from collections.abc import Iterable, Iterator
+
+# Possessive quantifiers keep matching linear and free of recursion, however long a cell is.
+INSIDE_QUOTES = '(?:[^"]++|"")*+'
+CELL = re.compile(f'((?:"{INSIDE_QUOTES}")?+[^,]*+),')
+ENDS_INSIDE_QUOTES = re.compile(f'(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}')
+
+
+def records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The cells of each record, from lines that keep their final LF. Blank lines give none.
+
+    A record ends with LF or CRLF outside quotes. A quote counts only at the start of a cell, and a lone CR is text.
+    """
+    lines = iter(lines)
+    for line in lines:
+        if '"' not in line:
+            if (record := _without_line_end(line)).strip(" \t"):
+                yield record.split(",")
+            continue
+        parts, is_open = [line], ENDS_INSIDE_QUOTES.fullmatch(line)
+        while is_open and (line := next(lines, None)):
+            parts.append(line)
+            is_open = ENDS_INSIDE_QUOTES.fullmatch(f'"{line}')
+        yield [_unquoted(cell) for cell in CELL.findall(_without_line_end("".join(parts)) + ",")]
+
+
+def _without_line_end(record: str) -> str:
+    return record[:-2] if record.endswith("\r\n") else record.removesuffix("\n")
+
+
+def _unquoted(cell: str) -> str:
+    return cell[1:-1].replace('""', '"') if len(cell) > 1 and cell[0] == cell[-1] == '"' else cell

@@ -5,6 +5,7 @@ that start with ``_`` or ``.``. Cameras do write names such as ``_DSC0001.jpg``,
 """
 
 import collections
+import contextlib
 import functools
 import io
 import itertools
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterable, Iterator
 from datetime import timezone
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -70,14 +72,18 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     """Every file at any depth: its relative ``path``, ``modified_at`` in UTC, ``root_uri`` and ``content``.
 
     Content is null where a file cannot be read. It is fetched lazily: not at all if no later step uses it, and
-    only for the rows that pass filters on the other columns.
+    only for the rows that pass filters on the other columns. The location of a file gives just that file.
     """
     folder = Folder(spark, location)
     if not folder.exists():
-        raise FileNotFoundError(f"image folder {location} does not exist")
+        raise FileNotFoundError(f"{location} does not exist")
     ship_package(spark)
     root = re.sub("^s3[an]:", "s3:", folder.uri())
-    listing, n_files = _list_tree(spark, root)
+    if folder.is_file():
+        root, name = re.fullmatch("(.*/)(.*)", root).groups()
+        listing, n_files = spark.createDataFrame([(unquote(name), None, False)], ENTRIES).drop("is_folder"), 1
+    else:
+        listing, n_files = _list_tree(spark, root)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
     located = listing.repartition(n_tasks, "path").withColumn(ROOT_COLUMN, F.lit(root))
     return located.withColumn("content", _fetched("path"))
@@ -132,20 +138,36 @@ def _walk(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _entries(root: str, folders: list[str], budget: int) -> Iterator[dict]:
-    """The files of ``folders`` and of up to ``budget`` folders below them, then the folders not yet opened."""
-    file_system, prefix = _file_system(root)
-    is_local = isinstance(file_system, pyarrow.fs.LocalFileSystem)
+    """The files of ``folders`` and of up to ``budget`` folders below them, and the folders left unopened."""
     queue = collections.deque(folders)
-    for _ in range(len(folders) + budget):
-        if not queue:
-            return
-        for entry in file_system.get_file_info(pyarrow.fs.FileSelector(prefix + queue.popleft(), allow_not_found=True)):
-            path = entry.path.removeprefix(prefix)
-            if entry.is_file:
-                yield {"path": path, "modified_at": entry.mtime.astimezone(timezone.utc), "is_folder": False}
-            elif entry.type == pyarrow.fs.FileType.Directory and not (is_local and os.path.islink(entry.path)):
-                queue.append(path)
-    yield from ({"path": path, "is_folder": True} for path in queue)
+    while queue:
+        for entry in _children(root, queue.popleft()):
+            if entry["is_folder"] and budget:
+                queue.append(entry["path"])
+                budget -= 1
+            else:
+                yield entry
+
+
+def _children(root: str, folder: str) -> Iterator[dict]:
+    """What a folder holds. A mounted one is read entry by entry; PyArrow lists those of other stores only whole."""
+    file_system, prefix = _file_system(root)
+    if isinstance(file_system, pyarrow.fs.LocalFileSystem):
+        infos = map(file_system.get_file_info, _local_paths(prefix + folder))
+    else:
+        infos = file_system.get_file_info(pyarrow.fs.FileSelector(prefix + folder, allow_not_found=True))
+    for info in infos:
+        path = info.path.removeprefix(prefix)
+        if info.is_file:
+            yield {"path": path, "modified_at": info.mtime.astimezone(timezone.utc), "is_folder": False}
+        elif info.type == pyarrow.fs.FileType.Directory:
+            yield {"path": path, "is_folder": True}
+
+
+def _local_paths(folder: str) -> Iterator[str]:
+    """Links to folders are left out, since they may form a loop."""
+    with contextlib.suppress(FileNotFoundError), os.scandir(folder) as entries:
+        yield from (entry.path for entry in entries if not (entry.is_symlink() and entry.is_dir()))
 
 
 @functools.cache

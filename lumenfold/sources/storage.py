@@ -25,6 +25,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names directly inside that match a glob pattern; none if the folder does not exist."""
         if not self.exists():

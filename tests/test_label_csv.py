@@ -31,8 +31,19 @@ def slow_records(files):
             yield name, slow_number(record["photo_id"]), bucket, tags, slow_number(record.get("rating"))
 
 
-def read(spark, files):
-    return read_features(spark, spark.createDataFrame(files, schemas.LABEL_FILES)).collect()
+@pytest.fixture(params=["table", "folder"])
+def read(spark, request, tmp_path):
+    """Read files, given by name and text, from a table or from disk."""
+
+    def from_table(files):
+        return read_features(spark, spark.createDataFrame(files, schemas.LABEL_FILES)).collect()
+
+    def from_folder(files):
+        for name, text in files:
+            (tmp_path / name).write_bytes(text.encode())
+        return read_features(spark, str(tmp_path)).collect()
+
+    return from_table if request.param == "table" else from_folder
 
 
 def test_the_export_reads_as_with_the_csv_module(spark, large):
@@ -40,7 +51,7 @@ def test_the_export_reads_as_with_the_csv_module(spark, large):
     assert_same_rows(plans.read_features(spark, large).collect(), slow_records(files))
 
 
-def test_random_files_read_as_with_the_csv_module(spark):
+def test_random_files_read_as_with_the_csv_module(read):
     draw = random.Random(0)
     files = []
     for number in range(200):
@@ -53,10 +64,10 @@ def test_random_files_read_as_with_the_csv_module(spark):
             cells = ("".join(draw.choices('12. ,"\\\n\ré', k=draw.randrange(5))) for _ in range(n_cells))
             writer.writerow(cells)
         files.append((str(number), text.getvalue()))
-    assert_same_rows(read(spark, files), slow_records(files))
+    assert_same_rows(read(files), slow_records(files))
 
 
-def test_odd_files(spark):
+def test_odd_files(read):
     long_cell = 'x""y\n' * 200_000
     files = [
         ("bare", '\ufeff\r\nsemantic_bucket,photo_id\n\n  \nfood,1\r\n5" disk,2\n,\n""\nanimals'),
@@ -72,22 +83,31 @@ def test_odd_files(spark):
         ("bare", None, "animals", None, None),
         ("long", 3, "food", long_cell.replace('""', '"'), None),
     ]
-    assert_same_rows(read(spark, files), expected)
+    assert_same_rows(read(files), expected)
 
 
 @pytest.mark.parametrize("text", ["photo_id,tags\n1,x\n", "photo_id,Semantic_Bucket\n"])
-def test_a_header_without_a_required_column_is_named(spark, text):
+def test_a_header_without_a_required_column_is_named(read, text):
     with pytest.raises(PySparkException, match="label file bad.csv lacks semantic_bucket"):
-        read(spark, [("bad.csv", text)])
+        read([("bad.csv", text)])
 
 
-@pytest.mark.parametrize("max_text_bytes", [label_csv.MAX_TEXT_BYTES, 1_000, 0])
-def test_files_on_disk_read_like_their_table(spark, medium, tmp_path, monkeypatch, max_text_bytes):
-    monkeypatch.setattr(label_csv, "MAX_TEXT_BYTES", max_text_bytes)
-    files = [(f"a+b 100% {file['file_name']}", file["csv_text"]) for file in table_rows(medium, "label_files")]
-    for name, text in files:
-        (tmp_path / name).write_bytes(text.encode())
-    assert_same_rows(read_features(spark, str(tmp_path)).collect(), slow_records(files))
+def test_line_ends_and_column_orders_may_be_mixed(read):
+    many = "".join(f"{number},food\n" for number in range(3 * label_csv.RECORDS_PER_BATCH))
+    files = [
+        ("a+b 100%.csv", f"photo_id,semantic_bucket\r\n{many}7,animals\r\n"),
+        ("_b.csv", 'semantic_bucket,tags,photo_id\nfood,"a\r\nb",1\r\nfood,,2\r\n'),
+    ]
+    assert_same_rows(read(files), slow_records(files))
+
+
+def test_side_files_are_skipped_and_one_file_can_be_named(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    for name in ("_SUCCESS", "._a.csv.crc", "._a.csv", "_temporary/part.csv"):
+        (tmp_path / name).write_text("not a header")
+    (tmp_path / "_a b.csv").write_text("photo_id,semantic_bucket\n1,food")
+    for location in (tmp_path, tmp_path / "_a b.csv"):
+        assert read_features(spark, str(location)).collect() == [("_a b.csv", 1, "food", None, None)]
 
 
 def test_numbers_lose_no_digit(spark):
