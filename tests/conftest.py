@@ -14,6 +14,7 @@ from tests.support.rows import table_rows
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any step that takes a wall-clock time for an instant.
         "spark.sql.session.timeZone": "America/New_York",
@@ -25,6 +26,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

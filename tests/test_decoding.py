@@ -1,6 +1,7 @@
 """Decoding. The files, damaged ones too, are made up for the tests."""
 
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -64,13 +65,32 @@ def test_subsampled_and_progressive_jpeg(spark, progressive):
 def test_undecodable_files_are_null_or_black(spark):
     whole_jpeg, whole_png = block_jpeg(noise(20, 20)), png(noise(30, 30))
     bomb = whole_png[:8] + chunk(b"IHDR", struct.pack(">IIBBBBB", 20_000, 20_000, 8, 2, 0, 0, 0)) + whole_png[33:]
-    contents = [None, b"", b"junk", b"GIF89a" + bytes(30), jpeg_header(8, 8), bomb]
+    contents = [None, b"", b"junk", b"GIF89a" + bytes(30), jpeg_header(8, 8), jpeg_header(65_000, 65_000), bomb]
     contents += [whole[:length] for whole in (whole_jpeg, whole_png) for length in (30, len(whole) // 2, -2)]
     assert all(row[1:] == (None, None, None) for row in decode(spark, *contents))
     for row in decode(spark, *contents, operator=decode_or_black):
         assert (row.is_fallback, row.width, row.height, row.pixels) == (True, 224, 224, bytes(3 * 224 * 224))
 
 
+def test_a_picture_of_200_megapixels_is_decoded(spark):
+    width, height, deflate = 16_320, 12_240, zlib.compressobj(1)
+    rows = b"".join(deflate.compress(b"\0" + b"\1\2\3" * width) for _ in range(height)) + deflate.flush()
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
+    content = png(noise(1, 1))[:8] + header + chunk(b"IDAT", rows) + chunk(b"IEND", b"")
+    picture = decode_rgb(spark.createDataFrame([(content,)], "content binary"))
+    figures = picture.selectExpr("width", "height", "length(pixels)", "substr(pixels, -3)").collect()
+    assert figures == [(width, height, 3 * width * height, b"\1\2\3")]
+
+
+def test_a_colour_profile_is_ignored(spark):
+    colours = spark._jvm.java.awt.color
+    profile = bytes(colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData())
+    plain = block_jpeg(noise(3, 3))
+    tagged = plain[:2] + segment(0xE2, b"ICC_PROFILE\0\1\1" + profile) + plain[2:]
+    without, with_profile = decode(spark, plain, tagged)
+    assert without.pixels and with_profile.pixels == without.pixels
+
+
 def test_each_file_is_decoded_once(spark, small):
     assert plan_of(plans.augmented_tensors(spark, small)).count("lumenfold_decode_rgb(") == 1
 
