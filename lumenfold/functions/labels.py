@@ -31,4 +31,4 @@ def image_path(photo_id: str = "photo_id") -> Column:
 
 def photo_id_of(name: str = "file_name") -> Column:
     """The inverse of ``image_path``; null for a name that it would never give."""
-    return F.expr(rf"try_cast(regexp_extract({name}, r'^im(0|[1-9][0-9]*)\.jpg\z') AS BIGINT)")
+    return F.expr(rf"try_cast(regexp_extract({name}, r'^im(0|-?[1-9][0-9]*)\.jpg\z') AS BIGINT)")

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from lumenfold.functions.dates import capture_time
 from lumenfold.operators.filters import with_required
 from lumenfold.operators.ranking import EARLIER_ROWS, top_k_per_group
-from lumenfold.session import use_jvm_case_mapping
 
 UNKNOWN = "UNKNOWN"
 
 
 def with_camera_names(catalog: DataFrame, unknown: str | None = UNKNOWN) -> DataFrame:
     """Add ``maker`` and ``model``: the EXIF names trimmed and in upper case, or ``unknown`` if null or blank."""
-    use_jvm_case_mapping(catalog.sparkSession)
     return catalog.withColumns(
         {
             name: F.coalesce(F.expr(f"upper(nullif(trim({column}), ''))"), F.lit(unknown))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.draws import seeded_hash
 from lumenfold.functions.labels import decode_label, encode_label, image_path, is_class
+from lumenfold.functions.sql import exprs
 from lumenfold.operators.distribution import lookup_join
 from lumenfold.operators.ranking import with_shuffled_place
 from lumenfold.schemas import CLASSES
 
 LABEL_KEY = ("label_id",)
-COPY_KEY = ("photo_id", "copy_no")
 COPIES_PER_CHUNK = 10_000
 
 # The training set's share of all rows, and the validation set's share of the rest. Both are rounded down.
@@ -44,14 +44,16 @@ def verify_files(labelled: DataFrame, images: DataFrame, row_key: Sequence[str]
     return joined.withColumn("verified", F.expr("verified IS NOT NULL"))
 
 
-def tally_labels(labels: DataFrame, images: DataFrame) -> DataFrame:
-    """The ``copies`` of each photo id and ``label`` (null outside the classes), with the file check's outcome.
+def tally_labels(labels: DataFrame, images: DataFrame, by_path: bool = False) -> DataFrame:
+    """The ``copies`` of each photo and ``label`` (null outside the classes), with the file check's outcome.
 
     Counting first leaves at most seven rows per photo, so no photo can skew the join with the listing.
+    With ``by_path``, a photo's ``image_file`` is the label's ``path`` and not the name that follows from its id.
     """
-    tallies = labels.groupBy("photo_id", encode_label().alias("label")).agg(F.expr("count(*) AS copies"))
+    located = labels.withColumns({"image_file": F.col("path") if by_path else image_path(), "label": encode_label()})
+    tallies = located.groupBy("image_file", "label").agg(*exprs("min(photo_id) AS photo_id", "count(*) AS copies"))
     listing = images.selectExpr("file_name AS image_file", "true AS verified")
-    joined = tallies.withColumn("image_file", image_path()).join(listing, "image_file", "left")
+    joined = tallies.join(listing, "image_file", "left")
     return joined.withColumn("verified", F.expr("verified IS NOT NULL AND label IS NOT NULL"))
 
 
@@ -59,7 +61,7 @@ def expand_copies(tallies: DataFrame) -> DataFrame:
     """One row per copy, numbered by ``copy_no``, which gives identical records an identity free of their order."""
     chunks = tallies.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_CHUNK})) AS first_copy")
     last_copy = f"least(first_copy + {COPIES_PER_CHUNK}, copies) - 1"
-    return chunks.repartition("photo_id", "first_copy").selectExpr(
+    return chunks.repartition("image_file", "first_copy").selectExpr(
         "* EXCEPT (copies, first_copy)", f"explode(sequence(first_copy, {last_copy})) AS copy_no"
     )
 

@@ -1,57 +1,110 @@
-"""First labels for an unlabelled collection, by rule. They are meant to be corrected, not taken as truth."""
-
-from collections.abc import Mapping, Sequence
+"""Semantic classes from the tags that people gave, and what the photos of each class have in common."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lumenfold.functions.dates import capture_time
+from lumenfold.functions.labels import decode_label, encode_label, is_class, photo_id_of
+from lumenfold.functions.paths import is_image
+from lumenfold.functions.positions import has_valid_position
+from lumenfold.functions.sizes import resolution
+from lumenfold.functions.sql import exprs
+from lumenfold.operators.cameras import with_camera_names
+from lumenfold.operators.distribution import lookup_join
+from lumenfold.operators.ranking import top_k_per_group
+from lumenfold.operators.statistics import mark_middle_values
+from lumenfold.schemas import CLASSES
+
+
+def list_photos(files: DataFrame, class_images: DataFrame | None = None) -> DataFrame:
+    """The distinct image ``path`` of a folder tree and a classifier's folder. Only the latter give a ``photo_id``."""
+    photos = files.selectExpr("path", "bigint(NULL) AS photo_id")
+    if class_images is not None:
+        photos = photos.union(class_images.select("file_name", photo_id_of()))
+    return photos.where(is_image()).groupBy("path").agg(F.max("photo_id").alias("photo_id"))
+
+
+def derive_semantic_buckets(photos: DataFrame, tags: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Add to each photo's ``path`` its cleaned ``tags``, its ``semantic_bucket`` and the ``evidence`` for that.
+
+    Tags and keywords are compared trimmed and in lower case. Each distinct tag votes for every class that lists it.
+    Most votes win, and ties go to the earlier class. A photo is ``other`` if no tag votes, ``unknown`` without tags.
+    """
+    single = tags.selectExpr("path", "explode(tags) AS tag").selectExpr("path", _cleaned("tag"))
+    # Repeats go before anything is gathered, so a much-tagged photo costs no more than its row of the result.
+    distinct = single.where("path IS NOT NULL AND tag != ''").distinct()
+    ballots = lookup_join(distinct, _voting_tags(keywords), "tag", ["path"], "left")
+    votes = ", ".join(f"count_if(bit_get(classes, {label}) = 1)" for label in range(len(CLASSES)))
+    tallies = exprs("sort_array(collect_list(struct(tag, classes))) AS ballots", f"array({votes}) AS votes")
+    judged = photos.join(ballots.groupBy("path").agg(*tallies), "path", "left")
+    judged = judged.withColumn("winner", F.expr("int(array_position(votes, nullif(array_max(votes), 0))) - 1"))
+    return judged.select(
+        *photos.columns,
+        F.expr("coalesce(ballots.tag, array()) AS tags"),
+        F.coalesce(decode_label("winner"), F.expr("if(ballots IS NULL, 'unknown', 'other')")).alias("semantic_bucket"),
+        F.expr("coalesce(filter(ballots, b -> bit_get(b.classes, winner) = 1).tag, array()) AS evidence"),
+    )
+
+
+def top_tags_per_bucket(labels: DataFrame, keywords: DataFrame, k: int = 20) -> DataFrame:
+    """Each bucket's commonest tags, their share of its photos, and their ``lift`` over all tagged photos.
 
-from lumenfold.functions.labels import photo_id_of
-from lumenfold.functions.sql import string_list, string_literal
-from lumenfold.session import use_jvm_case_mapping
-
-# Lower-case words that point to a class where they, or their plurals, stand in a photo's tags or path.
-KEYWORDS = {
-    "landscape_nature": "landscape nature mountain forest lake river beach sea sunset sky flower tree snow".split(),
-    "portrait_people": "portrait people selfie face family friend baby child children woman women man men".split(),
-    "urban_street": "urban street city building architecture bridge downtown skyline graffiti subway".split(),
-    "animals": "animal dog puppy cat kitten bird horse wildlife zoo pet insect butterfly".split(),
-    "travel_event": "travel trip holiday vacation event festival concert wedding party parade birthday".split(),
-    "food": "food breakfast lunch dinner dessert cake fruit coffee restaurant cooking recipe".split(),
-}
-
-# Ways of shooting that are typical of a class. They are weak evidence, tried in this order where no word matches.
-CAPTURE_HINTS = {
-    "animals": "focal_length BETWEEN 200 AND 1200",
-    "portrait_people": "focal_length BETWEEN 50 AND 135 AND height > width",
-    "landscape_nature": "width >= 2 * height OR (focal_length BETWEEN 10 AND 24 AND iso <= 200 AND width > height)",
-}
-
-
-def derive_semantic_buckets(
-    catalog: DataFrame,
-    keywords: Mapping[str, Sequence[str]] = KEYWORDS,
-    capture_hints: Mapping[str, str] = CAPTURE_HINTS,
-) -> DataFrame:
-    """Each photo's ``semantic_bucket`` and the ``evidence`` for it, from catalog rows that have a ``tags`` column.
-
-    The class with the most keywords in tags and path wins, ties going to the earlier class. Failing that, the
-    first capture hint that fits decides. A photo that fits nothing is ``other``, or ``unknown`` if it has neither
-    tags nor a readable header to go by.
+    A typical tag that is no keyword is one that the keyword list may be missing.
     """
-    use_jvm_case_mapping(catalog.sparkSession)
-    forms = ([word + ending for word in words for ending in ("", "s", "es")] for words in keywords.values())
-    hits = ", ".join(f"size(array_intersect(array({string_list(class_forms)}), words))" for class_forms in forms)
-    hints = "".join(f"if({condition}, {string_literal(name)}, NULL), " for name, condition in capture_hints.items())
-    judged = catalog.withColumn("photo_id", photo_id_of()).selectExpr(
-        "*",
-        r"split(lower(concat_ws(' ', path, tags)), r'\P{L}+') AS words",
-        f"array({hits}) AS hits",
-        f"get(array({string_list(keywords)}), int(array_position(hits, nullif(array_max(hits), 0))) - 1) AS by_words",
-        f"coalesce({hints}string(NULL)) AS by_hint",
+    # A null tag counts the bucket's photos in the same pass.
+    tagged = labels.where("size(tags) > 0").selectExpr("semantic_bucket", "explode(array_append(tags, NULL)) AS tag")
+    counts = tagged.groupBy("semantic_bucket", "tag").agg(F.expr("count(*) AS n"))
+    counts = counts.selectExpr("*", "sum(n) OVER (PARTITION BY tag) AS n_anywhere")
+    first = top_k_per_group(counts, k + 1, ["semantic_bucket"], "n DESC, tag NULLS FIRST")
+    bucket = "OVER (PARTITION BY semantic_bucket)"
+    top = first.selectExpr(
+        *("semantic_bucket", "tag", "ranking - 1 AS ranking", "n"),
+        f"n / max(n) {bucket} AS share_of_bucket",
+        f"(n / max(n) {bucket}) / (n_anywhere / max(n_anywhere) {bucket}) AS lift",
     )
-    return judged.selectExpr(
-        "path",
-        "photo_id",
-        "tags",
-        "coalesce(by_words, by_hint, if(format IS NULL AND tags IS NULL, 'unknown', 'other')) AS semantic_bucket",
-        "CASE WHEN by_words IS NOT NULL THEN 'keywords' WHEN by_hint IS NOT NULL THEN 'capture' END AS evidence",
+    known = top.where("ranking > 0").join(_voting_tags(keywords), "tag", "left")
+    return known.selectExpr(*top.columns, "classes IS NOT NULL AS is_keyword")
+
+
+def subject_profile(features: DataFrame) -> DataFrame:
+    """For each ``semantic_bucket`` of catalog rows: its fullest cell, commonest maker, hour and month, and medians.
+
+    Ties go to the lowest value. All figures come from one table of counts, so no bucket is gathered in one task.
+    """
+    derived = {"on_earth": has_valid_position(), "captured_at": capture_time(), "resolution": resolution()}
+    facts = with_camera_names(features, unknown=None).withColumns(derived).selectExpr(
+        "semantic_bucket",
+        """stack(7, 'photo', 0L, 0L, '', 'cell', if(on_earth, floor(latitude), NULL), floor(longitude), '',
+                    'maker', 0L, 0L, maker, 'hour', bigint(hour(captured_at)), 0L, '',
+                    'month', bigint(month(captured_at)), 0L, '', 'resolution', resolution, 0L, '', 'iso', iso, 0L, ''
+           ) AS (measure, value, second, name)""",
     )
+    counts = facts.dropna().groupBy(*facts.columns).count()
+
+    def commonest(column: str, measure: str) -> str:
+        return f"min_by({column}, struct(-count, value, second, name)) FILTER (WHERE measure = '{measure}')"
+
+    needs_median = F.expr("measure IN ('resolution', 'iso')")
+    middles = mark_middle_values(counts.where(needs_median), ["semantic_bucket", "measure"]).where("is_middle")
+    figures = exprs(
+        "sum(if(measure = 'photo', count, 0)) AS n",
+        "sum(if(measure = 'cell', count, 0)) AS n_located",
+        f"{commonest('value', 'cell')} AS cell_lat",
+        f"{commonest('second', 'cell')} AS cell_lon",
+        f"{commonest('name', 'maker')} AS top_maker",
+        f"{commonest('value', 'hour')} AS peak_hour",
+        f"{commonest('value', 'month')} AS peak_month",
+        "avg(value) FILTER (WHERE measure = 'resolution') AS median_resolution",
+        "avg(value) FILTER (WHERE measure = 'iso') AS median_iso",
+    )
+    return counts.where(~needs_median).union(middles.select(*counts.columns)).groupBy("semantic_bucket").agg(*figures)
+
+
+def _cleaned(text: str) -> str:
+    return f"lower(trim({text})) AS tag"
+
+
+def _voting_tags(keywords: DataFrame) -> DataFrame:
+    """Each ``tag`` that votes, with a bit for each of its ``classes``."""
+    labelled = keywords.where(is_class()).select(F.expr(_cleaned("keyword")), encode_label().alias("label"))
+    return labelled.groupBy("tag").agg(F.expr("bit_or(shiftleft(1, int(label))) AS classes"))

@@ -3,16 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.jobs import dataset as jobs
-from lumenfold.operators import batching, dataset
+from lumenfold.operators import batching, dataset, labelling
 from lumenfold.plans.shared_sql import CLASSES_SQL, LABELLED_SQL
 from lumenfold.sources import label_csv
 from lumenfold.sources.storage import work_folder
 from lumenfold.sources.tables import read_table, read_tables
 
+TAG_TABLES = ("photo_tags", "class_keywords")
+
 
 def derive_semantic_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every photo a first label by rule, or ``other`` or ``unknown``, and write the label CSV."""
-    return jobs.derive_semantic_buckets(spark, read_table(spark, sf_dir, "photo_files"), work_folder(spark, "labels"))
+    """Give every photo the class that its tags vote for, or ``other`` or ``unknown``, and write the label CSV."""
+    files, flat, tags, keywords = read_tables(spark, sf_dir, "photo_files", "class_images", *TAG_TABLES)
+    return jobs.derive_semantic_buckets(spark, files, tags, keywords, work_folder(spark, "labels"), flat)
+
+
+def top_tags_per_bucket(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show each class's twenty commonest tags and how typical they are, to explain labels and find new keywords."""
+    files, flat, tags, keywords = read_tables(spark, sf_dir, "photo_files", "class_images", *TAG_TABLES)
+    labels = labelling.derive_semantic_buckets(labelling.list_photos(files, flat), tags, keywords)
+    return labelling.top_tags_per_bucket(labels, keywords)
+
+
+def profile_subjects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every photo's metadata with its class, and tell where, when and how each subject is photographed."""
+    tables = read_tables(spark, sf_dir, "photo_files", *TAG_TABLES)
+    return jobs.profile_subjects(spark, *tables, work_folder(spark, "subjects"))
 
 
 def read_features(spark: SparkSession, sf_dir: str) -> DataFrame:

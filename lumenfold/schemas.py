@@ -18,6 +18,8 @@ RGB_IMAGES = f"photo_id bigint, {PICTURE}"
 LABEL_FILES = "file_name string, csv_text string"
 PHOTO_LABELS = "label_id bigint, photo_id bigint, semantic_bucket string, tags string"
 PHOTO_FEATURES = "photo_id bigint, features array<float>"
+PHOTO_TAGS = "tagging_id bigint, path string, tags array<string>"
+CLASS_KEYWORDS = "keyword_id bigint, semantic_bucket string, keyword string"
 
 SAVED_MODELS = (
     "model_id bigint, epoch bigint, val_f1 double, val_acc double, classes array<string>, "

@@ -40,11 +40,6 @@ def set_default(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
-def use_jvm_case_mapping(spark: SparkSession) -> None:
-    """Let ``upper`` and ``lower`` use the JVM's Unicode tables, since ICU's take each executor many seconds to load."""
-    set_default(spark, "spark.sql.icu.caseMappings.enabled", "false")
-
-
 def use_small_arrow_batches(spark: SparkSession) -> None:
     """Send pictures to Python a few at a time. Batches of the default 64 MB would each need fresh memory."""
     set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")

@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
     "epoch_metrics": schemas.EPOCH_METRICS,
     "train_batches": schemas.TRAIN_BATCHES,
     "eval_scores": schemas.EVAL_SCORES,
+    "photo_tags": schemas.PHOTO_TAGS,
+    "class_keywords": schemas.CLASS_KEYWORDS,
 }
 
 
@@ -44,10 +46,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(folder, f"{{{name}}}"), TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, location: str, schema: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_parquet(spark: SparkSession, location: str, schema: str, bytes_per_core: int = 1 << 30) -> DataFrame:
     """Parquet files as they land in a folder. A backlog is worked off in batches, each committed on its own."""
     # By default Spark would skip a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
     return reader.schema(schema).parquet(location)
 
 

@@ -1,4 +1,4 @@
-"""Splits, weights, batches and first labels."""
+"""Splits, weights and batches."""
 
 from collections import Counter
 from fractions import Fraction
@@ -12,7 +12,6 @@ from lumenfold.operators import dataset
 from lumenfold.plans import labels as plans
 from lumenfold.sources.label_csv import read_features
 from lumenfold.sources.tables import read_table
-from tests.support.image_files import exif_block, fractions, jpeg_header
 from tests.support.rows import assert_same_rows, by_key, json_rows, table_rows
 
 
@@ -117,29 +116,3 @@ def test_a_dataset_without_images_is_refused(spark, small, empty, tmp_path):
     labels, images = read_table(spark, small, "label_files"), read_table(spark, empty, "class_images")
     with pytest.raises(ValueError, match="no labelled image exists"):
         jobs.prepare_dataset(spark, labels, images, str(tmp_path))
-
-
-def test_first_labels_follow_words_then_capture_hints_and_read_back(spark, tmp_path):
-    plain, telephoto = jpeg_header(4, 3), jpeg_header(4, 3, exif_block(camera={0x920A: fractions((400, 1))}))
-    # Albums, tags and damaged files made up for the test.
-    photos = {
-        "Zoo trip/DOGS/im1.jpg": (plain, 1, "animals", "keywords"),
-        "city_beaches/im2.jpg": (telephoto, 2, "landscape_nature", "keywords"),
-        "tagged/im3.jpg": (None, 3, "food", "keywords"),
-        "misc/im04.jpg": (telephoto, None, "animals", "capture"),
-        "catalogue/im5.jpg": (plain, 5, "other", None),
-        "misc/im6.jpg": (b"", 6, "unknown", None),
-    }
-    files = spark.createDataFrame([(path, None, photo[0]) for path, photo in photos.items()], schemas.PHOTO_FILES)
-    tags = spark.createDataFrame([("tagged/im3.jpg", 'a "cake",\nhome-made')], "path string, tags string")
-    labels = jobs.derive_semantic_buckets(spark, files, str(tmp_path), tags)
-    assert_same_rows(labels.drop("tags").collect(), [(path, *photo[1:]) for path, photo in photos.items()])
-    columns = ["photo_id", "semantic_bucket", "tags"]
-    assert_same_rows(read_features(spark, str(tmp_path)).select(*columns).collect(), labels.select(*columns).collect())
-
-
-def test_every_image_of_the_collection_gets_a_first_label(spark, odd):
-    labels = by_key(plans.derive_semantic_buckets(spark, odd), "path")
-    paths = [file["path"] for file in table_rows(odd, "photo_files")]
-    assert set(labels) == {path for path in paths if path.lower().endswith((".jpg", ".jpeg", ".png"))}
-    assert {row.semantic_bucket for row in labels.values()} <= {*schemas.CLASSES, "other", "unknown"}
