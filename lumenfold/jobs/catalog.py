@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.operators import geo, inventory, reports
-from lumenfold.operators.extraction import extract_metadata, merge_new_files
-from lumenfold.sources.catalog import read_catalog, write_catalog
+from lumenfold.operators.extraction import current_versions, extract_changes, extract_metadata, newer_than
+from lumenfold.sources.catalog import keyed_catalog, read_catalog, write_catalog
 from lumenfold.sources.folders import FileSource, file_table
+from lumenfold.sources.keyed_table import KeyedTable
 from lumenfold.sources.storage import checkpoint
-from lumenfold.sources.versions import publish_and_reload
+from lumenfold.sources.versions import has_version, publish_and_reload
 
 
 def scan_images(spark: SparkSession, images: FileSource) -> DataFrame:
@@ -28,11 +29,27 @@ def build_catalog(spark: SparkSession, images: FileSource, output: str) -> DataF
 def refresh_catalog(spark: SparkSession, images: FileSource, catalog: str, output: str | None = None) -> DataFrame:
     """Merge new and changed images into a stored Parquet catalog, and return its rows with their ``change_kind``.
 
-    The result becomes the catalog's next version, or that of ``output``. Until it is complete, readers get the
-    previous one, and a rerun after a stop simply merges again.
+    Only changed rows are written, into the catalog itself or into a copy of it at ``output``. A plain dataset, or a
+    table that a stream appends to, needs the copy. Until the changes are complete, readers get the previous state,
+    and a rerun after a stop simply merges again. Nothing is deleted.
     """
-    merged = merge_new_files(read_catalog(spark, catalog), file_table(spark, images))
-    return publish_and_reload(merged, output or catalog)
+    table = keyed_catalog(output or catalog)
+    if not has_version(spark, table.location):
+        if table.location == catalog:
+            raise ValueError(f"other writers may append to {catalog}; give an output folder for the refreshed copy")
+        table.upsert(current_versions(read_catalog(spark, catalog)))
+    elif table.location != catalog:
+        _apply(newer_than(current_versions(read_catalog(spark, catalog)), table.read(spark)), table)
+    stored = table.read(spark)
+    changes = _apply(extract_changes(stored, file_table(spark, images)), table)
+    return stored.join(changes, "path", "left_anti").selectExpr("*", "'kept' AS change_kind").unionByName(changes)
+
+
+def _apply(changes: DataFrame, table: KeyedTable) -> DataFrame:
+    changes = checkpoint(changes)
+    if not changes.isEmpty():
+        table.upsert(changes.drop("change_kind"))
+    return changes
 
 
 def profile_folder(spark: SparkSession, images: FileSource) -> DataFrame:

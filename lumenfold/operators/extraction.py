@@ -53,21 +53,18 @@ def current_versions(catalog: DataFrame) -> DataFrame:
     return latest_per_key(catalog, ["path"], "modified_at")
 
 
-def merge_new_files(catalog: DataFrame, files: DataFrame) -> DataFrame:
-    """The catalog with one row per path, after extracting only the images that are new or strictly newer.
+def newer_than(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows that a catalog with one row per path lacks or has strictly older, each with its ``change_kind``."""
+    compared = rows.join(catalog.selectExpr("path", "modified_at AS stored_at"), "path", "left")
+    change_kind = "if(stored_at IS NULL, 'inserted', 'updated') AS change_kind"
+    return compared.where("stored_at IS NULL OR modified_at > stored_at").selectExpr(*rows.columns, change_kind)
 
-    ``change_kind`` says whether a row was ``inserted``, ``updated`` or ``kept``. Nothing is deleted.
-    """
+
+def extract_changes(catalog: DataFrame, files: DataFrame) -> DataFrame:
+    """The catalog row and ``change_kind`` of each image that is new or newer. No other file is opened."""
     images = filter_extensions(files)
-    stored_times = catalog.groupBy("path").agg(F.expr("max(modified_at) AS stored_at"))
-    changed = (
-        images.select("path", "modified_at")
-        .join(stored_times, "path", "left")
-        .where("stored_at IS NULL OR modified_at > stored_at")
-        .selectExpr("path", "if(stored_at IS NULL, 'inserted', 'updated') AS change_kind")
-    )
-    fresh = extract_metadata(join_listed(images, changed, "path"), carry=["change_kind"])
-    return current_versions(catalog.selectExpr("*", "'kept' AS change_kind").unionByName(fresh))
+    changed = newer_than(images.select("path", "modified_at"), catalog).drop("modified_at")
+    return extract_metadata(join_listed(images, changed, "path"), carry=["change_kind"])
 
 
 def _header_of_content(file: Record) -> Record:

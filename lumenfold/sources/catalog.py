@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold import schemas
 from lumenfold.sources.keyed_table import KeyedTable
+from lumenfold.sources.storage import Folder
 from lumenfold.sources.versions import EXACT_TIMESTAMPS, current_path, has_version, publish
 
 # Standard CSV that loses nothing: quotes are doubled, spaces are kept, null is an empty cell and empty text is "".
@@ -21,6 +22,8 @@ CSV_OPTIONS = {
 # Spark's reader tells "" from an empty cell only if null has a spelling of its own. This one is never written.
 CSV_NULL_SPELLING = uuid.uuid4().hex
 
+STREAM_LOG = "_spark_metadata"
+
 
 def from_records(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
     """A catalog from metadata dictionaries made elsewhere. Absent keys become null."""
@@ -41,10 +44,17 @@ def read_catalog(spark: SparkSession, location: str, file_format: str = "parquet
         reader = reader.options(**CSV_OPTIONS, multiLine=True, nullValue=CSV_NULL_SPELLING)
         return reader.csv(current_path(spark, location), enforceSchema=False, mode="FAILFAST")
     if has_version(spark, location):
-        return KeyedTable(location, schemas.CATALOG, ["path"], "modified_at").read(spark)
+        if Folder(spark, location).exists(STREAM_LOG):
+            raise ValueError(f"{location} holds both versions of a catalog and the appends of a stream")
+        return keyed_catalog(location).read(spark)
     return reader.parquet(current_path(spark, location))
 
 
+def keyed_catalog(location: str) -> KeyedTable:
+    """A Parquet catalog as a table that keeps the latest row of each path."""
+    return KeyedTable(location, schemas.CATALOG, ["path"], "modified_at")
+
+
 def _is_csv(file_format: str) -> bool:
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"a catalog is stored as parquet or csv, not as {file_format}")
