@@ -26,6 +26,8 @@ LOCATIONS = {
     "labels": "label CSV file, or a folder of them",
     "label_table": "Parquet table with label_id, photo_id and semantic_bucket",
     "features": "Parquet table with photo_id and features, as the embed command writes it",
+    "tags": "Parquet table with path and tags, a list of words or phrases",
+    "keywords": "Parquet table with semantic_bucket and keyword",
     "models": "folder of stored checkpoints",
     "catalog": "stored catalog",
     "landing": "folder in which Parquet files arrive",
@@ -49,7 +51,7 @@ def build_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def refresh_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge new and changed images into a Parquet catalog."""
-    return catalog.refresh_catalog(spark, args.images, args.catalog).groupBy("change_kind").count()
+    return catalog.refresh_catalog(spark, args.images, args.catalog, args.output).groupBy("change_kind").count()
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -69,22 +71,27 @@ def locate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def label(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write a first label CSV, by rule."""
-    tags = _table(spark, args.tags, "path string, tags string") if args.tags else None
-    labels = dataset.derive_semantic_buckets(spark, args.images, args.output, tags)
-    return labels.groupBy("semantic_bucket", "evidence").count()
+    """Write a label CSV, giving each photo the class that its tags vote for."""
+    inputs = (args.images, *_tags_and_keywords(spark, args), args.output, args.class_images)
+    return dataset.derive_semantic_buckets(spark, *inputs).groupBy("semantic_bucket").count()
+
+
+def subjects(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store each photo's metadata and class, and tell where, when and how each subject is photographed."""
+    profiles = dataset.profile_subjects(spark, args.images, *_tags_and_keywords(spark, args), args.output)
+    return publish_and_reload(profiles, f"{args.output}/profile")
 
 
 def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split the labelled images into training, validation and test sets."""
-    rows = dataset.prepare_dataset(spark, args.labels, args.images, args.output, args.seed)
+    rows = dataset.prepare_dataset(spark, args.labels, args.images, args.output, args.seed, args.by_path)
     return rows.groupBy("semantic_bucket").pivot("split", ["train", "val", "test"]).count()
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the classifier from label CSV and image files."""
     inputs = (args.labels, args.images, _backbone(spark, args), args.output, _settings(args))
-    return training.train_classifier(spark, *inputs, resume=args.resume).history
+    return training.train_classifier(spark, *inputs, by_path=args.by_path, resume=args.resume).history
 
 
 def fit_head(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,10 +124,10 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from arriving Parquet files."""
-    if (args.kind == "classify") != (args.models is not None):
-        raise SystemExit("--models goes with the classify stream, and with no other")
+    if (args.kind == "classify") != (args.models is not None) or (args.onnx and not args.models):
+        raise SystemExit("--models and --onnx go with the classify stream, which needs the former, and with no other")
     schema, define = STREAMS[args.kind]
-    models = {"models": args.models} if args.models else {}
+    models = {"models": args.models, "backbone": args.onnx} if args.models else {}
     job = define(stream_parquet(spark, args.landing, schema), output=args.output, **models)
     if args.interval is None:
         return job.catch_up()
@@ -140,17 +147,20 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(build_catalog, "images", "output")
-    add(refresh_catalog, "images", "catalog")
+    add(refresh_catalog, "images", "catalog").add_argument("--output", help="keep a refreshed copy here instead")
     add(report, "catalog", "output").add_argument("--format", choices=["parquet", "csv"], default="parquet")
     add(profile, "images", "output")
     add(locate, "images", "output")
-    add(label, "images", "output").add_argument("--tags", help="Parquet table with path and tags")
-    add(prepare, "labels", "images", "output").add_argument("--seed", type=int, default=Settings.seed)
+    labeller, _ = (add(run, "images", "tags", "keywords", "output") for run in (label, subjects))
+    labeller.add_argument("--class-images", help="also label this flat folder, whose names im<n>.jpg give photo ids")
 
-    trainer = add(train, "labels", "images", "output")
+    preparer, trainer = (add(run, "labels", "images", "output") for run in (prepare, train))
+    preparer.add_argument("--seed", type=int, default=Settings.seed)
+    for command in (preparer, trainer):
+        command.add_argument("--by-path", action="store_true", help="find images by the labels' path, not their id")
     freezing = trainer.add_mutually_exclusive_group()
     freezing.add_argument("--unfreeze-after", type=int, metavar="EPOCHS", help="let the backbone learn from then on")
-    freezing.add_argument("--all-layers", dest="freeze_backbone", action="store_false", help="never freeze it")
+    freezing.add_argument("--freeze-backbone", action="store_true", help="train only the head, not all layers")
     fitter, tuner = (add(run, "label_table", "features", "output") for run in (fit_head, tune_head))
     tuner.add_argument("--rates", type=float, nargs="+", default=training.TUNING_RATES)
     tuner.add_argument("--weight-decays", type=float, nargs="+", default=training.TUNING_DECAYS)
@@ -158,7 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--epochs", type=int, default=Settings.epochs)
         command.add_argument("--batch-size", type=int, default=Settings.batch_size)
         command.add_argument("--seed", type=int, default=Settings.seed)
-        command.add_argument("--shards", type=int, help="parallel shards; by default chosen from the number of rows")
+        command.add_argument("--shards", type=int, default=Settings.shards, help="tasks that train side by side")
+        command.add_argument("--block-momentum", type=float, default=Settings.block_momentum, help="about 1 - 1/shards")
     for command in (trainer, fitter):
         command.add_argument("--lr", type=float, default=Settings.lr)
         command.add_argument("--weight-decay", type=float, default=Settings.weight_decay)
@@ -170,10 +181,10 @@ def build_parser() -> argparse.ArgumentParser:
     for choice in backbones:
         choice.add_argument("--models", help="use the backbone of the best checkpoint in this folder")
     scorers = [add(classify, "images", "models", "output"), add(evaluate, "labels", "images", "models", "output")]
-    for options in backbones + scorers:
+    streamer = add(stream, "landing", "output")
+    for options in [*backbones, *scorers, streamer]:
         options.add_argument("--onnx", type=_onnx_backbone, metavar="FILE", help="use this network as frozen backbone")
 
-    streamer = add(stream, "landing", "output")
     streamer.add_argument("--kind", choices=STREAMS, required=True)
     streamer.add_argument("--models", help=LOCATIONS["models"])
     streamer.add_argument("--interval", help="keep running, such as every '1 minute'; by default stop once caught up")
@@ -195,6 +206,10 @@ def _labels_and_features(spark: SparkSession, args: Namespace) -> tuple[DataFram
     return _table(spark, args.label_table, schemas.PHOTO_LABELS), _table(spark, args.features, schemas.PHOTO_FEATURES)
 
 
+def _tags_and_keywords(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return _table(spark, args.tags, schemas.PHOTO_TAGS), _table(spark, args.keywords, schemas.CLASS_KEYWORDS)
+
+
 def _settings(args: Namespace) -> Settings:
     names = {field.name for field in dataclasses.fields(Settings)}
     return Settings(**{name: value for name, value in vars(args).items() if name in names})

@@ -6,9 +6,10 @@ from lumenfold.functions.labels import encode_label, photo_id_of
 from lumenfold.models import Backbone
 from lumenfold.operators import evaluation, inference
 from lumenfold.operators.dataset import tally_labels
-from lumenfold.operators.distribution import keep_listed
+from lumenfold.operators.distribution import narrow_to
 from lumenfold.sources.checkpoints import ModelSource, best_model
 from lumenfold.sources.folders import FileSource, image_table
+from lumenfold.sources.storage import checkpoint
 from lumenfold.sources.versions import publish_and_reload, publish_json
 
 
@@ -41,8 +42,9 @@ def evaluate_saved_model(
     """
     files = image_table(spark, images)
     model = best_model(spark, models)
-    tallies = tally_labels(labels, files).where("verified").withColumnRenamed("image_file", "file_name")
-    verdicts = inference.classify_images(keep_listed(files, tallies, "file_name"), model, backbone)
+    tallies = tally_labels(labels, files).where("verified")
+    tallies = checkpoint(tallies.withColumnRenamed("image_file", "file_name"))
+    verdicts = inference.classify_images(narrow_to(files, tallies, "file_name"), model, backbone)
     predictions = tallies.join(verdicts, "file_name").withColumn("prediction", encode_label("class_name"))
     matrix = publish_json(evaluation.confusion_matrix(predictions, weight="copies"), f"{output}/confusion_matrix")
     metrics = evaluation.accuracy_and_f1(matrix, keys=[], weight="n")

@@ -12,7 +12,6 @@ from lumenfold.sources.storage import checkpoint
 ROWS_PER_SALT = 512
 MAX_SALTED_KEYS = 10_000
 BYTES_PER_LISTED_ROW = 48
-BYTES_PER_FILTER_WORD = 16
 SPREAD_BYTES_PER_CORE = 128 << 20
 
 
@@ -26,11 +25,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[s
     return salted_join(rows, table, key, row_key, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner", n_partitions: int = 0
+) -> DataFrame:
     """A shuffle join in which the ``rows`` of each frequent key, null included, are dealt over several tasks.
 
     They are dealt by a hash of ``row_key``, and the key's ``table`` rows are copied to each task. Only the most
     frequent keys are salted, which bounds their broadcast; all others join as usual, so no row is lost.
+    With ``n_partitions``, the result has that many, and a row's partition does not depend on the session.
     """
     hot_keys = F.broadcast(
         rows.groupBy(F.col(key).alias("_hot_key"))
@@ -42,51 +44,48 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[s
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(hot_keys, F.expr(f"{key} <=> _hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+        marked = marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+        return marked.repartition(n_partitions, key, "_salt") if n_partitions else marked
 
     dealt = salted(rows, f"pmod(hash({', '.join(row_key)}), coalesce(_salts, 1))")
     copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def join_listed(files: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_listed(files: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """Join ``files`` with a computed list of short rows, one for each value of the text column ``key``.
 
     The list is measured first. If it fits the broadcast limit, no file content is shuffled; adaptive execution
-    would find that out only after it had written the content to the shuffle. Of a longer list only a Bloom filter
-    is broadcast, which keeps most unlisted files out of the shuffle join that follows.
+    would find that out only after it had written the content to the shuffle.
     """
-    listed, limit = checkpoint(listed), _broadcast_limit(listed)
-    n_bytes = listed.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {BYTES_PER_LISTED_ROW})").first()[0] or 0
-    if n_bytes <= limit:
-        return files.join(F.broadcast(listed), key, how)
-    if limit >= BYTES_PER_FILTER_WORD:
-        files = _possibly_listed(files, listed, key, limit // BYTES_PER_FILTER_WORD)
-    return files.join(listed.hint("merge"), key, how)
+    listed, is_short = _measured(listed, key)
+    return files.join(F.broadcast(listed) if is_short else listed.hint("merge"), key)
 
 
-def _possibly_listed(files: DataFrame, listed: DataFrame, key: str, n_words: int) -> DataFrame:
-    """All listed files and a few others. Each listed key sets three bits in one of ``n_words`` 64-bit words."""
-    word = f"pmod(xxhash64({key}), {n_words})"
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12))
-    words = listed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return files.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+def narrow_to(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``files`` whose ``key`` occurs in ``wanted``. The others are dropped if that shuffles no content."""
+    keys = wanted.select(key).distinct()
+    if "content" not in files.columns:
+        return files.join(keys, key, "left_semi")
+    keys, is_short = _measured(keys, key)
+    return files.join(F.broadcast(keys), key, "left_semi") if is_short else files
 
 
-def keep_listed(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``files`` whose ``key`` occurs in ``wanted``, however often."""
-    return join_listed(files, wanted.select(key).distinct(), key, "left_semi")
+def _measured(listed: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    listed = checkpoint(listed)
+    n_bytes = listed.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {BYTES_PER_LISTED_ROW})").first()[0] or 0
+    return listed, n_bytes <= _broadcast_limit(listed)
 
 
 def spread(frame: DataFrame, key: str, bytes_per_core: int = SPREAD_BYTES_PER_CORE) -> DataFrame:
-    """Deal a small input, or a stream's batches, over all cores ahead of heavy per-row work.
+    """Deal a small input over all cores ahead of heavy per-row work.
 
-    An input with ``bytes_per_core`` in its files gives each core a split of its own, and is left where it is.
+    A stream is left where it is, and so is an input with a file, or ``bytes_per_core`` in its files, for each core.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or _estimated_bytes(frame) < cores * bytes_per_core:
-        return frame.repartition(cores, key)
-    return frame
+    if frame.isStreaming or _estimated_bytes(frame) >= cores * bytes_per_core or len(frame.inputFiles()) >= cores:
+        return frame
+    return frame.repartition(cores, key)
 
 
 def drop_repeats(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ Every operator hands its whole result to an ``Output``. The default ones store i
 it, as a backbone does, runs in the same stage, so the 600 KB of a tensor never have to leave the task.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from lumenfold.operators.rows import Record, map_rows
 SHORT_SIDE = 256
 CROP_SIDE = 224
 
+TENSORS_PER_STACK = 8
+
 PICTURE_COLUMNS = ("width", "height", "pixels")
 EVAL_COLUMNS = ("resized_width", "resized_height", "center_left", "center_top")
 BOX_COLUMNS = ("crop_left", "crop_top", "crop_width", "crop_height")
@@ -37,6 +40,19 @@ class Output(NamedTuple):
     compute: Callable[[np.ndarray, Record], Record]
 
 
+class Reducer(NamedTuple):
+    """A network whose ``compute`` turns a stack of tensors into a vector each, for a column of that name and kind."""
+
+    name: str
+    kind: str
+    compute: Callable[[np.ndarray], np.ndarray]
+
+    def apply(self, tensors: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        tensors = iter(tensors)
+        while stack := list(itertools.islice(tensors, TENSORS_PER_STACK)):
+            yield from self.compute(np.stack(stack))
+
+
 PICTURE = Output("pixels binary", lambda picture, row: {"pixels": pixels.to_bytes(picture)})
 TENSOR = Output("tensor array<float>", lambda tensor, row: {"tensor": tensor.ravel()})
 
@@ -162,23 +178,37 @@ def augmented_tensors(pictures: DataFrame, draws: Draws = Draws(), output: Outpu
     return map_pictures(with_augmentation(pictures, draws), output, augmented_tensor, AUGMENT_COLUMNS)
 
 
-def augmented_epochs(pictures: DataFrame, draws: Draws, epochs: int, output: Output) -> DataFrame:
-    """For each picture's key and each ``epoch`` from 1, what ``augmented_tensors`` gives for a reducing ``output``.
+def reduce_pictures(pictures: DataFrame, reducer: Reducer) -> DataFrame:
+    """Replace each picture by the vector that the ``reducer`` makes of its tensor from ``eval_tensors``."""
+    return map_rows(
+        with_eval_geometry(pictures),
+        lambda row: {"tensor": eval_tensor(row)},
+        inputs=[*PICTURE_COLUMNS, *EVAL_COLUMNS],
+        outputs=f"{reducer.name} {reducer.kind}",
+        keep=[column for column in pictures.columns if column not in PICTURE_COLUMNS],
+        finish=lambda rows: [{reducer.name: vector} for vector in reducer.apply(row["tensor"] for row in rows)],
+    )
+
+
+def reduce_views(pictures: DataFrame, draws: Draws, epochs: range, reducer: Reducer) -> DataFrame:
+    """Each picture's key with the vector of its plain tensor, as ``epoch`` 0, and of its tensor in each of ``epochs``.
 
-    A picture goes to Python once, with the choices of all epochs, and not once per epoch.
+    The latter are made only where ``is_augmented`` is true. A picture goes to Python once, with all its choices.
     """
-    choices = f"transform(sequence(1, {epochs}), epoch -> {geometry.augmentation(draws._replace(epoch='epoch'))})"
+    numbers = f"array({', '.join(map(str, [0, *epochs]))})"
+    choice = geometry.augmentation(draws._replace(epoch="epoch"))
+    choices = f"transform(filter({numbers}, epoch -> epoch > 0 AND is_augmented), epoch -> {choice}) AS choices"
 
     def compute(row: Record) -> Record:
-        views = ({**row, **choice} for choice in row["choices"])
-        return {"results": [output.compute(augmented_tensor(view), view) for view in views]}
+        augmented = (augmented_tensor({**row, **choice}) for choice in row["choices"])
+        return {"vectors": list(reducer.apply(itertools.chain([eval_tensor(row)], augmented)))}
 
     reduced = map_rows(
-        pictures.selectExpr("*", f"{choices} AS choices"),
+        with_eval_geometry(pictures).selectExpr("*", choices),
         compute,
-        inputs=[*PICTURE_COLUMNS, "choices"],
-        outputs=f"results array<struct<{output.schema}>>",
+        inputs=[*PICTURE_COLUMNS, *EVAL_COLUMNS, "choices"],
+        outputs=f"vectors array<{reducer.kind}>",
         keep=[draws.key],
     )
-    per_epoch = reduced.selectExpr(draws.key, "posexplode(results) AS (position, result)")
-    return per_epoch.selectExpr(draws.key, "position + 1 AS epoch", "result.*")
+    per_epoch = reduced.selectExpr(draws.key, f"posexplode(vectors) AS (position, {reducer.name})")
+    return per_epoch.selectExpr(draws.key, f"{numbers}[position] AS epoch", reducer.name)

@@ -17,9 +17,8 @@ from lumenfold.kernels.network import head_logits
 from lumenfold.models import Backbone, Model
 from lumenfold.operators.dataset import LABEL_KEY
 from lumenfold.operators.decoding import decode_or_black
-from lumenfold.operators.distribution import keep_listed, lookup_join, salted_join, spread
-from lumenfold.operators.images import EVAL_COLUMNS, Output, eval_tensors
-from lumenfold.operators.rows import Record
+from lumenfold.operators.distribution import lookup_join, narrow_to, salted_join, spread
+from lumenfold.operators.images import Reducer, reduce_pictures
 from lumenfold.session import ship_package
 from lumenfold.sources.folders import content_source
 
@@ -30,7 +29,7 @@ ROWS_PER_CHUNK = 128
 def attach_files(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
     """The rows whose image file exists, each with that file's name and its still undecoded content source."""
     named = rows.withColumn("file_name", image_path())
-    files = keep_listed(images.select("file_name", content_source(images)), named, "file_name")
+    files = narrow_to(images.select("file_name", content_source(images)), named, "file_name")
     return salted_join(named, files, "file_name", row_key)
 
 
@@ -54,27 +53,23 @@ def attach_features(
     return lookup_join(rows, usable_features(features.select("photo_id", "features"), n_features), "photo_id", row_key)
 
 
-def feature_output(backbone: Backbone) -> Output:
-    """An output for the tensor operators that reduces each tensor to the backbone's ``features``."""
-    return Output("features array<float>", lambda tensor, row: {"features": np.float32(backbone.embed(tensor))})
+def feature_reducer(backbone: Backbone) -> Reducer:
+    return Reducer("features", "array<float>", lambda tensors: np.float32(backbone.embed(tensors)))
 
 
 def embed_images(images: DataFrame, backbone: Backbone) -> DataFrame:
     """Replace each file's ``content`` by ``is_fallback`` and the ``features`` of its prepared picture."""
-    return _reduce_files(images, feature_output(backbone))
+    return _reduce_files(images, feature_reducer(backbone))
 
 
 def classify_images(images: DataFrame, model: Model, backbone: Backbone | None = None) -> DataFrame:
     """Replace each file's ``content`` by ``is_fallback`` and the model's verdict, in batch or streaming mode.
 
-    The model's own backbone is used unless another is given.
+    A model that is only a head needs the ``backbone`` that it was trained on.
     """
-    network, head = backbone or model.backbone(), model.head()
-
-    def score(tensor: np.ndarray, row: Record) -> Record:
-        return {"logits": head_logits(head, network.embed(tensor))}
-
-    return _with_verdict(_reduce_files(images, Output("logits array<double>", score)), model)
+    network, head = model.backbone(backbone), model.head()
+    scorer = Reducer("logits", "array<double>", lambda tensors: head_logits(head, network.embed(tensors)))
+    return _with_verdict(_reduce_files(images, scorer), model)
 
 
 def predict_classes(rows: DataFrame, model: Model) -> DataFrame:
@@ -92,9 +87,8 @@ def predict_classes(rows: DataFrame, model: Model) -> DataFrame:
     return _with_verdict(rows.withColumn("logits", logits("features")).drop("features"), model)
 
 
-def _reduce_files(images: DataFrame, output: Output) -> DataFrame:
-    pictures = decode_or_black(spread(images, "file_name"))
-    return eval_tensors(pictures, output).drop("width", "height", *EVAL_COLUMNS)
+def _reduce_files(images: DataFrame, reducer: Reducer) -> DataFrame:
+    return reduce_pictures(decode_or_black(spread(images, "file_name")), reducer)
 
 
 def _with_verdict(scored: DataFrame, model: Model) -> DataFrame:

@@ -18,12 +18,19 @@ ROWS_PER_CONVERSION = 32
 
 
 def map_rows(
-    frame: DataFrame, compute: Callable[[Record], Record], *, inputs: Sequence[str], outputs: str, keep: Sequence[str]
+    frame: DataFrame,
+    compute: Callable[[Record], Record],
+    *,
+    inputs: Sequence[str],
+    outputs: str,
+    keep: Sequence[str],
+    finish: Callable[[list[Record]], list[Record]] = list,
 ) -> DataFrame:
     """The ``keep`` columns plus the ``outputs`` (a schema) that ``compute`` gives for each row's ``inputs``.
 
     Outputs that ``compute`` leaves out are null. A batch of small files can grow a thousandfold as tensors, so
-    results are sent back as soon as they fill a batch, not once per input batch.
+    results are sent back as soon as they fill a batch, not once per input batch. ``finish`` may rework each
+    such batch as a whole before it goes.
     """
     ship_package(frame.sparkSession)
     use_small_arrow_batches(frame.sparkSession)
@@ -36,7 +43,7 @@ def map_rows(
             done = 0
             for results in _bounded_lists(map(compute, records_of(batch.select(inputs)))):
                 kept = batch.slice(done, len(results)).select(keep)
-                new = pa.RecordBatch.from_pylist(results, schema=added_arrow)
+                new = pa.RecordBatch.from_pylist(finish(results), schema=added_arrow)
                 yield pa.RecordBatch.from_arrays(kept.columns + new.columns, keep + added_arrow.names)
                 done += len(results)
 

@@ -42,24 +42,15 @@ def test_hot_keys_reach_all_tasks(spark, skewed, no_broadcast):
     assert max(loads.values()) < 5_000
 
 
-def test_listed_files_are_kept_without_a_shuffle_only_within_the_limit(spark, request):
+def test_files_are_narrowed_only_where_that_shuffles_no_content(spark, request):
     files = spark.range(100).selectExpr("string(id) AS name", "X'00' AS content")
     wanted = spark.range(500).selectExpr("string(id % 5 * 30) AS name")
-    assert "BroadcastHashJoin" in plan_of(distribution.keep_listed(files, wanted, "name"))
-    request.getfixturevalue("no_broadcast")
-    kept = distribution.keep_listed(files, wanted, "name")
-    assert "Broadcast" not in plan_of(kept)
+    kept = distribution.narrow_to(files, wanted, "name")
+    assert "BroadcastHashJoin" in plan_of(kept)
     assert sorted(row.name for row in kept.collect()) == ["0", "30", "60", "90"]
-
-
-def test_a_long_list_keeps_most_unlisted_files_out_of_the_shuffle(spark, no_broadcast):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
-    files = spark.range(50_000).selectExpr("string(id) AS name", "X'00' AS content")
-    wanted = spark.range(0, 50_000, 50).selectExpr("string(id) AS name")
-    kept = distribution.keep_listed(files, wanted, "name")
-    assert_same_rows(kept.select("name").collect(), wanted.collect())
-    assert "bit_or" in plan_of(kept) and "SortMergeJoin" in plan_of(kept)
-    assert distribution._possibly_listed(files, wanted, "name", 256).count() < 2_000
+    request.getfixturevalue("no_broadcast")
+    assert distribution.narrow_to(files, wanted, "name") is files
+    assert distribution.narrow_to(files.drop("content"), wanted, "name").count() == 4
 
 
 @pytest.mark.parametrize(("aggregate", "at_start"), [("sum", "0"), ("max", "NULL")])

@@ -1,5 +1,6 @@
 """From folders and file tables to stored catalogs. The files, damaged ones too, are made up for the tests."""
 
+import contextlib
 import csv
 import os
 import re
@@ -8,16 +9,19 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet
 import pytest
 
 from lumenfold import schemas
 from lumenfold.jobs import catalog as jobs
 from lumenfold.operators import extraction, inventory
-from lumenfold.operators.distribution import keep_listed, spread
+from lumenfold.operators.distribution import narrow_to, spread
 from lumenfold.plans import files as plans
 from lumenfold.plans import steps
 from lumenfold.sources import folders
 from lumenfold.sources.catalog import from_records, read_catalog, write_catalog
+from lumenfold.sources.tables import read_table, stream_parquet, table_path
+from lumenfold.streaming.catalog import ingest_files
 from tests.support.image_files import exif_block, jpeg_header, noise, png, position_tags, text
 from tests.support.rows import assert_same_rows, by_key, plan_of, table_rows
 
@@ -72,6 +76,18 @@ def test_an_inventory_fetches_no_content(spark, tree, medium):
     assert "content" not in plan_of(plans.folder_inventory(spark, medium))
 
 
+def test_a_flat_folder_leaves_its_task_in_batches(tmp_path, monkeypatch):
+    for number in range(25):
+        (tmp_path / f"im{number}.jpg").touch()
+    entries = iter(list(os.scandir(tmp_path)))
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "ENTRIES_PER_BATCH", 10)
+        patch.setattr(os, "scandir", lambda folder: contextlib.nullcontext(entries))
+        batches = folders._walk(tmp_path.as_uri(), 0, [pyarrow.record_batch({"path": [""]})])
+        assert len(next(batches)) == 10
+    assert len(list(entries)) == 15
+
+
 def test_a_listed_folder_is_never_taken_for_a_small_table(spark, tree):
     files = folders.image_table(spark, str(tree))
     assert spread(files, "file_name") is files
@@ -81,7 +97,7 @@ def test_a_listed_folder_is_never_taken_for_a_small_table(spark, tree):
 @pytest.mark.usefixtures("join_mode")
 def test_content_is_fetched_only_for_listed_files(spark, tree):
     wanted = spark.createDataFrame([("B.PNG",)], "file_name string")
-    kept = folders.with_content(keep_listed(folders.image_table(spark, str(tree)), wanted, "file_name"))
+    kept = folders.with_content(narrow_to(folders.image_table(spark, str(tree)), wanted, "file_name"))
     assert plan_of(kept).index("ArrowEvalPython") < plan_of(kept).index("Join")
     assert kept.collect() == [("B.PNG", IMAGES["B.PNG"])]
 
@@ -150,8 +166,28 @@ def test_refresh_takes_only_new_and_newer_files_and_survives_a_stop(spark, tree,
     assert changed == {"new.png": ("inserted", 7), "_DSC1.jpg": ("updated", None)}
     assert all(merged[path][:-1] == tuple(row) for path, row in before.items() if path not in changed)
 
+    written = pyarrow.parquet.read_table(location / "v00000003-changes")
+    assert sorted(written["path"].to_pylist()) == sorted(changed) and "change_kind" not in written.column_names
+
+    stored_files = set(location.rglob("*"))
     again = jobs.refresh_catalog(spark, str(tree), str(location)).collect()
     assert_same_rows(again, [(*row[:-1], "kept") for row in merged.values()])
+    assert set(location.rglob("*")) == stored_files
+
+
+def test_refreshing_hides_no_later_appends_of_a_stream(spark, small, tree, tmp_path):
+    files, landing = pyarrow.parquet.read_table(table_path(small, "photo_files")), tmp_path / "landing"
+    streamed, copy = str(tmp_path / "live" / "table"), str(tmp_path / "copy")
+    landing.mkdir()
+    for number, part in enumerate([files[:40], files[40:]]):
+        pyarrow.parquet.write_table(part, landing / f"{number}.parquet")
+        ingest_files(stream_parquet(spark, str(landing), schemas.PHOTO_FILES), str(tmp_path / "live")).catch_up()
+        with pytest.raises(ValueError, match="give an output folder"):
+            jobs.refresh_catalog(spark, str(tree), streamed)
+        jobs.refresh_catalog(spark, str(tree), streamed, copy)
+    n_images = extraction.filter_extensions(read_table(spark, small, "photo_files")).count()
+    assert read_catalog(spark, streamed).count() == n_images
+    assert read_catalog(spark, copy).count() == n_images + len(IMAGES)
 
 
 def test_refresh_of_the_collection(spark, medium, extracted, join_mode):

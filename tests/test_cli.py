@@ -20,7 +20,7 @@ def stored_rows(spark, location):
     return spark.read.parquet(current_path(spark, str(location))).collect()
 
 
-def test_from_a_folder_to_reports(spark, image_folder, tmp_path, capsys):
+def test_from_a_folder_to_reports(spark, small, image_folder, tmp_path, capsys):
     run("build-catalog", image_folder, tmp_path / "catalog")
     n_images = read_catalog(spark, str(tmp_path / "catalog" / "parquet")).count()
     run("refresh-catalog", image_folder, tmp_path / "catalog" / "parquet")
@@ -29,16 +29,20 @@ def test_from_a_folder_to_reports(spark, image_folder, tmp_path, capsys):
     run("report", tmp_path / "catalog" / "csv", tmp_path / "report", "--format", "csv")
     run("profile", image_folder, tmp_path / "profile")
     run("locate", image_folder, tmp_path / "map")
-    run("label", image_folder, tmp_path / "labels")
+    for command, output in (("label", "labels"), ("subjects", "subjects")):
+        tables = (table_path(small, name) for name in ("photo_tags", "class_keywords"))
+        run(command, image_folder, *tables, tmp_path / output)
+    assert sum(row.n for row in stored_rows(spark, tmp_path / "subjects" / "profile")) == n_images
     assert ("maker", "UNKNOWN", n_images) in stored_rows(spark, tmp_path / "report")
     assert ("total", "images", n_images) in stored_rows(spark, tmp_path / "profile")
-    assert stored_rows(spark, tmp_path / "map") == [] and list((tmp_path / "labels").glob("*/*.csv"))
+    assert stored_rows(spark, tmp_path / "map") == [] and list((tmp_path / "labels").glob("csv/*/*.csv"))
 
 
 def test_from_labels_to_an_evaluated_model(spark, small, label_folder, image_folder, tmp_path):
     pretrained, trained = table_path(small, "saved_models"), tmp_path / "run" / "checkpoints"
     run("prepare", label_folder, image_folder, tmp_path / "sets")
-    run("train", label_folder, image_folder, tmp_path / "run", "--models", pretrained, "--epochs", 1, "--all-layers")
+    run("train", label_folder, image_folder, tmp_path / "run", "--models", pretrained, "--epochs", 1)
+    assert json_rows(tmp_path / "run" / "test_results")[0]["weight_shift"] > 0
     run("evaluate", label_folder, image_folder, trained, tmp_path / "quality")
     run("classify", image_folder, trained, tmp_path / "verdicts")
     (counts,), (metrics,) = json_rows(tmp_path / "sets" / "row_counts"), json_rows(tmp_path / "quality" / "metrics")

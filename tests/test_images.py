@@ -10,7 +10,6 @@ import pytest
 from lumenfold import schemas
 from lumenfold.operators import images
 from lumenfold.operators.decoding import decode_or_black
-from lumenfold.operators.picture_summaries import channel_means
 from lumenfold.plans import pictures as plans
 from lumenfold.sources.tables import read_table, table_path
 from tests.support import slow_pictures as slow
@@ -113,11 +112,15 @@ def test_whole_chains_on_odd_pictures(spark, tables):
 
 
 def test_all_epochs_at_once_equal_one_epoch_at_a_time(spark, tables):
-    pictures, means = images.valid_pictures(read_table(spark, tables, "rgb_images")), channel_means(corner_divisor=4)
-    together = images.augmented_epochs(pictures, images.Draws(), 3, means)
-    singly = [images.augmented_tensors(pictures, images.Draws(epoch=epoch), means) for epoch in (1, 2, 3)]
-    expected = [(row.photo_id, epoch, *row[-4:]) for epoch, rows in enumerate(singly, 1) for row in rows.collect()]
-    assert_same_rows(together.collect(), expected)
+    pictures = images.valid_pictures(read_table(spark, tables, "rgb_images"))
+    corner = images.Output("corner array<float>", lambda tensor, row: {"corner": tensor[:, 40, 50]})
+    corners = images.Reducer("corner", "array<float>", lambda tensors: tensors[:, :, 40, 50])
+    marked = pictures.selectExpr("*", "photo_id % 3 > 0 AS is_augmented")
+    singly = {epoch: images.augmented_tensors(pictures, images.Draws(epoch=epoch), corner) for epoch in (2, 3)}
+    singly = {epoch: rows.where("photo_id % 3 > 0") for epoch, rows in singly.items()}
+    singly[0] = images.eval_tensors(pictures, corner)
+    expected = [(row.photo_id, epoch, row.corner) for epoch, rows in singly.items() for row in rows.collect()]
+    assert_same_rows(images.reduce_views(marked, images.Draws(), range(2, 4), corners).collect(), expected)
 
 
 @pytest.mark.parametrize("query", [plans.eval_tensors, plans.augmented_tensors])

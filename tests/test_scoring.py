@@ -98,6 +98,13 @@ def test_an_onnx_network_serves_as_backbone(spark, small, tmp_path):
         assert row.photo_id is None or row.file_name == f"im{row.photo_id}.jpg"
 
 
+def test_a_stack_is_embedded_like_its_single_pictures(model):
+    pytest.importorskip("onnxruntime")
+    tensors = np.random.default_rng(0).normal(size=(3, 3, 224, 224)).astype(np.float32)
+    for backbone in (model.backbone(), OnnxBackbone(channel_mean_network())):
+        np.testing.assert_allclose(backbone.embed(tensors), [backbone.embed(one[None])[0] for one in tensors])
+
+
 def test_stored_weights_come_back_bit_for_bit(spark, small, tmp_path):
     models = read_table(spark, small, "saved_models")
     write_models(models, str(tmp_path))

@@ -22,23 +22,18 @@ from lumenfold.sources.tables import read_table
 from lumenfold.training import examples, shards
 from lumenfold.training.settings import Settings
 from lumenfold.training.state import Optimizer, load_state
+from tests.support.figures import lead_over_commonest_class, loss_over_test_batches
 from tests.support.networks import channel_mean_network
 from tests.support.rows import assert_same_rows, by_key, json_rows
 
 FIGURES = schemas.column_names(schemas.EPOCH_FIGURES)
-SHORT = Settings(epochs=4, lr=3e-3, shards=3)
+SHORT = Settings(epochs=4, lr=3e-3, shards=3, block_momentum=2 / 3, freeze_backbone=True)
 
 
 def cached(spark, folder):
     return read_table(spark, folder, "photo_labels"), read_table(spark, folder, "photo_features")
 
 
-def lead_over_commonest_class(rows):
-    tested = [row for row in rows if row.split == "test"]
-    commonest = max(Counter(row.label for row in tested).values())
-    return (sum(row.prediction == row.label for row in tested) - commonest) / len(tested)
-
-
 def test_gradients_agree_with_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: np.float64(value) for name, value in network.new_head(5, 6, seed=1).items()}
@@ -72,18 +67,20 @@ def test_optimizer_follows_the_adamw_formulas():
 
 def test_learning_rates():
     staged = Settings(unfreeze_after=5)
-    assert Settings().learning_rate(1) == Settings(freeze_backbone=False).learning_rate(1) == pytest.approx(1e-4)
+    assert Settings().learning_rate(1) == Settings(freeze_backbone=True).learning_rate(1) == pytest.approx(1e-4)
     assert Settings().learning_rate(25) == pytest.approx(1e-6 + 99e-6 * (1 + math.cos(math.pi * 24 / 25)) / 2)
     assert staged.learning_rate(5) == Settings().learning_rate(5)
     assert (staged.learning_rate(6), staged.learning_rate(25)) == pytest.approx((1e-5, 1e-6))
     assert Settings(epochs=2, unfreeze_after=1).learning_rate(2) == pytest.approx(1e-5)
 
 
-def test_every_epoch_deals_all_rows_in_a_new_order(spark):
+def test_every_epoch_deals_the_training_rows_afresh(spark):
     rows = spark.range(500).selectExpr("id AS label_id", "id % 6 AS label", "array(float(id)) AS features")
     data = examples.cached_features(stratified_split(rows), SHORT)
     first, second = (data.for_epoch(n).selectExpr("*", "spark_partition_id() AS task").collect() for n in (1, 2))
-    assert first != second and sorted(first) == sorted(second)
+    shards_before, shards_after = ({row[1:4]: row.shard for row in dealt} for dealt in (first, second))
+    moved = Counter(row[0] for row, shard in shards_before.items() if shards_after[row] != shard)
+    assert shards_before.keys() == shards_after.keys() and moved["train"] > 200 and not moved["val"]
     assert Counter(row.split for row in first) == {"train": 400, "val": 50}
     assert {(row.shard, row.task) for row in first} == {(0, 0), (1, 1), (2, 2)}
 
@@ -120,8 +117,7 @@ def test_written_results_agree_with_the_predictions(spark, medium, tmp_path, joi
     assert json_rows(tmp_path / "history") == [{"epochs": [1, 2, 3, 4], **lists}]
     (results,) = json_rows(tmp_path / "test_results")
     tested = result.predictions.where("split = 'test'").collect()
-    losses = [np.logaddexp.reduce(row.logits) - row.logits[row.label] for row in tested]
-    assert results["test_loss"] == pytest.approx(np.average(losses, weights=[row.class_weight for row in tested]))
+    assert results["test_loss"] == pytest.approx(loss_over_test_batches(result.predictions.collect()))
     assert (results["test_accuracy"], results["test_f1_weighted"]) == figures["test"][-2:]
     assert (results["best_epoch"], results["best_val_f1"], results["total_epochs"]) == (best.epoch, best.val_f1, 4)
     assert len(json_rows(tmp_path / "classification_report")) == 9
@@ -145,15 +141,12 @@ def test_hardly_any_rows(spark, tmp_path, n_rows):
     features = spark.range(n_rows).selectExpr("id AS photo_id", "array_repeat(float(id), 64) AS features")
     result = jobs.fit_head(labels, features, str(tmp_path), Settings(epochs=2))
     assert [row.best_epoch for row in result.predictions.collect()] == [1] * n_rows
+    assert load_state(spark, str(tmp_path / "checkpoints")).settings == Settings(epochs=2, freeze_backbone=True)
     assert np.isfinite(result.history.select(*FIGURES).collect()).all()
     probabilities = [row.probabilities for row in jobs.fit_linear_baseline(labels, features).collect()]
     assert np.reshape(probabilities, (n_rows, 6)).sum(axis=1) == pytest.approx(np.ones(n_rows))
 
 
-def test_the_head_learns(spark, large):
-    assert lead_over_commonest_class(plans.fit_head(spark, large).collect()) > 0.45
-
-
 def test_the_linear_baseline_learns(spark, large):
     rows = plans.fit_linear_baseline(spark, large).collect()
     assert lead_over_commonest_class(rows) > 0.45
@@ -175,7 +168,8 @@ def test_tuning_picks_the_best_trial_and_trials_do_not_disturb_each_other(spark,
 
 def test_a_frozen_backbone_learns_from_files_and_its_checkpoints_classify(spark, medium, model, tmp_path, join_mode):
     labels, images = read_table(spark, medium, "label_files"), read_table(spark, medium, "class_images")
-    result = jobs.train_classifier(spark, labels, images, model.backbone(), str(tmp_path), Settings(epochs=5, lr=3e-3))
+    sequential = Settings(epochs=5, lr=3e-3, freeze_backbone=True, shards=1, block_momentum=0)
+    result = jobs.train_classifier(spark, labels, images, model.backbone(), str(tmp_path), sequential)
     rows = result.predictions.collect()
     assert lead_over_commonest_class(rows) > 0.2
     assert {epoch.backbone_shift for epoch in result.history.collect()} == {0}
@@ -197,8 +191,9 @@ def test_the_backbone_moves_only_once_it_is_unfrozen(spark, medium, model, tmp_p
     assert [epoch.backbone_frozen for epoch in history] == [True, True, False, False]
     assert all(epoch.backbone_frozen == (epoch.backbone_shift == 0) for epoch in history)
     assert history[-1].train_loss < history[0].train_loss
-    steps_per_epoch = math.ceil(history[0].n_train / 3 / 32)
-    assert load_state(spark, str(tmp_path / "staged" / "checkpoints")).optimizer.steps == 2 * steps_per_epoch
+    checkpoints = spark.read.parquet(str(tmp_path / "staged" / "checkpoints"))
+    steps = dict(checkpoints.select("epoch", "optimizer_steps").collect())
+    assert steps[3] < steps[2] and steps[4] == 2 * steps[3]
     assert_same_rows(history[:2], train("frozen", SHORT, stop_after=2), tolerance=1e-4)
 
 
@@ -218,16 +213,17 @@ def test_tasks_that_die_halfway_change_nothing(spark, small, model, tmp_path, mo
         return run
 
     def dying_shards(*inputs, deal=examples.augmented_features):
-        data = deal(*inputs)
-        return replace(data, read_inputs=dying_once(data.read_inputs))
+        data, embedded = deal(*inputs)
+        return replace(data, read_inputs=dying_once(data.read_inputs)), embedded
 
-    steady = train("steady", SimpleNamespace(name="own", embed=model.backbone().embed))
+    steady = train("steady", SimpleNamespace(name="own", digest="1", embed=model.backbone().embed))
     monkeypatch.setattr(examples, "augmented_features", dying_shards)
-    assert train("troubled", SimpleNamespace(name="own", embed=dying_once(model.backbone().embed))) == steady
+    troubled = SimpleNamespace(name="own", digest="1", embed=dying_once(model.backbone().embed))
+    assert train("troubled", troubled) == steady
 
 
-def test_all_layers_learn_from_folders_on_disk(spark, label_folder, image_folder, model, tmp_path):
-    settings = Settings(epochs=2, freeze_backbone=False)
+def test_by_default_all_layers_learn_from_folders_on_disk(spark, label_folder, image_folder, model, tmp_path):
+    settings = Settings(epochs=2)
     result = jobs.train_classifier(spark, label_folder, image_folder, model.backbone(), str(tmp_path), settings)
     assert all(epoch.backbone_shift > 0 for epoch in result.history.collect())
     assert result.predictions.count() == json_rows(tmp_path / "row_counts")[0]["n_verified"]
@@ -245,3 +241,9 @@ def test_an_onnx_backbone_can_only_be_used_frozen(spark, label_folder, image_fol
     assert head.n_features == 3
     with pytest.raises(ValueError, match="only a head"):
         head.backbone()
+    assert head.backbone(OnnxBackbone(channel_mean_network(), "renamed")).name == "renamed"
+    another = OnnxBackbone(channel_mean_network().replace(b"means", b"other"))
+    with pytest.raises(ValueError, match="not trained on the backbone"):
+        head.backbone(another)
+    with pytest.raises(ValueError, match="another backbone"):
+        jobs.train_classifier(*inputs[:3], another, str(tmp_path), Settings(epochs=1), resume=True)
