@@ -19,3 +19,8 @@ def string_literal(text: str) -> str:
 def string_list(texts: Iterable[str]) -> str:
     """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(string_literal, texts))
+
+
+def change_case(function: str, text: str) -> str:
+    """``upper`` or ``lower`` by Unicode's own rules. Without a collation they would follow the executor's locale."""
+    return f"collate({function}(collate({text}, 'UNICODE')), 'UTF8_BINARY')"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.dates import capture_time
+from lumenfold.functions.sql import change_case
 from lumenfold.operators.filters import with_required
 from lumenfold.operators.ranking import EARLIER_ROWS, top_k_per_group
 
@@ -14,7 +15,7 @@ def with_camera_names(catalog: DataFrame, unknown: str | None = UNKNOWN) -> Data
     """Add ``maker`` and ``model``: the EXIF names trimmed and in upper case, or ``unknown`` if null or blank."""
     return catalog.withColumns(
         {
-            name: F.coalesce(F.expr(f"upper(nullif(trim({column}), ''))"), F.lit(unknown))
+            name: F.coalesce(F.expr(change_case("upper", f"nullif(trim({column}), '')")), F.lit(unknown))
             for name, column in (("maker", "camera_make"), ("model", "camera_model"))
         }
     )

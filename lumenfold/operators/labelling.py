@@ -8,7 +8,7 @@ from lumenfold.functions.labels import decode_label, encode_label, is_class, pho
 from lumenfold.functions.paths import is_image
 from lumenfold.functions.positions import has_valid_position
 from lumenfold.functions.sizes import resolution
-from lumenfold.functions.sql import exprs
+from lumenfold.functions.sql import change_case, exprs
 from lumenfold.operators.cameras import with_camera_names
 from lumenfold.operators.distribution import lookup_join
 from lumenfold.operators.ranking import top_k_per_group
@@ -101,7 +101,7 @@ def subject_profile(features: DataFrame) -> DataFrame:
 
 
 def _cleaned(text: str) -> str:
-    return f"lower(trim({text})) AS tag"
+    return change_case("lower", f"trim({text})") + " AS tag"
 
 
 def _voting_tags(keywords: DataFrame) -> DataFrame:

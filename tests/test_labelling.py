@@ -35,7 +35,8 @@ def slow_labels(folder):
     for path in (path for path in ids if path.lower().endswith((".jpg", ".jpeg", ".png"))):
         winner = max(words, key=lambda name: len(words[name] & tags[path]))
         evidence = sorted(words[winner] & tags[path])
-        yield path, ids[path], sorted(tags[path]), winner if evidence else "other" if tags[path] else "unknown", evidence
+        bucket = winner if evidence else "other" if tags[path] else "unknown"
+        yield path, ids[path], sorted(tags[path]), bucket, evidence
 
 
 def commonest(values, absent=None):
