@@ -35,7 +35,8 @@ def documents(spark, rows, n_parts=3):
 def with_odd_rows(texts):
     """Numbered texts, the odd ones, a repeated row, two texts under one id, and rows without an id."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    return [*rows, rows[1], (2, "another text under a used id"), (None, texts[3]), (None, "a text without id"), (-7, None)]
+    odd_ids = [(2, "another text under a used id"), (None, texts[3]), (None, "a text without id"), (-7, None)]
+    return [*rows, rows[1], *odd_ids]
 
 
 def spaced_words(text):

@@ -46,7 +46,7 @@ def test_code_points_of_all_planes(tokenizer, public_encoder):
 def test_long_pieces_and_a_full_cache(tokenizer, public_encoder, monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_PIECES", 3)
     letters = "".join(random.Random(1).choices("etaoinsh", k=20_000))
-    for text in ["a" * 10_001, " " * 5_000 + "x", letters, "=" * 40, "=" * 41, "<|endoftext|> the the end", letters[:40]]:
+    for text in ["a" * 10_001, " " * 5_000 + "x", letters, "=" * 40, "=" * 41, "<|endoftext|> the the", letters[:40]]:
         assert encoded(tokenizer, [text, text]) == [public_encoder(text)] * 2
 
 

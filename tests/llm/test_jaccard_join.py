@@ -85,7 +85,8 @@ def test_the_tree_gives_exactly_the_pairs_that_the_bound_allows():
     token_sets = TokenSets(np.concatenate(sets), sizes)
     points, everyone = token_sets.count_vectors(128), np.arange(len(sets))
     pairs = list(itertools.combinations(everyone, 2))
-    allowed = {(a, b) for a, b in pairs if 175 * int(np.minimum(points[a], points[b]).sum()) >= 75 * sizes[[a, b]].sum()}
+    bounds = np.minimum(points[:, None], points).sum(axis=2)
+    allowed = {(a, b) for a, b in pairs if 175 * bounds[a, b] >= 75 * (sizes[a] + sizes[b])}
     assert 100 < len(allowed) < len(pairs) / 20
 
     whole, few, rest = (CountTree(points, sizes, members) for members in (everyone, everyone[:7], everyone[7:]))

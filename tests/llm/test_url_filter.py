@@ -82,7 +82,8 @@ def test_the_lower_bound_is_close_to_the_quantile(spark, betas, error):
 
 def test_the_audit_reads_only_visible_text(spark):
     # The abuse is made up for the test.
-    htmls = ["<p>stupid<b>idiot</b>", "<a href='idiot/moron'>x</a><script>scum<p>scum</script><!-- trash trash", "", None]
+    hidden = "<a href='idiot/moron'>x</a><script>scum<p>scum</script><!-- trash trash"
+    htmls = ["<p>stupid<b>idiot</b>", hidden, "", None]
     audited = audit_pages(spark.createDataFrame([("u", html) for html in htmls], "url string, html string"))
     assert [row.bad for row in audited.collect()] == [True, False, False]
 
