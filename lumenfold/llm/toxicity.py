@@ -84,7 +84,7 @@ def fit(
     if labels is None:
         labels = spark.range(0).selectExpr("id AS doc_id", "0 AS toxic")
     with Scratch(spark, "toxicity") as scratch:
-        examples = scratch.stage(_examples(documents, labels, settings.max_examples))
+        examples = _examples(documents, labels, settings.max_examples, scratch)
         labelled = examples.where("toxic IS NOT NULL")
         voters = _with_lexicons(settings.voters, "learnt", _telling_terms(labelled, settings))
         suspected = _fill_targets(examples, voters, lambda votes: 1.0 - votes[:, -1])
@@ -112,14 +112,19 @@ def _score_column(documents: DataFrame, model: ToxicityModel) -> Column:
     return per_text(documents, lambda texts: pa.array(model.scores(texts)), "double")
 
 
-def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _examples(documents: DataFrame, labels: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     """The distinct texts of up to ``limit`` labelled rows and as many others, chosen by hash, with their ``toxic``."""
     known = labels.where("int(toxic) IN (0, 1)").groupBy("doc_id").agg(F.expr("avg(int(toxic)) AS toxic"))
     keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    keys = keyed.select("doc_id", "row_key").distinct().join(known, "doc_id", "left").drop("doc_id")
-    chosen = [keys.where(kind).orderBy("row_key").limit(limit) for kind in ("toxic IS NOT NULL", "toxic IS NULL")]
-    sample = keyed.join(F.broadcast(chosen[0].union(chosen[1])), "row_key")
-    return sample.groupBy("text").agg(F.avg("toxic").alias("toxic"))
+    keys = scratch.stage(keyed.select("doc_id", "row_key").distinct().join(known, "doc_id", "left").drop("doc_id"))
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        # Only hashes that have a chance are ranked, so that the task which picks them gets few from each other task.
+        share = (2 * limit + 100) / max(rows.count(), 1)
+        return rows.where(f"row_key / {2**64}D + 0.5 <= {share}D").orderBy("row_key").limit(limit)
+
+    chosen = lowest(keys.where("toxic IS NOT NULL")).union(lowest(keys.where("toxic IS NULL")))
+    return scratch.stage(keyed.join(F.broadcast(chosen), "row_key").groupBy("text").agg(F.avg("toxic").alias("toxic")))
 
 
 def _with_lexicons(voters: Voters, name: str, terms: Sequence[str]) -> Voters:
