@@ -3,7 +3,7 @@
 One generous pattern finds the candidates: long opaque tokens, assigned values and private keys. The forest judges
 each by its length, its character transitions, how much of it dictionary words cover, the document's path and the
 words around it. It is trained on labelled findings and then compiled into one SQL expression, so the whole scan
-consists of built-in functions, and redaction needs no shuffle.
+consists of built-in functions, and needs no shuffle.
 """
 
 import itertools
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import string_literal
 from lumenfold.llm.staging import Scratch
-from lumenfold.llm.verdicts import TEXT_KEY
 
 THRESHOLD = 0.5
 CONTEXT_CHARACTERS = 40
+PIECES_PER_SUBTOTAL = 256
 MASK = "[SECRET]"
 FINDING = ("value", "before", "after", "path")
 
@@ -136,13 +136,9 @@ def find_secrets(documents: DataFrame, forest: SecretForest, path_column: str |
     ``start`` counts characters from 0. The finding is ``value, before, after, path``, as ``fit_forest`` takes it
     after review. A null text has no candidates, and a repeated row has them each time.
     """
-    source = documents.selectExpr("doc_id", "text", TEXT_KEY, f"{_path(path_column)} AS path")
-    pieces = source.selectExpr("doc_id", "path", "text_key", f"posexplode({_pieces()}) AS (place, piece)")
-    sized = pieces.selectExpr("* EXCEPT (piece)", "piece.*", "length(piece.gap) + length(piece.value) AS size")
-    # Repeats of a row share their window, so its sum is divided by their number.
-    row = "PARTITION BY doc_id, path, text_key"
-    end = f"sum(size) OVER ({row} ORDER BY place) div count_if(place = 0) OVER ({row})"
-    placed = sized.where("value IS NOT NULL").selectExpr("doc_id", f"{end} - length(value) AS start", *FINDING)
+    pieces = _let("pieces", _pieces(), f"arrays_zip(pieces, {_starts('pieces')})")
+    found = documents.selectExpr("doc_id", f"{_path(path_column)} AS path", f"inline({pieces}) AS (piece, start)")
+    placed = found.where("piece.value IS NOT NULL").select("doc_id", "path", "start", "piece.*")
     score = f"{forest.score(*FINDING)} AS score"
     scored = placed.selectExpr("doc_id", "start", "bigint(length(value)) AS length", score, *FINDING)
     return scored.withColumn("is_secret", scored.score >= THRESHOLD)
@@ -169,6 +165,20 @@ def _pieces() -> str:
     return _let("found", f"regexp_extract_all(text, {pattern}, 0)", f"if(size(found) > 0, {zipped}, NULL)")
 
 
+def _starts(pieces: str) -> str:
+    """SQL for where the value of each piece starts. Subtotals keep that cheap in a text with very many."""
+
+    def total(numbers: str, skipped: str, length: str | int) -> str:
+        return f"aggregate(slice({numbers}, int({skipped}) + 1, int({length})), 0L, (total, n) -> total + n)"
+
+    step = PIECES_PER_SUBTOTAL
+    subtotals = f"transform(sequence(0, size(sizes), {step}), i -> {total('sizes', 'i', step)})"
+    earlier = f"{total('subtotals', '0', f'i div {step}')} + {total('sizes', f'i - i % {step}', f'i % {step}')}"
+    starts = _let("subtotals", subtotals, f"transform({pieces}, (p, i) -> {earlier} + length(p.gap))")
+    sizes = f"coalesce(transform({pieces}, p -> length(concat_ws('', p.gap, p.value))), array())"
+    return _let("sizes", sizes, starts)
+
+
 def _let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once, however often ``body`` names it."""
     return f"transform(array({value}), {name} -> {body})[0]"
