@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import exprs
-from lumenfold.llm.arrays import as_lists, owners_of, ranges
+from lumenfold.llm.arrays import as_lists
 from lumenfold.llm.components import TALLIES, LinkTally, class_node, label_classes
 from lumenfold.llm.staging import PLACE, Scratch, in_order, with_global_place
 from lumenfold.llm.text import prepare_workers
@@ -102,13 +102,13 @@ def principal_axes(vectors: DataFrame, n_axes: int) -> np.ndarray:
 
 def unit_rows(embeddings: pa.Array, width: int) -> np.ndarray:
     """Usable vectors scaled to length one, then cut or filled with zeros to ``width``, which parts no close pair."""
-    values, lengths = embeddings.flatten().to_numpy().astype(np.float64), embeddings.value_lengths().to_numpy()
-    starts, owners, columns = np.cumsum(lengths) - lengths, owners_of(lengths), ranges(0, lengths)
-    # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
-    values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), starts))[1][owners])
-    values /= np.sqrt(np.add.reduceat(values**2, starts))[owners]
-    rows, inside = np.zeros((len(lengths), width)), columns < width
-    rows[owners[inside], columns[inside]] = values[inside]
+    lengths, rows = embeddings.value_lengths().to_numpy(), np.zeros((len(embeddings), width))
+    for length in np.unique(lengths):
+        values = embeddings.filter(lengths == length).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+        # Scaling by a power of two is exact, and keeps the squares of huge and tiny components in range.
+        np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1], out=values)
+        values /= np.linalg.norm(values, axis=1, keepdims=True)
+        rows[lengths == length, :length] = values[:, :width]
     return rows
 
 
