@@ -8,6 +8,7 @@
 ``jobs``       batch entry points that take input and output folders
 ``streaming``  incremental versions of the catalog and scoring jobs
 ``plans``      ready-made queries over a folder of Parquet tables
+``llm``        optional: preparation of text corpora for language-model training
 """
 
 __version__ = "0.1.0"
