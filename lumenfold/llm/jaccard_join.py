@@ -6,7 +6,8 @@ dealt into *cells* in such a way that two similar sets always meet, and each cel
 1. Every shingle learns how many documents hold it, and which one holds it first.
 2. Two similar sets share one of their rarest shingles. So a set enters the cells of those shingles' first holders.
    Boilerplate is frequent and leads nowhere, and a group of near copies gathers in few cells.
-3. Equal sets become one class. Large cells are cut into slices, and a task gets one or two of those.
+3. Equal sets become one class, and so do the fillings of a template that differ only in shingles of their own.
+   Large cells are cut into slices, and a task gets one or two of those.
 4. The task hashes tokens into groups, indexes the group counts as points, takes the pairs that the summed minima
    cannot rule out, and verifies them. It returns link counts and a spanning forest, never the pairs.
 
@@ -147,14 +148,16 @@ def _find_cells(
     columns = {"digest": [], "cells": [], "shared": []}
     offsets = offsets_of(sizes).tolist()
     for start, stop in zip(offsets, offsets[1:]):
-        shared = start + np.flatnonzero(n_others[start:stop])
+        size, shared = stop - start, start + np.flatnonzero(n_others[start:stop])
         # A partner has this many shingles in common with the set, so it holds one of all but the last n_needed - 1.
-        n_needed = max(-(-settings.percent * (stop - start) // 100), 1)
+        n_needed = max(-(-settings.percent * size // 100), 1)
         cells = None
         if len(shared) >= n_needed:
             rarest = shared[np.lexsort([holders[shared], n_others[shared]])][: len(shared) - n_needed + 1]
             cells = sorted(set(holders[rarest].tolist()))
-        columns["digest"].append(hashlib.blake2b(shingles[start:stop], digest_size=16).digest())
+        # Sets of one size that differ only in shingles nobody else has are alike to all others, and may link too.
+        telling = shingles[shared] if is_similar(len(shared), size, size, settings.percent) else shingles[start:stop]
+        columns["digest"].append(hashlib.blake2b(telling, digest_size=16, salt=size.to_bytes(8)).digest())
         columns["cells"].append(cells)
         columns["shared"].append(cells and shingles[shared].tobytes())
     return columns

@@ -5,6 +5,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from lumenfold.llm import jaccard_join as module
 from lumenfold.llm import queries
 from lumenfold.llm.count_tree import CountTree, TokenSets
 from lumenfold.llm.jaccard_join import JaccardSettings, drop_near_copies, jaccard_join
@@ -29,6 +30,7 @@ def rows():
         *(edited(draw, hot, draw.randrange(4)) for _ in range(70)),
         *(" ".join(drifting[start : start + 50]) for start in draw.sample(range(0, 90, 6), 15)),
         *(corpus.sentence(draw, 40, n_kinds=2) for _ in range(20)),
+        *(f"{' '.join(hot.split()[:size])} {corpus.sentence(draw, 2, 10**9)}" for size in (12, 16, 66) * 4),
         *(long, edited(draw, long, 100), edited(draw, long, 600)),
         # Three of four shingles in common is just enough, two of three is not.
         *("a b c d e f g", "A b  c d e f g h", "k l m n o p", "k l m n o p q"),
@@ -69,6 +71,13 @@ def test_one_row_of_each_group_stays(spark, rows):
     assert not any(n_links for *_, n_links in brute_force([row[:2] for row in kept]))
 
 
+def test_a_much_used_template_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(module, "_search", lambda *_: pytest.fail("one class needs no search"))
+    template = corpus.sentence(random.Random(1), 40)
+    fillings = spark.range(5_000).selectExpr("id AS doc_id", f"concat('{template} number-', id) AS text")
+    assert jaccard_join(fillings).drop("doc_id").distinct().collect() == [(37, 0, 4_999)]
+
+
 def test_query_matches_its_sql(spark, small):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small}/documents.parquet").create_view("documents")
