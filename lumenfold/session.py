@@ -1,13 +1,15 @@
 """Session defaults, delivery of this package to the executors, and concurrent actions."""
 
 import functools
+import gc
+import importlib
 import uuid
 import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-from pyspark import SparkContext, SparkFiles, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, TaskContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 PACKAGE_FOLDER = Path(__file__).parent
@@ -76,3 +78,14 @@ def run_together(spark: SparkSession, *actions: Callable) -> list:
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _settle_worker() -> None:
+    """A worker collects garbage after every task. Exempt the libraries, whose objects take a tenth of a second."""
+    for library in ("pandas", "pyarrow.compute"):
+        importlib.import_module(library)
+    gc.freeze()
+
+
+if TaskContext.get() is not None:
+    _settle_worker()
