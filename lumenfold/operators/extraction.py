@@ -4,7 +4,6 @@ import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lumenfold import schemas
 from lumenfold.functions.paths import file_name, is_image

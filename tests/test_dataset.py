@@ -10,7 +10,6 @@ from lumenfold import schemas
 from lumenfold.jobs import dataset as jobs
 from lumenfold.operators import dataset
 from lumenfold.plans import labels as plans
-from lumenfold.sources.label_csv import read_features
 from lumenfold.sources.tables import read_table
 from tests.support.rows import assert_same_rows, by_key, json_rows, table_rows
 
