@@ -14,12 +14,13 @@ from tests.support.rows import table_rows
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any step that takes a wall-clock time for an instant.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4,2]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
