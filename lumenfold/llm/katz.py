@@ -34,8 +34,10 @@ from lumenfold.llm.word_ids import BOUNDARY, Stream, find_entries
 from lumenfold.sources.storage import Folder, work_folder
 
 UNIT = 1 << 16
-# Blocks are scored in this many ranges, which divides the space that questions and replies take at one time.
+# Blocks are scored in this many passes, which divides the space that questions and replies take at one time.
 SCORING_PASSES = 2
+# Every pass makes many large temporary arrays. This lets workers reuse that memory instead of faulting it in anew.
+WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(256 << 20)}
 
 SHARDS = "number long, entries binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, n_by_order array<long>"
@@ -46,10 +48,11 @@ class KatzModel:
     """Where a model's tables are, and its few global figures.
 
     ``discounted[n - 1][r]`` is what a count of ``r`` is worth for an n-gram, in units. Higher counts stay as they are.
+    The n-grams have ``n_shards[n - 1]`` shards, and the vocabulary as many as the unigrams.
     """
 
     location: str
-    n_shards: int
+    n_shards: list[int]
     n_tokens: int
     n_words: int
     unigram_spare: int
@@ -119,7 +122,7 @@ def score(documents: DataFrame, model: KatzModel, per_token: bool = False, sizin
     with Scratch(spark, "katz-corpus") as scratch:
         with Scratch(spark, "katz-words") as hashed:
             blocks, _ = _split(documents, F.lit(False), hashed, sizing)
-            corpus = word_ids.encode(blocks, model.table(spark, "vocabulary"), model.n_shards, scratch, sizing)
+            corpus = word_ids.encode(blocks, model.table(spark, "vocabulary"), model.n_shards[0], scratch, sizing)
         return _score(corpus, model, per_token, sizing)
 
 
@@ -138,6 +141,8 @@ def fit_and_score(
 
 
 def _split(documents: DataFrame, is_training: Column, scratch: Scratch, sizing: Sizing) -> tuple[Blocks, int]:
+    for name, value in WORKER_ENVIRONMENT.items():
+        documents.sparkSession.sparkContext.environment.setdefault(name, value)
     source = documents.select(F.col("doc_id").cast("long"), is_training.eqNullSafe(True).alias("chosen"), "text")
     return word_ids.split(source, scratch, sizing)
 
@@ -156,14 +161,15 @@ def _fit(
     spark = documents.sparkSession
     location = location or work_folder(spark, "katz-model")
     with Scratch(spark, "katz-words") as hashed:
-        blocks, n_shards = _split(documents, is_training, hashed, sizing)
-        vocabulary = write_table(word_ids.number_words(blocks, n_shards, sizing), f"{location}/vocabulary")
-        corpus = word_ids.encode(blocks, vocabulary, n_shards, scratch, sizing)
+        blocks, for_ngrams = _split(documents, is_training, hashed, sizing)
+        n_shards = [word_ids.word_shards(blocks, sizing)] + [for_ngrams] * (order - 1)
+        vocabulary = write_table(word_ids.number_words(blocks, n_shards[0], sizing), f"{location}/vocabulary")
+        corpus = word_ids.encode(blocks, vocabulary, n_shards[0], scratch, sizing)
     with Scratch(spark, "katz-counts") as unweighted:
         counts = {}
         for n in range(order, 0, -1):
             place = f"{location}/order={n}" if n == order else unweighted.new_location()
-            counts[n] = write_table(_count(corpus, n, n_shards, sizing), place)
+            counts[n] = write_table(_count(corpus, n, n_shards[n - 1], sizing), place)
         model = _summarise(counts, max_discounted, location, n_shards)
         for n in range(1, order):
             _write_with_backoff(counts[n], counts[n + 1], n, model, sizing)
@@ -172,11 +178,11 @@ def _fit(
 
 
 def _score(corpus: Blocks, model: KatzModel, per_token: bool, sizing: Sizing) -> DataFrame:
-    per_pass = math.ceil(corpus.n_numbers / SCORING_PASSES)
     parts = []
-    for first in range(0, corpus.n_numbers, per_pass):
-        shifted = corpus.frame.withColumn("number", F.col("number") - first)
-        blocks = Blocks(shifted.where(shifted.number.between(0, per_pass - 1)), per_pass)
+    for turn in range(min(SCORING_PASSES, corpus.n_numbers)):
+        own = corpus.frame.where(F.col("number") % SCORING_PASSES == turn)
+        renumbered = own.withColumn("number", F.expr(f"number div {SCORING_PASSES}"))
+        blocks = Blocks(renumbered, math.ceil(corpus.n_numbers / SCORING_PASSES))
         parts.append(_score_blocks(blocks, model, per_token, sizing))
     return functools.reduce(DataFrame.union, parts)
 
@@ -188,7 +194,8 @@ def _score_blocks(blocks: Blocks, model: KatzModel, per_token: bool, sizing: Siz
     inquiries, replies = {}, []
     with Scratch(blocks.frame.sparkSession, "katz-replies") as scratch:
         for n in range(model.order, 0, -1):
-            inquiries[n] = Inquiry(blocks.n_numbers, model.n_shards, n, 1 if n == model.order else 3, sizing.fan_out)
+            n_replied = 1 if n == model.order else 3
+            inquiries[n] = Inquiry(blocks.n_numbers, model.n_shards[n - 1], n, n_replied, sizing.fan_out)
             table = model.table(blocks.frame.sparkSession, f"order={n}")
             found = inquiries[n].consult(blocks, functools.partial(_distinct_ngrams, n), table, find_entries)
             # Storing the replies frees the shuffles behind them. Those of the unigrams are too small to bother.
@@ -217,7 +224,7 @@ def _count(corpus: Blocks, order: int, n_shards: int, sizing: Sizing) -> DataFra
     return parcels.aggregate(corpus, Route(n_shards, order + 1, sizing.fan_out), count_block, add_up)
 
 
-def _summarise(counts: dict[int, DataFrame], max_discounted: int, location: str, n_shards: int) -> KatzModel:
+def _summarise(counts: dict[int, DataFrame], max_discounted: int, location: str, n_shards: list[int]) -> KatzModel:
     """The model's global figures, from how many n-grams of each order have each of the lowest counts."""
     n_bins = max_discounted + 3
 
@@ -241,8 +248,9 @@ def _summarise(counts: dict[int, DataFrame], max_discounted: int, location: str,
 
 def _write_with_backoff(table: DataFrame, longer: DataFrame, order: int, model: KatzModel, sizing: Sizing) -> None:
     """Store the counts of one order with ``spare`` and ``covered``, summed over the n-grams that are a word longer."""
-    inquiry = Inquiry(model.n_shards, model.n_shards, n_asked=order, n_replied=1, fan_out=sizing.fan_out)
-    route = Route(model.n_shards, order + 2, sizing.fan_out)
+    n_shards, n_longer_shards = model.n_shards[order - 1 : order + 1]
+    inquiry = Inquiry(n_longer_shards, n_shards, n_asked=order, n_replied=1, fan_out=sizing.fan_out)
+    route = Route(n_shards, order + 2, sizing.fan_out)
 
     def suffixes_of(shard: dict) -> Columns:
         # Entries are sorted, so equal suffixes stand together.
@@ -266,7 +274,7 @@ def _write_with_backoff(table: DataFrame, longer: DataFrame, order: int, model:
         return {"number": [shard["number"]], "entries": [pack([*entries, *sums])]}
 
     with Scratch(table.sparkSession, "katz-suffixes") as scratch:
-        replies = inquiry.consult(Blocks(longer, model.n_shards), suffixes_of, table, find_entries)
+        replies = inquiry.consult(Blocks(longer, n_longer_shards), suffixes_of, table, find_entries)
         sums = parcels.meet(longer, scratch.stage(replies), sum_by_history, parcels.PARCELS)
         write_table(parcels.meet(table, route.deliver(sums), attach, SHARDS), f"{model.location}/order={order}")
 

@@ -1,5 +1,6 @@
 """A corpus as blocks of word ids, by a sharded vocabulary of any size. Common words get short ids."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -68,10 +69,16 @@ def split(documents: DataFrame, scratch: Scratch, sizing: Sizing) -> tuple[Block
             "chosen": rows["chosen"].to_pylist(),
             "words": pack([hashes, np.bincount(tokens)]),
             "tokens": pack([tokens, words.counts]),
+            "n_words": len(hashes),
             "n_records": len(tokens) + len(rows),
         }
 
-    return parcels.store_blocks(documents, block_of, CORPUS, scratch, sizing)
+    return parcels.store_blocks(documents, block_of, f"{CORPUS}, n_words long", scratch, sizing)
+
+
+def word_shards(blocks: Blocks, sizing: Sizing) -> int:
+    """A fitting number of shards for single words, of which blocks have far fewer than of longer n-grams."""
+    return math.ceil((blocks.frame.selectExpr("sum(n_words)").first()[0] or 1) / sizing.shard_records)
 
 
 def number_words(blocks: Blocks, n_shards: int, sizing: Sizing) -> DataFrame:

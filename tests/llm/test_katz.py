@@ -83,8 +83,10 @@ def assert_like_textbook(scores, order, training, rows):
 
 
 def test_a_reloaded_sharded_model_matches_the_textbook(spark, trigrams, training, rows):
-    assert trigrams.n_shards > corpus.TINY.fan_out and all(worth[1] < katz.UNIT for worth in trigrams.discounted)
-    scores = katz.score(corpus.documents(spark, rows), katz.KatzModel.load(spark, trigrams.location), sizing=corpus.TINY)
+    assert trigrams.n_shards[-1] > corpus.TINY.fan_out
+    assert all(worth[1] < katz.UNIT for worth in trigrams.discounted)
+    reloaded = katz.KatzModel.load(spark, trigrams.location)
+    scores = katz.score(corpus.documents(spark, rows), reloaded, sizing=corpus.TINY)
     assert_like_textbook(scores, 3, training, rows)
 
 
