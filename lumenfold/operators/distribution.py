@@ -1,12 +1,10 @@
-"""How rows get to tasks: size-checked broadcasts, salted joins, early removal of repeats, and spreading."""
+"""How rows get to tasks: size-checked broadcasts, salted joins, and spreading."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.session import ship_package
 from lumenfold.sources.storage import checkpoint
 
 ROWS_PER_SALT = 512
@@ -88,23 +86,6 @@ def spread(frame: DataFrame, key: str, bytes_per_core: int = SPREAD_BYTES_PER_CO
     return frame.repartition(cores, key)
 
 
-def drop_repeats(frame: DataFrame) -> DataFrame:
-    """The distinct rows. A stream remembers the rows it has seen for good, so no repeat is too late to be caught.
-
-    Spark thins out repeats before the shuffle only in batch mode. For a stream that is done here, Arrow batch by
-    Arrow batch, or all copies of one row would be sent to the same task.
-    """
-    if frame.isStreaming:
-        ship_package(frame.sparkSession)
-        frame = frame.mapInArrow(_distinct_per_batch, frame.schema)
-    return frame.dropDuplicates()
-
-
-def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

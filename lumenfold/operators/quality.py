@@ -10,7 +10,6 @@ from lumenfold.functions.positions import has_position
 from lumenfold.functions.sizes import HIGH_PIXELS, has_size, pixel_area
 from lumenfold.functions.sql import exprs
 from lumenfold.operators.cameras import UNKNOWN, with_camera_names
-from lumenfold.operators.distribution import drop_repeats
 from lumenfold.operators.filters import with_required
 from lumenfold.operators.ranking import magnitude_block, with_running
 from lumenfold.operators.sizes import filter_dimensions
@@ -76,7 +75,7 @@ def daily_coverage(catalog: DataFrame) -> DataFrame:
         "count_if(no_camera) AS missing_camera",
         "count_if(located) AS n_located",
     )
-    return drop_repeats(flags).groupBy(F.expr("date(modified_at) AS file_day")).agg(*counts)
+    return flags.dropDuplicates().groupBy(F.expr("date(modified_at) AS file_day")).agg(*counts)
 
 
 def iso_distribution(catalog: DataFrame) -> DataFrame:
