@@ -36,8 +36,6 @@ from lumenfold.sources.storage import Folder, work_folder
 UNIT = 1 << 16
 # Blocks are scored in this many passes, which divides the space that questions and replies take at one time.
 SCORING_PASSES = 2
-# Every pass makes many large temporary arrays. This lets workers reuse that memory instead of faulting it in anew.
-WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(256 << 20)}
 
 SHARDS = "number long, entries binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, n_by_order array<long>"
@@ -141,8 +139,6 @@ def fit_and_score(
 
 
 def _split(documents: DataFrame, is_training: Column, scratch: Scratch, sizing: Sizing) -> tuple[Blocks, int]:
-    for name, value in WORKER_ENVIRONMENT.items():
-        documents.sparkSession.sparkContext.environment.setdefault(name, value)
     source = documents.select(F.col("doc_id").cast("long"), is_training.eqNullSafe(True).alias("chosen"), "text")
     return word_ids.split(source, scratch, sizing)
 
