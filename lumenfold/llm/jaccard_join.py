@@ -131,7 +131,8 @@ def _describe_sets(documents: DataFrame, settings: JaccardSettings, scratch: Scr
         source = documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_KEY, "text")
         blocks, n_shards = parcels.store_blocks(source, block_of, "rows binary", texts, settings.sizing)
         inquiry = Inquiry(blocks.n_numbers, n_shards, n_asked=3, n_replied=3, fan_out=settings.sizing.fan_out)
-        return scratch.stage(parcels.meet(blocks.frame, inquiry.ask(blocks, questions_of, _census), describe, SETS))
+        replies = texts.stage(inquiry.ask(blocks, questions_of, _census))
+        return scratch.stage(parcels.meet(blocks.frame, replies, describe, SETS))
 
 
 def _census(blocks: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
