@@ -29,7 +29,6 @@ from lumenfold.llm.arrays import as_lists, mix
 from lumenfold.llm.bpe import Tokenizer
 from lumenfold.llm.staging import Scratch, in_order, with_global_place, write_table
 from lumenfold.llm.text import BATCH_BYTES, even_batches, prepare_workers, slices_of
-from lumenfold.session import ship_package
 from lumenfold.sources.storage import Folder
 
 FEISTEL_STEPS = 8
@@ -126,7 +125,6 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
 
 def read_sequences(spark: SparkSession, location: str, first_slot: int = 0) -> DataFrame:
     """The ``slot, token_ids`` from ``first_slot`` on, read from the shard files by the executors."""
-    ship_package(spark)
     uri = _uri(Folder(spark, location))
     layout = read_layout(uri)
 
@@ -136,7 +134,11 @@ def read_sequences(spark: SparkSession, location: str, first_slot: int = 0) -> D
                 ids = as_lists(rows.astype(np.int32).ravel(), np.arange(len(rows) + 1) * layout.sequence_length)
                 yield pa.record_batch({"slot": np.array(slots), "token_ids": ids})
 
-    shards = spark.range(first_slot // layout.shard_sequences, layout.n_shards)
+    # Spark would size what is read from a range by that range, and broadcast it in joins. This frame has no known size.
+    ends = spark.createDataFrame([(first_slot // layout.shard_sequences, layout.n_shards - 1)], "low long, high long")
+    shards = ends.where("low <= high").selectExpr("explode(sequence(low, high)) AS id")
+    shards = shards.repartitionById(max(layout.n_shards, 1), F.col("id").cast("int"))
+    prepare_workers(shards)
     return shards.mapInArrow(read, "slot long, token_ids array<int>")
 
 
