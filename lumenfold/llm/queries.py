@@ -97,7 +97,8 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     contents = exprs("sum(n_tokens) AS n_tokens", "sort_array(collect_list(struct(start, doc_id))).doc_id AS doc_ids")
     slots = training_shards.read_index(spark, location).groupBy("slot", "sequence", "shard").agg(*contents)
     stored = training_shards.read_sequences(spark, location).selectExpr("slot", "xxhash64(token_ids) AS ids_hash")
-    return slots.join(stored, "slot").withColumn("byte_offset", F.col("slot") % layout.shard_sequences * layout.stride)
+    described = slots.join(stored.hint("merge"), "slot")
+    return described.withColumn("byte_offset", F.col("slot") % layout.shard_sequences * layout.stride)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
