@@ -2,23 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from lumenfold.sources.storage import checkpoint
 
 ROWS_PER_SALT = 512
 MAX_SALTED_KEYS = 10_000
-BYTES_PER_LISTED_ROW = 48
+BYTES_PER_ROW = 16
+BYTES_PER_VALUE = 8
 SPREAD_BYTES_PER_CORE = 128 << 20
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join of ``rows``, where one key may dominate, with a ``table`` that has few rows per key.
 
-    A table whose files are within the session's broadcast limit is broadcast; beyond it the join is salted.
+    A table within the session's broadcast limit is broadcast; beyond it the join is salted. Small files prove nothing,
+    as they are compressed, so their rows are measured too.
     """
-    if _estimated_bytes(table) <= _broadcast_limit(table):
+    if _estimated_bytes(table) <= _broadcast_limit(table) and _fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, row_key, how)
 
@@ -51,13 +54,13 @@ def salted_join(
 
 
 def join_listed(files: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """Join ``files`` with a computed list of short rows, one for each value of the text column ``key``.
+    """Join ``files`` with a computed list of short rows, one for each value of ``key``.
 
     The list is measured first. If it fits the broadcast limit, no file content is shuffled; adaptive execution
     would find that out only after it had written the content to the shuffle.
     """
-    listed, is_short = _measured(listed, key)
-    return files.join(F.broadcast(listed) if is_short else listed.hint("merge"), key)
+    listed = checkpoint(listed)
+    return files.join(F.broadcast(listed) if _fits_broadcast(listed) else listed.hint("merge"), key)
 
 
 def narrow_to(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -65,14 +68,31 @@ def narrow_to(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     keys = wanted.select(key).distinct()
     if "content" not in files.columns:
         return files.join(keys, key, "left_semi")
-    keys, is_short = _measured(keys, key)
-    return files.join(F.broadcast(keys), key, "left_semi") if is_short else files
-
-
-def _measured(listed: DataFrame, key: str) -> tuple[DataFrame, bool]:
-    listed = checkpoint(listed)
-    n_bytes = listed.selectExpr(f"sum(coalesce(octet_length({key}), 0) + {BYTES_PER_LISTED_ROW})").first()[0] or 0
-    return listed, n_bytes <= _broadcast_limit(listed)
+    keys = checkpoint(keys)
+    return files.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else files
+
+
+def _fits_broadcast(frame: DataFrame) -> bool:
+    sizes = frame.select(F.struct("*").alias("row")).select(_bytes_of(F.col("row"), frame.schema).alias("n_bytes"))
+    return (sizes.selectExpr(f"sum(n_bytes + {BYTES_PER_ROW})").first()[0] or 0) <= _broadcast_limit(frame)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """What a value takes up in memory: a slot of fixed size, and its content if that varies in length."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+        case ArrayType():
+            content = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), ArrayType(entry))
+        case _:
+            content = nothing
+    return F.coalesce(content, nothing) + BYTES_PER_VALUE
 
 
 def spread(frame: DataFrame, key: str, bytes_per_core: int = SPREAD_BYTES_PER_CORE) -> DataFrame:

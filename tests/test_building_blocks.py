@@ -42,6 +42,19 @@ def test_hot_keys_reach_all_tasks(spark, skewed, no_broadcast):
     assert max(loads.values()) < 5_000
 
 
+@pytest.mark.parametrize(
+    "value", ["repeat('x', n)", "array_repeat(0L, n >> 3)", "struct(binary(repeat('x', n)))", "map(1, repeat('x', n))"]
+)
+@pytest.mark.parametrize(("n_bytes", "salted"), [(16, False), (16_000, True)])
+def test_a_table_is_broadcast_by_the_size_of_its_rows_not_of_its_files(spark, skewed, tmp_path, value, n_bytes, salted):
+    location = tmp_path / "table"
+    sized = spark.range(1_000, numPartitions=1).selectExpr("id AS key", f"{n_bytes} AS n")
+    sized.selectExpr("key", f"{value} AS value").write.parquet(str(location))
+    assert sum(file.stat().st_size for file in location.iterdir()) < 1 << 20
+    joined = distribution.lookup_join(skewed, spark.read.parquet(str(location)), "key", ["id"])
+    assert ("SortMergeJoin" in plan_of(joined)) == salted
+
+
 def test_files_are_narrowed_only_where_that_shuffles_no_content(spark, request):
     files = spark.range(100).selectExpr("string(id) AS name", "X'00' AS content")
     wanted = spark.range(500).selectExpr("string(id % 5 * 30) AS name")
