@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.dates import capture_time
-from lumenfold.functions.draws import uniform
+from lumenfold.functions.draws import seeded_hash, uniform
 from lumenfold.functions.positions import grid_cell, has_position, has_valid_position, tile_x, tile_y
 from lumenfold.functions.sql import exprs
 from lumenfold.operators.cameras import with_camera_names
 from lumenfold.operators.ranking import top_k, top_k_per_group
 
 CELL = ["cell_lat", "cell_lon"]
+LOTS_PER_CELL = 256
 
 
 def filter_geotagged(catalog: DataFrame) -> DataFrame:
@@ -130,28 +131,36 @@ def approx_cameras_per_cell(catalog: DataFrame, precision_bits: int = 13) -> Dat
 def sample_map_points(catalog: DataFrame, per_cell: int = 10, seed: int = 42) -> DataFrame:
     """At most ``per_cell`` markers for each one-degree cell, drawn uniformly, weighted to stand for the whole cell.
 
-    Every row waits an exponential time and the first to arrive are taken. Identical rows have nothing to tell
-    them apart by, so the first arrivals among ``copies`` of them are drawn directly: with ``c`` copies still
-    waiting, the next one comes after an exponential time of rate ``c``.
+    A hash divides each cell's rows into lots. The markers are first shared out among the lots, which takes only
+    their sizes, and then drawn within them. So of a crowded cell, only the rows of a few lots are shuffled.
     """
-    row = ["path", "modified_at", "latitude", "longitude"]
-    located = with_cells(catalog)
-    gap = f"-log1p(-{uniform(seed, 'marker', *row, 'arrived')}) / (copies - arrived)"
-    arrivals = (
-        located.groupBy(*CELL, *row)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"explode(sequence(0, least(copies, {per_cell}) - 1)) AS copy")
-        .selectExpr(*CELL, *row, f"aggregate(sequence(0, copy), 0D, (time, arrived) -> time + {gap}) AS arrival")
-    )
-    totals = located.groupBy(*CELL).agg(F.expr("count(*) AS cell_photos"))
-    drawn = top_k_per_group(arrivals, per_cell, CELL, ", ".join(["arrival", *row]))
-    # The globe has 181 x 361 cells, which bounds the broadcast.
-    return drawn.join(F.broadcast(totals), CELL).selectExpr(
+    row, lot = ["path", "modified_at", "latitude", "longitude"], [*CELL, "lot"]
+    located = with_cells(catalog).withColumn("lot", F.expr(f"pmod({seeded_hash(seed, 'lot', *row)}, {LOTS_PER_CELL})"))
+    sizes = located.groupBy(*lot).agg(F.expr("count(*) AS copies"))
+    sizes = sizes.selectExpr("*", f"sum(copies) OVER (PARTITION BY {', '.join(CELL)}) AS cell_photos")
+    turns = _draw(sizes, per_cell, CELL, ["lot"], seed).groupBy(*lot, "cell_photos")
+    turns = turns.agg(F.expr("sort_array(collect_list(ranking)) AS turns"))
+    # The globe has 181 x 361 cells, each with at most per_cell drawn lots, which bounds the broadcast.
+    candidates = located.join(F.broadcast(turns), lot).groupBy(*lot, *row, "cell_photos", "turns")
+    drawn = _draw(candidates.agg(F.expr("count(*) AS copies")), per_cell, lot, row, seed)
+    return drawn.where("ranking <= size(turns)").selectExpr(
         *CELL,
-        "ranking AS sample_no",
+        "element_at(turns, int(ranking)) AS sample_no",
         "cell_photos",
         f"cell_photos / least(cell_photos, {per_cell}) AS marker_weight",
         "path",
         "latitude",
         "longitude",
     )
+
+
+def _draw(counted: DataFrame, k: int, groups: list[str], identity: list[str], seed: int) -> DataFrame:
+    """Draw ``k`` times from each group without replacement, where a row stands for its ``copies``. Adds ``ranking``.
+
+    Every copy waits an exponential time and the first to arrive are taken. Copies have nothing to tell them apart by,
+    so their first arrivals are drawn directly: with ``c`` still waiting, the next comes after a time of rate ``c``.
+    """
+    gap = f"-log1p(-{uniform(seed, 'marker', *groups, *identity, 'arrived')}) / (copies - arrived)"
+    copies = counted.selectExpr("*", f"explode(sequence(0, least(copies, {k}) - 1)) AS copy")
+    arrivals = copies.selectExpr("*", f"aggregate(sequence(0, copy), 0D, (time, arrived) -> time + {gap}) AS arrival")
+    return top_k_per_group(arrivals, k, groups, ", ".join(["arrival", *identity]))

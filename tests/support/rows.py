@@ -4,6 +4,7 @@ import contextlib
 import io
 import json
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,12 @@ def plan_of(frame):
     return text.getvalue()
 
 
+def shuffled_rows(frame):
+    """How many rows crossed a shuffle while the frame was collected, to three digits."""
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan_of(frame))
+    return sum(map(float, counts))
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Equality of two bags of rows. Floats may differ by the tolerance, and NaN equals NaN."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -13,7 +13,7 @@ from lumenfold.operators import centers, geo, regions
 from lumenfold.plans import places as plans
 from lumenfold.sources.catalog import from_records
 from lumenfold.sources.tables import read_table
-from tests.support.rows import assert_same_rows, plan_of, table_rows
+from tests.support.rows import assert_same_rows, plan_of, shuffled_rows, table_rows
 
 
 def points_frame(spark, points):
@@ -126,7 +126,17 @@ def test_markers_are_rows_of_their_cell_however_it_is_stored(spark, odd):
     assert_same_rows(geo.sample_map_points(reordered).collect(), markers)
 
 
-def test_copies_of_a_row_are_drawn_like_any_other_rows(spark):
+def test_few_rows_of_a_crowded_cell_are_shuffled_for_its_markers(spark):
+    place = ["0.5D AS latitude", "0.5D AS longitude"]
+    crowded = spark.range(200_000).selectExpr("string(id) AS path", "timestamp_ntz'2025-01-01' AS modified_at", *place)
+    markers = geo.sample_map_points(crowded)
+    assert len({marker.path for marker in markers.collect()}) == 10
+    assert 0 < shuffled_rows(markers) < 20_000
+
+
+@pytest.mark.parametrize("n_lots", [1, 3, geo.LOTS_PER_CELL])
+def test_copies_of_a_row_are_drawn_like_any_other_rows(spark, monkeypatch, n_lots):
+    monkeypatch.setattr(geo, "LOTS_PER_CELL", n_lots)
     paths = ["copied"] * 20 + [f"single {n}" for n in range(20)]
     cells = itertools.product(range(20), range(20))
     records = [{"path": path, "latitude": y + 0.5, "longitude": x + 0.5} for y, x in cells for path in paths]
