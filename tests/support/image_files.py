@@ -133,3 +133,25 @@ def jvm_jpeg(spark, samples, progressive=False):
 
 def noise(width, height, channels=3, seed=0):
     return np.random.default_rng([seed, width, height]).integers(0, 256, (height, width, channels), np.uint8)
+
+
+def flat_jpeg(width, height, share=1.0, progressive=False, restart_interval=0):
+    """A mid-grey colour JPEG of any size, without its end marker, that holds data for a ``share`` of its blocks."""
+    n_units, bits_per_unit = -(-width // 8) * -(-height // 8), 3 if progressive else 6
+    per_stretch = restart_interval or n_units
+    stretches = (min(per_stretch, n_units - first) for first in range(0, n_units, per_stretch))
+    scan = b"".join(bytes(-(-n * bits_per_unit // 8)) + bytes([0xFF, 0xD0 + i % 8]) for i, n in enumerate(stretches))
+    frame = struct.pack(">BHHB", 8, height, width, 3) + b"\1\x11\0\2\x11\0\3\x11\0"
+    one_code = bytes([1] + [0] * 15) + b"\0"
+    return b"".join(
+        [
+            b"\xff\xd8",
+            segment(0xE0, b"JFIF\0\1\1\0\0\1\0\1\0\0"),
+            segment(0xDB, b"\0" + bytes([8] * 64)),
+            segment(0xC2 if progressive else 0xC0, frame),
+            segment(0xC4, b"\x00" + one_code + b"\x10" + one_code),
+            segment(0xDD, struct.pack(">H", restart_interval)),
+            segment(0xDA, b"\3\1\0\2\0\3\0" + bytes([0, 0 if progressive else 63, 0])),
+            scan[: int(share * (len(scan) - 2))],
+        ]
+    )

@@ -1,20 +1,49 @@
 """Decoding. The files, damaged ones too, are made up for the tests."""
 
 import struct
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from lumenfold import schemas
+from lumenfold import jvm, schemas
 from lumenfold.operators.decoding import decode_or_black, decode_rgb
 from lumenfold.operators.inference import attach_images
 from lumenfold.plans import pictures as plans
 from lumenfold.sources.tables import read_table
-from tests.support.image_files import block_jpeg, chunk, exif_block, jpeg_header, jvm_jpeg, noise, png, segment, shorts
+from tests.support.image_files import (
+    block_jpeg,
+    chunk,
+    exif_block,
+    flat_jpeg,
+    jpeg_header,
+    jvm_jpeg,
+    noise,
+    png,
+    segment,
+    shorts,
+)
 from tests.support.rows import assert_same_rows, by_key, plan_of, table_rows
 from tests.support.slow_pictures import picture_of
 
+END_MARKER = b"\xff\xd9"
+
+DECODE_IN_A_SMALL_HEAP = """
+import sys
+from lumenfold.operators.decoding import decode_rgb
+from lumenfold.session import build_session
+
+files = build_session("local[2]", {"spark.driver.memory": "600m"}).read.format("binaryFile").load(sys.argv[1])
+try:
+    decode_rgb(files.where("path LIKE '%sound'")).collect()
+except Exception as error:
+    print("refused", "26000 x 26000 pixels needs more executor memory" in str(error))
+print("widths", [row.width for row in decode_rgb(files.where("path LIKE '%damaged'")).collect()])
+"""
+
 
 def decode(spark, *contents, operator=decode_rgb):
     files = spark.createDataFrame(list(enumerate(contents)), "number int, content binary")
@@ -82,6 +111,44 @@ def test_a_picture_of_200_megapixels_is_decoded(spark):
     assert figures == [(width, height, 3 * width * height, b"\1\2\3")]
 
 
+@pytest.mark.parametrize(
+    "width, height, options",
+    [(16_320, 12_240, {}), (5_003, 4_001, {"progressive": True}), (4_001, 5_003, {"restart_interval": 100})],
+)
+def test_large_jpegs_pass_the_check_of_their_data(spark, width, height, options):
+    files = spark.createDataFrame([(flat_jpeg(width, height, **options) + END_MARKER,)], "content binary")
+    figures = decode_rgb(files).selectExpr("width", "height", "length(pixels)", "substr(pixels, -3)").collect()
+    assert figures == [(width, height, 3 * width * height, b"\x80\x80\x80")]
+
+
+def test_a_header_that_claims_more_than_the_heap_holds_stops_no_job(tmp_path):
+    side = 26_000
+    contents = [flat_jpeg(side, side, 0.1, restart_interval=500) + END_MARKER, flat_jpeg(side, side)]
+    for progressive in (False, True):
+        cut_off = flat_jpeg(side, side, 0.1, progressive)
+        contents += [cut_off, cut_off + END_MARKER, flat_jpeg(side, side, 0.9999, progressive) + END_MARKER]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.damaged").write_bytes(content)
+    (tmp_path / "huge.sound").write_bytes(flat_jpeg(side, side) + END_MARKER)
+    command = [sys.executable, "-c", DECODE_IN_A_SMALL_HEAP, str(tmp_path)]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert run.stdout.splitlines() == ["refused True", f"widths {[None] * len(contents)}"], run.stderr[-2_000:]
+
+
+def test_the_check_of_scan_data_agrees_with_the_reader(spark, small):
+    stored = [row["content"] for row in table_rows(small, "class_images") if (row["content"] or b"")[:2] == b"\xff\xd8"]
+    written = [jvm_jpeg(spark, noise(width, 37), progressive) for width in (1, 16, 49) for progressive in (False, True)]
+    contents = []
+    for whole in [*stored, *written, flat_jpeg(70, 50, restart_interval=4) + END_MARKER]:
+        frame = max(whole.rfind(b"\xff\xc0\x00"), whole.rfind(b"\xff\xc2\x00"))
+        taller = whole[: frame + 5] + struct.pack(">H", 2_000) + whole[frame + 7 :]
+        contents += [whole, whole + b"trailer", taller, whole[:-2], whole[: len(whole) // 2]]
+        contents += [whole[:-5] + END_MARKER] if whole[frame + 1] == 0xC0 else []
+    verdicts = [jvm.new_helper(spark, "JpegScans").areWhole(content) for content in contents]
+    assert verdicts == [row.pixels is not None for row in decode(spark, *contents)]
+    assert sum(verdicts) > len(stored)
+
+
 def test_a_colour_profile_is_ignored(spark):
     colours = spark._jvm.java.awt.color
     profile = bytes(colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData())
