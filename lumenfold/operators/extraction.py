@@ -12,7 +12,7 @@ from lumenfold.kernels.headers import HEADER_SCHEMA, read_header
 from lumenfold.operators.distribution import join_listed
 from lumenfold.operators.ranking import latest_per_key
 from lumenfold.operators.rows import Record, map_rows
-from lumenfold.sources.folders import ROOT_COLUMN, UNREADABLE_FILE, open_file
+from lumenfold.sources.folders import ROOT_COLUMN, file_header
 
 UNREAD = {"error": "file could not be read"}
 
@@ -29,7 +29,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     """
     keep = [column for column in files.columns if column not in ("content", ROOT_COLUMN)]
     if ROOT_COLUMN in files.columns:
-        return map_rows(files, _header_in_place, inputs=[ROOT_COLUMN, "path"], outputs=HEADER_SCHEMA, keep=keep)
+        files = files.withColumn("content", file_header(files.sparkSession))
     return map_rows(files, _header_of_content, inputs=["content"], outputs=HEADER_SCHEMA, keep=keep)
 
 
@@ -68,11 +68,3 @@ def extract_changes(catalog: DataFrame, files: DataFrame) -> DataFrame:
 
 def _header_of_content(file: Record) -> Record:
     return UNREAD if file["content"] is None else read_header(io.BytesIO(file["content"]))
-
-
-def _header_in_place(file: Record) -> Record:
-    try:
-        with open_file(file[ROOT_COLUMN], file["path"]) as stream:
-            return read_header(stream)
-    except UNREADABLE_FILE:
-        return UNREAD

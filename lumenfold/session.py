@@ -17,6 +17,8 @@ PACKAGE_FOLDER = Path(__file__).parent
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Under a plain C locale, a JVM cannot open mounted files whose names go beyond ASCII.
+    "spark.executorEnv.LC_CTYPE": "C.UTF-8",
     # Recording the Python call site of every Column operation costs a dozen JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

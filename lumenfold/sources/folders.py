@@ -1,43 +1,28 @@
-"""Folder trees as file tables, listed and read by the executors.
+"""Folder trees as file tables, listed and read by the executors on any file system that the session reaches.
 
 Spark's ``binaryFile`` source keeps the whole listing in one process, and silently skips empty files and names
 that start with ``_`` or ``.``. Cameras do write names such as ``_DSC0001.jpg``, so this source does neither.
 """
 
-import collections
-import contextlib
 import functools
-import io
-import itertools
-import os
 import re
-from collections.abc import Iterable, Iterator
-from datetime import timezone
-from typing import BinaryIO
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.session import ship_package
+from lumenfold import jvm
 from lumenfold.sources.storage import Folder, checkpoint
 
 FileSource = str | DataFrame
 """The location of a folder tree, or a table of its files."""
 
 ROOT_COLUMN = "root_uri"
-ENTRIES = "path string, modified_at timestamp_ntz, is_folder boolean"
-ENTRIES_ARROW = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()})
+LISTED_FILES = "path string, modified_at timestamp_ntz, listed_bytes bigint"
 
 FOLDERS_PER_TASK = 2_000
 FILES_PER_TASK = 2_000
-ENTRIES_PER_BATCH = 10_000
-READ_BUFFER_BYTES = 64 << 10
-
-# Lasting faults of one file. Any other I/O error fails the task, so that Spark tries again.
-UNREADABLE_FILE = (FileNotFoundError, PermissionError, IsADirectoryError)
 
 
 def file_table(spark: SparkSession, source: FileSource) -> DataFrame:
@@ -65,11 +50,11 @@ def with_content(images: DataFrame) -> DataFrame:
     """An image table with its ``content``, fetched now if it is not there yet."""
     if content_source(images) == "content":
         return images
-    return images.withColumn("content", _fetched("file_name")).drop(ROOT_COLUMN)
+    return images.withColumn("content", file_content(images.sparkSession, "file_name")).drop(ROOT_COLUMN)
 
 
 def read_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Every file at any depth: its relative ``path``, ``modified_at`` in UTC, ``root_uri`` and ``content``.
+    """Every file at any depth: relative ``path``, ``modified_at`` in UTC, ``listed_bytes``, ``root_uri``, ``content``.
 
     Content is null where a file cannot be read. It is fetched lazily: not at all if no later step uses it, and
     only for the rows that pass filters on the other columns. The location of a file gives just that file.
@@ -77,52 +62,48 @@ def read_folder(spark: SparkSession, location: str) -> DataFrame:
     folder = Folder(spark, location)
     if not folder.exists():
         raise FileNotFoundError(f"{location} does not exist")
-    ship_package(spark)
-    root = re.sub("^s3[an]:", "s3:", folder.uri())
+    root = folder.uri()
     if folder.is_file():
         root, name = re.fullmatch("(.*/)(.*)", root).groups()
-        listing, n_files = spark.createDataFrame([(unquote(name), None, False)], ENTRIES).drop("is_folder"), 1
+        entry = unquote(name), folder.modified_at(), folder.size_of(".")
+        listing, n_files = spark.createDataFrame([entry], LISTED_FILES), 1
     else:
         listing, n_files = _list_tree(spark, root)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_files // FILES_PER_TASK)
     located = listing.repartition(n_tasks, "path").withColumn(ROOT_COLUMN, F.lit(root))
-    return located.withColumn("content", _fetched("path"))
+    return located.withColumn("content", file_content(spark))
+
 
+def file_content(spark: SparkSession, path: str = "path") -> Column:
+    """The bytes of the file at a row's ``root_uri`` and path; null if it is gone, forbidden or beyond 2 GB."""
+    return _read(spark, "Content", path)
 
-def open_file(root: str, path: str) -> BinaryIO:
-    """A seekable stream over one listed file, which fetches only the parts that are read."""
-    file_system, prefix = _file_system(root)
-    return io.BufferedReader(file_system.open_input_file(prefix + path), READ_BUFFER_BYTES)
 
+def file_header(spark: SparkSession, path: str = "path") -> Column:
+    """As ``file_content``, but without the pixel data, of which next to nothing is fetched."""
+    return _read(spark, "Header", path)
 
-def _fetched(path_column: str) -> Column:
-    @F.arrow_udf("binary")
-    def read_content(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        # Files go back one by one, since a whole batch of them might not fit in memory.
-        for roots, paths in batches:
-            for root, path in zip(roots.to_pylist(), paths.to_pylist()):
-                yield pa.array([_content(root, path)], pa.binary())
 
-    return read_content(ROOT_COLUMN, path_column)
+def file_lines(spark: SparkSession, path: str, start: str, end: str) -> Column:
+    """As ``file_content``, but only the whole lines that begin at or after byte ``start`` and before byte ``end``."""
+    return _read(spark, "Lines", path, start, end)
 
 
-def _content(root: str, path: str) -> bytes | None:
-    file_system, prefix = _file_system(root)
-    try:
-        with file_system.open_input_file(prefix + path) as stream:
-            return stream.read()
-    except UNREADABLE_FILE:
-        return None
+def _read(spark: SparkSession, part: str, *arguments: str) -> Column:
+    read = jvm.as_function(spark, _file_access(spark, part), f"read_{part.lower()}", "binary")
+    return read(F.struct(ROOT_COLUMN, *arguments))
 
 
 def _list_tree(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """List in waves: each task walks down a limited number of folders and hands the rest to the next wave."""
     # Spark assumes no size for this frame or any that stems from it, so it never takes a listing for a small one.
     pending, n_pending = spark.createDataFrame([("",)], "path string"), 1
-    waves, n_files = [], 0
+    walk, waves, n_files = _file_access(spark, "Walk"), [], 0
     while n_pending:
-        tasks = pending.repartition(min(n_pending, 4 * spark.sparkContext.defaultParallelism), "path")
-        entries = checkpoint(tasks.mapInArrow(functools.partial(_walk, root, FOLDERS_PER_TASK), ENTRIES))
+        n_tasks = min(n_pending, 4 * spark.sparkContext.defaultParallelism)
+        budget = F.lit(FOLDERS_PER_TASK * n_tasks // n_pending).cast("long")
+        requests = pending.repartition(n_tasks, "path").select(F.lit(root), "path", budget)
+        entries = checkpoint(jvm.flat_map(requests, walk, f"{LISTED_FILES}, is_folder boolean"))
         n_pending, n_found = entries.selectExpr("count_if(is_folder)", "count_if(NOT is_folder)").first()
         pending = entries.where("is_folder").select("path")
         waves.append(entries.where("NOT is_folder").drop("is_folder"))
@@ -130,47 +111,10 @@ def _list_tree(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     return functools.reduce(DataFrame.union, waves), n_files
 
 
-def _walk(root: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folders = [path for batch in batches for path in batch["path"].to_pylist()]
-    entries = _entries(root, folders, budget)
-    while chunk := list(itertools.islice(entries, ENTRIES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema=ENTRIES_ARROW)
-
-
-def _entries(root: str, folders: list[str], budget: int) -> Iterator[dict]:
-    """The files of ``folders`` and of up to ``budget`` folders below them, and the folders left unopened."""
-    queue = collections.deque(folders)
-    while queue:
-        for entry in _children(root, queue.popleft()):
-            if entry["is_folder"] and budget:
-                queue.append(entry["path"])
-                budget -= 1
-            else:
-                yield entry
-
-
-def _children(root: str, folder: str) -> Iterator[dict]:
-    """What a folder holds. A mounted one is read entry by entry; PyArrow lists those of other stores only whole."""
-    file_system, prefix = _file_system(root)
-    if isinstance(file_system, pyarrow.fs.LocalFileSystem):
-        infos = map(file_system.get_file_info, _local_paths(prefix + folder))
-    else:
-        infos = file_system.get_file_info(pyarrow.fs.FileSelector(prefix + folder, allow_not_found=True))
-    for info in infos:
-        path = info.path.removeprefix(prefix)
-        if info.is_file:
-            yield {"path": path, "modified_at": info.mtime.astimezone(timezone.utc), "is_folder": False}
-        elif info.type == pyarrow.fs.FileType.Directory:
-            yield {"path": path, "is_folder": True}
-
-
-def _local_paths(folder: str) -> Iterator[str]:
-    """Links to folders are left out, since they may form a loop."""
-    with contextlib.suppress(FileNotFoundError), os.scandir(folder) as entries:
-        yield from (entry.path for entry in entries if not (entry.is_symlink() and entry.is_dir()))
-
-
-@functools.cache
-def _file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(root)
-    return file_system, path.rstrip("/") + "/"
+def _file_access(spark: SparkSession, kind: str) -> JavaObject:
+    """A Java helper that opens files with the mounts and credentials that the session has now."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    portable = getattr(spark._jvm, "org.apache.spark.util.SerializableConfiguration")(configuration)
+    helper = jvm.new_helper(spark, f"FileAccess${kind}")
+    helper.setSettings(spark._jsc.broadcast(portable))
+    return helper

@@ -3,6 +3,7 @@
 import posixpath
 import tempfile
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ class Folder:
         self._jvm = spark._jvm
         self._new_path = self._hadoop("fs.Path")
         self._path = self._new_path(location)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
         """The location with its scheme and host filled in, percent-encoded."""
@@ -28,6 +29,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 
+    def modified_at(self) -> datetime:
+        """The time of the last change, in UTC."""
+        milliseconds = self._file_system.getFileStatus(self._path).getModificationTime()
+        return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names directly inside that match a glob pattern; none if the folder does not exist."""
         if not self.exists():

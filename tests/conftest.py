@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -82,6 +83,22 @@ def model(spark, small):
     return best_model(spark, read_table(spark, small, "saved_models"))
 
 
+@pytest.fixture
+def mount(spark):
+    """Give a local folder a location that only this session's settings can resolve."""
+    keys = []
+
+    def add(folder):
+        name = f"mount{uuid.uuid4().hex}"
+        keys.append(f"fs.viewfs.mounttable.{name}.link./data")
+        spark.conf.set(keys[-1], folder.as_uri())
+        return f"viewfs://{name}/data"
+
+    yield add
+    for key in keys:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as if every table were too large to broadcast."""

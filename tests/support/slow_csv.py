@@ -1,4 +1,4 @@
-"""Cutting a stream of CSV lines into records, one record in memory at a time."""
+"""Cutting CSV lines into records from first to last, with the library's rules for stray quotes."""
 
 import re
 from collections.abc import Iterable, Iterator

@@ -1,6 +1,5 @@
 """From folders and file tables to stored catalogs. The files, damaged ones too, are made up for the tests."""
 
-import contextlib
 import csv
 import os
 import re
@@ -22,7 +21,7 @@ from lumenfold.sources import folders
 from lumenfold.sources.catalog import from_records, read_catalog, write_catalog
 from lumenfold.sources.tables import read_table, stream_parquet, table_path
 from lumenfold.streaming.catalog import ingest_files
-from tests.support.image_files import exif_block, jpeg_header, noise, png, position_tags, text
+from tests.support.image_files import chunk, exif_block, jpeg_header, noise, png, position_tags, text
 from tests.support.rows import assert_same_rows, by_key, plan_of, table_rows
 
 WHEN = datetime(2025, 3, 9, 2, 30, 0, 250000)
@@ -76,16 +75,36 @@ def test_an_inventory_fetches_no_content(spark, tree, medium):
     assert "content" not in plan_of(plans.folder_inventory(spark, medium))
 
 
-def test_a_flat_folder_leaves_its_task_in_batches(tmp_path, monkeypatch):
+@pytest.mark.parametrize("through_mount", [False, True])
+def test_a_flat_folder_is_read_entry_by_entry(spark, tmp_path, mount, through_mount):
     for number in range(25):
         (tmp_path / f"im{number}.jpg").touch()
-    entries = iter(list(os.scandir(tmp_path)))
-    with monkeypatch.context() as patch:
-        patch.setattr(folders, "ENTRIES_PER_BATCH", 10)
-        patch.setattr(os, "scandir", lambda folder: contextlib.nullcontext(entries))
-        batches = folders._walk(tmp_path.as_uri(), 0, [pyarrow.record_batch({"path": [""]})])
-        assert len(next(batches)) == 10
-    assert len(list(entries)) == 15
+    root = mount(tmp_path) if through_mount else tmp_path.as_uri()
+    entries = folders._file_access(spark, "Walk").call(spark.sql(f"SELECT '{root}', '', 0L")._jdf.first())
+    assert [entries.next().getLong(2) for _ in range(10)] == [0] * 10
+    for file in tmp_path.iterdir():
+        file.write_bytes(b"later")
+    assert [entries.next().getLong(2) for _ in range(15)] == [5] * 15 and not entries.hasNext()
+
+
+def test_a_folder_that_only_the_session_can_open(spark, tree, table, mount, tmp_path):
+    location = f"{mount(tmp_path)}/{tree.name}"
+    assert_same_rows(jobs.scan_images(spark, location).collect(), jobs.scan_images(spark, table).collect())
+    catalog = jobs.build_catalog(spark, location, f"{mount(tmp_path)}/catalog")
+    assert_same_rows(catalog.collect(), extraction.extract_metadata(table).collect())
+
+
+def test_the_headers_of_files_give_the_same_catalog_as_their_whole_content(spark, medium, tmp_path):
+    files = [row["content"] for row in table_rows(medium, "photo_files") if row["content"] is not None]
+    tagged = png(noise(300, 300), after=chunk(b"eXIf", exif_block({0x0110: text("behind the pixels")})))
+    files += [tagged, jpeg_header(9, 9)[:-2] + bytes(500_000), *(tagged[:length] for length in (20, 24, 30, 40, -20))]
+    for number, content in enumerate(files):
+        write_file(tmp_path, f"{number}.jpg", content)
+    listed = folders.read_folder(spark, str(tmp_path))
+    whole = listed.select("path", "modified_at", "content")
+    assert_same_rows(extraction.extract_metadata(listed).collect(), extraction.extract_metadata(whole).collect())
+    large = listed.where("listed_bytes > 250000").select(folders.file_header(spark)).collect()
+    assert len(large) == 3 and all(len(row[0]) < 100 for row in large)
 
 
 def test_a_listed_folder_is_never_taken_for_a_small_table(spark, tree):
@@ -98,7 +117,7 @@ def test_a_listed_folder_is_never_taken_for_a_small_table(spark, tree):
 def test_content_is_fetched_only_for_listed_files(spark, tree):
     wanted = spark.createDataFrame([("B.PNG",)], "file_name string")
     kept = folders.with_content(narrow_to(folders.image_table(spark, str(tree)), wanted, "file_name"))
-    assert plan_of(kept).index("ArrowEvalPython") < plan_of(kept).index("Join")
+    assert plan_of(kept).index("read_content") > plan_of(kept).index("Join type")
     assert kept.collect() == [("B.PNG", IMAGES["B.PNG"])]
 
 

@@ -12,9 +12,10 @@ from pyspark.errors import PySparkException
 from lumenfold import schemas
 from lumenfold.functions.numbers import whole_number
 from lumenfold.plans import labels as plans
-from lumenfold.sources import label_csv
+from lumenfold.sources.csv_records import SPLIT_BYTES
 from lumenfold.sources.label_csv import read_features
-from tests.support.rows import assert_same_rows, table_rows
+from tests.support import slow_csv
+from tests.support.rows import assert_same_rows, plan_of, table_rows
 
 
 def slow_number(cell):
@@ -35,13 +36,14 @@ def slow_records(files):
 def read(spark, request, tmp_path):
     """Read files, given by name and text, from a table or from disk."""
 
-    def from_table(files):
-        return read_features(spark, spark.createDataFrame(files, schemas.LABEL_FILES)).collect()
+    def from_table(files, split_bytes=SPLIT_BYTES):
+        table = spark.createDataFrame(files, schemas.LABEL_FILES)
+        return read_features(spark, table, split_bytes=split_bytes).collect()
 
-    def from_folder(files):
+    def from_folder(files, split_bytes=SPLIT_BYTES):
         for name, text in files:
             (tmp_path / name).write_bytes(text.encode())
-        return read_features(spark, str(tmp_path)).collect()
+        return read_features(spark, str(tmp_path), split_bytes=split_bytes).collect()
 
     return from_table if request.param == "table" else from_folder
 
@@ -51,7 +53,8 @@ def test_the_export_reads_as_with_the_csv_module(spark, large):
     assert_same_rows(plans.read_features(spark, large).collect(), slow_records(files))
 
 
-def test_random_files_read_as_with_the_csv_module(read):
+@pytest.mark.parametrize("split_bytes", [7, SPLIT_BYTES])
+def test_random_files_read_as_with_the_csv_module(read, split_bytes):
     draw = random.Random(0)
     files = []
     for number in range(200):
@@ -64,7 +67,39 @@ def test_random_files_read_as_with_the_csv_module(read):
             cells = ("".join(draw.choices('12. ,"\\\n\ré', k=draw.randrange(5))) for _ in range(n_cells))
             writer.writerow(cells)
         files.append((str(number), text.getvalue()))
-    assert_same_rows(read(files), slow_records(files))
+    assert_same_rows(read(files, split_bytes), slow_records(files))
+
+
+@pytest.mark.parametrize("split_bytes", [1, 13])
+def test_stray_quotes_read_as_from_first_line_to_last_wherever_the_cuts_fall(read, split_bytes):
+    draw, files, expected = random.Random(1), [], []
+    for number in range(300):
+        body = "".join(draw.choices(['"', '"', ",", "\n", "\n", "\r", "é", "a", " "], k=draw.randrange(60)))
+        text = draw.choice(["", "\n \r\n"]) + f'tags,"semantic_bucket","a\nb",photo_id\n{body}'
+        _, *records, last = slow_csv.records(io.StringIO(f"{text}\nend", newline="\n"))
+        if last == ["end"] and not text.endswith("\r"):
+            files.append((str(number), draw.choice(["", "\ufeff"]) + text))
+            expected += [(str(number), None, [*cells, ""][1] or None, cells[0] or None, None) for cells in records]
+    assert len(files) > 100
+    assert_same_rows(read(files, split_bytes), expected)
+
+
+@pytest.mark.parametrize("text", ['photo_id,semantic_bucket\n1,"food\n2,food\n3,food\n', 'photo_id,"semantic_bucket\n'])
+def test_an_unclosed_quote_fails_with_the_name_of_its_file(read, text):
+    with pytest.raises(PySparkException, match="file open.csv has a quote that is never closed"):
+        read([("fine.csv", "photo_id,semantic_bucket\n1,food\n"), ("open.csv", text)], split_bytes=8)
+
+
+def test_one_large_file_is_read_by_many_tasks_without_python(spark, tmp_path):
+    # Each quoted cell looks like records of its own, so a cut inside one would show.
+    text = "photo_id,tags,semantic_bucket\n" + "".join(f'{n},"\n-1,x,food\n""\n",animals\n' for n in range(20_000))
+    (tmp_path / "labels.csv").write_text(text)
+    for source in (str(tmp_path), spark.createDataFrame([("labels.csv", text)], schemas.LABEL_FILES)):
+        rows = read_features(spark, source, split_bytes=10_000).selectExpr("*", "spark_partition_id() AS task")
+        found = rows.collect()
+        assert_same_rows([row[:-1] for row in found], slow_records([("labels.csv", text)]))
+        assert len({row.task for row in found}) == spark.sparkContext.defaultParallelism
+        assert not re.search("MapInArrow|EvalPython", plan_of(rows))
 
 
 def test_odd_files(read):
@@ -93,7 +128,7 @@ def test_a_header_without_a_required_column_is_named(read, text):
 
 
 def test_line_ends_and_column_orders_may_be_mixed(read):
-    many = "".join(f"{number},food\n" for number in range(3 * label_csv.RECORDS_PER_BATCH))
+    many = "".join(f"{number},food\n" for number in range(30_000))
     files = [
         ("a+b 100%.csv", f"photo_id,semantic_bucket\r\n{many}7,animals\r\n"),
         ("_b.csv", 'semantic_bucket,tags,photo_id\nfood,"a\r\nb",1\r\nfood,,2\r\n'),
@@ -110,6 +145,15 @@ def test_side_files_are_skipped_and_one_file_can_be_named(spark, tmp_path):
         assert read_features(spark, str(location)).collect() == [("_a b.csv", 1, "food", None, None)]
 
 
+def test_label_files_in_hidden_folders_are_read(spark, tmp_path):
+    names = ["_batch2/b.csv", ".late/_c.CSV", "_batch2/part-0"]
+    for name in [*names, "_batch2/_temporary/0/b.csv", "_batch2/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"photo_id,semantic_bucket\n1,caf\xe9\n")
+    expected = [(name, 1, "caf\ufffd", None, None) for name in names]
+    assert_same_rows(read_features(spark, str(tmp_path)).collect(), expected)
+
+
 def test_numbers_lose_no_digit(spark):
     cells = ["12", " 12 ", "12.0", "12.", ".5", "-.5", "+7", "-12.9", "1e3", "1.25E+1", "125e-1", "5e-9", "0e30", "007"]
     cells += ["9007199254740993.0", "9223372036854775807.9", "9223372036854775808", "-9223372036854775808.5", "1e19"]
