@@ -25,11 +25,11 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PLACE = ("spark_partition_id() AS part", f"monotonically_increasing_id() & {(1 << 33) - 1} AS place")
 
 
-def write_table(frame: DataFrame, location: str) -> DataFrame:
+def write_table(frame: DataFrame, location: str, **options) -> DataFrame:
     """Write a frame as Parquet and return the stored rows. Its shuffle files are given up at once."""
     spark = frame.sparkSession
     with _eager_shuffle_cleanup(spark):
-        frame.write.options(**PARQUET_OPTIONS).parquet(location)
+        frame.write.options(**PARQUET_OPTIONS, **options).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
 
