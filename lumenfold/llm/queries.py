@@ -4,18 +4,33 @@ documents   doc_id, text, lang, source, n_chars
 labels      doc_id, toxic (0 or 1), for some of the documents
 benchmark   item_id, text
 pages       page_id, url, html
-embeddings  vec_id, embedding
+embeddings  vec_id, embedding, label
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import exprs
-from lumenfold.llm import bpe, chunk_dedup, decontamination, katz, secret_scan, toxicity, training_shards, url_filter
+from lumenfold.llm import (
+    bpe,
+    chunk_dedup,
+    decontamination,
+    katz,
+    secret_scan,
+    toxicity,
+    training_shards,
+    url_filter,
+    whitening,
+)
 from lumenfold.llm.embedding_join import embedding_join
+from lumenfold.llm.hard_negatives import mine_hard_negatives
 from lumenfold.llm.jaccard_join import jaccard_join
+from lumenfold.llm.staging import Scratch, stage
 from lumenfold.llm.starter_findings import starter_findings
+from lumenfold.llm.token_counts import count_tokens
+from lumenfold.llm.token_models import load_tokenizer
 from lumenfold.llm.url_filter import Rule
+from lumenfold.llm.vectors import IS_FINITE
 from lumenfold.operators.distribution import spread
 from lumenfold.sources.storage import work_folder
 from lumenfold.sources.tables import table_path
@@ -24,6 +39,8 @@ N_FOLDS = 5
 TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
 # Below this, a table's files may be too few to give every core a split.
 SPREAD_BYTES_PER_CORE = 1 << 20
+CONTEXT_TOKENS = 512
+N_WHITENED_COMPONENTS = 32
 
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -164,3 +181,63 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the embeddings that are linked by a cosine of at least 0.95, and keep the first of each group."""
     return embedding_join(read_table(spark, folder, "embeddings"))
+
+
+def hard_negative_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine training triplets for every fiftieth embedding, with a seventh of the labels moved on as label noise."""
+    noisy_label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", noisy_label)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+HARD_NEGATIVE_TRIPLETS_SQL = """
+WITH usable AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+           [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_same, list_inner_product(a.v, r.v)::BIGINT AS score
+    FROM usable a JOIN usable r ON len(a.v) = len(r.v) AND a.vec_id != r.vec_id WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT * FROM scored WHERE is_same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every text's size in bytes and tokens, and whether it is too long for a context of 512 tokens."""
+    counts = count_tokens(_documents(spark, folder), load_tokenizer())
+    return counts.withColumn("over_limit", counts.n_tokens > CONTEXT_TOKENS)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten the embeddings, as integer codes far from zero, and give one row per vector and leading component.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of ``n``; null beyond 64 bits.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(IS_FINITE)
+    codes = vectors.selectExpr("vec_id", "transform(embedding, c -> floor(64 * double(c)) + 1000000) AS embedding")
+    with Scratch(spark, "codes") as scratch:
+        codes = scratch.stage(codes)
+        moments = whitening.moments(codes)
+        model = whitening.Whitening.from_moments(moments, N_WHITENED_COMPONENTS)
+        gaps = F.zip_with("embedding", F.lit(moments.sums).cast("array<long>"), lambda x, total: moments.n * x - total)
+        squares = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+        whitened = whitening.whiten(codes, model).select("vec_id", squares.alias("deviation"), "whitened")
+        whitened = stage(whitened, "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(moments.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
