@@ -75,6 +75,6 @@ def jitter_choices(draws: Draws) -> list[str]:
     ]
 
 
-def augmentation(draws: Draws) -> str:
+def augmentation(draws: Draws, *more_fields: str) -> str:
     """A struct with all choices for one augmented view of a picture."""
-    return crop_box(draws, flip_choice(draws), rotation_angle(draws), *jitter_choices(draws))
+    return crop_box(draws, flip_choice(draws), rotation_angle(draws), *jitter_choices(draws), *more_fields)

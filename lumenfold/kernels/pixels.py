@@ -31,34 +31,31 @@ def to_bytes(picture: np.ndarray) -> bytes:
     return np.stack(picture.astype(np.uint8, copy=False), axis=-1).tobytes()
 
 
-def resize(
-    picture: np.ndarray, width: int, height: int, columns: range | None = None, rows: range | None = None
-) -> np.ndarray:
-    """Antialiased bilinear resampling. With ``columns`` and ``rows``, only those are computed, in their order."""
-    columns, rows = columns or range(width), rows or range(height)
+def resize(picture: np.ndarray, width: int, height: int) -> np.ndarray:
+    """Antialiased bilinear resampling."""
     _, source_height, source_width = picture.shape
     # Rows are blended in the stored byte order, so a large picture is shrunk before it is split into channels.
     stored = picture.transpose(1, 2, 0)
-    blended = np.empty((len(rows), 3 * source_width), np.float32)
-    for targets, sources, weights in _bands(source_height, height, rows):
+    blended = np.empty((height, 3 * source_width), np.float32)
+    for targets, sources, weights in _bands(source_height, height):
         np.matmul(weights.T, stored[sources].astype(np.float32).reshape(len(weights), -1), out=blended[targets])
-    channel_rows = blended.reshape(len(rows), source_width, 3).transpose(2, 0, 1).reshape(-1, source_width)
-    resized = np.empty((3 * len(rows), len(columns)), np.float32)
-    for targets, sources, weights in _bands(source_width, width, columns):
+    channel_rows = blended.reshape(height, source_width, 3).transpose(2, 0, 1).reshape(-1, source_width)
+    resized = np.empty((3 * height, width), np.float32)
+    for targets, sources, weights in _bands(source_width, width):
         np.matmul(channel_rows[:, sources], weights, out=resized[:, targets])
-    return np.rint(resized, out=resized).reshape(3, len(rows), len(columns))
+    return np.rint(resized, out=resized).reshape(3, height, width)
 
 
 @functools.lru_cache(maxsize=1024)
-def _bands(source_side: int, output_side: int, outputs: range) -> list[tuple[slice, slice, np.ndarray]]:
+def _bands(source_side: int, output_side: int) -> list[tuple[slice, slice, np.ndarray]]:
     """Triangle weights along one axis, cut into bands of outputs that each draw on a short span of sources."""
     scale = source_side / output_side
     radius = max(1.0, scale)
     per_band = max(1, int(BAND_SOURCES / scale))
     bands = []
-    for start in range(0, len(outputs), per_band):
+    for start in range(0, output_side, per_band):
         targets = slice(start, start + per_band)
-        centres = (np.array(outputs[targets]) + 0.5) * scale
+        centres = (np.array(range(output_side)[targets]) + 0.5) * scale
         first, stop = max(0, int(centres.min() - radius)), min(source_side, math.ceil(centres.max() + radius))
         weights = np.maximum(0, 1 - np.abs(np.arange(first, stop)[:, None] + 0.5 - centres) / radius)
         bands.append((targets, slice(first, stop), (weights / weights.sum(axis=0)).astype(np.float32)))

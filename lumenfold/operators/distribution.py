@@ -1,6 +1,6 @@
 """How rows get to tasks: size-checked broadcasts, salted joins, and spreading."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from lumenfold.sources.storage import checkpoint
 
 ROWS_PER_SALT = 512
 MAX_SALTED_KEYS = 10_000
+# A file with more rows than this is worth copying to several tasks.
+ROWS_PER_FILE = 4_096
 BYTES_PER_ROW = 16
 BYTES_PER_VALUE = 8
 SPREAD_BYTES_PER_CORE = 128 << 20
@@ -26,41 +28,75 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[s
     return salted_join(rows, table, key, row_key, how)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner", n_partitions: int = 0
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join in which the ``rows`` of each frequent key, null included, are dealt over several tasks.
 
     They are dealt by a hash of ``row_key``, and the key's ``table`` rows are copied to each task. Only the most
     frequent keys are salted, which bounds their broadcast; all others join as usual, so no row is lost.
-    With ``n_partitions``, the result has that many, and a row's partition does not depend on the session.
+    The keys of ``rows`` are read twice, so store rows that are costly to compute.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot_keys = _hot_keys(rows, key, ROWS_PER_SALT)
+    copied = _copied(table, key, hot_keys).hint("merge")
+    return _dealt(rows, key, row_key, hot_keys).join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int) -> DataFrame:
+    salts = rows.groupBy(F.col(key).alias("_hot_key")).agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
+    return salts.where("_salts > 1").orderBy(F.desc("_salts"), "_hot_key").limit(MAX_SALTED_KEYS)
+
+
+def _dealt(rows: DataFrame, key: str, row_key: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return _salted(rows, key, hot_keys, f"pmod(hash({', '.join(row_key)}), coalesce(_salts, 1))")
+
+
+def _copied(table: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    return _salted(table, key, hot_keys, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.join(hot_keys, F.expr(f"{key} <=> _hot_key"), "left")
-        marked = marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
-        return marked.repartition(n_partitions, key, "_salt") if n_partitions else marked
 
-    dealt = salted(rows, f"pmod(hash({', '.join(row_key)}), coalesce(_salts, 1))")
-    copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+def _salted(frame: DataFrame, key: str, hot_keys: DataFrame, salt: str) -> DataFrame:
+    marked = frame.join(F.broadcast(hot_keys), F.expr(f"{key} <=> _hot_key"), "left")
+    return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
 
 
 def join_listed(files: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """Join ``files`` with a computed list of short rows, one for each value of ``key``.
+    """Join ``files`` with a computed list of short rows, a few at most for each value of ``key``.
+
+    No file content is shuffled if the files are bucketed by the key, or if the list fits the broadcast limit. The
+    list is measured first, since adaptive execution would find that out only after it had shuffled the content.
+    Otherwise each task holds the rows of its own files in a hash table, so content is never sorted.
+    """
+    return _join_stored(files, checkpoint(listed), key)
+
+
+def _join_stored(files: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    if _fits_broadcast(listed):
+        return files.join(F.broadcast(listed), key)
+    return files.join(listed.join(files.select(key).hint("merge"), key, "left_semi").hint("shuffle_hash"), key)
+
+
+def join_files(
+    rows: DataFrame, files: DataFrame, key: str, row_key: Sequence[str], prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each row that has a file, with what ``prepare`` makes of that file. The rows go to the files.
 
-    The list is measured first. If it fits the broadcast limit, no file content is shuffled; adaptive execution
-    would find that out only after it had written the content to the shuffle.
+    A file's rows travel in one bounded list, so the file is prepared once for all of them, and stays where it is as
+    in ``join_listed``. Only a file with thousands of rows is copied to several tasks, which share those rows.
     """
-    listed = checkpoint(listed)
-    return files.join(F.broadcast(listed) if _fits_broadcast(listed) else listed.hint("merge"), key)
+    spark, rows = rows.sparkSession, rows.where(F.col(key).isNotNull())
+    hot_table = _hot_keys(rows, key, ROWS_PER_FILE).toArrow()
+    hot_keys, is_hot = spark.createDataFrame(hot_table), F.col(key).isin(hot_table["_hot_key"].to_pylist())
+    dealt = _dealt(rows.selectExpr(key, f"struct(* EXCEPT ({key})) AS _row", *row_key), key, row_key, hot_keys)
+    # This bounds the lists of files that are frequent, but not among the salted ones.
+    lot = F.expr(f"row_number() OVER (PARTITION BY {key}, _salt ORDER BY {', '.join(row_key)}) div {2 * ROWS_PER_FILE}")
+    lots = dealt.withColumn("_lot", lot).groupBy(key, "_salt", "_lot").agg(F.collect_list("_row").alias("_rows"))
+    lots = checkpoint(lots.drop("_lot"))
+    paired = _join_stored(files, lots.where(~is_hot), key)
+    if hot_table.num_rows:
+        n_tasks = sum(hot_table["_salts"].to_pylist())
+        copies = _copied(files.where(is_hot), key, hot_keys).repartition(n_tasks, key, "_salt")
+        shares = lots.where(is_hot).repartition(n_tasks, key, "_salt").hint("shuffle_hash")
+        paired = paired.unionByName(copies.join(shares, [key, "_salt"]))
+    return prepare(paired).selectExpr(key, "inline_outer(_rows)", f"* EXCEPT ({key}, _salt, _rows)")
 
 
 def narrow_to(files: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

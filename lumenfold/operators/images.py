@@ -6,6 +6,9 @@ operator is one Arrow stage with no shuffle.
 
 Every operator hands its whole result to an ``Output``. The default ones store it in a column. One that reduces
 it, as a backbone does, runs in the same stage, so the 600 KB of a tensor never have to leave the task.
+
+The chains that end in a network's input cut and resize their square in the JVM. So 150 KB go to Python for each
+tensor, however large the photo is.
 """
 
 import itertools
@@ -14,7 +17,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lumenfold import jvm
 from lumenfold.functions import geometry
 from lumenfold.functions.geometry import JITTER_FACTORS, Draws
 from lumenfold.kernels import pixels
@@ -27,10 +32,10 @@ CROP_SIDE = 224
 TENSORS_PER_STACK = 8
 
 PICTURE_COLUMNS = ("width", "height", "pixels")
-EVAL_COLUMNS = ("resized_width", "resized_height", "center_left", "center_top")
 BOX_COLUMNS = ("crop_left", "crop_top", "crop_width", "crop_height")
 JITTER_COLUMNS = (*JITTER_FACTORS, "step_order")
-AUGMENT_COLUMNS = (*BOX_COLUMNS, "flipped", "angle", *JITTER_COLUMNS)
+FINISH_COLUMNS = ("flipped", "angle", *JITTER_COLUMNS)
+AUGMENT_COLUMNS = (*BOX_COLUMNS, *FINISH_COLUMNS)
 
 
 class Output(NamedTuple):
@@ -63,31 +68,48 @@ def valid_pictures(pictures: DataFrame) -> DataFrame:
 
 
 def with_eval_geometry(pictures: DataFrame) -> DataFrame:
-    """Add the ``EVAL_COLUMNS`` that ``eval_tensor`` needs."""
+    """Add ``resized_width, resized_height``, and the ``center_left, center_top`` of the square within that size."""
     offsets = geometry.center_offsets("resized_width", "resized_height", CROP_SIDE)
     return pictures.selectExpr("*", *geometry.resized_size(SHORT_SIDE), *offsets)
 
 
 def with_augmentation(pictures: DataFrame, draws: Draws) -> DataFrame:
-    """Add the ``AUGMENT_COLUMNS`` that ``augmented_tensor`` needs."""
+    """Add the random choices, the ``AUGMENT_COLUMNS``."""
     return pictures.selectExpr("*", f"inline(array({geometry.augmentation(draws)}))")
 
 
+def with_square(pictures: DataFrame, is_augmented: bool | str) -> DataFrame:
+    """Replace each picture by its 224-pixel square: its resized box where ``is_augmented``, and else its centre.
+
+    The box comes from ``with_augmentation``, and the centre from ``with_eval_geometry``. Of the resized picture, only
+    that central square is ever computed.
+    """
+
+    def axis(side: str, start: str) -> str:
+        box = (f"crop_{start}", f"crop_{side}", CROP_SIDE, 0, CROP_SIDE)
+        centre = (0, side, f"resized_{side}", f"center_{start}", CROP_SIDE)
+        either = (f"if({is_augmented}, {of_box}, {of_centre})" for of_box, of_centre in zip(box, centre))
+        span = {True: box, False: centre}.get(is_augmented, either)
+        return f"struct({', '.join(f'bigint({number})' for number in span)})"
+
+    spark = pictures.sparkSession
+    resample = jvm.as_function(spark, jvm.new_helper(spark, "Resampler"), "lumenfold_resample", "binary")
+    square = resample("pixels", "width", F.expr(axis("width", "left")), F.expr(axis("height", "top")))
+    return pictures.withColumns({"pixels": square, "width": F.expr(f"{CROP_SIDE}L"), "height": F.expr(f"{CROP_SIDE}L")})
+
+
 def picture_of(row: Record) -> np.ndarray:
     return pixels.from_bytes(row["pixels"], row["width"], row["height"])
 
 
 def eval_tensor(row: Record) -> np.ndarray:
-    """Resize, crop the centre and normalise. Only the central square of the resized picture is ever computed."""
-    columns = range(row["center_left"], row["center_left"] + CROP_SIDE)
-    rows = range(row["center_top"], row["center_top"] + CROP_SIDE)
-    return pixels.normalize(pixels.resize(picture_of(row), row["resized_width"], row["resized_height"], columns, rows))
+    """Normalise a central square."""
+    return pixels.normalize(picture_of(row).astype(np.float32, order="C"))
 
 
 def augmented_tensor(row: Record) -> np.ndarray:
-    """Crop, flip, rotate, jitter and normalise. The flip is free: resizing just fills the columns in reverse."""
-    columns = range(CROP_SIDE)[:: -1 if row["flipped"] else 1]
-    square = pixels.resize(_box_of(row), CROP_SIDE, CROP_SIDE, columns)
+    """Flip, rotate, jitter and normalise the square of a box, by its ``FINISH_COLUMNS``."""
+    square = np.ascontiguousarray(pixels.flip(picture_of(row), row["flipped"]))
     return pixels.normalize(_jittered(pixels.rotate(square, row["angle"]), row))
 
 
@@ -169,46 +191,46 @@ def color_jitter(pictures: DataFrame, draws: Draws = Draws(), output: Output = P
 
 
 def eval_tensors(pictures: DataFrame, output: Output = TENSOR) -> DataFrame:
-    """The 3 x 224 x 224 tensor by which each picture is scored."""
-    return map_pictures(with_eval_geometry(pictures), output, eval_tensor, EVAL_COLUMNS)
+    """The 3 x 224 x 224 tensor by which each picture is scored: resized, cropped at the centre and normalised."""
+    return map_pictures(with_square(with_eval_geometry(pictures), False), output, eval_tensor)
 
 
 def augmented_tensors(pictures: DataFrame, draws: Draws = Draws(), output: Output = TENSOR) -> DataFrame:
     """The 3 x 224 x 224 tensor by which each picture is learnt in one epoch."""
-    return map_pictures(with_augmentation(pictures, draws), output, augmented_tensor, AUGMENT_COLUMNS)
+    return map_pictures(with_square(with_augmentation(pictures, draws), True), output, augmented_tensor, FINISH_COLUMNS)
 
 
 def reduce_pictures(pictures: DataFrame, reducer: Reducer) -> DataFrame:
     """Replace each picture by the vector that the ``reducer`` makes of its tensor from ``eval_tensors``."""
-    return map_rows(
-        with_eval_geometry(pictures),
-        lambda row: {"tensor": eval_tensor(row)},
-        inputs=[*PICTURE_COLUMNS, *EVAL_COLUMNS],
-        outputs=f"{reducer.name} {reducer.kind}",
-        keep=[column for column in pictures.columns if column not in PICTURE_COLUMNS],
-        finish=lambda rows: [{reducer.name: vector} for vector in reducer.apply(row["tensor"] for row in rows)],
-    )
+    keep = [column for column in pictures.columns if column not in PICTURE_COLUMNS]
+    return _reduce(with_square(with_eval_geometry(pictures), False), eval_tensor, (), reducer, keep)
 
 
 def reduce_views(pictures: DataFrame, draws: Draws, epochs: range, reducer: Reducer) -> DataFrame:
     """Each picture's key with the vector of its plain tensor, as ``epoch`` 0, and of its tensor in each of ``epochs``.
 
-    The latter are made only where ``is_augmented`` is true. A picture goes to Python once, with all its choices.
+    The latter are made only where ``is_augmented`` is true. A picture is decoded once for all its views.
     """
-    numbers = f"array({', '.join(map(str, [0, *epochs]))})"
-    choice = geometry.augmentation(draws._replace(epoch="epoch"))
-    choices = f"transform(filter({numbers}, epoch -> epoch > 0 AND is_augmented), epoch -> {choice}) AS choices"
+    numbers = f"filter(array({', '.join(map(str, [0, *epochs]))}), epoch -> epoch = 0 OR is_augmented)"
+    choice = geometry.augmentation(draws._replace(epoch="epoch"), "epoch AS epoch")
+    chosen = with_eval_geometry(pictures).selectExpr("*", f"transform({numbers}, epoch -> {choice}) AS choices")
+    # A plain inline would make the optimiser add a filter, and decode each picture once more for that.
+    views = with_square(chosen.selectExpr("* EXCEPT (choices)", "inline_outer(choices)"), "epoch > 0")
 
-    def compute(row: Record) -> Record:
-        augmented = (augmented_tensor({**row, **choice}) for choice in row["choices"])
-        return {"vectors": list(reducer.apply(itertools.chain([eval_tensor(row)], augmented)))}
+    def prepare(row: Record) -> np.ndarray:
+        return augmented_tensor(row) if row["epoch"] else eval_tensor(row)
 
-    reduced = map_rows(
-        with_eval_geometry(pictures).selectExpr("*", choices),
-        compute,
-        inputs=[*PICTURE_COLUMNS, *EVAL_COLUMNS, "choices"],
-        outputs=f"vectors array<{reducer.kind}>",
-        keep=[draws.key],
+    return _reduce(views, prepare, ["epoch", *FINISH_COLUMNS], reducer, [draws.key, "epoch"])
+
+
+def _reduce(
+    squares: DataFrame, prepare: Callable[[Record], np.ndarray], uses: Sequence[str], reducer: Reducer, keep: list[str]
+) -> DataFrame:
+    return map_rows(
+        squares,
+        lambda row: {"tensor": prepare(row)},
+        inputs=[*PICTURE_COLUMNS, *uses],
+        outputs=f"{reducer.name} {reducer.kind}",
+        keep=keep,
+        finish=lambda rows: [{reducer.name: vector} for vector in reducer.apply(row["tensor"] for row in rows)],
     )
-    per_epoch = reduced.selectExpr(draws.key, f"posexplode(vectors) AS (position, {reducer.name})")
-    return per_epoch.selectExpr(draws.key, f"{numbers}[position] AS epoch", reducer.name)

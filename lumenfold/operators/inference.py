@@ -17,7 +17,7 @@ from lumenfold.kernels.network import head_logits
 from lumenfold.models import Backbone, Model
 from lumenfold.operators.dataset import LABEL_KEY
 from lumenfold.operators.decoding import decode_or_black
-from lumenfold.operators.distribution import lookup_join, narrow_to, salted_join, spread
+from lumenfold.operators.distribution import join_files, lookup_join, spread
 from lumenfold.operators.images import Reducer, reduce_pictures
 from lumenfold.session import ship_package
 from lumenfold.sources.folders import content_source
@@ -26,19 +26,14 @@ from lumenfold.sources.folders import content_source
 ROWS_PER_CHUNK = 128
 
 
-def attach_files(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
-    """The rows whose image file exists, each with that file's name and its still undecoded content source."""
-    named = rows.withColumn("file_name", image_path())
-    files = narrow_to(images.select("file_name", content_source(images)), named, "file_name")
-    return salted_join(named, files, "file_name", row_key)
-
-
 def attach_images(rows: DataFrame, images: DataFrame, row_key: Sequence[str] = LABEL_KEY) -> DataFrame:
     """The rows whose image file exists, each with its whole picture; a black one where decoding fails.
 
-    Decoding comes after the join, so pixels are never shuffled.
+    Only labelled files are decoded, each once, and pixels are never shuffled. Nor are the files themselves, if they
+    lie in an image store or the labels fit a broadcast.
     """
-    return decode_or_black(attach_files(rows, images, row_key))
+    files = images.select("file_name", content_source(images))
+    return join_files(rows.withColumn("file_name", image_path()), files, "file_name", row_key, decode_or_black)
 
 
 def usable_features(features: DataFrame, n_features: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Top-k lists, places and running totals that never send a whole group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ HASH_BLOCK_BITS = 10
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 # How the aggregate of the earlier blocks combines with that of the earlier rows in a row's own block.
-COMBINERS = {"sum": "coalesce(_carried, 0) + coalesce(_inside, 0)", "max": "greatest(_carried, _inside)"}
+COMBINERS = {"sum": "coalesce(_carried{0}, 0) + coalesce(_inside{0}, 0)", "max": "greatest(_carried{0}, _inside{0})"}
 
 
 def top_k(frame: DataFrame, k: int, *, largest: Sequence[str] = (), smallest: Sequence[str] = ()) -> DataFrame:
@@ -34,30 +34,39 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], version: str) -> DataF
 
 
 def with_running(
-    frame: DataFrame, aggregate: str, value: str, *, groups: Sequence[str] = (), order: str, block: str
+    frame: DataFrame,
+    aggregate: str,
+    value: str | Mapping[str, str],
+    *,
+    groups: Sequence[str] = (),
+    order: str,
+    block: str,
 ) -> DataFrame:
     """Add ``before``, the sum or max of ``value`` over the group's earlier rows, and ``overall``, that over all.
 
     A plain window sorts each group in one task. Here ``block``, an expression that never falls as ``order``
     rises, cuts the group into stretches that are sorted in parallel; only one row per stretch meets the others.
-    Neither the groups nor the order may be null.
+    Neither the groups nor the order may be null. Values given by name add ``before_<name>`` and ``overall_<name>``.
     """
+    values = {"": value} if isinstance(value, str) else {f"_{name}": sql for name, sql in value.items()}
+
+    def each(template: str) -> list[str]:
+        return [template.format(suffix, sql) for suffix, sql in values.items()]
+
     keys = [*groups, "_block"]
     # A block that cannot be null spares the join a filter on one side, so both sides reuse the input's shuffle.
     blocked = frame.withColumn("_block", F.expr(f"coalesce({block}, 0)"))
-    carried = (
-        blocked.groupBy(*keys)
-        .agg(F.expr(f"{aggregate}({value}) AS _subtotal"))
-        .selectExpr(
-            *keys,
-            f"{aggregate}(_subtotal) OVER ({_partition(groups)} ORDER BY _block {EARLIER_ROWS}) AS _carried",
-            f"{aggregate}(_subtotal) OVER ({_partition(groups)}) AS overall",
-        )
+    subtotals = blocked.groupBy(*keys).agg(*map(F.expr, each(f"{aggregate}({{1}}) AS _subtotal{{0}}")))
+    carried = subtotals.selectExpr(
+        *keys,
+        *each(f"{aggregate}(_subtotal{{0}}) OVER ({_partition(groups)} ORDER BY _block {EARLIER_ROWS}) _carried{{0}}"),
+        *each(f"{aggregate}(_subtotal{{0}}) OVER ({_partition(groups)}) AS overall{{0}}"),
     )
-    inside = f"{aggregate}({value}) OVER ({_partition(keys)} ORDER BY {order} {EARLIER_ROWS}) AS _inside"
+    inside = each(f"{aggregate}({{1}}) OVER ({_partition(keys)} ORDER BY {order} {EARLIER_ROWS}) AS _inside{{0}}")
     # The window leaves the rows partitioned and sorted by block, so a merge join costs them nothing more.
-    joined = blocked.selectExpr("*", inside).join(carried.hint("merge"), keys)
-    return joined.selectExpr("* EXCEPT (_block, _carried, _inside)", f"{COMBINERS[aggregate]} AS before")
+    joined = blocked.selectExpr("*", *inside).join(carried.hint("merge"), keys)
+    working = ", ".join(["_block", *each("_carried{0}, _inside{0}")])
+    return joined.selectExpr(f"* EXCEPT ({working})", *each(f"{COMBINERS[aggregate]} AS before{{0}}"))
 
 
 def with_shuffled_place(frame: DataFrame, draw: str, *, groups: Sequence[str], row_key: Sequence[str]) -> DataFrame:
@@ -68,11 +77,16 @@ def with_shuffled_place(frame: DataFrame, draw: str, *, groups: Sequence[str], r
         "1",
         groups=groups,
         order=", ".join(["_draw", *row_key]),
-        block=f"shiftright(_draw, {64 - HASH_BLOCK_BITS})",
+        block=hash_block("_draw"),
     )
     return placed.withColumnRenamed("before", "place").drop("_draw", "overall")
 
 
+def hash_block(draw: str) -> str:
+    """A ``block`` for ``with_running`` that suits 64-bit hashes: one of 1,024 even ranges."""
+    return f"shiftright({draw}, {64 - HASH_BLOCK_BITS})"
+
+
 def magnitude_block(value: str) -> str:
     """A ``block`` for ``with_running`` that suits measurements: each spans about 0.4% of its values' size."""
     return f"floor(signum({value}) * log1p(abs(double({value}))) * 256)"

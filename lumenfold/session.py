@@ -1,11 +1,12 @@
 """Session defaults, delivery of this package to the executors, and concurrent actions."""
 
+import contextlib
 import functools
 import gc
 import importlib
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -27,6 +28,7 @@ RUNTIME_DEFAULTS = {
     # The usual 4096 rows would hold gigabytes per task where a row is a photo.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +51,19 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
     set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+@contextlib.contextmanager
+def eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that are made and run in here give up their shuffle files at once, unless the user has chosen."""
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers, so that it needs no installation on the cluster."""
     _ship_once(spark.sparkContext)

@@ -15,7 +15,9 @@ from lumenfold.jobs import training as jobs
 from lumenfold.kernels import network
 from lumenfold.models import OnnxBackbone
 from lumenfold.operators import evaluation
+from lumenfold.operators.batching import with_held_out_batches
 from lumenfold.operators.dataset import stratified_split
+from lumenfold.operators.decoding import decode_or_black
 from lumenfold.plans import training as plans
 from lumenfold.sources.checkpoints import best_model
 from lumenfold.sources.tables import read_table
@@ -24,10 +26,10 @@ from lumenfold.training.settings import Settings
 from lumenfold.training.state import Optimizer, load_state
 from tests.support.figures import lead_over_commonest_class, loss_over_test_batches
 from tests.support.networks import channel_mean_network
-from tests.support.rows import assert_same_rows, by_key, json_rows
+from tests.support.rows import assert_same_rows, by_key, json_rows, plan_of
 
 FIGURES = schemas.column_names(schemas.EPOCH_FIGURES)
-SHORT = Settings(epochs=4, lr=3e-3, shards=3, block_momentum=2 / 3, freeze_backbone=True)
+SHORT = Settings(epochs=4, lr=3e-3, shards=3, averagings=2, block_momentum=2 / 3, freeze_backbone=True)
 
 
 def cached(spark, folder):
@@ -125,6 +127,32 @@ def test_written_results_agree_with_the_predictions(spark, medium, tmp_path, joi
     assert +Counter(matrix) == Counter((row.label, row.prediction) for row in tested)
 
 
+def test_validation_batches_are_those_of_the_whole_set_whatever_the_shards(spark, medium, tmp_path):
+    settings = replace(SHORT, epochs=1, batch_size=8)
+    result = jobs.fit_head(*cached(spark, medium), str(tmp_path), settings)
+    batched = with_held_out_batches(result.predictions, "val", 8).where("split != 'test'")
+    as_test = batched.selectExpr("label", "logits", "replace(split, 'val', 'test') AS split", "val_batch AS test_batch")
+    assert result.history.first().val_loss == pytest.approx(loss_over_test_batches(as_test.collect(), 8), rel=1e-5)
+
+
+def test_the_mean_step_is_stretched_only_while_it_is_short():
+    assert (Settings(shards=1).n_parts, Settings(shards=1).momentum, Settings(shards=1).stretch(1)) == (1, 0, 1)
+    many = Settings(shards=32)
+    assert (many.n_parts, many.momentum) == (4, 0.5)
+    assert [many.stretch(n_batches) for n_batches in (1, 16, 1_000)] == [16, 4, 1]
+
+
+def test_pictures_are_decoded_by_more_tasks_than_there_are_shards(spark, medium, monkeypatch):
+    files, decoded = read_table(spark, medium, "class_images"), []
+    rows = stratified_split(files.selectExpr("file_name", "pmod(xxhash64(file_name), 6) AS label"), 0, ["file_name"])
+    monkeypatch.setattr(examples, "decode_or_black", lambda paired: decoded.append(paired) or decode_or_black(paired))
+    dealt = examples.augmented_pictures(rows, files, Settings(shards=1)).for_epoch(1)
+    assert decoded[0].selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+    assert dealt.selectExpr("spark_partition_id()", "length(pixels)").distinct().collect() == [(0, 3 * 224 * 224)]
+    assert plan_of(dealt).index("lumenfold_resample") < plan_of(dealt).index(") Exchange")
+    assert plan_of(dealt.where("part = 0")).count("lumenfold_decode_rgb(") == 1
+
+
 def test_summing_shards_in_a_tree_changes_nothing(spark, medium, tmp_path, monkeypatch):
     def weights_after_training(name):
         jobs.fit_head(*cached(spark, medium), str(tmp_path / name), Settings(shards=5), stop_after=2)
