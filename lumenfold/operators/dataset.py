@@ -10,7 +10,7 @@ from lumenfold.functions.draws import seeded_hash
 from lumenfold.functions.labels import decode_label, encode_label, image_path, is_class
 from lumenfold.functions.sql import exprs
 from lumenfold.operators.distribution import lookup_join
-from lumenfold.operators.ranking import with_shuffled_place
+from lumenfold.operators.ranking import hash_block
 from lumenfold.schemas import CLASSES
 
 LABEL_KEY = ("label_id",)
@@ -87,11 +87,12 @@ def split_sizes(labelled: DataFrame, weight: str = "1") -> DataFrame:
     """
     every_class = labelled.sparkSession.sql(f"SELECT explode(sequence(0L, {len(CLASSES) - 1})), 0")
     rows = labelled.selectExpr("label", f"{weight} AS n").union(every_class)
-    counts = rows.groupBy("label").agg(F.expr("sum(n) AS n"))
-    sizes = _apportion(_apportion(counts, "n", TRAIN_SHARE, "n_train"), "n - n_train", VAL_SHARE, "n_val")
-    return sizes.selectExpr(
-        "label", "n_train", "n_val", f"sum(n_train) OVER () / ({len(CLASSES)} * greatest(n_train, 1)) AS class_weight"
-    )
+    return _with_quotas(rows.groupBy("label").agg(F.expr("sum(n) AS n"))).drop("n")
+
+
+def _with_quotas(classes: DataFrame) -> DataFrame:
+    sizes = _apportion(_apportion(classes, "n", TRAIN_SHARE, "n_train"), "n - n_train", VAL_SHARE, "n_val")
+    return sizes.selectExpr("*", f"sum(n_train) OVER () / ({len(CLASSES)} * greatest(n_train, 1)) AS class_weight")
 
 
 def _share_of(count: str, fraction: Fraction) -> str:
@@ -115,11 +116,21 @@ def stratified_split(labelled: DataFrame, seed: int = 42, row_key: Sequence[str]
 
     Each class is shuffled by a hash of the seed and ``row_key``, which must tell the class's rows apart, so the
     outcome does not depend on how rows are stored. ``place`` is the row's place in its shuffled class.
+
+    The rows are read twice. One pass counts them by class and block of hashes, and that small table gives both the
+    classes' quotas and the place at which each block starts. The other pass ranks the rows within their blocks.
     """
     draw = seeded_hash(seed, "split", "label", *row_key)
-    placed = with_shuffled_place(labelled, draw, groups=["label"], row_key=row_key)
-    return placed.join(F.broadcast(split_sizes(labelled)), "label").selectExpr(
-        "* EXCEPT (n_train, n_val)",
+    blocked = labelled.withColumn("_block", F.expr(hash_block(draw)))
+    counts = blocked.groupBy("label", "_block").count()
+    classes = counts.groupBy("label").agg(*exprs("sum(count) AS n", "collect_list(struct(_block, count)) AS blocks"))
+    start = "sum(count) OVER (PARTITION BY label ORDER BY _block) - count AS _start"
+    blocks = _with_quotas(classes).selectExpr("*", "inline(blocks)").selectExpr("* EXCEPT (n, blocks, count)", start)
+    inside = f"row_number() OVER (PARTITION BY label, _block ORDER BY {', '.join([draw, *row_key])}) - 1 AS _inside"
+    ranked = blocked.selectExpr("*", inside).join(F.broadcast(blocks), ["label", "_block"])
+    return ranked.selectExpr(
+        "* EXCEPT (_block, _start, _inside, n_train, n_val)",
+        "_start + _inside AS place",
         "CASE WHEN place < n_train THEN 'train' WHEN place < n_train + n_val THEN 'val' ELSE 'test' END AS split",
     )
 

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from lumenfold import schemas
+from lumenfold.functions.draws import seeded_hash
 from lumenfold.jobs import dataset as jobs
 from lumenfold.operators import dataset
 from lumenfold.plans import labels as plans
 from lumenfold.sources.tables import read_table
-from tests.support.rows import assert_same_rows, by_key, json_rows, table_rows
+from tests.support.rows import assert_same_rows, by_key, json_rows, plan_of, table_rows
 
 
 def largest_remainder(counts, places):
@@ -50,6 +51,16 @@ def test_split_depends_on_seed_and_rows_only(spark, large):
     assert splits(labelled.repartition(7, "tags"), 42) == expected != splits(labelled, 43)
 
 
+def test_split_follows_the_order_of_the_hashes_and_scans_twice(spark, large):
+    split = dataset.stratified_split(dataset.filter_classes(read_table(spark, large, "photo_labels")))
+    assert plan_of(split).count(") Scan parquet") == 2
+    rows = split.selectExpr("label", seeded_hash(42, "split", "label", "label_id"), "place", "split").collect()
+    for label in range(6):
+        _, _, places, splits = zip(*sorted(row for row in rows if row.label == label))
+        assert places == tuple(range(len(places)))
+        assert list(splits) == sorted(splits, key=["train", "val", "test"].index)
+
+
 def test_absent_classes_weigh_as_one_row(spark):
     counts = [(0, 7, True), (1, 4, True), (2, 4, True)]
     tallies = spark.createDataFrame(counts, "label long, copies long, verified boolean")
