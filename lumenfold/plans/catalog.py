@@ -11,8 +11,8 @@ from lumenfold.sources.tables import read_table, table_path
 
 
 def catalog_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the catalog as Parquet and load it again."""
-    return _stored_and_loaded(read_table(spark, sf_dir, "photo_catalog"), "parquet")
+    """Store the catalog as Parquet, partitioned by image format, and load it again."""
+    return _stored_and_loaded(read_table(spark, sf_dir, "photo_catalog"), "parquet", "format")
 
 
 def catalog_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,9 +20,9 @@ def catalog_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_and_loaded(read_table(spark, sf_dir, "photo_catalog"), "csv")
 
 
-def _stored_and_loaded(catalog: DataFrame, file_format: str) -> DataFrame:
+def _stored_and_loaded(catalog: DataFrame, file_format: str, *partition_by: str) -> DataFrame:
     location = work_folder(catalog.sparkSession, "catalog")
-    write_catalog(catalog, location, file_format)
+    write_catalog(catalog, location, file_format, partition_by)
     return read_catalog(catalog.sparkSession, location, file_format)
 
 

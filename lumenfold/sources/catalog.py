@@ -1,12 +1,13 @@
 """The stored catalog, as Parquet or CSV."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold import schemas
 from lumenfold.sources.keyed_table import KeyedTable
+from lumenfold.sources.partitions import publish_partitioned
 from lumenfold.sources.storage import Folder
 from lumenfold.sources.versions import EXACT_TIMESTAMPS, current_path, has_version, publish
 
@@ -31,10 +32,20 @@ def from_records(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame([tuple(map(record.get, names)) for record in records], schemas.CATALOG)
 
 
-def write_catalog(catalog: DataFrame, location: str, file_format: str = "parquet") -> None:
-    """Store a catalog as ``parquet`` or ``csv``, in place of the one stored there before."""
-    options = CSV_OPTIONS if _is_csv(file_format) else {}
-    publish(catalog, location, file_format, **options)
+def write_catalog(
+    catalog: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Store a catalog as ``parquet`` or ``csv``, in place of the one stored there before.
+
+    Parquet may be partitioned by columns with few values, such as ``format`` or ``camera_make``. It is read back just
+    the same, but a filter on those columns skips the other partitions.
+    """
+    if not _is_csv(file_format):
+        publish_partitioned(catalog, location, partition_by)
+    elif partition_by:
+        raise ValueError("only a Parquet catalog can be partitioned")
+    else:
+        publish(catalog, location, "csv", **CSV_OPTIONS)
 
 
 def read_catalog(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lumenfold.operators.ranking import latest_per_key
+from lumenfold.sources.partitions import partition_keys, publish_partitioned, read_partitioned
 from lumenfold.sources.storage import Folder
 from lumenfold.sources.versions import CHANGES_SUFFIX, complete_versions, publish
 
@@ -21,6 +22,7 @@ class KeyedTable:
     so a small batch does not cost a pass over a large table. Repeating an upsert changes nothing.
 
     Of the rows with one key, that with the highest ``version_column`` wins; without one, the last written.
+    A table that was written in partitions keeps them when it is rewritten.
     """
 
     location: str
@@ -40,14 +42,20 @@ class KeyedTable:
         if not is_first:
             *changes, full = live = self._live_versions(folder)
             if len(changes) >= MAX_CHANGE_SETS or sum(map(folder.size_of, changes)) >= folder.size_of(full):
-                publish(self._merged(spark, live), self.location)
+                keys = partition_keys(spark, f"{self.location}/{full}")
+                publish_partitioned(self._merged(spark, live), self.location, keys)
 
     def _merged(self, spark: SparkSession, versions: list[str]) -> DataFrame:
-        stored = spark.read.schema(self.schema).parquet(*(f"{self.location}/{name}" for name in versions))
-        if len(versions) <= 1:
-            return stored
+        paths = [f"{self.location}/{name}" for name in versions]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        full = read_partitioned(spark, paths.pop(), self.schema)
+        if not paths:
+            return full
         # Version folders sort by age, and so do the paths of their files.
-        versioned = stored.selectExpr("*", f"{self.version_column or '_metadata.file_path'} AS _version")
+        changes = spark.read.schema(self.schema).parquet(*paths)
+        changes = changes.selectExpr("*", f"{self.version_column or '_metadata.file_path'} AS _version")
+        versioned = changes.union(full.selectExpr("*", self.version_column or "''"))
         return latest_per_key(versioned, self.keys, "_version").drop("_version")
 
     @staticmethod
