@@ -1,4 +1,6 @@
-"""Jobs that build, refresh and report on the metadata catalog."""
+"""Jobs that store image files, and build, refresh and report on their metadata catalog."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,9 +8,10 @@ from lumenfold.operators import geo, inventory, reports
 from lumenfold.operators.extraction import current_versions, extract_changes, extract_metadata, newer_than
 from lumenfold.sources.catalog import keyed_catalog, read_catalog, write_catalog
 from lumenfold.sources.folders import FileSource, file_table
+from lumenfold.sources.image_store import ImageStore
 from lumenfold.sources.keyed_table import KeyedTable
 from lumenfold.sources.storage import checkpoint
-from lumenfold.sources.versions import has_version, publish_and_reload
+from lumenfold.sources.versions import has_version
 
 
 def scan_images(spark: SparkSession, images: FileSource) -> DataFrame:
@@ -16,12 +19,22 @@ def scan_images(spark: SparkSession, images: FileSource) -> DataFrame:
     return inventory.scan_images(file_table(spark, images))
 
 
-def build_catalog(spark: SparkSession, images: FileSource, output: str) -> DataFrame:
+def ingest_image_store(spark: SparkSession, images: FileSource, store: str) -> DataFrame:
+    """Load every file of a folder tree into an image store, verify each copy, and return the stored manifest.
+
+    Every job that takes a folder of images takes the store in its place. A later load writes only what has changed.
+    """
+    return ImageStore(spark, store).load(file_table(spark, images))
+
+
+def build_catalog(spark: SparkSession, images: FileSource, output: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Extract every image's metadata, store it in ``output/parquet`` and ``output/csv``, and return the stored rows.
 
-    The files are read once; the CSV is made from the Parquet. A rerun replaces both.
+    The files are read once; the CSV is made from the Parquet. A rerun replaces both. ``partition_by`` is as for
+    ``write_catalog``.
     """
-    catalog = publish_and_reload(extract_metadata(file_table(spark, images)), f"{output}/parquet")
+    write_catalog(extract_metadata(file_table(spark, images)), f"{output}/parquet", partition_by=partition_by)
+    catalog = read_catalog(spark, f"{output}/parquet")
     write_catalog(catalog, f"{output}/csv", "csv")
     return catalog
 

@@ -9,6 +9,19 @@ from lumenfold.sources.storage import work_folder
 from lumenfold.sources.tables import read_table, table_path
 
 
+def ingest_image_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the whole folder tree into an image store, verify every copy, and give the manifest."""
+    files = read_table(spark, sf_dir, "photo_files")
+    return jobs.ingest_image_store(spark, files, work_folder(spark, "image-store")).drop("load_no")
+
+
+STORE_MANIFEST_SQL = """
+SELECT path, if(content IS NULL, 'unreadable', 'stored') AS status, modified_at,
+       octet_length(content) AS n_bytes, md5(content) AS content_md5
+FROM photo_files
+"""
+
+
 def build_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the folder tree into a stored catalog of size, camera, time and position."""
     files = read_table(spark, sf_dir, "photo_files")

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold import jvm
+from lumenfold.sources.image_store import ImageStore
 from lumenfold.sources.storage import Folder, checkpoint
 
 FileSource = str | DataFrame
-"""The location of a folder tree, or a table of its files."""
+"""The location of a folder tree or of an image store, or a table of its files."""
 
 ROOT_COLUMN = "root_uri"
 LISTED_FILES = "path string, modified_at timestamp_ntz, listed_bytes bigint"
@@ -26,8 +27,11 @@ FILES_PER_TASK = 2_000
 
 
 def file_table(spark: SparkSession, source: FileSource) -> DataFrame:
-    """The files of a folder tree; a table of files is passed through."""
-    return source if isinstance(source, DataFrame) else read_folder(spark, source)
+    """The files of a folder tree or an image store; a table of files is passed through."""
+    if isinstance(source, DataFrame):
+        return source
+    store = ImageStore(spark, source)
+    return store.read() if store.exists() else read_folder(spark, source)
 
 
 def image_table(spark: SparkSession, source: FileSource) -> DataFrame:
@@ -38,7 +42,8 @@ def image_table(spark: SparkSession, source: FileSource) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return source
-    return read_folder(spark, source).selectExpr("path AS file_name", ROOT_COLUMN)
+    files = file_table(spark, source)
+    return files.selectExpr("path AS file_name", ROOT_COLUMN if ROOT_COLUMN in files.columns else "content")
 
 
 def content_source(images: DataFrame) -> str:

@@ -45,6 +45,13 @@ class Folder:
         """The bytes held by a file or subfolder."""
         return self._file_system.getContentSummary(self._new_path(self._path, name)).getLength()
 
+    def read(self, name: str) -> bytes:
+        stream = self._file_system.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def add_file(self, name: str, data: bytes) -> None:
         """Create a file that appears whole or not at all. Until then it has a name that Spark's readers skip."""
         if self.exists(name):

@@ -5,13 +5,16 @@ import re
 
 import pytest
 
-from lumenfold.jobs import scoring, training
+from lumenfold.jobs import catalog, scoring, training
+from lumenfold.operators import distribution
 from lumenfold.operators.dataset import filter_classes
 from lumenfold.operators.inference import attach_images
 from lumenfold.schemas import CLASS_IMAGES
+from lumenfold.sources.folders import image_table
 from lumenfold.sources.tables import read_table, stream_parquet
 from lumenfold.streaming.classifier import classify_images
 from lumenfold.training.settings import Settings
+from tests.support.rows import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -24,6 +27,16 @@ def image_files(spark, small, tmp_path_factory):
     return location
 
 
+@pytest.fixture(scope="module")
+def store(spark, small, tmp_path_factory):
+    """The class images in a store that has seen an earlier load, some of whose files have changed since."""
+    location = str(tmp_path_factory.mktemp("store"))
+    for content in ("if(file_name < 'im2', X'00', content) AS content", "content"):
+        columns = "file_name AS path", "TIMESTAMP_NTZ '2025-01-01' AS modified_at", content
+        catalog.ingest_image_store(spark, read_table(spark, small, "class_images").selectExpr(*columns), location)
+    return location
+
+
 @contextlib.contextmanager
 def expecting(spark, shuffles, decodings=None):
     def executions():
@@ -53,9 +66,52 @@ def test_scoring_shuffles_no_content(spark, small, image_files, tmp_path):
 def test_attaching_shuffles_content_once(spark, small, image_files):
     labelled = filter_classes(read_table(spark, small, "photo_labels"))
     with expecting(spark, shuffles=1, decodings=1):
+        paired = attach_images(labelled, spark.read.parquet(image_files))
+        paired.collect()
+    assert not re.search(r"\) Sort.*\nInput .*\bcontent#", plan_of(paired))
+
+
+def test_attaching_few_labels_shuffles_no_content(spark, small, image_files):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    labelled = filter_classes(read_table(spark, small, "photo_labels"))
+    with expecting(spark, shuffles=0, decodings=1):
         attach_images(labelled, spark.read.parquet(image_files)).collect()
 
 
+@pytest.mark.parametrize("n_partitions", [2, 11])
+def test_attaching_from_a_store_shuffles_no_content_at_any_size(spark, small, store, image_files, n_partitions):
+    labelled = filter_classes(read_table(spark, small, "photo_labels"))
+    expected = attach_images(labelled, spark.read.parquet(image_files).where("content IS NOT NULL")).collect()
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    try:
+        with expecting(spark, shuffles=0, decodings=1):
+            assert_same_rows(attach_images(labelled, image_table(spark, store)).collect(), expected)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_a_file_is_prepared_once_for_its_rows_and_a_hot_one_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "ROWS_PER_FILE", 100)
+    rows = spark.range(3_000).selectExpr("id", "if(id < 2000, nullif(id % 50, 7), 0) AS name")
+    files = spark.range(40).selectExpr("id AS name")
+
+    def prepare(paired):
+        return paired.selectExpr("*", "monotonically_increasing_id() AS preparation", "spark_partition_id() AS task")
+
+    joined = distribution.join_files(rows, files, "name", ["id"], prepare).collect()
+    assert_same_rows([(row.id, row.name) for row in joined], rows.where("name < 40").collect())
+    assert len({row.preparation for row in joined if row.name}) == 38
+    assert len({row.task for row in joined if row.name == 0}) > 4
+
+
+@pytest.mark.parametrize("frozen", [True, False])
+def test_training_from_a_store_shuffles_no_content(spark, small, store, model, tmp_path, frozen):
+    inputs = read_table(spark, small, "label_files"), store, model.backbone(), str(tmp_path)
+    with expecting(spark, shuffles=0):
+        training.train_classifier(spark, *inputs, Settings(epochs=1, freeze_backbone=frozen))
+
+
 @pytest.mark.parametrize("frozen", [True, False])
 def test_training_shuffles_content_once(spark, small, image_files, model, tmp_path, frozen):
     inputs = read_table(spark, small, "label_files"), spark.read.parquet(image_files), model.backbone(), str(tmp_path)
