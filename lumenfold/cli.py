@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenfold import schemas
 from lumenfold.jobs import catalog, dataset, scoring, training
 from lumenfold.models import Backbone, OnnxBackbone
+from lumenfold.operators.trips import photo_trips
 from lumenfold.session import build_session
+from lumenfold.sources.catalog import read_catalog
 from lumenfold.sources.checkpoints import best_model
 from lumenfold.sources.label_csv import read_features
 from lumenfold.sources.tables import stream_parquet
@@ -22,7 +24,8 @@ from lumenfold.streaming import classifier as classifier_streams
 from lumenfold.training.settings import Settings
 
 LOCATIONS = {
-    "images": "folder of image files",
+    "images": "folder of image files, or an image store",
+    "store": "image store; made if it does not exist",
     "labels": "label CSV file, or a folder of them",
     "label_table": "Parquet table with label_id, photo_id and semantic_bucket",
     "features": "Parquet table with photo_id and features, as the embed command writes it",
@@ -44,9 +47,14 @@ STREAMS = {
 }
 
 
+def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a folder tree into an image store, and verify every copy."""
+    return catalog.ingest_image_store(spark, args.images, args.store).groupBy("status", "load_no").count()
+
+
 def build_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract the metadata of a folder tree into a Parquet and a CSV catalog."""
-    return catalog.build_catalog(spark, args.images, args.output)
+    return catalog.build_catalog(spark, args.images, args.output, args.partition_by)
 
 
 def refresh_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -60,6 +68,11 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish_and_reload(sections, args.output).orderBy("section", "item")
 
 
+def trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Group the photos of each folder in a stored catalog into trips."""
+    return publish_and_reload(photo_trips(read_catalog(spark, args.catalog), args.gap_hours), args.output)
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile a folder tree from its raw files."""
     return publish_and_reload(catalog.profile_folder(spark, args.images), args.output).orderBy("section", "item")
@@ -122,6 +135,12 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.evaluate_saved_model(spark, labels, args.images, args.models, args.output, args.onnx)
 
 
+def validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Validate every stored checkpoint on the current labels and cached features, and mark the best."""
+    figures = scoring.validate_checkpoints(spark, *_labels_and_features(spark, args), args.models, args.batch_size)
+    return publish_and_reload(figures, args.output).orderBy("model_id")
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from arriving Parquet files."""
     if (args.kind == "classify") != (args.models is not None) or (args.onnx and not args.models):
@@ -146,9 +165,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(location, help=LOCATIONS[location])
         return command
 
-    add(build_catalog, "images", "output")
+    add(ingest, "images", "store")
+    add(build_catalog, "images", "output").add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
     add(refresh_catalog, "images", "catalog").add_argument("--output", help="keep a refreshed copy here instead")
     add(report, "catalog", "output").add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    add(trips, "catalog", "output").add_argument("--gap-hours", type=int, default=24, help="a longer pause ends a trip")
     add(profile, "images", "output")
     add(locate, "images", "output")
     labeller, _ = (add(run, "images", "tags", "keywords", "output") for run in (label, subjects))
@@ -169,7 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--batch-size", type=int, default=Settings.batch_size)
         command.add_argument("--seed", type=int, default=Settings.seed)
         command.add_argument("--shards", type=int, default=Settings.shards, help="tasks that train side by side")
-        command.add_argument("--block-momentum", type=float, default=Settings.block_momentum, help="about 1 - 1/shards")
+        command.add_argument("--averagings", type=int, help="of the shards in each epoch; by default one per 8 shards")
+        command.add_argument("--block-momentum", type=float, help="between averagings; 0.5 if there are 2+ shards")
     for command in (trainer, fitter):
         command.add_argument("--lr", type=float, default=Settings.lr)
         command.add_argument("--weight-decay", type=float, default=Settings.weight_decay)
@@ -181,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     for choice in backbones:
         choice.add_argument("--models", help="use the backbone of the best checkpoint in this folder")
     scorers = [add(classify, "images", "models", "output"), add(evaluate, "labels", "images", "models", "output")]
+    add(validate, "label_table", "features", "models", "output").add_argument("--batch-size", type=int, default=32)
     streamer = add(stream, "landing", "output")
     for options in [*backbones, *scorers, streamer]:
         options.add_argument("--onnx", type=_onnx_backbone, metavar="FILE", help="use this network as frozen backbone")

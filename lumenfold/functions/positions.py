@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARTH_RADIUS_KM = 6371
+
 
 def dms_to_decimal(dms: str, hemisphere: str | None = None) -> Column:
     """An array of degrees, minutes and seconds as decimal degrees; negative for a ``hemisphere`` of S or W."""
@@ -21,6 +23,13 @@ def has_valid_position(latitude: str = "latitude", longitude: str = "longitude")
     return F.expr(f"{latitude} >= -90 AND {latitude} <= 90 AND {longitude} >= -180 AND {longitude} <= 180")
 
 
+def great_circle_km(start: str, end: str) -> str:
+    """SQL for the distance between two structs of ``latitude, longitude``; null if either is."""
+    north, east = (f"pow(sin(radians({end}.{axis} - {start}.{axis}) / 2), 2)" for axis in ("latitude", "longitude"))
+    haversine = f"({north} + cos(radians({start}.latitude)) * cos(radians({end}.latitude)) * {east})"
+    return f"{2 * EARTH_RADIUS_KM} * atan2(sqrt({haversine}), sqrt(greatest(1 - {haversine}, 0)))"
+
+
 def grid_cell(coordinate: str, cell_degrees: float = 1.0) -> Column:
     """The index of the grid row or column that holds a coordinate."""
     return F.expr(f"floor({coordinate} / {cell_degrees}D)")

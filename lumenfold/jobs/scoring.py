@@ -1,13 +1,13 @@
-"""Jobs that apply a stored model to image files."""
+"""Jobs that apply stored models to image files and cached features."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.functions.labels import encode_label, photo_id_of
 from lumenfold.models import Backbone
-from lumenfold.operators import evaluation, inference
+from lumenfold.operators import evaluation, inference, validation
 from lumenfold.operators.dataset import tally_labels
 from lumenfold.operators.distribution import narrow_to
-from lumenfold.sources.checkpoints import ModelSource, best_model
+from lumenfold.sources.checkpoints import ModelSource, best_model, read_models
 from lumenfold.sources.folders import FileSource, image_table
 from lumenfold.sources.storage import checkpoint
 from lumenfold.sources.versions import publish_and_reload, publish_json
@@ -50,3 +50,13 @@ def evaluate_saved_model(
     metrics = evaluation.accuracy_and_f1(matrix, keys=[], weight="n")
     publish_json(metrics.selectExpr(f"{model.model_id}L AS model_id", "*"), f"{output}/metrics")
     return evaluation.class_scores(matrix, weight="n")
+
+
+def validate_checkpoints(
+    spark: SparkSession, labels: DataFrame, features: DataFrame, models: ModelSource, batch_size: int = 32
+) -> DataFrame:
+    """Validate every stored checkpoint on the labels and their cached features, and mark the best.
+
+    The scores stored with a checkpoint stem from the labels of its day, so they do not compare across runs.
+    """
+    return validation.validate_checkpoints(labels, features, read_models(spark, models), batch_size)

@@ -1,4 +1,4 @@
-"""Classifier quality from raw scores: loss, accuracy, F1, class reports and confusion matrices.
+"""Classifier quality from raw scores: loss, accuracy, F1, class reports, confusion matrices and ranking.
 
 ``keys`` names the columns that identify an evaluation. Scores are first reduced to a few sums per class, so a
 run that holds most of the rows costs no more in the shuffle than any other.
@@ -13,6 +13,7 @@ from lumenfold.functions.labels import decode_label
 from lumenfold.functions.numbers import cross_entropy, first_largest, is_finite_vector
 from lumenfold.functions.sql import exprs, string_literal
 from lumenfold.operators.distribution import lookup_join
+from lumenfold.operators.ranking import magnitude_block, with_running
 from lumenfold.schemas import CLASSES
 
 PASS_KEYS = ("run_id", "split", "epoch")
@@ -128,6 +129,31 @@ def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = (), weight: s
     )
 
 
+def class_ranking_quality(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """For every class: how well its margin over the best other logit ranks its own rows first, at all thresholds.
+
+    ``roc_auc`` is the share of pairs of a positive and a negative row that are in order, a tie counting half.
+    ``average_precision`` averages, over the positives, the precision among all rows with at least their margin. Each is
+    null where it has nothing to average. Both are exact, yet no evaluation is sorted in one task.
+    """
+    logits = [f"double(get(logits, {label}))" for label in LABELS]
+    margins = (f"{logit} - greatest({', '.join(other for other in logits if other != logit)})" for logit in logits)
+    scored = predictions.selectExpr(*keys, "label AS truth", f"posexplode(array({', '.join(margins)})) (label, margin)")
+    classes = [*keys, "label"]
+    ties = scored.groupBy(*classes, "margin").agg(*exprs("count_if(truth = label) pos", "count_if(truth != label) neg"))
+    counts = {"pos": "pos", "neg": "neg"}
+    ranked = with_running(ties, "sum", counts, groups=classes, order="margin", block=magnitude_block("margin"))
+    precision = "(overall_pos - before_pos) / (overall_pos - before_pos + overall_neg - before_neg)"
+    figures = exprs(
+        "sum(pos) AS n_positive",
+        "sum(neg) AS n_negative",
+        "try_divide(sum(pos * (before_neg + neg / 2)), double(sum(pos)) * sum(neg)) AS roc_auc",
+        f"try_divide(sum(pos * {precision}), sum(pos)) AS average_precision",
+    )
+    named = exprs(*keys, "bigint(label) AS label") + [decode_label().alias("class_name")]
+    return ranked.groupBy(*named).agg(*figures)
+
+
 def _tally(predictions: DataFrame, keys: Sequence[str], weight: str, *more_sums: str) -> DataFrame:
     """One row per evaluation, with the columns ``support_0``, ``predicted_0``, ``correct_0`` and so on."""
     sums = [

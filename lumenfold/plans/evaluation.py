@@ -70,5 +70,30 @@ FROM classes GROUP BY run_id
 """
 
 
+def class_ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each run's test scores rank the photos of every class: area under the ROC curve, average precision."""
+    return evaluation.class_ranking_quality(_predictions(spark, sf_dir).where("split = 'test'"), ["run_id"])
+
+
+CLASS_RANKING_QUALITY_SQL = f"""
+WITH margins AS (
+    SELECT run_id, c AS label, label = c AS is_positive,
+           logits[c + 1]::DOUBLE - list_max([logit FOR logit, place IN logits IF place != c + 1]) AS margin
+    FROM eval_scores, range(6) AS classes(c)
+    WHERE split = 'test' AND label BETWEEN 0 AND 5 AND len(logits) = 6 AND len([x FOR x IN logits IF isfinite(x)]) = 6),
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM margins),
+positives AS (
+    SELECT run_id, label, avg((sign(p.margin - o.margin) + 1) / 2) FILTER (NOT o.is_positive) AS share_beaten,
+           avg(o.is_positive::INTEGER) FILTER (o.margin >= p.margin) AS precision_there
+    FROM numbered p JOIN numbered o USING (run_id, label) WHERE p.is_positive GROUP BY run_id, label, p.row_no),
+counts AS (
+    SELECT run_id, label, {CLASS_LIST_SQL}[label + 1] AS class_name,
+           count(*) FILTER (is_positive) AS n_positive, count(*) FILTER (NOT is_positive) AS n_negative
+    FROM margins GROUP BY run_id, label)
+SELECT counts.*, avg(share_beaten) AS roc_auc, avg(precision_there) AS average_precision
+FROM counts LEFT JOIN positives USING (run_id, label) GROUP BY ALL
+"""
+
+
 def _predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.usable_scores(read_table(spark, sf_dir, "eval_scores"))

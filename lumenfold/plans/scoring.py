@@ -60,6 +60,12 @@ FROM scored
 """
 
 
+def validate_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validate every saved model on the current labels, in batches over the whole set, and pick the best anew."""
+    labels, features, models = read_tables(spark, sf_dir, "photo_labels", "photo_features", "saved_models")
+    return jobs.validate_checkpoints(spark, labels, features, models)
+
+
 def checkpoint_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the saved models as checkpoints, load them again, and describe each loaded tensor."""
     location = work_folder(spark, "checkpoints")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.operators import timeline
+from lumenfold.operators import timeline, trips
 from lumenfold.plans.shared_sql import PHOTOS_SQL
 from lumenfold.sources.tables import read_table
 
@@ -100,3 +100,36 @@ SELECT maker,
        count(*) AS n
 FROM {PHOTOS_SQL} GROUP BY ALL
 """
+
+
+def photo_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group each folder's photos into trips, and tell when and where each began and how far it led."""
+    return trips.photo_trips(read_table(spark, sf_dir, "photo_catalog"))
+
+
+PHOTO_TRIPS_SQL = f"""
+WITH latest AS (
+    SELECT *, regexp_replace(path, '/?[^/]*$', '') AS folder FROM {PHOTOS_SQL}
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC) = 1),
+paused AS (
+    SELECT *, epoch(captured_at) - lag(epoch(captured_at)) OVER (PARTITION BY folder ORDER BY captured_at, path) AS gap
+    FROM latest WHERE captured_at IS NOT NULL),
+numbered AS (
+    SELECT *, 1 + count(*) FILTER (gap > 86400) OVER (PARTITION BY folder ORDER BY captured_at, path) AS trip_no
+    FROM paused),
+legs AS (
+    SELECT *, lag(latitude, 1, latitude) OVER route AS from_lat, lag(longitude, 1, longitude) OVER route AS from_lon
+    FROM numbered WHERE on_earth WINDOW route AS (PARTITION BY folder, trip_no ORDER BY captured_at, path)),
+routes AS (
+    SELECT folder, trip_no, first(latitude ORDER BY captured_at, path) AS start_latitude,
+           first(longitude ORDER BY captured_at, path) AS start_longitude,
+           sum(2 * 6371 * asin(sqrt(least(1, sin(radians(latitude - from_lat) / 2) ^ 2
+               + cos(radians(latitude)) * cos(radians(from_lat)) * sin(radians(longitude - from_lon) / 2) ^ 2
+           )))) AS route_km
+    FROM legs GROUP BY ALL),
+trips AS (
+    SELECT folder, trip_no, count(*) AS n_photos, min(captured_at) AS first_capture, max(captured_at) AS last_capture,
+           count(*) FILTER (on_earth) AS n_located
+    FROM numbered GROUP BY ALL)
+SELECT * FROM trips LEFT JOIN routes USING (folder, trip_no)
+"""

@@ -21,12 +21,15 @@ def stored_rows(spark, location):
 
 
 def test_from_a_folder_to_reports(spark, small, image_folder, tmp_path, capsys):
-    run("build-catalog", image_folder, tmp_path / "catalog")
+    run("ingest", image_folder, tmp_path / "store")
+    run("build-catalog", tmp_path / "store", tmp_path / "catalog", "--partition-by", "format")
     n_images = read_catalog(spark, str(tmp_path / "catalog" / "parquet")).count()
     run("refresh-catalog", image_folder, tmp_path / "catalog" / "parquet")
     assert f"|kept|{n_images}|" in capsys.readouterr().out.replace(" ", "")
 
     run("report", tmp_path / "catalog" / "csv", tmp_path / "report", "--format", "csv")
+    run("trips", table_path(small, "photo_catalog"), tmp_path / "trips", "--gap-hours", 48)
+    assert stored_rows(spark, tmp_path / "trips")
     run("profile", image_folder, tmp_path / "profile")
     run("locate", image_folder, tmp_path / "map")
     for command, output in (("label", "labels"), ("subjects", "subjects")):
@@ -55,6 +58,8 @@ def test_from_images_over_features_to_a_head(spark, small, image_folder, tmp_pat
     inputs = (table_path(small, "photo_labels"), tmp_path / "features")
     run("fit-head", *inputs, tmp_path / "head", "--epochs", 2)
     run("tune-head", *inputs, tmp_path / "tuning", "--epochs", 1, "--rates", 0.01)
+    run("validate", *inputs, tmp_path / "head" / "checkpoints", tmp_path / "validated")
+    assert sorted(row.epoch for row in stored_rows(spark, tmp_path / "validated")) == [1, 2]
     assert json_rows(tmp_path / "head" / "history")[0]["epochs"] == [1, 2]
     assert [trial["lr"] for trial in json_rows(tmp_path / "tuning" / "trials")] == [0.01, 0.01]
     assert best_model(spark, str(tmp_path / "tuning" / "chosen")).n_features == 64

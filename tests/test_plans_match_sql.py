@@ -19,6 +19,7 @@ from lumenfold.plans import (
 from tests.support.rows import assert_same_rows, plan_of, sql_rows
 
 STATEMENTS = {
+    files.ingest_image_store: files.STORE_MANIFEST_SQL,
     files.scan_images: files.SCAN_IMAGES_SQL,
     files.folder_inventory: files.FOLDER_INVENTORY_SQL,
     catalog.catalog_parquet: catalog.WHOLE_CATALOG_SQL,
@@ -39,6 +40,7 @@ STATEMENTS = {
     timeline.capture_seasons: timeline.CAPTURE_SEASONS_SQL,
     timeline.seasons_by_hemisphere: timeline.SEASONS_BY_HEMISPHERE_SQL,
     timeline.date_source_agreement: timeline.DATE_SOURCE_AGREEMENT_SQL,
+    timeline.photo_trips: timeline.PHOTO_TRIPS_SQL,
     cameras.device_profile: cameras.DEVICE_PROFILE_SQL,
     cameras.top_models_per_maker: cameras.TOP_MODELS_PER_MAKER_SQL,
     cameras.maker_share_by_year: cameras.MAKER_SHARE_BY_YEAR_SQL,
@@ -61,6 +63,7 @@ STATEMENTS = {
     evaluation.accuracy_and_f1: evaluation.ACCURACY_AND_F1_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
     evaluation.classification_report: evaluation.CLASSIFICATION_REPORT_SQL,
+    evaluation.class_ranking_quality: evaluation.CLASS_RANKING_QUALITY_SQL,
     runs.training_history: runs.TRAINING_HISTORY_SQL,
     runs.improving_epochs: runs.IMPROVING_EPOCHS_SQL,
     runs.best_epoch: runs.BEST_EPOCH_SQL,
