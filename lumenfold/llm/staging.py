@@ -2,11 +2,11 @@
 
 import contextlib
 import itertools
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenfold.session import eager_shuffle_cleanup
 from lumenfold.sources.storage import work_folder
 from lumenfold.sources.tables import small_frame
 
@@ -19,7 +19,6 @@ PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 500,
 }
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A row's partition, and its place there.
 PLACE = ("spark_partition_id() AS part", f"monotonically_increasing_id() & {(1 << 33) - 1} AS place")
@@ -28,7 +27,7 @@ PLACE = ("spark_partition_id() AS part", f"monotonically_increasing_id() & {(1 <
 def write_table(frame: DataFrame, location: str, **options) -> DataFrame:
     """Write a frame as Parquet and return the stored rows. Its shuffle files are given up at once."""
     spark = frame.sparkSession
-    with _eager_shuffle_cleanup(spark):
+    with eager_shuffle_cleanup(spark):
         frame.write.options(**PARQUET_OPTIONS, **options).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
@@ -54,7 +53,7 @@ class Scratch(contextlib.AbstractContextManager):
 
     def __exit__(self, *error) -> None:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def in_order(frame: DataFrame, *order: Column | str) -> DataFrame:
@@ -72,15 +71,3 @@ def with_global_place(stored: DataFrame, size: str = "1") -> tuple[DataFrame, in
     rows = [(part, start) for (part, _), start in zip(ends, starts)]
     shifted = stored.join(F.broadcast(small_frame(stored.sparkSession, rows, "part int, part_start long")), "part")
     return shifted.withColumn("place", F.expr("part_start + place")).drop("part", "part_start"), total
-
-
-@contextlib.contextmanager
-def _eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_CLEANUP)
