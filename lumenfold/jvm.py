@@ -22,6 +22,12 @@ def new_helper(spark: SparkSession, class_name: str) -> JavaObject:
     return _class_loader(spark).loadClass(f"{KERNELS}.{class_name}").newInstance()
 
 
+@functools.cache
+def function(spark: SparkSession, class_name: str, name: str, kind: str) -> Callable[..., Column]:
+    """``as_function`` for a helper that needs no settings."""
+    return as_function(spark, new_helper(spark, class_name), name, kind)
+
+
 def as_function(spark: SparkSession, helper: JavaObject, name: str, kind: str) -> Callable[..., Column]:
     """A Java UDF as a function of columns or their names. Plans show it under ``name``."""
     # Left to itself, Py4J would pick the overload for Scala closures.
@@ -30,11 +36,11 @@ def as_function(spark: SparkSession, helper: JavaObject, name: str, kind: str) -
     types[0], types[1] = helper.getClass().getInterfaces()[0], _spark_class(spark, "types.DataType")._java_lang_class
     values[0], values[1] = helper, _data_type(spark, kind)
     factory = _spark_class(spark, "functions")._java_lang_class.getMethod("udf", types)
-    function = factory.invoke(None, values).withName(name)
+    udf = factory.invoke(None, values).withName(name)
 
     def call(*arguments: Column | str) -> Column:
         columns = [(F.col(argument) if isinstance(argument, str) else argument)._jc for argument in arguments]
-        return Column(function.apply(spark._jvm.PythonUtils.toSeq(columns)))
+        return Column(udf.apply(spark._jvm.PythonUtils.toSeq(columns)))
 
     return call
 

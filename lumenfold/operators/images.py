@@ -7,8 +7,8 @@ operator is one Arrow stage with no shuffle.
 Every operator hands its whole result to an ``Output``. The default ones store it in a column. One that reduces
 it, as a backbone does, runs in the same stage, so the 600 KB of a tensor never have to leave the task.
 
-The chains that end in a network's input cut and resize their square in the JVM. So 150 KB go to Python for each
-tensor, however large the photo is.
+The chains that end in a network's input send Python whichever is smaller, the picture or its resized square. So at
+most 150 KB leave the JVM for a tensor, however large the photo is.
 """
 
 import itertools
@@ -32,10 +32,11 @@ CROP_SIDE = 224
 TENSORS_PER_STACK = 8
 
 PICTURE_COLUMNS = ("width", "height", "pixels")
+EVAL_COLUMNS = ("resized_width", "resized_height", "center_left", "center_top")
 BOX_COLUMNS = ("crop_left", "crop_top", "crop_width", "crop_height")
 JITTER_COLUMNS = (*JITTER_FACTORS, "step_order")
-FINISH_COLUMNS = ("flipped", "angle", *JITTER_COLUMNS)
-AUGMENT_COLUMNS = (*BOX_COLUMNS, *FINISH_COLUMNS)
+AUGMENT_COLUMNS = (*BOX_COLUMNS, "flipped", "angle", *JITTER_COLUMNS)
+VIEW_COLUMNS = ("is_square", *EVAL_COLUMNS, *AUGMENT_COLUMNS)
 
 
 class Output(NamedTuple):
@@ -68,21 +69,21 @@ def valid_pictures(pictures: DataFrame) -> DataFrame:
 
 
 def with_eval_geometry(pictures: DataFrame) -> DataFrame:
-    """Add ``resized_width, resized_height``, and the ``center_left, center_top`` of the square within that size."""
+    """Add the ``EVAL_COLUMNS`` that ``eval_tensor`` needs."""
     offsets = geometry.center_offsets("resized_width", "resized_height", CROP_SIDE)
     return pictures.selectExpr("*", *geometry.resized_size(SHORT_SIDE), *offsets)
 
 
 def with_augmentation(pictures: DataFrame, draws: Draws) -> DataFrame:
-    """Add the random choices, the ``AUGMENT_COLUMNS``."""
+    """Add the ``AUGMENT_COLUMNS`` that ``augmented_tensor`` needs."""
     return pictures.selectExpr("*", f"inline(array({geometry.augmentation(draws)}))")
 
 
-def with_square(pictures: DataFrame, is_augmented: bool | str) -> DataFrame:
-    """Replace each picture by its 224-pixel square: its resized box where ``is_augmented``, and else its centre.
+def shrink_large(pictures: DataFrame, is_augmented: bool | str) -> DataFrame:
+    """Replace each picture that is larger than its 224-pixel square by that square, and mark it by ``is_square``.
 
-    The box comes from ``with_augmentation``, and the centre from ``with_eval_geometry``. Of the resized picture, only
-    that central square is ever computed.
+    The square is the resized box of ``with_augmentation`` where ``is_augmented``, and else the centre from
+    ``with_eval_geometry``. The JVM resizes by the same rule as Python does for the other pictures.
     """
 
     def axis(side: str, start: str) -> str:
@@ -92,10 +93,12 @@ def with_square(pictures: DataFrame, is_augmented: bool | str) -> DataFrame:
         span = {True: box, False: centre}.get(is_augmented, either)
         return f"struct({', '.join(f'bigint({number})' for number in span)})"
 
-    spark = pictures.sparkSession
-    resample = jvm.as_function(spark, jvm.new_helper(spark, "Resampler"), "lumenfold_resample", "binary")
+    resample = jvm.function(pictures.sparkSession, "Resampler", "lumenfold_resample", "binary")
     square = resample("pixels", "width", F.expr(axis("width", "left")), F.expr(axis("height", "top")))
-    return pictures.withColumns({"pixels": square, "width": F.expr(f"{CROP_SIDE}L"), "height": F.expr(f"{CROP_SIDE}L")})
+    is_large = F.expr(f"width * height > {CROP_SIDE**2}")
+    replaced = zip(PICTURE_COLUMNS, (CROP_SIDE, CROP_SIDE, square))
+    columns = {name: F.when(is_large, value).otherwise(F.col(name)) for name, value in replaced}
+    return pictures.withColumns({**columns, "is_square": is_large})
 
 
 def picture_of(row: Record) -> np.ndarray:
@@ -103,13 +106,20 @@ def picture_of(row: Record) -> np.ndarray:
 
 
 def eval_tensor(row: Record) -> np.ndarray:
-    """Normalise a central square."""
-    return pixels.normalize(picture_of(row).astype(np.float32, order="C"))
+    """Resize, crop the centre and normalise. Only the central square of the resized picture is ever computed."""
+    if row["is_square"]:
+        return pixels.normalize(picture_of(row).astype(np.float32, order="C"))
+    columns = range(row["center_left"], row["center_left"] + CROP_SIDE)
+    rows = range(row["center_top"], row["center_top"] + CROP_SIDE)
+    return pixels.normalize(pixels.resize(picture_of(row), row["resized_width"], row["resized_height"], columns, rows))
 
 
 def augmented_tensor(row: Record) -> np.ndarray:
-    """Flip, rotate, jitter and normalise the square of a box, by its ``FINISH_COLUMNS``."""
-    square = np.ascontiguousarray(pixels.flip(picture_of(row), row["flipped"]))
+    """Crop, flip, rotate, jitter and normalise. The flip is free: resizing just fills the columns in reverse."""
+    if row["is_square"]:
+        square = pixels.flip(picture_of(row), row["flipped"])
+    else:
+        square = pixels.resize(_box_of(row), CROP_SIDE, CROP_SIDE, range(CROP_SIDE)[:: -1 if row["flipped"] else 1])
     return pixels.normalize(_jittered(pixels.rotate(square, row["angle"]), row))
 
 
@@ -192,18 +202,21 @@ def color_jitter(pictures: DataFrame, draws: Draws = Draws(), output: Output = P
 
 def eval_tensors(pictures: DataFrame, output: Output = TENSOR) -> DataFrame:
     """The 3 x 224 x 224 tensor by which each picture is scored: resized, cropped at the centre and normalised."""
-    return map_pictures(with_square(with_eval_geometry(pictures), False), output, eval_tensor)
+    small = shrink_large(with_eval_geometry(pictures), False)
+    return map_pictures(small, output, eval_tensor, ["is_square", *EVAL_COLUMNS]).drop("is_square")
 
 
 def augmented_tensors(pictures: DataFrame, draws: Draws = Draws(), output: Output = TENSOR) -> DataFrame:
     """The 3 x 224 x 224 tensor by which each picture is learnt in one epoch."""
-    return map_pictures(with_square(with_augmentation(pictures, draws), True), output, augmented_tensor, FINISH_COLUMNS)
+    small = shrink_large(with_augmentation(pictures, draws), True)
+    return map_pictures(small, output, augmented_tensor, ["is_square", *AUGMENT_COLUMNS]).drop("is_square")
 
 
 def reduce_pictures(pictures: DataFrame, reducer: Reducer) -> DataFrame:
     """Replace each picture by the vector that the ``reducer`` makes of its tensor from ``eval_tensors``."""
     keep = [column for column in pictures.columns if column not in PICTURE_COLUMNS]
-    return _reduce(with_square(with_eval_geometry(pictures), False), eval_tensor, (), reducer, keep)
+    small = shrink_large(with_eval_geometry(pictures), False)
+    return _reduce(small, eval_tensor, ["is_square", *EVAL_COLUMNS], reducer, keep)
 
 
 def reduce_views(pictures: DataFrame, draws: Draws, epochs: range, reducer: Reducer) -> DataFrame:
@@ -215,19 +228,19 @@ def reduce_views(pictures: DataFrame, draws: Draws, epochs: range, reducer: Redu
     choice = geometry.augmentation(draws._replace(epoch="epoch"), "epoch AS epoch")
     chosen = with_eval_geometry(pictures).selectExpr("*", f"transform({numbers}, epoch -> {choice}) AS choices")
     # A plain inline would make the optimiser add a filter, and decode each picture once more for that.
-    views = with_square(chosen.selectExpr("* EXCEPT (choices)", "inline_outer(choices)"), "epoch > 0")
+    views = shrink_large(chosen.selectExpr("* EXCEPT (choices)", "inline_outer(choices)"), "epoch > 0")
 
     def prepare(row: Record) -> np.ndarray:
         return augmented_tensor(row) if row["epoch"] else eval_tensor(row)
 
-    return _reduce(views, prepare, ["epoch", *FINISH_COLUMNS], reducer, [draws.key, "epoch"])
+    return _reduce(views, prepare, ["epoch", *VIEW_COLUMNS], reducer, [draws.key, "epoch"])
 
 
 def _reduce(
-    squares: DataFrame, prepare: Callable[[Record], np.ndarray], uses: Sequence[str], reducer: Reducer, keep: list[str]
+    pictures: DataFrame, prepare: Callable[[Record], np.ndarray], uses: Sequence[str], reducer: Reducer, keep: list[str]
 ) -> DataFrame:
     return map_rows(
-        squares,
+        pictures,
         lambda row: {"tensor": prepare(row)},
         inputs=[*PICTURE_COLUMNS, *uses],
         outputs=f"{reducer.name} {reducer.kind}",

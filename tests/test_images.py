@@ -136,12 +136,12 @@ def test_whole_chains_from_files_run_in_one_python_stage(spark, odd, query):
         assert row[-4:] == pytest.approx([*tensor.mean(axis=(1, 2)), tensor[:, :56, :56].mean()], abs=0.01)
 
 
-def test_python_gets_the_same_few_bytes_however_large_a_photo_is(spark):
+def test_python_gets_at_most_one_square_however_large_a_photo_is(spark):
     photo = noise(4_000, 3_000)
     pictures = spark.createDataFrame([(0, 4_000, 3_000, photo.tobytes()), (1, 1, 1, bytes(3))], schemas.RGB_IMAGES)
     received = images.Output("n_bytes long", lambda tensor, row: {"n_bytes": len(row["pixels"])})
     for prepare in (images.eval_tensors, images.augmented_tensors):
-        assert [row.n_bytes for row in prepare(pictures, output=received).collect()] == [3 * 224 * 224] * 2
+        assert [row.n_bytes for row in prepare(pictures, output=received).collect()] == [3 * 224 * 224, 3]
     whole = images.Reducer("tensor", "array<float>", lambda tensors: tensors.reshape(len(tensors), -1))
     found = by_key(images.reduce_pictures(pictures, whole), "photo_id")[0].tensor
     np.testing.assert_allclose(found, slow.eval_tensor(photo).ravel(), atol=0.01)
