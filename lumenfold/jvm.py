@@ -47,8 +47,16 @@ def as_function(spark: SparkSession, helper: JavaObject, name: str, kind: str) -
 
 def flat_map(frame: DataFrame, helper: JavaObject, schema: str) -> DataFrame:
     """The rows that a Java function makes of each row. They are handed on one by one, and never held together."""
-    spark = frame.sparkSession
-    return DataFrame(frame._jdf.flatMap(helper, _spark_class(spark, "Encoders").row(_data_type(spark, schema))), spark)
+    return DataFrame(frame._jdf.flatMap(helper, _encoder(frame.sparkSession, schema)), frame.sparkSession)
+
+
+def map_partitions(frame: DataFrame, helper: JavaObject, schema: str) -> DataFrame:
+    """The rows that a Java function makes of each partition."""
+    return DataFrame(frame._jdf.mapPartitions(helper, _encoder(frame.sparkSession, schema)), frame.sparkSession)
+
+
+def _encoder(spark: SparkSession, schema: str) -> JavaObject:
+    return _spark_class(spark, "Encoders").row(_data_type(spark, schema))
 
 
 def _data_type(spark: SparkSession, kind: str) -> JavaObject:

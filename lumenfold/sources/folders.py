@@ -89,11 +89,26 @@ def file_header(spark: SparkSession, path: str = "path") -> Column:
     return _read(spark, "Header", path)
 
 
+def file_range(spark: SparkSession, path: str, start: str, end: str) -> Column:
+    """As ``file_content``, but only the bytes from ``start`` to before ``end``, which must all be there."""
+    return _read(spark, "Range", path, start, end)
+
+
 def file_lines(spark: SparkSession, path: str, start: str, end: str) -> Column:
     """As ``file_content``, but only the whole lines that begin at or after byte ``start`` and before byte ``end``."""
     return _read(spark, "Lines", path, start, end)
 
 
+def write_files(parts: DataFrame, location: str) -> DataFrame:
+    """The ``path`` of each file that computing this frame writes into a folder, whole or not at all.
+
+    ``parts`` has the columns ``path, content``. Those of one file must follow each other in one partition.
+    """
+    spark = parts.sparkSession
+    located = parts.select(F.lit(Folder(spark, location).uri()), "path", "content")
+    return jvm.map_partitions(located, _file_access(spark, "Writer"), "path string")
+
+
 def _read(spark: SparkSession, part: str, *arguments: str) -> Column:
     read = jvm.as_function(spark, _file_access(spark, part), f"read_{part.lower()}", "binary")
     return read(F.struct(ROOT_COLUMN, *arguments))
