@@ -1,9 +1,10 @@
 """Finding and redacting credentials, with a random forest that tells them from harmless look-alikes.
 
-One generous pattern finds the candidates: long opaque tokens, assigned values and private keys. The forest judges
-each by its length, its character transitions, how much of it dictionary words cover, the document's path and the
-words around it. It is trained on labelled findings and then compiled into one SQL expression, so the whole scan
-consists of built-in functions, and needs no shuffle.
+One generous pattern finds the candidates: private keys, whatever is given to a name such as ``password``, other
+assigned values from 6 characters on, and opaque tokens from 16 on. The forest judges each by its length, its character
+transitions, how much of it dictionary words cover, the document's path and the words around it. It is trained on
+labelled findings and then compiled into one SQL expression, so the whole scan consists of built-in functions, and
+needs no shuffle.
 """
 
 import itertools
@@ -12,9 +13,9 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import string_literal
@@ -26,19 +27,14 @@ PIECES_PER_SUBTOTAL = 256
 MASK = "[SECRET]"
 FINDING = ("value", "before", "after", "path")
 
-# Quantifiers are possessive, so that matching stays linear however long a token is.
-PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
-VALUE_CHARACTER = r"""[^\s"'<>,;&@=:]"""
-# An @ belongs to a value unless a host name follows it.
-ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?)(?!/){VALUE_CHARACTER}{{6,}}+(?:@(?![\w-]++[.:/]){VALUE_CHARACTER}*+)?+"""
-OPAQUE_TOKEN = r"(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{16,}+){0,2}+"
-CANDIDATE = rf"(?<![\w+/\-\x{{C0}}-\x{{1FFF}}])(?:{PRIVATE_KEY}|{ASSIGNED_VALUE}|{OPAQUE_TOKEN})={{0,2}}+"
-
 # How the tokens of well-known issuers begin.
 ISSUER_PREFIXES = "A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|npm_"
 # Words that announce a credential, and words that announce something else that looks random.
-SECRET_WORDS = "pass(word|wd|phrase)?|pwd|secret|token|credentials?|auth(orization)?|bearer|(api|access|private).?key"
+PASSWORD_WORDS = "pass(?:word|wd|phrase)?|pwd"
+SECRET_WORDS = f"{PASSWORD_WORDS}|secret|token|credentials?|auth(?:orization)?|bearer|(?:api|access|private).?key"
 HARMLESS_WORDS = "commit|revision|sha[0-9]*|md5|checksum|digest|hash|etag|uuid|id|order|card|version|integrity|public"
+# A variable, a slot of a template, or a call in program code.
+EXPRESSION = r"^(?:[$%]\{?[A-Za-z_]++[}%]?|[{<\[*].*[}>\]*]|[a-zA-Z_.]++[(\[](?:.*[)\]])?)\z"
 # Common words of prose, program code and placeholders.
 DICTIONARY = """
 access account admin and api app application auth base build cache change class client code com config content count
@@ -50,6 +46,28 @@ settings share size source src start state static string system table temp test
 type undefined update url user usr util value var view with word write your
 """.split()
 
+# Quantifiers are possessive, so that matching stays linear however long a token is.
+KEY_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# A key that is cut off ends with the last line that is a header or base64.
+KEY_LINES = r"(?:(?:\s|\\n)++(?:[\w-]++: [^\n\\]*+|[\w+/=]{16,}+|[\w+/=]++(?=\r?\n|\z)))*+"
+PRIVATE_KEY = rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {KEY_NAME}|{KEY_LINES})"
+VALUE_CHARACTER = r"""[^\s"'<>,;&@=:]"""
+# An @ belongs to a value unless a host name follows it.
+OWN_AT = r"@(?![\w-]++[.:/])"
+ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?)(?!/){VALUE_CHARACTER}{{6,}}+(?:{OWN_AT}{VALUE_CHARACTER}*+)?+"""
+OPAQUE_TOKEN = r"(?:\w{2,8}+\.)?+(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{6,}+){0,2}+"
+NAME_END = rf"""(?i:{SECRET_WORDS}|secret.?key)["'\]]{{0,2}}"""
+# What leads from a secret's name to its value: a sign, the end of a tag, or the blank after a command's flag.
+SIGN = rf"(?<![ \t])(?=[ \t]*+[=:>])(?<={NAME_END})[ \t]*+(?:=>|:?=(?!=)|:(?![:/])|>(?=[^<\n]++</))"
+FLAG = rf"-(?<![\w-]-)[\w-]++(?<={NAME_END})[ \t]++(?![-=:])"
+LEAD = rf"""(?:{SIGN}|{FLAG})[ \t]*+["']?+(?:(?:Bearer|Basic) )?+"""
+# Such a value runs to its closing quote or tag. Without one, it ends at a blank or before the next setting.
+ENCLOSED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')|(?<=\w>)[^<\n]++(?=</)"""
+NAMED_VALUE = rf"""{ENCLOSED}|(?:[^\s"'<>,;&@]++|{OWN_AT}|[,;&](?![\w.-]*+=|[\s"']|\z))++"""
+UNNAMED = rf"(?:{PRIVATE_KEY}|{ASSIGNED_VALUE}|{OPAQUE_TOKEN})(?:(?==)(?<!{NAME_END})==?+)?+"
+# The only group is the lead, which is no part of the candidate.
+CANDIDATE = rf"({LEAD})(?:{PRIVATE_KEY}|{NAMED_VALUE})|(?<![\w+/\-\x{{C0}}-\x{{1FFF}}]){UNNAMED}"
+
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -76,24 +94,35 @@ def features(value: str, before: str, after: str, path: str, dictionary: Sequenc
 
     words = string_literal("(?i)" + "|".join(map(re.escape, sorted(dictionary, key=len, reverse=True))))
     neighbours = itertools.chain(itertools.pairwise(string.ascii_lowercase), itertools.pairwise(string.digits))
-    glue = r"""(?: is)?[\s"'\]=:>]*+\z"""
+    glue = r"""(?: is)?[\s"'\]=:>]*+(?:Basic )?\z"""
+    run_lengths = f"transform(split({value}, '[^a-zA-Z0-9]++'), run -> length(run))"
     expressions = {
         "length": f"length({value})",
+        "longest_run": f"array_max({run_lengths})",
         "digits": share("[0-9]"),
         "capitals": share("[A-Z]"),
         "separators": share(r"[-_./\\]"),
+        "blanks": share(" "),
+        "case_changes": share("[a-z](?=[A-Z])"),
         "class_changes": share("[a-z]++|[A-Z]++|[0-9]++|[^a-zA-Z0-9]++"),
         "letter_digit_changes": share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
         "rare_transitions": share("(?i)[jqxzvkw](?=[b-df-gj-np-tv-xz])|[b-df-hj-np-tv-xz](?=[jqxzv])"),
         "dull_transitions": share(r"(?i)(.)(?=\1)|" + "|".join(f"{first}(?={second})" for first, second in neighbours)),
         "dictionary_coverage": f"1 - length(regexp_replace({value}, {words}, '')) / length({value})",
         "is_hexadecimal": matches(value, r"^[0-9a-fA-F]++\z"),
-        "is_expression": matches(value, r"^[$%{<\[*]|[(\[]"),
+        "is_word": matches(value, r"^\p{L}\p{Ll}*+[.!?)]?\z"),
+        "is_expression": matches(value, EXPRESSION),
+        "short_prefix": matches(value, r"^[a-zA-Z][a-zA-Z0-9]{1,7}+(?:[-_.][a-z0-9]{1,5}+)?[-_.][\w-]{16}"),
         "issuer_prefix": matches(value, f"^({ISSUER_PREFIXES}|-----BEGIN)"),
         "named_secret": matches(before, f"(?i)(?:{SECRET_WORDS})(?:[ _-]?key)?{glue}|://[^\\s/:]++:\\z"),
+        "named_password": matches(before, f"(?i)(?:{PASSWORD_WORDS}){glue}"),
+        "named_key": matches(before, f"(?i)key{glue}"),
         "named_harmless": matches(before, f"(?i)(?<![a-z])(?:{HARMLESS_WORDS})(?:[ _-]?key)?{glue}"),
         "secret_word_near": matches(f"concat_ws(' ', {before}, {after})", f"(?i){SECRET_WORDS}"),
-        "assigned": matches(before, r"""[=:] ?["']?\z"""),
+        "assigned": matches(before, r"""(?:[=:>]|(?<!\w)-[\w-]++ )\s*+["']?\z"""),
+        "after_colon": matches(before, r": \z"),
+        "enclosed": matches(f"concat(right({before}, 1), left({after}, 1))", r"""^(?:(["'])\1|><)"""),
+        "prose_follows": matches(after, r"^,? \p{Ll}"),
         "sample_path": matches(path, "(?i)test|example|sample|fixture|docs?/|readme"),
         "settings_path": matches(path, r"(?i)config|settings|secret|credential|\.(env|ya?ml|ini|properties|tf)\b"),
     }
@@ -104,7 +133,7 @@ def fit_forest(
     findings: DataFrame,
     *,
     n_trees: int = 24,
-    max_depth: int = 10,
+    max_depth: int = 12,
     max_findings: int = 100_000,
     dictionary: Sequence[str] = DICTIONARY,
     seed: int = 42,
@@ -123,18 +152,25 @@ def fit_forest(
             raise ValueError("training needs both secrets and false positives among the findings")
         forest = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.4", seed=seed)
         model = forest.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
+    return SecretForest(compile_forest(findings.sparkSession, model, names), dictionary)
+
+
+def compile_forest(spark: SparkSession, model: RandomForestClassificationModel, names: Sequence[str]) -> str:
+    """SQL for the probability of class 1, over a struct ``f`` of the named features."""
+    with Scratch(spark, "secret-trees") as scratch:
         model.save(location := scratch.new_location())
-        stored = findings.sparkSession.read.parquet(f"{location}/data").collect()
+        stored = spark.read.parquet(f"{location}/data").collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored}
-    trees = ", ".join(_tree_sql(nodes, tree, 0, names) for tree in range(n_trees))
-    return SecretForest(f"aggregate(array({trees}), 0D, (total, vote) -> total + vote) / {n_trees}", dictionary)
+    trees = ", ".join(_tree_sql(nodes, tree, 0, names) for tree in range(model.getNumTrees))
+    return f"aggregate(array({trees}), 0D, (total, vote) -> total + vote) / {model.getNumTrees}"
 
 
 def find_secrets(documents: DataFrame, forest: SecretForest, path_column: str | None = None) -> DataFrame:
     """A row for each candidate in ``doc_id, text``: ``doc_id, start, length, score, is_secret`` and the finding.
 
     ``start`` counts characters from 0. The finding is ``value, before, after, path``, as ``fit_forest`` takes it
-    after review. A null text has no candidates, and a repeated row has them each time.
+    after review. A text of any length is scanned whole. A null text has no candidates, and a repeated row has them
+    each time.
     """
     pieces = _let("pieces", _pieces(), f"arrays_zip(pieces, {_starts('pieces')})")
     found = documents.selectExpr("doc_id", f"{_path(path_column)} AS path", f"inline({pieces}) AS (piece, start)")
@@ -158,11 +194,16 @@ def _pieces() -> str:
     The last struct has only a gap. A text without candidates gives null.
     """
     pattern = string_literal(CANDIDATE)
-    befores = f"zip_with(array_prepend(found, ''), gaps, (v, gap) -> right(concat(v, gap), {CONTEXT_CHARACTERS}))"
+    # Any run of blanks counts as two, so that no amount of them hides a name.
+    context = rf"right(regexp_replace(concat(v, gap), r'[ \t]{{2,}}+', '  '), {CONTEXT_CHARACTERS})"
+    befores = f"zip_with(array_prepend(found, ''), gaps, (v, gap) -> {context})"
     afters = f"transform(slice(gaps, 2, size(gaps)), gap -> left(gap, {CONTEXT_CHARACTERS}))"
     kind = "array<struct<gap: string, value: string, before: string, after: string>>"
-    zipped = _let("gaps", f"split(text, {pattern})", f"CAST(arrays_zip(gaps, found, {befores}, {afters}) AS {kind})")
-    return _let("found", f"regexp_extract_all(text, {pattern}, 0)", f"if(size(found) > 0, {zipped}, NULL)")
+    pieces = f"CAST(arrays_zip(gaps, found, {befores}, {afters}) AS {kind})"
+    pieces = _let("gaps", f"zip_with(split(text, {pattern}), leads, (gap, lead) -> concat_ws('', gap, lead))", pieces)
+    pieces = _let("found", "zip_with(matches, leads, (whole, lead) -> substring(whole, length(lead) + 1))", pieces)
+    pieces = _let("leads", f"regexp_extract_all(text, {pattern}, 1)", pieces)
+    return _let("matches", f"regexp_extract_all(text, {pattern}, 0)", f"if(size(matches) > 0, {pieces}, NULL)")
 
 
 def _starts(pieces: str) -> str:

@@ -1,7 +1,8 @@
 """Labelled findings to train a first secret forest on, until reviewed ones from the user's own scans exist.
 
-Real credentials cannot be shipped, so all values are made up: random characters in the formats that issuers use,
-and the usual false positives, such as commit hashes, identifiers and placeholders, each in typical surroundings.
+Real credentials cannot be shipped, so all values are made up: passwords, random characters in the formats that
+issuers use, and the usual false positives, such as commit hashes, identifiers, placeholders and prose, each in typical
+surroundings. Many prefixes and names are random too, so that the forest learns what secrets look like, and not a list.
 """
 
 import itertools
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.functions.sql import string_list, string_literal
+from lumenfold.functions.sql import string_literal
 from lumenfold.llm.secret_scan import DICTIONARY
 
 HEX = "0123456789abcdef"
@@ -18,12 +19,15 @@ BASE_36 = string.ascii_uppercase + string.digits
 BASE_62 = string.ascii_letters + string.digits
 
 ISSUERS = ("ghp_", "gho_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "npm_")
-SECRET_NAMES = ("password", "DB_PASSWORD", "passwd", "pwd", "secret", "client_secret", "token", "api_key", "SECRET_KEY")
+PASSWORD_NAMES = ("password", "DB_PASSWORD", "passwd", "pwd", "passphrase")
+SECRET_NAMES = (*PASSWORD_NAMES, "secret", "client_secret", "token", "api_key", "SECRET_KEY")
+SETTINGS = ("true", "false", "null", "None", "yes", "no", "0", "1", "3600", "str", "string", "required", "...")
 HARMLESS_NAMES = ("commit", "revision", "sha256", "md5", "checksum", "etag", "request_id", "uuid", "public_key")
 NEUTRAL_NAMES = ("name", "title", "color", "class", "Note", "path", "mode", "user", "date", "handler", "count")
 PLACEHOLDERS = ("${API_TOKEN}", "$PASSWORD", "{{secret}}", "your_password", "********", "[SECRET]", "os.environ[")
-ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " ")
-ENDINGS = (" ", '" ', "\n")
+ASSIGNMENTS = ("=", "=", " = ", "\t=\t", ": ", ":  ", " ", " => ")
+QUOTED_ASSIGNMENTS = ('="', ' = "', '": "', ": '", "' => '", ">")
+ENDINGS = (" ", " ", "\n", ";", ", ")
 PATHS = ("src/app.py", "config/prod.yaml", ".env", "tests/test_login.py", "docs/setup.md", "crawl", "forum", "")
 SYLLABLES = "al an ber ble ch con de ea en er ex for gen ing ion ja lo ment nd ou qui re sch st th ver wa zu".split()
 
@@ -40,27 +44,31 @@ class _Draws:
     def either(self, *choices: str) -> str:
         return f"elt({self.number(1, len(choices))}, {', '.join(choices)})"
 
-    def word(self, words: Sequence[str]) -> str:
-        return self.either(*map(string_literal, words))
+    def word(self, words: Sequence[str], index: str = "0") -> str:
+        # One literal, which is split once when the plan is made, keeps the statement short.
+        listed = f"split({string_literal('|'.join(words))}, '[|]')"
+        return f"{listed}[{self.number(0, len(words) - 1, index)}]"
 
     def chain(self, parts: Sequence[str], fewest: int, most: int, glue: str = "''") -> str:
-        part = f"array({string_list(parts)})[{self.number(0, len(parts) - 1, 'i')}]"
-        return f"array_join(transform(sequence(1, {self.number(fewest, most)}), i -> {part}), {glue})"
+        return f"array_join(transform(sequence(1, {self.number(fewest, most)}), i -> {self.word(parts, 'i')}), {glue})"
 
 
-def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
+def starter_findings(spark: SparkSession, n_rows: int = 9_000) -> DataFrame:
     """Rows of ``value, before, after, path, is_secret``, equally many of each kind."""
     draw = _Draws()
 
     def prose() -> str:
         return draw.either(draw.chain(DICTIONARY, 1, 6, "' '"), draw.chain(SYLLABLES, 1, 9, "' '"))
 
-    def named(names: Sequence[str]) -> str:
-        return f"concat({draw.word(names)}, {draw.word(ASSIGNMENTS)})"
+    def named(names: Sequence[str], signs: Sequence[str] = ASSIGNMENTS + QUOTED_ASSIGNMENTS) -> str:
+        return f"concat({draw.word(names)}, {draw.word(signs)})"
 
-    bare, as_secret, as_harmless = draw.word(("", "a ", "(", '"')), named(SECRET_NAMES), named(HARMLESS_NAMES)
+    bare, as_harmless = draw.word(("", "a ", "(", '"')), named(HARMLESS_NAMES)
+    as_secret = draw.either(*[named(SECRET_NAMES)] * 4, f"concat('--', {draw.word(SECRET_NAMES)}, ' ')")
+    as_some_key = f"concat({draw.chain(SYLLABLES, 1, 3)}, {named(('Key', '_key', '_KEY'))})"
     unnamed = draw.either(bare, bare, as_harmless, named(NEUTRAL_NAMES))
     anywhere = draw.either(bare, as_secret, unnamed)
+    in_the_open = draw.either(bare, bare, as_secret, named(NEUTRAL_NAMES))
 
     hexadecimal = draw.either(draw.chain(HEX, 8, 24), *(draw.chain(HEX, size, size) for size in (32, 40, 64)))
     opaque = draw.chain(BASE_62 + "+/", 16, 64)
@@ -69,7 +77,20 @@ def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
     identifier = draw.chain(DICTIONARY, 2, 6, draw.word(("_", "-", "/", ".", "")))
     camel_case = draw.chain([word.title() for word in DICTIONARY], 2, 6)
     key_body = draw.chain(BASE_62 + "+/\n", 100, 400)
+    stem = draw.chain(string.ascii_lowercase, 2, 6)
+    joint = draw.word(("_", "_", "-", ".", "_v2_", "-api-"))
+    prefix = f"concat({draw.either(stem, stem, _in_capitals(stem))}, {joint})"
+    body = draw.either(*(draw.chain(kind, 20, 64) for kind in (BASE_62, BASE_62 + "-_", string.ascii_letters)))
+    words = draw.chain(DICTIONARY + SYLLABLES, 3, 6, "' '")
     kinds = [
+        (True, in_the_open, f"concat({prefix}, {body})"),
+        (True, in_the_open, f"concat({prefix}, {body})"),
+        (True, in_the_open, f"concat({prefix}, {draw.chain(BASE_62 + '-_', 16, 30)}, '.', {body})"),
+        (True, in_the_open, f"concat({prefix}, {draw.chain(HEX, 32, 64)})"),
+        (True, as_some_key, f"concat({draw.chain(BASE_62 + '+/', 24, 90)}, {draw.word(('', '=', '=='))})"),
+        (True, as_secret, draw.chain(BASE_62 + "!#$%&*+?@^_", 4, 16)),
+        (True, named(PASSWORD_NAMES, QUOTED_ASSIGNMENTS), draw.either(words, f"concat({words}, ' ', {long_word})")),
+        (True, named(PASSWORD_NAMES, ("=", *QUOTED_ASSIGNMENTS)), draw.chain(SYLLABLES, 3, 6)),
         (True, anywhere, f"concat({draw.word(('AKIA', 'ASIA'))}, {draw.chain(BASE_36, 16, 16)})"),
         (True, anywhere, f"concat('AKIA', {draw.chain(string.ascii_uppercase + '234567', 16, 16)})"),
         (True, anywhere, f"concat({draw.word(ISSUERS)}, {draw.chain(BASE_62, 20, 48)})"),
@@ -80,6 +101,13 @@ def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
         (True, draw.either(as_secret, "'Authorization: Bearer '"), opaque),
         (True, draw.either(as_secret, "'postgres://admin:'"), draw.chain(BASE_62 + "!#^_", 8, 20)),
         (True, as_secret, f"concat({draw.chain(SYLLABLES, 2, 4)}, {draw.chain(string.digits + '!', 1, 4)})"),
+        (False, named(SECRET_NAMES, (": ", " ")), draw.either(draw.word(DICTIONARY), draw.chain(SYLLABLES, 1, 5))),
+        (False, named(("secret", "token", "pass"), (": ",)), f"initcap({draw.chain(SYLLABLES, 1, 5)})"),
+        (False, named(("secret", "token"), QUOTED_ASSIGNMENTS), words),
+        (False, as_secret, draw.either(draw.word(SETTINGS), draw.word(DICTIONARY))),
+        (False, bare, f"concat({draw.word(('com', 'example.org'))}, '/', {draw.word(DICTIONARY)}, '/', {opaque})"),
+        (False, in_the_open, f"concat({prefix}, {draw.either(identifier, camel_case, long_word)})"),
+        (False, unnamed, f"concat({prefix}, {draw.either(uuid, draw.chain(string.digits, 16, 24))})"),
         (False, unnamed, hexadecimal),
         (False, unnamed, draw.either(hexadecimal, uuid)),
         (False, draw.either(as_harmless, "'data:image/png;base64,'"), opaque),
@@ -97,10 +125,12 @@ def starter_findings(spark: SparkSession, n_rows: int = 6_000) -> DataFrame:
     )
     finding = f"inline(transform(array(id % {len(kinds)}), kind -> CASE kind {cases} END))"
     drawn = spark.range(n_rows).selectExpr("id", finding)
+    closing = """decode(right(lead, 1), '"', '"', "'", "'", '>', '</a>', '')"""
+    following = draw.either("''", *[f"concat({draw.word(ENDINGS)}, {prose()})"] * 4)
     return drawn.selectExpr(
         "value",
         f"concat({prose()}, '. ', lead) AS before",
-        f"concat({draw.word(ENDINGS)}, {prose()}) AS after",
+        f"concat({closing}, {following}) AS after",
         f"{draw.word(PATHS)} AS path",
         "is_secret",
     )
