@@ -4,8 +4,9 @@ Documents and items are joined on *seeds*, hashes of as many consecutive words a
 seeds could cover enough of the item are tiled: the longest common passage is marked on both sides, then the longest
 among the rest, and so on. An item has leaked if the tiles cover enough of its words.
 
-Only *excerpts* of the documents take part: their passages that consist of benchmark seeds. Every tile lies in one.
-Case and punctuation are ignored, and words are compared by 63-bit hashes.
+Only *excerpts* of the documents take part: their passages that consist of benchmark seeds. Every tile lies in one,
+and equal excerpts are tiled once. Case and punctuation are ignored, each character of a script without spaces is a
+word, and words are compared by 63-bit hashes.
 """
 
 import heapq
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from lumenfold.functions.sql import exprs
 from lumenfold.llm.arrays import HASH_BASE, as_lists, offsets_of, ranges, run_starts, window_hashes
 from lumenfold.llm.staging import Scratch, stage
-from lumenfold.llm.text import bare_words, hash_strings, map_texts
+from lumenfold.llm.text import bare_words, hash_strings, map_texts, split_unspaced
 from lumenfold.llm.verdicts import TEXT_KEY, with_verdicts
 from lumenfold.operators.distribution import lookup_join
 
 MODULUS = (1 << 61) - 1
+# So few of a document's other word sequences pass the filter that most documents have no excerpt at all.
+BITS_PER_SEED = 1 << 14
 TILES = "array<struct<item_start: long, doc_start: long, length: long>>"
 TILES_ARROW = pa.list_(pa.struct({"item_start": pa.int64(), "doc_start": pa.int64(), "length": pa.int64()}))
 
@@ -37,13 +39,17 @@ TILES_ARROW = pa.list_(pa.struct({"item_start": pa.int64(), "doc_start": pa.int6
 class TilingSettings:
     """Tiles have at least ``min_tile`` words, and must cover the share ``min_coverage`` of an item's words.
 
-    Up to ``max_broadcast_seeds`` seeds of 8 bytes are sent to the scan of the documents. With a larger benchmark,
-    the excerpts are the whole texts and the shuffle join does all the sifting; the result is the same.
+    They must also cover ``min_words``, or all of a shorter item, so that one stock phrase condemns no document. An
+    item that is shorter than a tile is one tile.
+
+    The scan of the documents gets the benchmark's seeds as a set of at most ``max_filter_bits`` bits. The fuller that
+    is, the more it lets through for the join to sift; the result is the same.
     """
 
     min_tile: int = 4
     min_coverage: float = 0.5
-    max_broadcast_seeds: int = 5_000_000
+    min_words: int = 8
+    max_filter_bits: int = 1 << 28
 
     def __post_init__(self):
         if self.min_tile < 1 or not 0 < self.min_coverage <= 1:
@@ -60,8 +66,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: TilingSetti
     """A row for each item of ``item_id, text`` found in a document: ``doc_id, item_id, coverage, tiles``.
 
     Tiles give their starts and length in words. Of equally long matches, the earlier in the item is marked first,
-    then the earlier in the document. Rows that repeat an id and a text count once, on either side. An item with
-    fewer words than a tile, or with a null text, is found nowhere.
+    then the earlier in the document. Rows that repeat an id and a text count once, on either side. Texts of any length
+    are searched whole. An item without words, or with a null text, is found nowhere.
     """
     return _leaks(documents, benchmark, settings).drop("text_key")
 
@@ -144,29 +150,52 @@ def _rolling_hashes(tokens: Sequence[int], free: bytearray, window: int) -> Iter
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
+    with Scratch(documents.sparkSession, "tiling") as scratch:
+        items = scratch.stage(_items(benchmark, settings))
+        excerpts = scratch.stage(_excerpts(documents, _seed_filter(items, settings)))
+        distinct = scratch.stage(excerpts.select("excerpt", "seeds", "words").dropDuplicates(["excerpt"]))
+        pairs = scratch.stage(_candidates(distinct, scratch.stage(_telling_seeds(items, settings))))
+        # The tiling follows the join on the excerpts, so that those of a much-quoted item are spread over all tasks.
+        pairs = lookup_join(pairs, items.drop("seeds"), "item", ["excerpt"]).join(distinct.drop("seeds"), "excerpt")
+        tiled = scratch.stage(_tiled(pairs, settings))
+        found = lookup_join(excerpts.drop("seeds", "words"), tiled, "excerpt", ["doc_id", "text_key"])
+        tiles = "transform(tiles, t -> struct(t.item_start, places[t.doc_start] AS doc_start, t.length)) AS tiles"
+        placed = found.selectExpr("doc_id", "text_key", "item", "item_id", "coverage", tiles)
+        return stage(placed.distinct().drop("item"), "leaks")
+
+
+def _tiled(pairs: DataFrame, settings: TilingSettings) -> DataFrame:
+    """The pairs whose ``tiles`` cover enough of the item. A tile's ``doc_start`` is its place in the excerpt."""
+
     @F.arrow_udf(TILES)
-    def tile(item_words: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(item_words, words, places)
-        tiles = [_tile_excerpt(*(cell.values.to_numpy() for cell in row), settings.min_tile) for row in rows]
+    def tile(items: pa.Array, excerpts: pa.Array) -> pa.Array:
+        sides = ([side.values.to_numpy().tolist() for side in pair] for pair in zip(items, excerpts))
+        tiles = [greedy_tiles(item, excerpt, min(settings.min_tile, len(item))) for item, excerpt in sides]
         return pa.array(tiles, TILES_ARROW)
 
-    with Scratch(documents.sparkSession, "tiling") as scratch:
-        items = scratch.stage(_items(benchmark, settings))
-        excerpts = scratch.stage(_excerpts(documents, _seed_index(items, settings), settings))
-        pairs = _candidates(excerpts, scratch.stage(_telling_seeds(items, settings)))
-        pairs = pairs.join(excerpts.drop("seeds"), "excerpt").join(items.drop("seeds"), "item")
-        tiled = pairs.withColumn("tiles", tile.asNondeterministic()("item_words", "words", "places"))
-        coverage = "aggregate(tiles.length, 0L, (total, length) -> total + length) / size(item_words) AS coverage"
-        found = tiled.selectExpr("doc_id", "text_key", "item", "item_id", coverage, "tiles")
-        return stage(found.where(F.col("coverage") >= settings.min_coverage).distinct().drop("item"), "leaks")
+    tiled = pairs.withColumn("tiles", tile.asNondeterministic()("item_words", "words"))
+    covered = tiled.withColumn("n_covered", F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length)"))
+    enough = covered.where(f"n_covered >= least({settings.min_words}, size(item_words))")
+    found = enough.selectExpr("excerpt", "item", "item_id", "n_covered / size(item_words) AS coverage", "tiles")
+    return found.where(F.col("coverage") >= settings.min_coverage)
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_unspaced(bare_words(texts))
+    return hash_strings(words.values), words.offsets
 
 
 def _items(benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
     def split(rows: pa.RecordBatch) -> dict:
-        words = bare_words(rows["text"])
-        hashes, n_seeds = hash_strings(words.values), np.maximum(words.counts - settings.min_tile + 1, 0)
-        seeds = window_hashes(hashes, settings.min_tile)[ranges(words.offsets[:-1], n_seeds)]
-        lists = {"item_words": as_lists(hashes, words.offsets), "seeds": as_lists(seeds, offsets_of(n_seeds))}
+        hashes, offsets = _hashed_words(rows["text"])
+        counts = np.diff(offsets)
+        widths = np.clip(counts, 1, settings.min_tile)
+        n_seeds = counts - widths + 1
+        starts, widths = ranges(offsets[:-1], n_seeds), widths.repeat(n_seeds)
+        seeds = np.zeros(len(starts), np.int64)
+        for width in np.unique(widths):
+            seeds[widths == width] = window_hashes(hashes, width)[starts[widths == width]]
+        lists = {"item_words": as_lists(hashes, offsets), "seeds": as_lists(seeds, offsets_of(n_seeds))}
         return {"item_id": rows["item_id"], **lists}
 
     distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
@@ -174,39 +203,60 @@ def _items(benchmark: DataFrame, settings: TilingSettings) -> DataFrame:
     return items.withColumn("item", F.monotonically_increasing_id())
 
 
-def _seed_index(items: DataFrame, settings: TilingSettings) -> Broadcast | None:
-    seeds = items.selectExpr("explode(seeds) AS seed")
-    if seeds.count() > settings.max_broadcast_seeds:
-        return None
-    return items.sparkSession.sparkContext.broadcast(pd.Index(seeds.toArrow()["seed"].to_numpy()).unique())
+class _SeedFilter(NamedTuple):
+    """The numbers of words that seeds have, and a bit for each seed, chosen by its last bits."""
+
+    widths: list[int]
+    bits: np.ndarray
+
+    def passes(self, seeds: np.ndarray) -> np.ndarray:
+        return self.bits[(seeds >> 6) & (len(self.bits) - 1)] >> (seeds & 63) & 1
+
+
+def _seed_filter(items: DataFrame, settings: TilingSettings) -> Broadcast[_SeedFilter]:
+    seeds = items.selectExpr(f"least(size(item_words), {settings.min_tile}) AS width", "explode(seeds) AS seed")
+    n_seeds, widths = seeds.selectExpr("approx_count_distinct(seed)", "sort_array(collect_set(width))").first()
+    n_bits = max(min(BITS_PER_SEED * n_seeds, settings.max_filter_bits), 64)
+    bits = np.zeros(1 << (n_bits.bit_length() - 7), np.int64)
+    by_long = seeds.groupBy(F.expr(f"shiftright(seed, 6) & {len(bits) - 1}"))
+    places, values = by_long.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))")).toArrow().columns
+    bits[places.to_numpy()] = values.to_numpy()
+    return items.sparkSession.sparkContext.broadcast(_SeedFilter(widths, bits))
 
 
-def _excerpts(documents: DataFrame, seed_index: Broadcast | None, settings: TilingSettings) -> DataFrame:
-    """For each document with seeds: those ``seeds``, the ``words`` under them and the ``places`` of these words."""
+def _excerpts(documents: DataFrame, seed_filter: Broadcast[_SeedFilter]) -> DataFrame:
+    """For each document with seeds: those ``seeds``, the ``words`` under them and the ``places`` of these words.
+
+    Each passage is led by -1. No word has a negative hash, so no tile reaches from one passage into the next.
+    """
 
     def cut(rows: pa.RecordBatch) -> dict:
-        words = bare_words(rows["text"])
-        hashes = hash_strings(words.values)
-        seeds = window_hashes(hashes, settings.min_tile)
-        starts = np.flatnonzero(seed_index.value.get_indexer(seeds) >= 0) if seed_index else np.arange(len(seeds))
-        owners = np.searchsorted(words.offsets, starts, "right") - 1
-        inside = starts + settings.min_tile <= words.offsets[owners + 1]
-        starts, owners = starts[inside], owners[inside]
-        places = ranges(starts, np.minimum(np.diff(starts, append=len(hashes)), settings.min_tile))
-        owners = owners[run_starts(owners)]
-        edges = np.append(words.offsets[owners], len(hashes))
+        hashes, word_offsets = _hashed_words(rows["text"])
+        found = [np.zeros((4, 0), np.int64)]
+        for width in seed_filter.value.widths:
+            seeds = window_hashes(hashes, width)
+            starts = np.flatnonzero(seed_filter.value.passes(seeds))
+            owners = np.searchsorted(word_offsets, starts, "right") - 1
+            inside = starts + width <= word_offsets[owners + 1]
+            found.append(np.stack([starts, owners, seeds[starts], np.full(len(starts), width)])[:, inside])
+        found = np.hstack(found)
+        starts, owners, seeds, widths = found[:, np.argsort(found[0], kind="stable")]
+        owners, places = owners[run_starts(owners)], np.unique(ranges(starts, widths))
+        edges = np.append(word_offsets[owners], len(hashes))
+        firsts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | np.isin(places, edges))
+        words, places = np.insert(hashes[places], firsts, -1), np.insert(places, firsts, places[firsts])
         offsets = np.searchsorted(places, edges)
         return {
             "doc_id": rows["doc_id"].take(owners),
             "text_key": rows["text_key"].take(owners),
-            "seeds": as_lists(seeds[starts], np.searchsorted(starts, edges)),
-            "words": as_lists(hashes[places], offsets),
+            "seeds": as_lists(seeds, np.searchsorted(starts, edges)),
+            "words": as_lists(words, offsets),
             "places": as_lists(places - np.repeat(edges[:-1], np.diff(offsets)), offsets),
         }
 
     schema = "doc_id long, text_key long, seeds array<long>, words array<long>, places array<long>"
     excerpts = map_texts(documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_KEY, "text"), cut, schema)
-    return excerpts.withColumn("excerpt", F.monotonically_increasing_id())
+    return excerpts.withColumn("excerpt", F.expr("unhex(md5(string(words)))"))
 
 
 def _telling_seeds(items: DataFrame, settings: TilingSettings) -> DataFrame:
@@ -229,11 +279,3 @@ def _candidates(excerpts: DataFrame, item_seeds: DataFrame) -> DataFrame:
     seeds = excerpts.selectExpr("excerpt", "explode(array_distinct(seeds)) AS seed")
     shared = lookup_join(seeds, item_seeds, "seed", ["excerpt"]).groupBy("excerpt", "item", "n_needed").count()
     return shared.where("count >= n_needed").select("excerpt", "item")
-
-
-def _tile_excerpt(item_words: np.ndarray, words: np.ndarray, places: np.ndarray, min_tile: int) -> list[Tile]:
-    # No word has a negative hash, so no tile reaches across a gap of the excerpt.
-    gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    words, places = np.insert(words, gaps, -1).tolist(), np.insert(places, gaps, -1).tolist()
-    tiles = greedy_tiles(item_words.tolist(), words, min_tile)
-    return [tile._replace(doc_start=places[tile.doc_start]) for tile in tiles]

@@ -20,6 +20,12 @@ BYTES_PER_ROW = 32
 LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 BLANK = ord(" ")
 ASCII_MARKS_TO_BLANKS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else BLANK for byte in range(256))
+FULL_WIDTH_MARKS = np.array([not chr(0xFF00 + place).isalnum() for place in range(128)])
+# The code points of Thai and Lao, Myanmar, Khmer, kana, and three ranges of Chinese characters; ends excluded.
+UNSPACED_SCRIPTS = (
+    *((0x0E00, 0x0F00), (0x1000, 0x1080), (0x1780, 0x1800), (0x3040, 0x3100)),
+    *((0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)),
+)
 
 
 class Words(NamedTuple):
@@ -55,16 +61,34 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def bare_words(texts: pa.Array) -> Words:
-    """Lower-case words without punctuation: that of ASCII and Latin-1, and the general and CJK blocks of Unicode."""
+    """Lower-case words without punctuation: that of ASCII and Latin-1, and the general, CJK and full-width blocks."""
     data, offsets = bytes_of(_lower(texts))
     data = np.frombuffer(bytearray(data).translate(ASCII_MARKS_TO_BLANKS), np.uint8)
     leads = np.flatnonzero(data >= 0xC2)
     prefixes = (data[leads].astype(np.int32) << 8) | data[leads + 1]
     data[leads[data[leads] == 0xC2, None] + np.arange(2)] = BLANK
-    data[leads[np.isin(prefixes, (0xE280, 0xE281, 0xE380)), None] + np.arange(3)] = BLANK
+    wide = leads[np.isin(prefixes, (0xEFBC, 0xEFBD))]
+    wide_marks = wide[FULL_WIDTH_MARKS[(data[wide + 1] & 1) << 6 | data[wide + 2] & 0x3F]]
+    data[np.append(leads[np.isin(prefixes, (0xE280, 0xE281, 0xE380))], wide_marks)[:, None] + np.arange(3)] = BLANK
     return _split(slices_of(data, offsets, pa.string()))
 
 
+def split_unspaced(words: Words) -> Words:
+    """Make each character of a script that is written without spaces a word of its own."""
+    data, offsets = bytes_of(words.values)
+    leads = np.flatnonzero(data >= 0xE0)
+    # The first two bytes of a character tell its code point to within 64, or to within 4,096 if it has four.
+    is_long = data[leads] >= 0xF0
+    points = ((data[leads].astype(np.int64) & 0x0F) << 6 | data[leads + 1] & 0x3F) << np.where(is_long, 12, 6)
+    is_unspaced = np.searchsorted(np.ravel(UNSPACED_SCRIPTS), points, "right") % 2 == 1
+    if not is_unspaced.any():
+        return words
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = is_cut[leads[is_unspaced]] = is_cut[(leads + 3 + is_long)[is_unspaced]] = True
+    cuts = np.flatnonzero(is_cut)
+    return Words(slices_of(data, cuts, pa.string()), np.searchsorted(cuts, offsets[words.offsets]))
+
+
 def _lower(texts: pa.Array) -> pa.Array:
     raw = texts.cast(pa.binary()).fill_null(b"")
     try:

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lumenfold.llm import queries
+from lumenfold.llm import decontamination, queries
 from lumenfold.llm.decontamination import TilingSettings, drop_leaks, find_leaks, greedy_tiles, mark_leaks
 from tests.llm import corpus
 from tests.support.rows import assert_same_rows, table_rows
@@ -39,7 +39,7 @@ def items():
     draw = random.Random(7)
     texts = [corpus.sentence(draw, 40) for _ in range(3)]
     texts += [f"which of the following is true {corpus.sentence(draw, size)}" for size in (2, 6, 7, 30, 30)]
-    texts += ["la " * 12, "too short", "", None]
+    texts += ["la " * 12, "too short", "Who wrote Hamlet?", "两", "一年有多少个月份？", "", None]
     return [*enumerate(texts), (0, texts[0]), (None, texts[1])]
 
 
@@ -56,6 +56,9 @@ def rows(items):
         " ".join(draw.sample(words, 40)),
         "la " * 50,
         items[6][1],
+        "She asked: who wrote 'Hamlet', and was it too short? Who wrote it?",
+        "老师问我们一年有多少个月份，两个学生知道。",
+        "一年有多少天",
         *(f"Which of the following is true? {corpus.sentence(draw, 30)}" for _ in range(10)),
     ]
     return corpus.with_odd_rows(texts)
@@ -65,9 +68,10 @@ def rows(items):
 def leaks(rows, items):
     found = []
     for (doc_id, text), (item_id, item) in ((row, item) for row in set(rows) for item in set(items)):
-        item_words, words = (re.findall(r"\w+", (side or "").lower()) for side in (item, text))
-        tiles = plain_tiles(item_words, words, 4)
-        if tiles and (coverage := sum(length for *_, length in tiles) / len(item_words)) >= 0.5:
+        item_words, words = (re.findall(r"[一-鿿]|[^\W一-鿿]+", (side or "").lower()) for side in (item, text))
+        tiles = plain_tiles(item_words, words, min(max(len(item_words), 1), 4))
+        n_covered = sum(length for *_, length in tiles)
+        if tiles and n_covered >= min(8, len(item_words)) and (coverage := n_covered / len(item_words)) >= 0.5:
             found.append((doc_id, item_id, coverage, tiles, text))
     return found
 
@@ -76,11 +80,11 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "1 AS doc_id", "2 AS item")
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [1_000_000, 0])
-def test_matches_brute_force(spark, rows, items, leaks, max_broadcast_seeds, request):
-    if not max_broadcast_seeds:
+@pytest.mark.parametrize("max_filter_bits", [1 << 28, 0])
+def test_matches_brute_force(spark, rows, items, leaks, max_filter_bits, request):
+    if not max_filter_bits:
         request.getfixturevalue("no_broadcast")
-    tiling = TilingSettings(max_broadcast_seeds=max_broadcast_seeds)
+    tiling = TilingSettings(max_filter_bits=max_filter_bits)
     found = find_leaks(corpus.documents(spark, rows), benchmark(spark, items), tiling).collect()
     assert_same_rows(found, [leak[:4] for leak in leaks])
     assert {row.doc_id: row.coverage for row in found if row.item_id == 0} == {0: 1.0, 1: 1.0, 2: 0.5}
@@ -92,6 +96,43 @@ def test_only_contaminated_rows_are_dropped(spark, rows, items, leaks):
     assert_same_rows(kept, [(*row, *corpus.CLASHING_COLUMNS) for row in rows if row not in contaminated])
 
 
+def test_every_row_is_marked_with_its_best_item(spark, rows, items, leaks):
+    expected = []
+    for doc_id, text in rows:
+        own = [leak[1:4] for leak in leaks if (leak[0], leak[4]) == (doc_id, text)]
+        best = min(own, key=lambda leak: (-leak[1], leak[0] is not None, leak[0]), default=(None, 0.0, None))
+        expected.append((doc_id, bool(own), len(own), *best))
+    assert_same_rows(mark_leaks(corpus.documents(spark, rows), benchmark(spark, items)).collect(), expected)
+
+
+def test_short_and_unspaced_items_are_found_but_no_stock_phrase(spark):
+    items = [(7, "Who wrote Hamlet?"), (3, "who wrote hamlet"), (1, "which of the following is true of cats")]
+    items += [(5, "水的沸点是多少度？")]
+    long = corpus.sentence(random.Random(0), 100_000)
+    rows = [(0, f"{long} Who wrote Hamlet?"), (1, "Tell me which of the following you like"), (2, "请问水的沸点是多少度呢")]
+    expected = [(0, True, 2, 3, 1.0, [(0, 100_000, 3)]), (1, False, 0, None, 0.0, None)]
+    expected += [(2, True, 1, 5, 1.0, [(0, 2, 8)])]
+    assert_same_rows(mark_leaks(corpus.documents(spark, rows), benchmark(spark, items)).collect(), expected)
+
+
+def test_a_much_quoted_item_is_tiled_once_per_excerpt_and_in_many_tasks(spark, items, no_broadcast, monkeypatch):
+    words, tasks, tile = items[0][1].split(), [], decontamination._tiled
+
+    def watched(pairs, tiling):
+        tasks.extend(row[0] for row in pairs.selectExpr("spark_partition_id()").collect())
+        return tile(pairs, tiling)
+
+    rows = [(n, f"{'x ' * (n % 7)}{' '.join(words[n % 10 : 30 + n // 10 % 10])} y{n}") for n in range(3_000)]
+    monkeypatch.setattr(decontamination, "_tiled", watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        found = find_leaks(corpus.documents(spark, rows), benchmark(spark, items[:1])).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((row.doc_id, row.tiles[0].doc_start) for row in found) == [(n, n % 7) for n in range(3_000)]
+    assert len(tasks) == 100 and len(set(tasks)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_query_marks_the_documents_that_hold_an_item(spark, medium):
     def bare(text):
         return " ".join(re.findall(r"\w+", text.lower()))
