@@ -2,13 +2,14 @@
 
 Bad pages of a host are taken as binomial, at a rate drawn from a beta distribution around the rate of its registered
 domain. Domains vary in the same way around their public suffix, and suffixes around the whole web. How strongly each
-level is drawn towards the one above is estimated from how much its members differ. A host is blocked if even a
-lower bound of its posterior rate is too high, so one bad page condemns nobody, while a new host of a thoroughly bad
-domain is stopped at once.
+level is drawn towards the one above is estimated from how much its members differ. A prior never holds the
+pages that it is then updated with, so each page counts once. A host is blocked if even a lower bound of its posterior
+rate is too high, so one bad page condemns nobody, while a new host of a thoroughly bad domain is stopped at once.
 """
 
 import string
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 from typing import NamedTuple
@@ -27,10 +28,10 @@ from lumenfold.operators.distribution import lookup_join
 LEVELS = ("suffix", "domain", "site")
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 10_000.0
 
-# Common public suffixes of more than one label. Any last label is a suffix too.
+# Common public suffixes of more than one label, where ?? stands for any country. Any last label is a suffix too.
 PUBLIC_SUFFIXES = (
-    *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "co.kr"),
-    *("com.ar", "com.br", "com.cn", "com.mx", "com.tr", "blogspot.com", "github.io", "herokuapp.com", "netlify.app"),
+    *("ac.??", "co.??", "com.??", "edu.??", "gov.??", "net.??", "org.??"),
+    *("blogspot.com", "github.io", "herokuapp.com", "netlify.app"),
 )
 MARKUP = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)"
 
@@ -45,7 +46,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """A host is blocked if its share of bad pages exceeds ``max_bad_rate`` with the posterior ``confidence``."""
+    """A host is blocked if its share of bad pages exceeds ``max_bad_rate`` with the posterior ``confidence``.
+
+    ``public_suffixes`` are rules as ``parse_public_suffixes`` gives them, with wildcards and exceptions.
+    """
 
     max_bad_rate: float = 0.25
     confidence: float = 0.95
@@ -67,7 +71,8 @@ def judge_urls(
     ``outcomes`` has the ``url`` of each labelled page and whether it was ``bad``; every row counts, unless that is
     null. The longest fitting rule decides, block winning a tie, and is named in ``rule``. Without one, the host's
     ``lower_bound`` does. A URL that is null or lacks ``://`` has an empty host and path, and such URLs are rated
-    together. User names, ports and a final dot stay in ``host`` but make no host of their own for the rating.
+    together. User names, ports and a final dot stay in ``host`` but make no host of their own for the rating. URLs of
+    any length are taken whole, and rows with a null or repeated ``page_id`` are judged like all others.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("the verdict of a rule is allow or block")
@@ -89,19 +94,33 @@ def host_reputation(
     counted = _with_url_parts(rows).groupBy("site").agg(*exprs("count(bad) AS n", "coalesce(sum(bad), 0) AS n_bad"))
     with Scratch(pages.sparkSession, "reputation") as scratch:
         sites = scratch.stage(_with_ancestors(counted, settings.public_suffixes))
-        web_rate = sites.selectExpr("(coalesce(sum(n_bad), 0) + 0.5D) / (coalesce(sum(n), 0) + 1)").first()[0]
+        n, n_bad = sites.selectExpr("coalesce(sum(n), 0) + 1", "coalesce(sum(n_bad), 0) + 0.5D").first()
         rated = None
         for depth in range(1, len(LEVELS) + 1):
             nodes = sites.groupBy(*LEVELS[:depth]).agg(*exprs("sum(n) AS n", "sum(n_bad) AS n_bad"))
             if rated is None:
-                nodes = nodes.selectExpr("*", "'' AS parent", f"{web_rate}D AS prior")
+                nodes = nodes.selectExpr("*", "'' AS parent", f"{n_bad / n}D AS parent_rate", f"{n}D AS parent_weight")
             else:
                 parent = f"{LEVELS[depth - 2]} AS parent"
-                priors = rated.selectExpr(parent, "bad_rate AS prior")
-                nodes = lookup_join(nodes.selectExpr("*", parent), priors, "parent", LEVELS[:depth])
+                parents = rated.selectExpr(parent, "bad_rate AS parent_rate", "weight AS parent_weight")
+                nodes = lookup_join(nodes.selectExpr("*", parent), parents, "parent", LEVELS[:depth])
             rated = _shrink(scratch.stage(nodes))
         bound = beta_lower_bound("bad_rate * weight", "(1 - bad_rate) * weight", settings.confidence)
-        return stage(rated.selectExpr("* EXCEPT (parent)", f"{bound} AS lower_bound"), "reputation")
+        bounded = rated.selectExpr("* EXCEPT (parent, parent_rate, parent_weight)", f"{bound} AS lower_bound")
+        return stage(bounded, "reputation")
+
+
+def parse_public_suffixes(lines: Iterable[str]) -> list[str]:
+    """The rules in the lines of a Public Suffix List: ``co.uk``, a wildcard ``*.ck`` or an exception ``!www.ck``.
+
+    A rule in another script is given in its ASCII form as well.
+    """
+    rules = [line.split()[0].lower() for line in lines if line.strip() and not line.lstrip().startswith("//")]
+
+    def in_ascii(label: str) -> str:
+        return label if label.isascii() else f"xn--{label.encode('punycode').decode()}"
+
+    return sorted({*rules, *(".".join(map(in_ascii, rule.split("."))) for rule in rules)})
 
 
 def audit_pages(pages: DataFrame, voters: Voters = Voters(), min_hits: int = 2) -> DataFrame:
@@ -143,26 +162,37 @@ def _with_url_parts(rows: DataFrame) -> DataFrame:
 
 def _with_ancestors(sites: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     """Add the ``suffix`` and the registered ``domain``. An IP address is its own domain, under a common suffix."""
+    # An exception wins, and leaves one label less than it has. Otherwise the longest rule does.
+    kinds = defaultdict(list)
+    for rule in public_suffixes:
+        kinds[rule.startswith("!"), rule.count(".") + 1].append(rule.removeprefix("!"))
     n_labels = "1"
-    for depth in sorted({suffix.count(".") + 1 for suffix in public_suffixes}):
-        listed = string_list(suffix for suffix in public_suffixes if suffix.count(".") + 1 == depth)
-        n_labels = f"if(substring_index(site, '.', -{depth}) IN ({listed}), {depth}, {n_labels})"
+    for (is_exception, depth), rules in sorted(kinds.items()):
+        ending = f"substring_index(site, '.', -{depth})"
+        spellings = {
+            ending: [rule for rule in rules if "*" not in rule and "?" not in rule],
+            f"regexp_replace({ending}, '^[^.]++', '*')": [rule for rule in rules if "*" in rule],
+            rf"regexp_replace({ending}, r'\.[a-z]{{2}}\z', '.??')": [rule for rule in rules if "?" in rule],
+        }
+        fits = " OR ".join(f"{spelling} IN ({string_list(listed)})" for spelling, listed in spellings.items() if listed)
+        n_labels = f"if({fits}, {depth - is_exception}, {n_labels})"
     is_address = r"site RLIKE r'^(\[.*\]|[0-9.]++)\z'"
-    return sites.selectExpr(
-        "*",
-        f"if({is_address}, '(address)', substring_index(site, '.', -{n_labels})) AS suffix",
-        f"if({is_address}, site, substring_index(site, '.', -1 - {n_labels})) AS domain",
+    return sites.withColumn("n_labels", F.expr(n_labels)).selectExpr(
+        "* EXCEPT (n_labels)",
+        f"if({is_address}, '(address)', substring_index(site, '.', -n_labels)) AS suffix",
+        f"if({is_address}, site, substring_index(site, '.', -1 - n_labels)) AS domain",
     )
 
 
 def _shrink(nodes: DataFrame) -> DataFrame:
-    """Add the posterior ``bad_rate`` and its ``weight`` in pages, with a prior strength found by the method of moments.
+    """Add the ``prior``, which is the parent's rate without the node, the posterior ``bad_rate`` and its ``weight``.
 
+    The prior's strength, in pages, is found by the method of moments.
     Under a prior of strength ``s``, a node's squared standard residual is expected to be ``1 + (n - 1) / (s + 1)``.
     Since a parent's rate is fitted to its own children, each family loses one degree of freedom, and an only child
     tells nothing. If all children are such, the prior is as weak as allowed.
     """
-    squared_residuals = "sum(pow(n_bad - n * prior, 2) / (n * prior * (1 - prior)))"
+    squared_residuals = "sum(pow(n_bad - n * parent_rate, 2) / (n * parent_rate * (1 - parent_rate)))"
     per_family = exprs(
         f"{squared_residuals} - (count(*) - 1) AS excess",
         "sum(n) - sum(pow(n, 2)) / sum(n) - (count(*) - 1) AS scale",
@@ -171,8 +201,9 @@ def _shrink(nodes: DataFrame) -> DataFrame:
     families = nodes.where("n > 0").groupBy("parent").agg(*per_family).where("n_children > 1")
     excess, scale = families.selectExpr("coalesce(sum(excess), 0)", "coalesce(sum(scale), 0)").first()
     strength = min(max(scale / max(excess, 1e-9) - 1, MIN_STRENGTH), MAX_STRENGTH)
+    prior = "greatest(parent_rate * parent_weight - n_bad, 1e-12) / (parent_weight - n) AS prior"
     posterior = f"(n_bad + {strength}D * prior) / (n + {strength}D) AS bad_rate"
-    return nodes.selectExpr("*", posterior, f"n + {strength}D AS weight")
+    return nodes.selectExpr("*", prior, posterior, f"n + {strength}D AS weight")
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> str:

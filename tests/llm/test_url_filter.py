@@ -1,9 +1,19 @@
+from collections import defaultdict
+
 import duckdb
 import numpy as np
 import pytest
 
 from lumenfold.llm import queries
-from lumenfold.llm.url_filter import Rule, audit_pages, beta_lower_bound, host_reputation, judge_urls
+from lumenfold.llm.url_filter import (
+    ReputationSettings,
+    Rule,
+    audit_pages,
+    beta_lower_bound,
+    host_reputation,
+    judge_urls,
+    parse_public_suffixes,
+)
 from tests.support.rows import assert_same_rows, by_key
 
 
@@ -38,8 +48,9 @@ def test_url_parts_and_rules(spark):
     }
     rules = [*queries.URL_RULES, Rule("allow", "tie.net"), Rule("block", "tie.net")]
     table = pages(spark, expected)
-    judged = judge_urls(table.union(table), outcomes(spark, {}), rules).select("host", "path", "rule", "verdict")
-    assert_same_rows(judged.collect(), 2 * list(expected.values()))
+    table = table.union(table).union(table.selectExpr("NULL", "* EXCEPT (page_id)"))
+    judged = judge_urls(table, outcomes(spark, {}), rules).select("host", "path", "rule", "verdict")
+    assert_same_rows(judged.collect(), 3 * list(expected.values()))
 
 
 def test_evidence_is_shared_down_the_hierarchy(spark, join_mode):
@@ -62,6 +73,56 @@ def test_evidence_is_shared_down_the_hierarchy(spark, join_mode):
     assert [(row.domain, row.verdict) for row in judged] == list(expected.values())
 
 
+def plain_reputation(counts):
+    """The posterior rate of each host of three labels, level by level."""
+    totals = defaultdict(lambda: np.zeros(2))
+    for host, pair in counts.items():
+        for depth in range(4):
+            totals[tuple(host.split(".")[::-1][:depth])] += pair
+    posteriors = {(): totals[()] + (0.5, 1)}
+    for depth in (1, 2, 3):
+        nodes, excess, scale = [node for node in totals if len(node) == depth], 0, 0
+        for parent in {node[:-1] for node in nodes}:
+            bad, n = np.array([totals[node] for node in nodes if node[:-1] == parent]).T
+            rate = np.divide(*posteriors[parent])
+            if len(n) > 1:
+                excess += sum((bad - n * rate) ** 2 / (n * rate * (1 - rate))) - (len(n) - 1)
+                scale += n.sum() - n @ n / n.sum() - (len(n) - 1)
+        strength = np.clip(scale / max(excess, 1e-9) - 1, 2, 10_000)
+        for node in nodes:
+            prior = np.divide(*(posteriors[node[:-1]] - totals[node]))
+            posteriors[node] = totals[node] + (strength * prior, strength)
+    return {".".join(node[::-1]): np.divide(*pair) for node, pair in posteriors.items() if len(node) == 3}
+
+
+def test_all_three_levels_equal_plain_python(spark):
+    draw, counts = np.random.default_rng(2), {}
+    for suffix, suffix_rate in (("com", 0.1), ("org", 0.2), ("biz", 0.5)):
+        for domain, rate in enumerate(draw.beta(8 * suffix_rate, 8 * (1 - suffix_rate), 8)):
+            for host, n in enumerate(draw.integers(1, 40, draw.integers(1, 6)).tolist()):
+                counts[f"h{host}.d{domain}.{suffix}"] = int(draw.binomial(n, rate * draw.uniform(0.4, 1))), n
+    rated = host_reputation(pages(spark, []), outcomes(spark, counts)).where("n > 0")
+    assert dict(rated.select("site", "bad_rate").collect()) == pytest.approx(plain_reputation(counts))
+
+
+@pytest.mark.parametrize("others", [{}, {"good.com": (0, 50), "bad.net": (40, 50)}])
+def test_one_bad_page_blocks_nobody(spark, others):
+    (judged,) = judge_urls(pages(spark, ["http://one.dev/"]), outcomes(spark, {"one.dev": (1, 1), **others})).collect()
+    assert judged.verdict == "allow"
+
+
+def test_public_suffixes_with_wildcards_and_exceptions(spark):
+    def domains(hosts, **options):
+        listed = pages(spark, [f"http://{host}/" for host in hosts])
+        rated = by_key(host_reputation(listed, outcomes(spark, {}), ReputationSettings(**options)), "site")
+        return [rated[host].domain for host in hosts]
+
+    assert domains(["www.school.com.sg", "a.b.example.sg"]) == ["school.com.sg", "example.sg"]
+    rules = parse_public_suffixes(["// a comment", "", "ck", "*.ck", "!www.ck", "k12.ca.us  remark", "公司.cn"])
+    expected = ["b.c.ck", "www.ck", "b.k12.ca.us", "ca.us", "b.xn--55qx5d.cn", "co.uk"]
+    assert domains([f"a.{domain}" for domain in expected], public_suffixes=rules) == expected
+
+
 def test_the_prior_strength_is_recovered_and_shrinking_lowers_the_error(spark):
     draw = np.random.default_rng(5)
     rates = {f"h{number}.one.com": rate for number, rate in enumerate(draw.beta(4, 16, 600))}
