@@ -9,29 +9,27 @@ range of slots becomes a file of fixed-stride records, so a trainer reads front
     manifest.json           the layout; written last, so it marks a complete output
 """
 
-import functools
 import hashlib
-import itertools
 import json
 import math
-import re
-import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import as_lists, mix
 from lumenfold.llm.bpe import Tokenizer
 from lumenfold.llm.staging import Scratch, in_order, with_global_place, write_table
 from lumenfold.llm.text import BATCH_BYTES, even_batches, prepare_workers, slices_of
+from lumenfold.sources.folders import ROOT_COLUMN, file_range, write_files
 from lumenfold.sources.storage import Folder
 
 FEISTEL_STEPS = 8
+SHARD_NAME = "shard-%08d.bin"
 
 
 @dataclass(frozen=True)
@@ -92,8 +90,9 @@ def write_shards(
     """Write all rows of ``doc_id, text`` to the new folder ``location``. The same rows always give the same bytes.
 
     Null ids come last, and rows with one id are ordered by a hash of their text. A repeated row is written each
-    time. A null or empty text is a lone separator, which is the first id beyond the vocabulary. The shards are
-    written in ``n_passes`` ranges, so that only that fraction of the tokens lies in a shuffle at any time.
+    time. A null or empty text is a lone separator, which is the first id beyond the vocabulary, and a long one runs on
+    through as many sequences as it needs. The shards are written in ``n_passes`` ranges, so that only that fraction of
+    the tokens lies in a shuffle at any time.
     """
     if min(sequence_length, shard_sequences, n_passes) < 1:
         raise ValueError("the sequence length, the sequences per shard and the passes must be at least 1")
@@ -107,13 +106,13 @@ def write_shards(
         layout = Layout(n_tokens, sequence_length, shard_sequences, token_bytes, tokenizer.n_ids, key)
         stretches = _stretches(stream, layout)
         write_table(stretches.drop("tokens"), f"{location}/index")
-        write = functools.partial(_write_files, _uri(folder), layout)
         per_pass = max(math.ceil(layout.n_shards / n_passes), 1)
         for first in range(0, layout.n_shards, per_pass):
             ranged = stretches.where(F.col("shard").between(first, first + per_pass - 1))
-            ranged = ranged.repartitionById(per_pass, F.expr(f"int(shard - {first})"))
-            ordered = ranged.sortWithinPartitions("slot", "start").select("shard", "tokens")
-            scratch.stage(ordered.mapInArrow(write, "shard long"))
+            parts = ranged.withColumn("content", _padded(layout))
+            parts = parts.repartitionById(per_pass, F.expr(f"int(shard - {first})"))
+            named = parts.sortWithinPartitions("slot", "start").withColumn("path", F.format_string(SHARD_NAME, "shard"))
+            scratch.stage(write_files(named, location))
     folder.add_file("manifest.json", json.dumps(asdict(layout)).encode())
     return layout
 
@@ -125,21 +124,34 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
 
 def read_sequences(spark: SparkSession, location: str, first_slot: int = 0) -> DataFrame:
     """The ``slot, token_ids`` from ``first_slot`` on, read from the shard files by the executors."""
-    uri = _uri(Folder(spark, location))
-    layout = read_layout(uri)
+    folder = Folder(spark, location)
+    layout = Layout(**json.loads(folder.read("manifest.json")))
+    per_shard, per_read = layout.shard_sequences, max(BATCH_BYTES // layout.stride, 1)
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for slots, rows in _read_shard(uri, layout, shard, first_slot):
-                ids = as_lists(rows.astype(np.int32).ravel(), np.arange(len(rows) + 1) * layout.sequence_length)
-                yield pa.record_batch({"slot": np.array(slots), "token_ids": ids})
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, content in (read for batch in batches for read in zip(batch["slot"].to_pylist(), batch["content"])):
+            if not content.is_valid:
+                raise FileNotFoundError(f"{SHARD_NAME % (slot // per_shard)} cannot be read")
+            ids = np.frombuffer(content.as_buffer(), f"<u{layout.token_bytes}").astype(np.int32)
+            lists = as_lists(ids, np.arange(0, len(ids) + 1, layout.sequence_length))
+            yield pa.record_batch({"slot": slot + np.arange(len(lists)), "token_ids": lists})
 
     # Spark would size what is read from a range by that range, and broadcast it in joins. This frame has no known size.
-    ends = spark.createDataFrame([(first_slot // layout.shard_sequences, layout.n_shards - 1)], "low long, high long")
-    shards = ends.where("low <= high").selectExpr("explode(sequence(low, high)) AS id")
-    shards = shards.repartitionById(max(layout.n_shards, 1), F.col("id").cast("int"))
-    prepare_workers(shards)
-    return shards.mapInArrow(read, "slot long, token_ids array<int>")
+    ends = spark.createDataFrame([(first_slot // per_shard, layout.n_shards - 1)], "low long, high long")
+    shards = ends.where(f"{first_slot} < {layout.n_sequences}").selectExpr("explode(sequence(low, high)) AS shard")
+    slots = shards.repartitionById(max(layout.n_shards, 1), F.col("shard").cast("int")).selectExpr(
+        "shard", f"shard * {per_shard} AS base", f"least(base + {per_shard}, {layout.n_sequences}) AS stop"
+    )
+    reads = slots.selectExpr("*", f"explode(sequence(greatest(base, {first_slot}), stop - 1, {per_read})) AS slot")
+    ranges = {
+        ROOT_COLUMN: F.lit(folder.uri()),
+        "path": F.format_string(SHARD_NAME, "shard"),
+        "start": F.expr("slot - base") * layout.stride,
+        "end": F.expr(f"least(slot + {per_read}, stop) - base") * layout.stride,
+    }
+    contents = reads.withColumns(ranges).select("slot", file_range(spark, "path", "start", "end").alias("content"))
+    prepare_workers(contents)
+    return contents.mapInArrow(unpack, "slot long, token_ids array<int>")
 
 
 def iterate_sequences(uri: str, first_slot: int = 0) -> Iterator[tuple[int, np.ndarray]]:
@@ -195,41 +207,19 @@ def _stretches(stream: DataFrame, layout: Layout) -> DataFrame:
     return placed.withColumn("shard", F.expr(f"slot div {layout.shard_sequences}"))
 
 
-def _write_files(uri: str, layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write whole shards from their stretches. A file gets its name once complete, so a task can safely run twice."""
-    files, root = pyarrow.fs.FileSystem.from_uri(uri)
-    (last_slot,) = permute(np.array([layout.n_sequences - 1]), layout.n_sequences, layout.key)
+def _padded(layout: Layout) -> Column:
+    """A stretch's ``tokens``. Those that end the stream are followed by the separators that fill their sequence."""
     padding = np.full(-layout.n_tokens % layout.sequence_length, layout.separator, f"<u{layout.token_bytes}").tobytes()
-    padding_at = (last_slot + 1) * layout.stride - len(padding)
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["tokens"].to_pylist()))
-    for shard, stretches in itertools.groupby(rows, key=lambda row: row[0]):
-        pending, position = f"{root}/_pending-{uuid.uuid4().hex}", shard * layout.shard_sequences * layout.stride
-        with files.open_output_stream(pending, buffer_size=BATCH_BYTES) as stream:
-            for _, tokens in stretches:
-                position += stream.write(tokens)
-                if position == padding_at:
-                    position += stream.write(padding)
-        if files.get_file_info(_shard_path(root, shard)).is_file:
-            files.delete_file(pending)
-        else:
-            files.move(pending, _shard_path(root, shard))
-        yield pa.record_batch({"shard": [shard]})
+    is_last = F.expr(f"sequence * {layout.sequence_length} + start + n_tokens = {layout.n_tokens}")
+    return F.when(is_last, F.concat("tokens", F.lit(padding))).otherwise(F.col("tokens"))
 
 
 def _read_shard(uri: str, layout: Layout, shard: int, first_slot: int) -> Iterator[tuple[range, np.ndarray]]:
     files, root = pyarrow.fs.FileSystem.from_uri(uri)
     base, per_read = shard * layout.shard_sequences, max(BATCH_BYTES // layout.stride, 1)
     slots = range(max(base, first_slot), min(base + layout.shard_sequences, layout.n_sequences))
-    with files.open_input_file(_shard_path(root, shard)) as stream:
+    with files.open_input_file(f"{root}/{SHARD_NAME % shard}") as stream:
         for start in range(0, len(slots), per_read):
             some = slots[start : start + per_read]
             data = stream.read_at(len(some) * layout.stride, (some.start - base) * layout.stride)
             yield some, np.frombuffer(data, f"<u{layout.token_bytes}").reshape(len(some), layout.sequence_length)
-
-
-def _shard_path(root: str, shard: int) -> str:
-    return f"{root}/shard-{shard:08d}.bin"
-
-
-def _uri(folder: Folder) -> str:
-    return re.sub("^s3[an]:", "s3:", folder.uri())
