@@ -26,10 +26,11 @@ def store_blocks(rows: DataFrame, scratch: Scratch, block_rows: int = 0) -> tupl
     return stored.drop("part"), files.withColumn(ROOT_COLUMN, F.lit(Folder(rows.sparkSession, location).uri()))
 
 
-def with_blocks(files: DataFrame) -> DataFrame:
-    """Replace each row's ``root_uri, path`` by the ``content`` of that file, for ``open_block``. The order is kept."""
+def with_blocks(files: DataFrame, **paths: str) -> DataFrame:
+    """Replace each named column of paths by the content of those files, for ``open_block``. The order is kept."""
     prepare_workers(files)
-    return files.withColumn("content", file_content(files.sparkSession)).drop(ROOT_COLUMN, "path")
+    contents = {name: file_content(files.sparkSession, path) for name, path in paths.items()}
+    return files.withColumns(contents).drop(ROOT_COLUMN, *paths.values())
 
 
 def open_block(content: pa.BinaryScalar) -> pa.Table:

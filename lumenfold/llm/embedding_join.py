@@ -4,6 +4,7 @@ Unit vectors with a cosine of at least ``t`` lie within ``epsilon = sqrt(2 - 2t)
 projections. Vectors are sorted by their cells in a grid of that width over the leading principal dimensions. Two
 intervals of this sequence are then joined by dividing them again and again, and given up as soon as their boxes are
 more than epsilon apart. Spark does that down to blocks of vectors; a task goes on within one pair of blocks.
+Blocks are stored once and fetched by the tasks that need them, so the shuffle does not grow with their pairs.
 
 How much is skipped depends on the data: much if a few dimensions hold most of the variance, and next to nothing
 for vectors that point evenly in all directions of a wide space.
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import exprs
 from lumenfold.llm.arrays import as_lists
+from lumenfold.llm.blocks import open_block, store_blocks, with_blocks
 from lumenfold.llm.components import TALLIES, LinkTally, class_node, label_classes
 from lumenfold.llm.staging import PLACE, Scratch, in_order, with_global_place
-from lumenfold.llm.text import prepare_workers
+from lumenfold.llm.text import arrow_schema, prepare_workers
 from lumenfold.operators.distribution import lookup_join
 
 USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -32,6 +34,7 @@ DIGEST = f"if({USABLE}, unhex(md5(string(embedding))), NULL) AS digest"
 BITS_PER_STEP = 4
 # Rounding errors in the projections must not separate a pair that lies just at the limit.
 DISTANCE_SLACK = 1e-6
+PAIRS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,9 @@ def embedding_join(vectors: DataFrame, settings: GridSettings = GridSettings())
         figures = exprs("count(*) AS copies", "first(embedding) AS embedding")
         classes = scratch.stage(members.where(USABLE).groupBy("digest").agg(class_node("vec_id"), *figures))
         sequence, n_blocks = _grid_order(classes, settings, scratch)
-        tiles = _tiles(sequence, _near_blocks(sequence, n_blocks, settings, scratch)).groupBy("low", "high")
-        labels = label_classes(classes, tiles.applyInArrow(lambda tile: _search(tile, settings), TALLIES), scratch)
+        pairs = _near_blocks(sequence, n_blocks, settings, scratch)
+        _, files = store_blocks(sequence.repartitionById(max(n_blocks, 1), F.col("block").cast("int")), scratch)
+        labels = label_classes(classes, _search_pairs(pairs, files, settings), scratch)
     labelled = lookup_join(members.drop("embedding"), labels, "digest", ["vec_id"], "left")
     return labelled.selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "if(leads IS NULL, vec_id, component_id) AS component_id"
@@ -170,12 +174,24 @@ def _near_blocks(sequence: DataFrame, n_blocks: int, settings: GridSettings, scr
     return pairs
 
 
-def _tiles(sequence: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each class once for every pair that its block belongs to."""
-    return sequence.join(pairs.selectExpr("*", "explode(array_distinct(array(low, high))) AS block"), "block")
+def _search_pairs(pairs: DataFrame, files: DataFrame, settings: GridSettings) -> DataFrame:
+    declared = arrow_schema(TALLIES)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for is_one, first, second in zip(batch["is_one"].to_pylist(), batch["first"], batch["second"]):
+                tile = pa.concat_tables(map(open_block, [first] if is_one else [first, second]))
+                yield from _search(tile, settings).cast(declared).to_batches()
+
+    named = pairs.join(files.withColumnRenamed("part", "low"), "low")
+    named = named.join(files.selectExpr("part AS high", "path AS other_path"), "high")
+    n_tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // PAIRS_PER_TASK)
+    dealt = named.withColumn("is_one", F.col("low") == F.col("high")).repartition(n_tasks)
+    return with_blocks(dealt, first="path", second="other_path").mapInArrow(search, TALLIES)
 
 
 def _search(tile: pa.Table, settings: GridSettings) -> pa.Table:
+    """The links within a block, or between two."""
     tile = tile.sort_by("place")
     tally = LinkTally(tile)
     embeddings, blocks = tile["embedding"].combine_chunks(), tile["block"].to_numpy()
@@ -183,8 +199,8 @@ def _search(tile: pa.Table, settings: GridSettings) -> pa.Table:
     widths, starts, counts = np.unique(embeddings.value_lengths().to_numpy(), return_index=True, return_counts=True)
     for width, start, n_rows in zip(widths, starts, counts):
         units, rows = unit_rows(embeddings.slice(start, n_rows), width), slice(start, start + n_rows)
-        low = range(np.searchsorted(blocks[rows], tile["low"][0].as_py(), "right"))
-        high = range(np.searchsorted(blocks[rows], tile["high"][0].as_py()), n_rows)
+        low = range(np.searchsorted(blocks[rows], blocks[0], "right"))
+        high = range(np.searchsorted(blocks[rows], blocks[-1]), n_rows)
         for left, right in near_intervals(points[rows], low, high, settings.leaf_rows):
             linked = units[left.start : left.stop] @ units[right.start : right.stop].T >= settings.threshold
             first, second = np.divmod(np.flatnonzero(np.triu(linked, 1) if left == right else linked), len(right))

@@ -120,7 +120,7 @@ def _tasks(anchor_files: DataFrame, n_anchor_blocks: int, row_files: DataFrame,
     steps = anchor_files.selectExpr("*", of_anchors, "true AS holds_anchors")
     steps = steps.union(row_files.selectExpr("*", of_rows, "false"))
     ordered = steps.repartitionById(n_tasks, "task").sortWithinPartitions("task", F.desc("holds_anchors"))
-    return with_blocks(ordered.drop("part"))
+    return with_blocks(ordered.drop("part"), content="path")
 
 
 @dataclass(frozen=True)
