@@ -10,11 +10,16 @@ dealt into *cells* in such a way that two similar sets always meet, and each cel
    Large cells are cut into slices, and a task gets one or two of those.
 4. The task hashes tokens into groups, indexes the group counts as points, takes the pairs that the summed minima
    cannot rule out, and verifies them. It returns link counts and a spanning forest, never the pairs.
+5. Counting links takes every pair of a cell's slices. Finding only the groups does not: a large cell is sliced in
+   two independent ways, and the links within slices connect most of it. Only the sets that are then still apart from
+   its largest group are compared with the others. So a crowd of near copies costs linear work, and no link is lost
+   that would join two groups.
 
 Shingles are compared by 63-bit hashes.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.sql import exprs
 from lumenfold.llm import parcels
 from lumenfold.llm.arrays import group_rows, group_sums, offsets_of, owners_of, run_starts, window_hashes
-from lumenfold.llm.components import TALLIES, LinkTally, class_node, label_classes
+from lumenfold.llm.components import TALLIES, LinkTally, class_node, connected_components, label_classes
 from lumenfold.llm.count_tree import CountTree, TokenSets, is_similar
 from lumenfold.llm.parcels import Inquiry, Records, Sizing
 from lumenfold.llm.staging import Scratch, stage
@@ -60,20 +65,24 @@ class JaccardSettings:
             raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
 
 
-def jaccard_join(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """For every row of ``doc_id, text``: ``doc_id, n_shingles, component_id, n_links``.
+def jaccard_join(
+    documents: DataFrame, settings: JaccardSettings = JaccardSettings(), *, count_links: bool = True
+) -> DataFrame:
+    """For every row of ``doc_id, text``: ``doc_id, n_shingles, component_id``, and ``n_links`` if they are counted.
 
     Words stand between ASCII white space, and A to Z are taken in lower case. A text with fewer words than a shingle
-    is one shingle. A text that is null or has no words has none and links with nothing. ``n_links`` counts the other
-    rows linked directly, repeats of the row included. ``component_id`` is the smallest id that links lead to, the
-    row's own included; it is null only if all those ids are.
+    is one shingle, and a text of any length is shingled whole. A text that is null or has no words has none and links
+    with nothing. ``n_links`` counts the other rows linked directly, repeats of the row included; that is quadratic in
+    a group of different near copies. ``component_id`` is the smallest id that links lead to, the row's own included;
+    it is null only if all those ids are.
     """
-    return _link(documents, settings).select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = _link(documents, settings, count_links).select("doc_id", "n_shingles", "component_id", "n_links")
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Of each group of linked documents, one row with the smallest id. Unlinked rows stay, and so do all columns."""
-    linked = _link(documents, settings).where("n_links > 0")
+    linked = _link(documents, settings, count_links=False).where("n_links > 0")
     keys = linked.selectExpr("doc_id", "text_key", "digest", "leads AND doc_id <=> component_id AS leads").distinct()
     stays = "leads AND text_key = min(text_key) OVER (PARTITION BY doc_id, digest) AS stays"
     judged = with_verdicts(documents, stage(keys.selectExpr("doc_id", "text_key", stays), "near-copies"))
@@ -94,15 +103,21 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
 
-def _link(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _link(documents: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
+    """Unless links are counted, ``n_links`` tells only whether there are any."""
     with Scratch(documents.sparkSession, "jaccard") as scratch:
         sets = _describe_sets(documents, settings, scratch)
         members = stage(sets.drop("cells", "shared"), "shingle-sets")
         firsts = exprs(*(f"first({name}) AS {name}" for name in ("n_shingles", "cells", "shared")))
         grouped = sets.where("cells IS NOT NULL").groupBy("digest")
         classes = scratch.stage(grouped.agg(class_node("doc_id"), F.count("*").alias("copies"), *firsts))
-        tiles = _tiles(classes, settings, scratch).groupBy("cell", "low", "high")
-        labels = label_classes(classes, tiles.applyInArrow(lambda tile: _search(tile, settings), TALLIES), scratch)
+        visits = _visits(classes, settings, scratch)
+
+        def search(tiles: DataFrame) -> DataFrame:
+            return _search_tiles(classes, tiles, settings)
+
+        tallies = search(_all_tiles(visits)) if count_links else _connecting_links(visits, search, scratch)
+        labels = label_classes(classes, tallies, scratch)
     labelled = lookup_join(members, labels, "digest", ["doc_id"], "left")
     component = F.expr("if(leads IS NULL, doc_id, component_id)")
     return labelled.withColumns({"component_id": component, "n_links": F.expr("coalesce(n_links, 0)")})
@@ -164,20 +179,49 @@ def _find_cells(
     return columns
 
 
-def _tiles(classes: DataFrame, settings: JaccardSettings, scratch: Scratch) -> DataFrame:
-    """A class's row for each pair of slices ``low <= high`` in which its own ``slice`` of a cell takes part."""
-    entries = classes.selectExpr("digest", "n_shingles", "explode(cells) AS cell")
+def _visits(classes: DataFrame, settings: JaccardSettings, scratch: Scratch) -> DataFrame:
+    """A class's ``node`` for each ``cell`` that it shares with others, and the ``n_slices`` which that cell needs."""
+    entries = classes.selectExpr("node", "n_shingles", "explode(cells) AS cell")
     load = f"greatest(count(*) / {settings.slice_sets}, sum(n_shingles) / {settings.slice_shingles})"
     sized = entries.groupBy("cell").agg(*exprs("count(*) AS n_sets", f"least(ceil({load}), count(*)) AS n_slices"))
     cells = scratch.stage(sized.where("n_sets > 1").drop("n_sets"))
-    visits = lookup_join(entries.drop("n_shingles"), cells, "cell", ["digest"])
-    return (
-        classes.join(visits, "digest")
-        .selectExpr("*", "pmod(node.tag, n_slices) AS slice", "explode(sequence(0, n_slices - 1)) AS partner")
-        .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-        .withColumn("earlier_cells", F.expr("filter(cells, other -> other < cell)"))
-        .drop("digest", "cells", "n_slices", "partner")
+    return lookup_join(entries.drop("n_shingles"), cells, "cell", ["node"])
+
+
+def _all_tiles(visits: DataFrame, own: str = "pmod(node.tag, n_slices)", n_partners: str = "n_slices") -> DataFrame:
+    """Pair each visit's ``slice`` with the first slices of its cell, by default with all, as ``low <= high``."""
+    paired = visits.selectExpr("node", "cell", f"{own} AS slice", f"explode(sequence(0, {n_partners} - 1)) AS partner")
+    return paired.selectExpr("* EXCEPT (partner)", "least(slice, partner) AS low", "greatest(slice, partner) AS high")
+
+
+def _connecting_links(visits: DataFrame, search: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+    """Tallies of enough links to connect every group."""
+    both_ways = "array(pmod(node.tag, n_slices), n_slices + pmod(xxhash64(node.tag), n_slices))"
+    sliced = visits.selectExpr("node", "cell", f"explode(slice({both_ways}, 1, int(least(n_slices, 2)))) AS slice")
+    within = scratch.stage(search(sliced.selectExpr("*", "slice AS low", "slice AS high")))
+    crowded = visits.where("n_slices > 1")
+    if crowded.isEmpty():
+        return within
+
+    rooted = crowded.join(connected_components(within.select("node", "root"), scratch), "node", "left")
+    rooted = scratch.stage(rooted.withColumn("root", F.coalesce("root", "node")))
+    groups = rooted.groupBy("cell", "n_slices", "root").count()
+    shares = exprs(
+        "max(struct(count, root)).root AS largest",
+        "ceil(n_slices * max(count) / sum(count)) AS n_inner",
+        "ceil(n_slices * (sum(count) - max(count)) / sum(count)) AS n_outer",
     )
+    divided = scratch.stage(groups.groupBy("cell", "n_slices").agg(*shares).where("n_outer > 0").drop("n_slices"))
+    # The slices of the sets outside the largest group come first. Those inside it meet only them, and not each other.
+    own = "if(root = largest, n_outer + pmod(node.tag, n_inner), pmod(node.tag, n_outer))"
+    tiles = _all_tiles(lookup_join(rooted, divided, "cell", ["node"]), own, "n_outer + if(root = largest, 0, n_inner)")
+    return within.union(search(tiles))
+
+
+def _search_tiles(classes: DataFrame, tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
+    filled = classes.join(tiles, "node").withColumn("earlier_cells", F.expr("filter(cells, other -> other < cell)"))
+    grouped = filled.drop("digest", "cells").groupBy("cell", "low", "high")
+    return grouped.applyInArrow(lambda tile: _search(tile, settings), TALLIES)
 
 
 def _search(tile: pa.Table, settings: JaccardSettings) -> pa.Table:

@@ -88,9 +88,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(LANGUAGE_MODEL_TEST_FOLD)
     model, scores = katz.fit_and_score(_documents(spark, folder), ~held_out)
     scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
-    return scores.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_by_order"
-    )
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_by_order"]
+    return scores.selectExpr("doc_id", "held_out", *figures, "pow(10, -score / n_tokens) AS perplexity")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +149,7 @@ FROM parts p
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of at least 0.75 over five-word shingles."""
-    return jaccard_join(_documents(spark, folder))
+    return jaccard_join(_documents(spark, folder), count_links=False)
 
 
 NEAR_COPY_GROUPS_SQL = r"""
@@ -173,7 +172,7 @@ WITH RECURSIVE words AS (
 ), reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 """
 

@@ -59,6 +59,38 @@ def test_matches_brute_force_in_tiny_blocks_and_slices(spark, rows, no_broadcast
     assert_same_rows(jaccard_join(corpus.documents(spark, rows), settings).collect(), brute_force(rows, 3, 60))
 
 
+@pytest.mark.parametrize("slice_sets", [2, 9])
+def test_groups_match_brute_force_when_links_are_not_counted(spark, rows, slice_sets):
+    found = jaccard_join(corpus.documents(spark, rows), JaccardSettings(slice_sets=slice_sets), count_links=False)
+    assert_same_rows(found.collect(), [row[:3] for row in brute_force(rows)])
+
+
+def test_a_crowd_of_different_near_copies_costs_linear_work(spark, monkeypatch):
+    words, n_sent, search = corpus.sentence(random.Random(1), 300).split(), [], module._search_tiles
+
+    def counted(classes, tiles, settings):
+        n_sent[-1] += tiles.count()
+        return search(classes, tiles, settings)
+
+    def near_copy(number):
+        edits = random.Random(number).sample(range(300), 3)
+        return number, " ".join(f"edit{number}" if place in edits else word for place, word in enumerate(words))
+
+    monkeypatch.setattr(module, "_search_tiles", counted)
+    for size in (300, 1_200):
+        n_sent.append(0)
+        crowd = corpus.documents(spark, map(near_copy, range(size)))
+        groups = jaccard_join(crowd, JaccardSettings(slice_sets=50), count_links=False)
+        assert groups.groupBy("component_id").count().collect() == [(0, size)]
+    assert n_sent[1] <= 5 * n_sent[0]
+
+
+def test_the_last_part_of_a_very_long_text_counts(spark):
+    words = corpus.sentence(random.Random(4), 100_000, 10**9).split()
+    rows = [(number, " ".join(words[:size])) for number, size in enumerate((100_000, 75_001, 56_000))]
+    assert_same_rows(jaccard_join(corpus.documents(spark, rows)).collect(), brute_force(rows))
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     documents = corpus.documents(spark, rows)
     kept = drop_near_copies(documents)
@@ -82,7 +114,7 @@ def test_query_matches_its_sql(spark, small):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{small}/documents.parquet").create_view("documents")
         expected = connection.sql(queries.NEAR_COPY_GROUPS_SQL).fetchall()
-    assert any(n_links for *_, n_links in expected)
+    assert any(doc_id != component_id for doc_id, _, component_id in expected)
     assert_same_rows(queries.near_copy_groups(spark, small).collect(), expected)
 
 
