@@ -37,19 +37,19 @@ WORTH_KEPT = 0.75
 # The weights are in units of the log odds by which a text without cues is harmless.
 GIVEN_WEIGHT, LEARNT_WEIGHT = 1.3, 0.6
 NEWTON_STEPS = 40
+BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """``max_examples`` bounds each of two samples: the hand-labelled rows, and the rows labelled by the label model.
 
-    Lexicons and the regression are fitted on these; the label model counts the votes on all documents. At most
-    ``max_terms`` terms are learnt from a sample, each with at least ``min_precision`` toxic documents among its own.
+    Lexicons and the regression are fitted on these; the label model counts the votes on all documents. Any number of
+    terms is learnt from a sample, each with at least ``min_precision`` toxic documents among its own.
     """
 
     voters: Voters = Voters()
     max_examples: int = 20_000
-    max_terms: int = 300
     min_precision: float = 0.6
     ridge: float = 0.2
 
@@ -98,7 +98,10 @@ def fit(
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's ``score`` from 0 to 1, and ``predicted``, 1 from a half on. Null is an empty text."""
+    """Add each text's ``score`` from 0 to 1, and ``predicted``, 1 from a half on.
+
+    A text of any length is scored whole, and null is an empty text.
+    """
     scored = documents.withColumn("score", _score_column(documents, model))
     return scored.withColumn("predicted", (scored.score >= THRESHOLD).cast("int"))
 
@@ -158,26 +161,29 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]
     """
     counts = map_texts(examples, _count_terms, "term string, n_toxic double, n_texts long")
     totals = counts.groupBy("term").agg(*exprs("round(sum(n_toxic), 6) AS n_toxic", "sum(n_texts) AS n_texts"))
+    sizes = examples.selectExpr(f"sum(octet_length(text)) / {BYTES_PER_WORD}", "round(sum(toxic), 6)", "count(*)")
+    n_words, n_toxic, n_texts = (size or 0 for size in sizes.first())
+    least_worth = math.log(n_words + 2) / -math.log((n_toxic + 1) / (n_texts + 2)) / 2
+    # A term is worth the most before any is chosen, so one that falls short even then needs no closer look.
     precise = totals.where(f"n_toxic >= {settings.min_precision} * (n_texts + 1)")
+    precise = precise.where(2 * F.col("n_toxic") - F.col("n_texts") >= least_worth)
     # Of equally good terms the narrowest wins: a word before a stem, a long stem before a short one.
     ranked = precise.orderBy(F.desc("n_toxic"), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-    terms = [row.term for row in ranked.take(4 * settings.max_terms)]
+    terms = [row.term for row in ranked.select("term").collect()]
     if not terms:
         return []
     hits, targets = _collect_hits(examples, terms, [])
-    by_chance = math.log(hits.n_words.sum() + 1) / -math.log((targets.sum() + 1) / (len(targets) + 2))
     worth, chosen = targets.copy(), []
     losses = np.bincount(hits.cues, 1 - targets[hits.texts], len(terms))
-    while len(chosen) < settings.max_terms:
+    while True:
         gains = np.bincount(hits.cues, worth[hits.texts], len(terms)) - losses
         best = int(gains.round(6).argmax())
-        if gains[best] < by_chance / 2:
-            break
+        if gains[best] < least_worth:
+            return chosen
         chosen.append(terms[best])
         covered = np.bincount(hits.texts[hits.cues == best], minlength=len(targets)) > 0
         worth[covered] *= WORTH_KEPT
         losses[np.bincount(hits.cues, (targets * ~covered)[hits.texts], len(terms)) <= 1] = np.inf
-    return chosen
 
 
 def _count_terms(rows: pa.RecordBatch) -> dict:
