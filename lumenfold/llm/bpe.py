@@ -130,8 +130,8 @@ class Tokenizer:
 def encode(documents: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each row's ``text``, and ``token_offsets``, the byte at which each token starts.
 
-    A null text has no tokens. No special tokens are added, and their spellings are ordinary text. With
-    ``round_trip``, the bytes ``decoded`` from the ids are added too, in the same pass.
+    A null text has no tokens, and one of any length is encoded whole. No special tokens are added, and their spellings
+    are ordinary text. With ``round_trip``, the bytes ``decoded`` from the ids are added too, in the same pass.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
     fields = {"token_ids": "array<int>", "token_offsets": "array<int>"} | ({"decoded": "binary"} if round_trip else {})

@@ -66,7 +66,7 @@ def remove_repeated_passages(documents: DataFrame, settings: ChunkSettings = Chu
     ``removed`` lists the byte ranges of the original text, and ``n_chunks``, ``n_removed_chunks`` and
     ``n_removed_bytes`` count. The first occurrence stays: that with the lowest id, null coming last, then with the
     lowest hash of the text, then the earliest in the text. Of repeated rows, one keeps its passages. Characters are
-    never split, and neither are words of usual length. A null text gives an empty one.
+    never split, and neither are words of usual length. A null text gives an empty one, and a long one is chunked whole.
     """
 
     def block_of(rows: pa.RecordBatch) -> dict:

@@ -99,7 +99,7 @@ def fit(
     """Count all n-grams of every ``text`` and store the model in the new folder ``location``, by default a shared one.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. A null text is an
-    empty one, and a repeated row counts each time. Words are told apart by 63-bit hashes.
+    empty one, a long one counts whole, and a repeated row counts each time. Words are told apart by 63-bit hashes.
     """
     with Scratch(documents.sparkSession, "katz-corpus") as scratch:
         texts = documents.selectExpr("0L AS doc_id", "text")
@@ -107,7 +107,7 @@ def fit(
 
 
 def score(documents: DataFrame, model: KatzModel, per_token: bool = False, sizing: Sizing = Sizing()) -> DataFrame:
-    """For every row of ``doc_id, text``, its id and these columns:
+    """For every row of ``doc_id, text``, its id and these columns, which cover the whole of a text of any length:
 
     ``n_tokens``      its words and the end; 1 for a null or empty text
     ``n_known``       those that occurred in training

@@ -96,6 +96,11 @@ def test_fitting_and_scoring_at_once_matches_the_textbook(spark, rows, order):
     assert_like_textbook(scores, order, [row for row in rows if (row[0] or 0) > 30], rows)
 
 
+def test_a_very_long_text_is_scored_whole(spark, trigrams, training):
+    rows = [(1, skewed_text(random.Random(9), 100_000))]
+    assert_like_textbook(katz.score(corpus.documents(spark, rows), trigrams), 3, training, rows)
+
+
 def test_every_distribution_adds_up_to_one(spark, trigrams, training):
     words = ["", "never-seen", *{word for _, text in training for word in corpus.spaced_words(text)}]
     histories = ["", "the", "the the", "w1 the", "always", "always so", "never-seen the", "the never-seen"]
