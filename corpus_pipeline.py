@@ -4,6 +4,7 @@ A stage takes the session, the documents that the stage before it kept, and the
 stage hands on the columns that it does not use. A null or empty text is harmless, has no near copies and holds
 neither benchmark items nor secrets, so its row is kept, and ends with no tokens. Rows without an id are judged by
 their text like any other, and repeated rows are copies of each other. No documents in gives none out.
+Every stage works on the whole of a text, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``token_offsets``, ``n_tokens``, and ``lossless``: whether the ids decode to the text."""
-    encoded = bpe.encode(docs, bpe.Tokenizer.from_file(), round_trip=True)
-    figures = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.expr("decoded = binary(coalesce(text, ''))")}
-    return encoded.withColumns(figures).drop("decoded")
+    encoded = bpe.encode(docs.select(F.struct("*").alias("row"), "text"), bpe.Tokenizer.from_file(), round_trip=True)
+    added = {
+        "token_ids": F.col("token_ids"),
+        "token_offsets": F.col("token_offsets"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "lossless": F.expr("decoded = binary(coalesce(text, ''))"),
+    }
+    columns = {name: encoded.row[name] for name in docs.columns} | added
+    return encoded.select(*(column.alias(name) for name, column in columns.items()))
 
 
 STAGES = [
