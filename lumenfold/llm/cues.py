@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lumenfold.llm.arrays import sum_by_rows
+from lumenfold.llm.ngram_features import ngrams_of
 from lumenfold.llm.text import bare_words
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -98,8 +99,8 @@ def forms_of(words: pa.Array) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
         yield "*", long_enough, pc.utf8_slice_codeunits(words.take(long_enough), 0, length)
 
 
-def count_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str]) -> Hits:
-    """Cues are numbered terms first. A pattern counts at most once in a text."""
+def count_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str], ngrams: Sequence[int] = ()) -> Hits:
+    """Cues are numbered terms first, then patterns, then sorted hashes of n-grams. Only terms count more than once."""
     words = bare_words(texts)
     coded = words.values.dictionary_encode()
     codes, owners, cues = coded.indices.to_numpy(), [], []
@@ -115,6 +116,10 @@ def count_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str]) -
     for cue, pattern in enumerate(patterns, len(terms)):
         owners.append(np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)))
         cues.append(np.full(len(owners[-1]), cue))
+    if len(ngrams):
+        holders, hashes = ngrams_of(words, ngrams)
+        owners.append(holders)
+        cues.append(len(terms) + len(patterns) + np.searchsorted(ngrams, hashes))
     pairs = [np.concatenate(owners), np.concatenate(cues, dtype=np.int64)]
     pairs, (counts,) = sum_by_rows(pairs, [np.ones_like(pairs[0])])
     return Hits(*pairs, counts, words.counts, np.diff(np.searchsorted(np.flatnonzero(is_marked), words.offsets)))

@@ -5,7 +5,8 @@
 2. A generative label model learns from the votes on all documents how accurate the voters are and how they
    correlate. It turns the votes on a document into the probability that it is toxic.
 3. A logistic regression is trained on these probabilities. It weighs each term and pattern on its own, by how often
-   and how densely it occurs.
+   and how densely it occurs. Then it takes in all hashed word and character n-grams that explain its remaining
+   errors, such as the surroundings in which a listed word is harmless, and is trained again.
 
 A score depends on the text alone.
 """
@@ -25,6 +26,7 @@ from lumenfold.functions.sql import exprs
 from lumenfold.llm.arrays import as_lists, group_rows, owners_of, sum_by_rows
 from lumenfold.llm.cues import Hits, Voters, count_cues, forms_of
 from lumenfold.llm.label_model import LabelModel, fit_label_model
+from lumenfold.llm.ngram_features import telling_ngrams
 from lumenfold.llm.staging import Scratch
 from lumenfold.llm.text import bare_words, map_texts, per_text
 
@@ -60,14 +62,15 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the classifier, and the ``voters`` and ``label_model`` that taught it."""
+    """The classifier's ``weights`` and hashed ``ngrams``, and the ``voters`` and ``label_model`` that taught it."""
 
     voters: Voters
     label_model: LabelModel
+    ngrams: Sequence[int]
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        hits = count_cues(texts, self.voters.terms, list(self.voters.patterns.values()))
+        hits = count_cues(texts, self.voters.terms, list(self.voters.patterns.values()), self.ngrams)
         rows, columns, values = _features(hits, self.voters.n_cues)
         return _sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)))
 
@@ -91,10 +94,11 @@ def fit(
         voters = _with_lexicons(voters, "associated", _telling_terms(scratch.stage(suspected), settings))
         label_model = _fit_label_model(documents, labelled, voters)
         weakly_labelled = scratch.stage(_fill_targets(examples, voters, label_model.posterior))
-        hits, targets = _collect_hits(weakly_labelled, voters.terms, list(voters.patterns.values()))
-    is_given = [*np.isin(voters.terms, settings.voters.terms), *[True] * len(voters.patterns)]
-    prior = _prior(hits, targets, is_given)
-    return ToxicityModel(voters, label_model, _regress(*_features(hits, voters.n_cues), targets, prior, settings.ridge))
+        first = _fit_classifier(weakly_labelled, voters, label_model, (), settings)
+        errors = weakly_labelled.withColumn("error", F.col("toxic") - _score_column(weakly_labelled, first))
+        n_bytes = examples.selectExpr("sum(octet_length(text))").first()[0] or 1
+        ngrams = telling_ngrams(scratch.stage(errors), 2 * math.log(n_bytes))
+        return _fit_classifier(weakly_labelled, voters, label_model, ngrams, settings) if len(ngrams) else first
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -153,6 +157,16 @@ def _fit_label_model(documents: DataFrame, labelled: DataFrame, voters: Voters)
     return fit_label_model(votes, counts, 1.0 - votes[:, -1], np.stack(known))
 
 
+def _fit_classifier(
+    examples: DataFrame, voters: Voters, label_model: LabelModel, ngrams: Sequence[int], settings: ToxicitySettings
+) -> ToxicityModel:
+    hits, targets = _collect_hits(examples, voters.terms, list(voters.patterns.values()), ngrams)
+    is_given = [*np.isin(voters.terms, settings.voters.terms), *[True] * len(voters.patterns)]
+    prior = np.append(_prior(hits, targets, is_given), np.zeros(len(ngrams)))
+    weights = _regress(*_features(hits, voters.n_cues), targets, prior, settings.ridge)
+    return ToxicityModel(voters, label_model, ngrams, weights)
+
+
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     """Terms that mark the toxic examples, the most useful first.
 
@@ -205,11 +219,13 @@ def _count_terms(rows: pa.RecordBatch) -> dict:
     return {"term": pa.concat_arrays(terms), "n_toxic": np.concatenate(n_toxic), "n_texts": np.concatenate(n_texts)}
 
 
-def _collect_hits(examples: DataFrame, terms: Sequence[str], patterns: Sequence[str]) -> tuple[Hits, np.ndarray]:
+def _collect_hits(
+    examples: DataFrame, terms: Sequence[str], patterns: Sequence[str], ngrams: Sequence[int] = ()
+) -> tuple[Hits, np.ndarray]:
     """The cues in a sample, and its targets. At most one count per example and cue is collected."""
 
     def describe(rows: pa.RecordBatch) -> dict:
-        hits = count_cues(rows["text"], terms, patterns)
+        hits = count_cues(rows["text"], terms, patterns, ngrams)
         offsets = np.searchsorted(hits.texts, np.arange(len(rows) + 1))
         lists = {"cues": as_lists(hits.cues, offsets), "counts": as_lists(hits.counts, offsets)}
         return {"key": rows["key"], "toxic": rows["toxic"], "n_words": hits.n_words, "n_marked": hits.n_marked, **lists}
@@ -223,20 +239,23 @@ def _collect_hits(examples: DataFrame, terms: Sequence[str], patterns: Sequence[
 
 
 def _features(hits: Hits, n_cues: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows, columns and values of a sparse matrix: each cue's damped count, its density, and a constant."""
-    everyone = np.arange(len(hits.n_words))
+    """The rows, columns and values of a sparse matrix.
+
+    Its columns are a constant, the damped count of each of the voters' cues, and the density of those and the n-grams.
+    """
+    everyone, is_cue = np.arange(len(hits.n_words)), hits.cues < n_cues
     densities = np.sqrt(100 * hits.counts / np.maximum(hits.n_words[hits.texts], 100))
     return (
-        np.concatenate([hits.texts, hits.texts, everyone]),
-        np.concatenate([hits.cues, n_cues + hits.cues, np.full(len(everyone), 2 * n_cues)]),
-        np.concatenate([np.log2(1 + hits.counts), densities, np.ones(len(everyone))]),
+        np.concatenate([everyone, hits.texts[is_cue], hits.texts]),
+        np.concatenate([np.zeros_like(everyone), 1 + hits.cues[is_cue], 1 + n_cues + hits.cues]),
+        np.concatenate([np.ones(len(everyone)), np.log2(1 + hits.counts[is_cue]), densities]),
     )
 
 
 def _prior(hits: Hits, targets: np.ndarray, is_given: Sequence[bool]) -> np.ndarray:
-    without_cues = np.delete(targets, hits.texts)
+    without_cues = np.delete(targets, hits.texts[hits.cues < len(is_given)])
     log_odds = math.log((len(without_cues) + 20) / (without_cues.sum() + 1))
-    return log_odds * np.concatenate([np.where(is_given, GIVEN_WEIGHT, LEARNT_WEIGHT), np.zeros(len(is_given)), [-1]])
+    return log_odds * np.concatenate([[-1], np.where(is_given, GIVEN_WEIGHT, LEARNT_WEIGHT), np.zeros(len(is_given))])
 
 
 def _regress(
