@@ -2,7 +2,8 @@
 
 Filters     ``toxicity``, ``url_filter``, ``secret_scan``, ``decontamination``
 Duplicates  ``jaccard_join``, ``chunk_dedup``, ``embedding_join``
-Scoring     ``katz``
+Embeddings  ``hard_negatives``, ``whitening``
+Scoring     ``katz``, ``token_counts``
 Output      ``bpe``, ``training_shards``
 
 ``queries`` applies each of them to a folder of Parquet tables. The other modules hold the parts they are made of.
