@@ -30,7 +30,6 @@ from lumenfold.llm.starter_findings import starter_findings
 from lumenfold.llm.token_counts import count_tokens
 from lumenfold.llm.token_models import load_tokenizer
 from lumenfold.llm.url_filter import Rule
-from lumenfold.llm.vectors import IS_FINITE
 from lumenfold.operators.distribution import spread
 from lumenfold.sources.storage import work_folder
 from lumenfold.sources.tables import table_path
@@ -40,6 +39,7 @@ TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
 # Below this, a table's files may be too few to give every core a split.
 SPREAD_BYTES_PER_CORE = 1 << 20
 CONTEXT_TOKENS = 512
+ROWS_PER_ANCHOR = 50
 N_WHITENED_COMPONENTS = 32
 
 URL_RULES = (
@@ -183,31 +183,12 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hard_negative_triplets(spark: SparkSession, folder: str) -> DataFrame:
-    """Mine training triplets for every fiftieth embedding, with a seventh of the labels moved on as label noise."""
-    noisy_label = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    vectors = read_table(spark, folder, "embeddings").withColumn("label", noisy_label)
-    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
-
-
-HARD_NEGATIVE_TRIPLETS_SQL = """
-WITH usable AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-           [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
-    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
-), scored AS (
-    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS is_same, list_inner_product(a.v, r.v)::BIGINT AS score
-    FROM usable a JOIN usable r ON len(a.v) = len(r.v) AND a.vec_id != r.vec_id WHERE a.vec_id % 50 = 0
-), positives AS (
-    SELECT * FROM scored WHERE is_same
-    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
-)
-SELECT anchor_id, p.vec_id AS positive_id,
-       (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
-       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
-FROM positives p JOIN scored n USING (anchor_id)
-WHERE NOT n.is_same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
-QUALIFY rank <= 3
-"""
+    """Mine training triplets for every fiftieth embedding."""
+    return triplets_of(read_table(spark, folder, "embeddings"))
+
+
+def triplets_of(vectors: DataFrame) -> DataFrame:
+    return mine_hard_negatives(vectors, F.col("vec_id") % ROWS_PER_ANCHOR == 0)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,19 +198,25 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Whiten the embeddings, as integer codes far from zero, and give one row per vector and leading component.
+    """Whiten the embeddings, and give one row per vector and leading component."""
+    return components_of(read_table(spark, folder, "embeddings"))
+
+
+def components_of(vectors: DataFrame) -> DataFrame:
+    """``vec_id, component, n, deviation, whitened, explained, identity_error`` for the ``n`` vectors of the fit.
 
-    ``deviation`` is the exact squared distance from the mean, times the square of ``n``; null beyond 64 bits.
+    ``deviation`` is the squared distance from the mean, times the square of ``n``. For integer vectors it is exact, or
+    null beyond 64 bits.
     """
-    vectors = read_table(spark, folder, "embeddings").where(IS_FINITE)
-    codes = vectors.selectExpr("vec_id", "transform(embedding, c -> floor(64 * double(c)) + 1000000) AS embedding")
-    with Scratch(spark, "codes") as scratch:
-        codes = scratch.stage(codes)
-        moments = whitening.moments(codes)
+    kind = "long" if whitening.is_integral(vectors) else "double"
+    with Scratch(vectors.sparkSession, "vectors") as scratch:
+        vectors = scratch.stage(vectors.select("vec_id", F.col("embedding").cast(f"array<{kind}>")))
+        moments = whitening.moments(vectors)
         model = whitening.Whitening.from_moments(moments, N_WHITENED_COMPONENTS)
-        gaps = F.zip_with("embedding", F.lit(moments.sums).cast("array<long>"), lambda x, total: moments.n * x - total)
-        squares = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-        whitened = whitening.whiten(codes, model).select("vec_id", squares.alias("deviation"), "whitened")
+        sums = F.lit(moments.sums).cast(f"array<{kind}>")
+        gaps = F.zip_with("embedding", sums, lambda entry, total: moments.n * entry - total)
+        squares = F.aggregate(gaps, F.lit(0).cast(kind), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+        whitened = whitening.whiten(vectors, model).select("vec_id", squares.alias("deviation"), "whitened")
         whitened = stage(whitened, "whitened")
     return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",

@@ -84,6 +84,10 @@ def is_usable(width: int) -> str:
     return f"size(embedding) = {width} AND {IS_FINITE}"
 
 
+def is_integral(vectors: DataFrame) -> bool:
+    return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
+
+
 def fit(vectors: DataFrame, n_components: int | None = None) -> Whitening:
     """The whitening of all vectors that ``moments`` counts, with covariances divided by their number.
 
@@ -104,8 +108,7 @@ def moments(vectors: DataFrame) -> Moments:
     if not n:
         return Moments(0, [], np.zeros(0), np.zeros(0), np.zeros((0, 0)))
     usable = vectors.select("embedding").where(is_usable(width))
-    is_integral = isinstance(usable.schema[0].dataType.elementType, IntegralType)
-    kind, convert = ("decimal(28, 0)", int) if is_integral else ("double", float)
+    kind, convert = ("decimal(28, 0)", int) if is_integral(usable) else ("double", float)
     by_dimension = usable.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast(kind)))
     sums = [convert(total) for _, total in sorted(by_dimension.collect())]
     origin = np.array([total / n for total in sums])

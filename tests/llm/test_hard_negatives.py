@@ -3,7 +3,6 @@
 import math
 import random
 
-import duckdb
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -12,8 +11,7 @@ from pyspark.sql import functions as F
 from lumenfold.llm import queries
 from lumenfold.llm.hard_negatives import MiningSettings, mine_hard_negatives
 from lumenfold.llm.residues import EXACT_TERMS, PRIMES, Residues, inner_products, primes_for
-from lumenfold.sources.tables import table_path
-from tests.support.rows import assert_same_rows
+from tests.support.rows import assert_same_rows, table_rows
 
 ALL = slice(None)
 CLASHING_COLUMNS = ("row", "part", "is_anchor", "windows", "score", "rank", "content", "a.b")
@@ -111,10 +109,8 @@ def test_scores_beyond_64_bits_are_refused(spark):
         mine_hard_negatives(vector_table(spark, [(0, [1e9], 0), (1, [1e9], 0)]), F.lit(True))
 
 
-def test_the_query_equals_its_sql(spark, large):
-    with duckdb.connect() as connection:
-        connection.read_parquet(table_path(large, "embeddings")).create_view("embeddings")
-        expected = connection.sql(queries.HARD_NEGATIVE_TRIPLETS_SQL)
-        found = queries.hard_negative_triplets(spark, large)
-        assert found.columns == expected.columns and found.count() == 40 * 5 * 3
-        assert_same_rows(found.collect(), expected.fetchall())
+def test_the_query_equals_brute_force(spark, large):
+    rows = [(row["vec_id"], row["embedding"], row["label"]) for row in table_rows(large, "embeddings")]
+    found = queries.hard_negative_triplets(spark, large).collect()
+    assert len(found) == 40 * 5 * 3
+    assert_same_rows(found, slow_triplets(rows, 50, MiningSettings(256, 5, 3, (50, 95))))
