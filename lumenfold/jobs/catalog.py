@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenfold.operators import geo, inventory, reports
 from lumenfold.operators.extraction import current_versions, extract_changes, extract_metadata, newer_than
 from lumenfold.sources.catalog import keyed_catalog, read_catalog, write_catalog
-from lumenfold.sources.folders import FileSource, file_table
+from lumenfold.sources.folders import ROOT_COLUMN, FileSource, file_content, file_table
 from lumenfold.sources.image_store import ImageStore
 from lumenfold.sources.keyed_table import KeyedTable
 from lumenfold.sources.storage import checkpoint
@@ -24,7 +24,10 @@ def ingest_image_store(spark: SparkSession, images: FileSource, store: str) -> D
 
     Every job that takes a folder of images takes the store in its place. A later load writes only what has changed.
     """
-    return ImageStore(spark, store).load(file_table(spark, images))
+    files = file_table(spark, images)
+    if ROOT_COLUMN in files.columns:
+        return ImageStore(spark, store).load(files.drop("content"), file_content(spark))
+    return ImageStore(spark, store).load(files)
 
 
 def build_catalog(spark: SparkSession, images: FileSource, output: str, partition_by: Sequence[str] = ()) -> DataFrame:

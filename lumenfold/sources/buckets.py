@@ -14,9 +14,9 @@ from lumenfold.functions.sql import string_literal
 
 
 def write_buckets(frame: DataFrame, location: str, key: str, n_buckets: int) -> None:
-    """Write a new dataset with one file for each bucket."""
+    """Write a new dataset. A frame that is repartitioned by the same key and number gives one file per bucket."""
     with _external_table(frame.sparkSession) as table:
-        writer = frame.repartition(n_buckets, key).write.bucketBy(n_buckets, key)
+        writer = frame.write.bucketBy(n_buckets, key)
         writer.saveAsTable(table, "parquet", path=location, **{"parquet.page.size.row.check.min": 1})
 
 

@@ -13,7 +13,7 @@ import json
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold import schemas
@@ -51,7 +51,9 @@ class ImageStore:
         self.spark, self.location = spark, location
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        """Whether a load has ever begun here."""
+        folder = Folder(self.spark, self.location)
+        return folder.exists() and not folder.is_file() and folder.exists(LOADS)
 
     def read(self) -> DataFrame:
         """``path, modified_at, content`` of every file that the last verified load stored."""
@@ -61,14 +63,18 @@ class ImageStore:
         """Each file of the last verified load: its ``status``, what the store holds of it, and since which load."""
         return self.spark.read.schema(MANIFEST).parquet(f"{self.location}/manifest/{self._required().manifest}")
 
-    def load(self, files: DataFrame) -> DataFrame:
+    def load(self, files: DataFrame, content: Column | None = None) -> DataFrame:
         """Make the store hold exactly the readable ones among these files, and return the manifest.
 
         Only files that are new, or differ in time or content, are written. All files are then read back and compared
         with their source. A mismatch raises an error and leaves the store as it was.
+
+        Files that are only listed come with the expression that fetches their ``content``. Each is then fetched by
+        the task that writes its bucket, and is never shuffled.
         """
-        source = checkpoint(files.selectExpr("path", *FINGERPRINT))
-        load = self._write(files, source)
+        content = F.col("content") if content is None else content
+        source = checkpoint(files.withColumn("content", content).selectExpr("path", *FINGERPRINT))
+        load = self._write(files, content, source)
         stored = self._files(load).selectExpr("path", *FINGERPRINT, "load_no")
         expected = source.selectExpr("path", "struct(* EXCEPT (path)) AS source")
         compared = checkpoint(expected.join(stored, "path", "full"))
@@ -84,7 +90,7 @@ class ImageStore:
         self._folder(LOADS).add_file(f"{load.number:08d}.json", record.encode())
         return self.manifest()
 
-    def _write(self, files: DataFrame, source: DataFrame) -> Load:
+    def _write(self, files: DataFrame, content: Column, source: DataFrame) -> Load:
         earlier, n_bytes = self._latest(), source.selectExpr("sum(n_bytes)").first()[0] or 0
         n_buckets = min(max(math.ceil(n_bytes / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
         if earlier and n_buckets < REBUCKET_GROWTH * earlier.n_buckets:
@@ -93,12 +99,14 @@ class ImageStore:
             n_buckets = max(n_buckets, self.spark.sparkContext.defaultParallelism)
             held = source.selectExpr("*", "int(NULL) AS load_no").where("false")
 
-        # A load that was stopped has left its folder behind, whose number is not used again.
-        number = 1 + max(map(int, self._folder("files").names("[0-9]" * 8)), default=0)
+        # A load claims its number first, so that of a stopped one is not used again.
+        number = 1 + len(self._folder(LOADS).names("*.begun"))
+        self._folder(LOADS).add_file(f"{number:08d}.begun", b"")
         placed = source.where("content_md5 IS NOT NULL").join(held, source.columns, "left")
         placed = checkpoint(placed.selectExpr("path", f"coalesce(load_no, {number}) AS load_no"))
-        fresh = join_listed(files, placed.where(f"load_no = {number}"), "path")
-        write_buckets(fresh.select(schemas.column_names(STORED_FILES)), self._part("files", number), "path", n_buckets)
+        fresh = join_listed(files, placed.where(f"load_no = {number}"), "path").repartition(n_buckets, "path")
+        fresh = fresh.select("path", "modified_at", content.alias("content"), "load_no")
+        write_buckets(fresh, self._part("files", number), "path", n_buckets)
 
         parts = sorted({number, *(row.load_no for row in placed.select("load_no").distinct().collect())})
         copies = self._files(Load(number, n_buckets, parts, False)).select("path", "load_no")
