@@ -53,17 +53,18 @@ KEY_LINES = r"(?:(?:\s|\\n)++(?:[\w-]++: [^\n\\]*+|[\w+/=]{16,}+|[\w+/=]++(?=\r?
 PRIVATE_KEY = rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {KEY_NAME}|{KEY_LINES})"
 VALUE_CHARACTER = r"""[^\s"'<>,;&@=:]"""
 # An @ belongs to a value unless a host name follows it.
-OWN_AT = r"@(?![\w-]++[.:/])"
-ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?)(?!/){VALUE_CHARACTER}{{6,}}+(?:{OWN_AT}{VALUE_CHARACTER}*+)?+"""
+HOST = r"[\w-]++[.:/]"
+ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?)(?!/){VALUE_CHARACTER}{{6,}}+(?:@(?!{HOST}){VALUE_CHARACTER}*+)?+"""
 OPAQUE_TOKEN = r"(?:\w{2,8}+\.)?+(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))[\w+/-]++(?:\.[\w-]{6,}+){0,2}+"
 NAME_END = rf"""(?i:{SECRET_WORDS}|secret.?key)["'\]]{{0,2}}"""
 # What leads from a secret's name to its value: a sign, the end of a tag, or the blank after a command's flag.
 SIGN = rf"(?<![ \t])(?=[ \t]*+[=:>])(?<={NAME_END})[ \t]*+(?:=>|:?=(?!=)|:(?![:/])|>(?=[^<\n]++</))"
 FLAG = rf"-(?<![\w-]-)[\w-]++(?<={NAME_END})[ \t]++(?![-=:])"
 LEAD = rf"""(?:{SIGN}|{FLAG})[ \t]*+["']?+(?:(?:Bearer|Basic) )?+"""
-# Such a value runs to its closing quote or tag. Without one, it ends at a blank or before the next setting.
+# Such a value runs to its closing quote or tag. Without one, it ends at a blank, a URL's host or the next setting.
 ENCLOSED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')|(?<=\w>)[^<\n]++(?=</)"""
-NAMED_VALUE = rf"""{ENCLOSED}|(?:[^\s"'<>,;&@]++|{OWN_AT}|[,;&](?![\w.-]*+=|[\s"']|\z))++"""
+IN_URL = rf"""(?<=:)[^\s"'<>@/]++(?=@{HOST})"""
+NAMED_VALUE = rf"""{ENCLOSED}|{IN_URL}|(?:[^\s"'<>,;&]++|[,;&](?![\w.-]*+=|[\s"']|\z))++"""
 UNNAMED = rf"(?:{PRIVATE_KEY}|{ASSIGNED_VALUE}|{OPAQUE_TOKEN})(?:(?==)(?<!{NAME_END})==?+)?+"
 # The only group is the lead, which is no part of the candidate.
 CANDIDATE = rf"({LEAD})(?:{PRIVATE_KEY}|{NAMED_VALUE})|(?<![\w+/\-\x{{C0}}-\x{{1FFF}}]){UNNAMED}"

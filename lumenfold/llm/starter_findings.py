@@ -68,6 +68,7 @@ def starter_findings(spark: SparkSession, n_rows: int = 9_000) -> DataFrame:
     as_some_key = f"concat({draw.chain(SYLLABLES, 1, 3)}, {named(('Key', '_key', '_KEY'))})"
     unnamed = draw.either(bare, bare, as_harmless, named(NEUTRAL_NAMES))
     anywhere = draw.either(bare, as_secret, unnamed)
+    in_a_link = f"concat('https://example.org/', {draw.word(DICTIONARY)}, {draw.word(('?v=', '?q=1&ref=', '?page='))})"
     in_the_open = draw.either(bare, bare, as_secret, named(NEUTRAL_NAMES))
 
     hexadecimal = draw.either(draw.chain(HEX, 8, 24), *(draw.chain(HEX, size, size) for size in (32, 40, 64)))
@@ -91,6 +92,7 @@ def starter_findings(spark: SparkSession, n_rows: int = 9_000) -> DataFrame:
         (True, as_secret, draw.chain(BASE_62 + "!#$%&*+?@^_", 4, 16)),
         (True, named(PASSWORD_NAMES, QUOTED_ASSIGNMENTS), draw.either(words, f"concat({words}, ' ', {long_word})")),
         (True, named(PASSWORD_NAMES, ("=", *QUOTED_ASSIGNMENTS)), draw.chain(SYLLABLES, 3, 6)),
+        (True, named(PASSWORD_NAMES), draw.chain(string.digits, 5, 12)),
         (True, anywhere, f"concat({draw.word(('AKIA', 'ASIA'))}, {draw.chain(BASE_36, 16, 16)})"),
         (True, anywhere, f"concat('AKIA', {draw.chain(string.ascii_uppercase + '234567', 16, 16)})"),
         (True, anywhere, f"concat({draw.word(ISSUERS)}, {draw.chain(BASE_62, 20, 48)})"),
@@ -106,6 +108,7 @@ def starter_findings(spark: SparkSession, n_rows: int = 9_000) -> DataFrame:
         (False, named(("secret", "token"), QUOTED_ASSIGNMENTS), words),
         (False, as_secret, draw.either(draw.word(SETTINGS), draw.word(DICTIONARY))),
         (False, bare, f"concat({draw.word(('com', 'example.org'))}, '/', {draw.word(DICTIONARY)}, '/', {opaque})"),
+        (False, in_a_link, draw.chain(BASE_62 + "-_", 6, 24)),
         (False, in_the_open, f"concat({prefix}, {draw.either(identifier, camel_case, long_word)})"),
         (False, unnamed, f"concat({prefix}, {draw.either(uuid, draw.chain(string.digits, 16, 24))})"),
         (False, unnamed, hexadecimal),

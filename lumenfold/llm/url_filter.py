@@ -187,10 +187,9 @@ def _with_ancestors(sites: DataFrame, public_suffixes: Sequence[str]) -> DataFra
 def _shrink(nodes: DataFrame) -> DataFrame:
     """Add the ``prior``, which is the parent's rate without the node, the posterior ``bad_rate`` and its ``weight``.
 
-    The prior's strength, in pages, is found by the method of moments.
-    Under a prior of strength ``s``, a node's squared standard residual is expected to be ``1 + (n - 1) / (s + 1)``.
-    Since a parent's rate is fitted to its own children, each family loses one degree of freedom, and an only child
-    tells nothing. If all children are such, the prior is as weak as allowed.
+    The prior's strength ``s``, in pages, is found by the method of moments: a node's squared standard residual is
+    expected to be ``1 + (n - 1) / (s + 1)``. Since a parent's rate is fitted to its own children, each family loses one
+    degree of freedom, and an only child tells nothing. If all children are such, the prior is as weak as allowed.
     """
     squared_residuals = "sum(pow(n_bad - n * parent_rate, 2) / (n * parent_rate * (1 - parent_rate)))"
     per_family = exprs(

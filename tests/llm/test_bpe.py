@@ -57,7 +57,7 @@ def test_even_invalid_utf8_is_decoded_to_the_same_bytes(tokenizer, texts):
 
 
 def test_round_trip_with_offsets_on_odd_rows(spark, tokenizer, public_encoder):
-    rows = corpus.with_odd_rows([corpus.sentence(random.Random(size), size) for size in (1, 5, 50, 50_000)])
+    rows = corpus.with_odd_rows([corpus.sentence(random.Random(size), size) for size in (1, 5, 50, 100_000)])
     documents = corpus.documents(spark, rows).selectExpr("*", "'old' AS token_ids", "'old' AS decoded")
     results = bpe.decode(bpe.encode(documents, tokenizer), tokenizer).collect()
     assert [row[:2] for row in results] == rows
