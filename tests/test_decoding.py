@@ -37,10 +37,11 @@ from lumenfold.operators.decoding import decode_rgb
 from lumenfold.session import build_session
 
 files = build_session("local[2]", {"spark.driver.memory": "600m"}).read.format("binaryFile").load(sys.argv[1])
-try:
-    decode_rgb(files.where("path LIKE '%sound'")).collect()
-except Exception as error:
-    print("refused", "26000 x 26000 pixels needs more executor memory" in str(error))
+for side in (26000, 14400, 12600):
+    try:
+        print("gave", decode_rgb(files.where(f"path LIKE '%{side}.sound'")).first().width)
+    except Exception as error:
+        print("refused", f"{side} x {side} pixels needs more executor memory" in str(error))
 print("widths", [row.width for row in decode_rgb(files.where("path LIKE '%damaged'")).collect()])
 """
 
@@ -54,6 +55,14 @@ def enlarged(levels):
     return levels.repeat(8, axis=0).repeat(8, axis=1)
 
 
+def flat_png(width, height, pixel):
+    """A picture of one RGB or RGBA colour, compressed row by row."""
+    deflate = zlib.compressobj(1)
+    rows = b"".join(deflate.compress(b"\0" + pixel * width) for _ in range(height)) + deflate.flush()
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2 if len(pixel) == 3 else 6, 0, 0, 0))
+    return png(noise(1, 1))[:8] + header + chunk(b"IDAT", rows) + chunk(b"IEND", b"")
+
+
 def test_every_kind_of_png_is_exact(spark):
     grey, rgba, palette = noise(7, 5, 2), noise(6, 4, 4), noise(256, 1)[0]
     gamma = chunk(b"gAMA", struct.pack(">I", 100_000))
@@ -101,12 +110,18 @@ def test_undecodable_files_are_null_or_black(spark):
         assert (row.is_fallback, row.width, row.height, row.pixels) == (True, 224, 224, bytes(3 * 224 * 224))
 
 
+def test_the_notes_of_a_png_claim_no_memory(spark):
+    indices, palette = noise(7, 5, 1), noise(256, 1)[0]
+    overlong = [struct.pack(">I", length) + b"noTe" for length in (2**31 - 1, 2**31 - 40, 2**32 - 12, 10**6)]
+    notes = [chunk(b"zTXt", b"Comment\0\0not compressed"), *overlong]
+    readable, *damaged = decode(spark, *(png(indices, palette, before=note) for note in notes))
+    np.testing.assert_array_equal(picture_of(readable), palette[indices[..., 0]])
+    assert [row.pixels for row in damaged] == [None] * len(overlong)
+
+
 def test_a_picture_of_200_megapixels_is_decoded(spark):
-    width, height, deflate = 16_320, 12_240, zlib.compressobj(1)
-    rows = b"".join(deflate.compress(b"\0" + b"\1\2\3" * width) for _ in range(height)) + deflate.flush()
-    header = chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
-    content = png(noise(1, 1))[:8] + header + chunk(b"IDAT", rows) + chunk(b"IEND", b"")
-    picture = decode_rgb(spark.createDataFrame([(content,)], "content binary"))
+    width, height = 16_320, 12_240
+    picture = decode_rgb(spark.createDataFrame([(flat_png(width, height, b"\1\2\3"),)], "content binary"))
     figures = picture.selectExpr("width", "height", "length(pixels)", "substr(pixels, -3)").collect()
     assert figures == [(width, height, 3 * width * height, b"\1\2\3")]
 
@@ -129,10 +144,13 @@ def test_a_header_that_claims_more_than_the_heap_holds_stops_no_job(tmp_path):
         contents += [cut_off, cut_off + END_MARKER, flat_jpeg(side, side, 0.9999, progressive) + END_MARKER]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.damaged").write_bytes(content)
-    (tmp_path / "huge.sound").write_bytes(flat_jpeg(side, side) + END_MARKER)
+    (tmp_path / "26000.sound").write_bytes(flat_jpeg(side, side) + END_MARKER)
+    # The RGB bytes of these two would fit the heap, but decoding them does not.
+    (tmp_path / "14400.sound").write_bytes(flat_jpeg(14_400, 14_400) + END_MARKER)
+    (tmp_path / "12600.sound").write_bytes(flat_png(12_600, 12_600, b"\1\2\3\4"))
     command = [sys.executable, "-c", DECODE_IN_A_SMALL_HEAP, str(tmp_path)]
     run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
-    assert run.stdout.splitlines() == ["refused True", f"widths {[None] * len(contents)}"], run.stderr[-2_000:]
+    assert run.stdout.splitlines() == [*["refused True"] * 3, f"widths {[None] * len(contents)}"], run.stderr[-2_000:]
 
 
 def test_the_check_of_scan_data_agrees_with_the_reader(spark, small):
