@@ -17,6 +17,7 @@ from lumenfold.session import build_session
 from lumenfold.sources.catalog import read_catalog
 from lumenfold.sources.checkpoints import best_model
 from lumenfold.sources.label_csv import read_features
+from lumenfold.sources.storage import workspace
 from lumenfold.sources.tables import stream_parquet
 from lumenfold.sources.versions import current_path, publish_and_reload
 from lumenfold.streaming import catalog as catalog_streams
@@ -218,7 +219,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lumenfold").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(30, truncate=40)
+    spark = SparkSession.getActiveSession() or build_session()
+    with workspace(spark):
+        args.run(spark, args).show(30, truncate=40)
 
 
 def _table(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Small-file access on the session's file systems, and working space in the cluster's shared folder."""
 
+import contextlib
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WORKSPACE_PROPERTY = "lumenfold.workspace"
 
 
 class Folder:
@@ -81,8 +84,38 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh location inside the shared folder."""
-    return posixpath.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """A fresh location inside the shared folder, and inside the current ``workspace`` if there is one."""
+    parent = spark.sparkContext.getLocalProperty(WORKSPACE_PROPERTY) or shared_folder(spark)
+    return posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextlib.contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``work_folder`` that is removed when the block ends, by an error too."""
+    location = work_folder(spark, purpose)
+    try:
+        yield location
+    finally:
+        folder = Folder(spark, location)
+        folder._file_system.delete(folder._path, True)
+
+
+@contextlib.contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Release the working tables that operators store inside this block, when it ends.
+
+    Their lazy results read those tables, so write or collect a result before you leave the block. Outputs at
+    locations of your own stay. Blocks may be nested. One covers its own thread and those that inherit its Spark
+    properties, so other users of the session keep their tables.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(WORKSPACE_PROPERTY)
+    with passing_folder(spark, "workspace") as location:
+        context.setLocalProperty(WORKSPACE_PROPERTY, location)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(WORKSPACE_PROPERTY, outer)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
