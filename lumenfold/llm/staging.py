@@ -2,12 +2,13 @@
 
 import contextlib
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.session import eager_shuffle_cleanup
-from lumenfold.sources.storage import work_folder
+from lumenfold.sources.storage import passing_folder, work_folder
 from lumenfold.sources.tables import small_frame
 
 # Rows may hold megabytes, so row groups are small and their size is checked from the first row on.
@@ -24,25 +25,25 @@ PARQUET_OPTIONS = {
 PLACE = ("spark_partition_id() AS part", f"monotonically_increasing_id() & {(1 << 33) - 1} AS place")
 
 
-def write_table(frame: DataFrame, location: str, **options) -> DataFrame:
+def write_table(frame: DataFrame, location: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Write a frame as Parquet and return the stored rows. Its shuffle files are given up at once."""
     spark = frame.sparkSession
     with eager_shuffle_cleanup(spark):
-        frame.write.options(**PARQUET_OPTIONS, **options).parquet(location)
+        frame.write.options(**PARQUET_OPTIONS, **options).parquet(location, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(location)
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Store a frame that a lazy result will read, in a new folder."""
+    """Store a frame that a lazy result will read, in a new folder. A ``storage.workspace`` releases it."""
     return write_table(frame, work_folder(frame.sparkSession, purpose))
 
 
-class Scratch(contextlib.AbstractContextManager):
+class Scratch(contextlib.ExitStack):
     """Working tables that are needed only inside a ``with`` block. They lie in a new folder, which is then removed."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = work_folder(spark, purpose)
+        super().__init__()
+        self._folder = self.enter_context(passing_folder(spark, purpose))
         self._numbers = itertools.count()
 
     def new_location(self) -> str:
@@ -51,10 +52,6 @@ class Scratch(contextlib.AbstractContextManager):
     def stage(self, frame: DataFrame) -> DataFrame:
         return write_table(frame, self.new_location())
 
-    def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-
 
 def in_order(frame: DataFrame, *order: Column | str) -> DataFrame:
     """The rows in ascending order within each partition, and from one partition to the next."""

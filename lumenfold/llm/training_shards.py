@@ -91,8 +91,8 @@ def write_shards(
 
     Null ids come last, and rows with one id are ordered by a hash of their text. A repeated row is written each
     time. A null or empty text is a lone separator, which is the first id beyond the vocabulary, and a long one runs on
-    through as many sequences as it needs. The shards are written in ``n_passes`` ranges, so that only that fraction of
-    the tokens lies in a shuffle at any time.
+    through as many sequences as it needs. The stream is cut and permuted once. The shards are then written in
+    ``n_passes`` ranges, each of which reads and shuffles only its own fraction of the tokens.
     """
     if min(sequence_length, shard_sequences, n_passes) < 1:
         raise ValueError("the sequence length, the sequences per shard and the passes must be at least 1")
@@ -101,15 +101,16 @@ def write_shards(
     if folder.names("*"):
         raise FileExistsError(f"{location} is not empty")
     token_bytes = 2 if tokenizer.n_ids < 1 << 16 else 4
-    with Scratch(spark, "token-stream") as scratch:
-        stream, n_tokens = with_global_place(scratch.stage(_encode(documents, tokenizer, token_bytes)), "n_tokens")
-        layout = Layout(n_tokens, sequence_length, shard_sequences, token_bytes, tokenizer.n_ids, key)
-        stretches = _stretches(stream, layout)
-        write_table(stretches.drop("tokens"), f"{location}/index")
-        per_pass = max(math.ceil(layout.n_shards / n_passes), 1)
+    with Scratch(spark, "token-stretches") as scratch:
+        with Scratch(spark, "token-stream") as uncut:
+            stream, n_tokens = with_global_place(uncut.stage(_encode(documents, tokenizer, token_bytes)), "n_tokens")
+            layout = Layout(n_tokens, sequence_length, shard_sequences, token_bytes, tokenizer.n_ids, key)
+            per_pass = max(math.ceil(layout.n_shards / n_passes), 1)
+            ranged = _stretches(stream, layout).withColumn("first_shard", F.expr(f"shard - shard % {per_pass}"))
+            stretches = write_table(ranged, scratch.new_location(), ["first_shard"])
+        write_table(stretches.drop("tokens", "first_shard"), f"{location}/index")
         for first in range(0, layout.n_shards, per_pass):
-            ranged = stretches.where(F.col("shard").between(first, first + per_pass - 1))
-            parts = ranged.withColumn("content", _padded(layout))
+            parts = stretches.where(F.col("first_shard") == first).withColumn("content", _padded(layout))
             parts = parts.repartitionById(per_pass, F.expr(f"int(shard - {first})"))
             named = parts.sortWithinPartitions("slot", "start").withColumn("path", F.format_string(SHARD_NAME, "shard"))
             scratch.stage(write_files(named, location))
