@@ -3,6 +3,7 @@
 A *term* is a lower-case word, or the first letters of words followed by ``*``.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -72,11 +73,6 @@ class Voters:
     def terms(self) -> list[str]:
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
 
-    @property
-    def n_cues(self) -> int:
-        """The number of terms and patterns; hints are no cues."""
-        return len(self.terms) + len(self.patterns)
-
     def votes(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, with 1 for each voter that fires."""
         terms, patterns = self.terms, [*self.patterns.values(), *self.hints.values()]
@@ -99,6 +95,17 @@ def forms_of(words: pa.Array) -> Iterator[tuple[str, np.ndarray, pa.Array]]:
         yield "*", long_enough, pc.utf8_slice_codeunits(words.take(long_enough), 0, length)
 
 
+def shared_stems(terms: Sequence[str]) -> list[str]:
+    """For each family of terms that begin alike, its longest stem, unless that is a term already."""
+    families = defaultdict(set)
+    for word in (term.removesuffix("*") for term in terms):
+        for length in STEM_LENGTHS:
+            if len(word) >= length:
+                families[word[:length]].add(word)
+    longest = {frozenset(families[stem]): f"{stem}*" for stem in sorted(families) if len(families[stem]) > 1}
+    return sorted({*longest.values()} - {*terms})
+
+
 def count_cues(texts: pa.Array, terms: Sequence[str], patterns: Sequence[str], ngrams: Sequence[int] = ()) -> Hits:
     """Cues are numbered terms first, then patterns, then sorted hashes of n-grams. Only terms count more than once."""
     words = bare_words(texts)

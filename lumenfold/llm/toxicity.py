@@ -5,8 +5,9 @@
 2. A generative label model learns from the votes on all documents how accurate the voters are and how they
    correlate. It turns the votes on a document into the probability that it is toxic.
 3. A logistic regression is trained on these probabilities. It weighs each term and pattern on its own, by how often
-   and how densely it occurs. Then it takes in all hashed word and character n-grams that explain its remaining
-   errors, such as the surroundings in which a listed word is harmless, and is trained again.
+   and how densely it occurs. It also weighs the stems that several terms share, which lets it know their rarer
+   inflections. Then it takes in all hashed word and character n-grams that explain its remaining errors, such as
+   the surroundings in which a listed word is harmless, and is trained again.
 
 A score depends on the text alone.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.sql import exprs
 from lumenfold.llm.arrays import as_lists, group_rows, owners_of, sum_by_rows
-from lumenfold.llm.cues import Hits, Voters, count_cues, forms_of
+from lumenfold.llm.cues import Hits, Voters, count_cues, forms_of, shared_stems
 from lumenfold.llm.label_model import LabelModel, fit_label_model
 from lumenfold.llm.ngram_features import telling_ngrams
 from lumenfold.llm.staging import Scratch
@@ -62,16 +63,17 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's ``weights`` and hashed ``ngrams``, and the ``voters`` and ``label_model`` that taught it."""
+    """A classifier's ``terms``, ``ngrams`` and ``weights``, and the voters and label model that taught it."""
 
     voters: Voters
     label_model: LabelModel
+    terms: Sequence[str]
     ngrams: Sequence[int]
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        hits = count_cues(texts, self.voters.terms, list(self.voters.patterns.values()), self.ngrams)
-        rows, columns, values = _features(hits, self.voters.n_cues)
+        hits = count_cues(texts, self.terms, list(self.voters.patterns.values()), self.ngrams)
+        rows, columns, values = _features(hits, len(self.terms) + len(self.voters.patterns))
         return _sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
@@ -160,11 +162,31 @@ def _fit_label_model(documents: DataFrame, labelled: DataFrame, voters: Voters)
 def _fit_classifier(
     examples: DataFrame, voters: Voters, label_model: LabelModel, ngrams: Sequence[int], settings: ToxicitySettings
 ) -> ToxicityModel:
-    hits, targets = _collect_hits(examples, voters.terms, list(voters.patterns.values()), ngrams)
-    is_given = [*np.isin(voters.terms, settings.voters.terms), *[True] * len(voters.patterns)]
-    prior = np.append(_prior(hits, targets, is_given), np.zeros(len(ngrams)))
-    weights = _regress(*_features(hits, voters.n_cues), targets, prior, settings.ridge)
-    return ToxicityModel(voters, label_model, ngrams, weights)
+    stems = shared_stems([term for term in voters.terms if term not in settings.voters.terms])
+    terms = [*voters.terms, *stems]
+    hits, targets = _collect_hits(examples, terms, list(voters.patterns.values()), ngrams)
+    of_terms = np.where(np.isin(voters.terms, settings.voters.terms), GIVEN_WEIGHT, LEARNT_WEIGHT)
+    beliefs = np.concatenate([of_terms, np.zeros(len(stems)), np.full(len(voters.patterns), GIVEN_WEIGHT)])
+    prior = np.append(_prior(hits, targets, beliefs), np.zeros(len(ngrams)))
+    beginnings = tuple(stem.removesuffix("*") for stem in stems)
+    inflections = [cue for cue, term in enumerate(voters.terms) if term.startswith(beginnings)]
+    hits, targets = _with_bare_stems(hits, targets, range(len(voters.terms), len(terms)), inflections)
+    weights = _regress(*_features(hits, len(beliefs)), targets, prior, settings.ridge)
+    return ToxicityModel(voters, label_model, terms, ngrams, weights)
+
+
+def _with_bare_stems(
+    hits: Hits, targets: np.ndarray, stems: Sequence[int], inflections: Sequence[int]
+) -> tuple[Hits, np.ndarray]:
+    """Repeat each example that holds a stem as if none of its inflections were known.
+
+    Terms are learnt from these examples, so they would explain all of them and leave the stems nothing to learn.
+    """
+    holders = np.unique(hits.texts[np.isin(hits.cues, stems)])
+    kept = np.isin(hits.texts, holders) & ~np.isin(hits.cues, inflections)
+    texts = len(targets) + np.searchsorted(holders, hits.texts[kept])
+    repeats = Hits(texts, hits.cues[kept], hits.counts[kept], hits.n_words[holders], hits.n_marked[holders])
+    return Hits(*map(np.append, hits, repeats)), np.append(targets, targets[holders])
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
@@ -252,10 +274,10 @@ def _features(hits: Hits, n_cues: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     )
 
 
-def _prior(hits: Hits, targets: np.ndarray, is_given: Sequence[bool]) -> np.ndarray:
-    without_cues = np.delete(targets, hits.texts[hits.cues < len(is_given)])
+def _prior(hits: Hits, targets: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    without_cues = np.delete(targets, hits.texts[np.isin(hits.cues, np.flatnonzero(beliefs))])
     log_odds = math.log((len(without_cues) + 20) / (without_cues.sum() + 1))
-    return log_odds * np.concatenate([[-1], np.where(is_given, GIVEN_WEIGHT, LEARNT_WEIGHT), np.zeros(len(is_given))])
+    return log_odds * np.concatenate([[-1], beliefs, np.zeros(len(beliefs))])
 
 
 def _regress(
